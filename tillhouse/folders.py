@@ -1,5 +1,9 @@
 """Folder metadata through Hadoop's file systems, so a path means what it means to Spark."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -35,6 +39,18 @@ def make(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(hadoop_path)
 
 
+@contextmanager
+def temporary(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new folder inside ``parent``, and remove it again when the block ends."""
+    folder = f"{parent}/temporary-{uuid.uuid4().hex}"
+    file_system, hadoop_path = _resolve(spark, folder)
+    file_system.mkdirs(hadoop_path)
+    try:
+        yield folder
+    finally:
+        file_system.delete(hadoop_path, True)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if it exists."""
     file_system, hadoop_path = _resolve(spark, path)

@@ -10,28 +10,33 @@ the outcome of loading them one after another in the order of their ids.
 
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import ISO_ONLY, DateForm
 from tillhouse.functions.lines import goes_to, load_fault
-from tillhouse.jobs.keys import next_key
-from tillhouse.jobs.normalise import append_new_rows, checked_new_rows
+from tillhouse.jobs.batch_log import (
+    OUTCOMES,
+    Reservation,
+    finished_batches,
+    log_done,
+    log_started,
+    reserve_keys,
+)
+from tillhouse.jobs.normalise import NewRows, append_new_rows, checked_new_rows
 from tillhouse.jobs.transform import save_sales_and_returns
 from tillhouse.operators.constraints import refuse_if_any
-from tillhouse.operators.merge import absent_rows, within_span
+from tillhouse.operators.merge import absent_rows, key_spans
 from tillhouse.plans.cleaning import key_lines, route_lines, type_lines
-from tillhouse.plans.profiling import destination_counts
-from tillhouse.runtime import in_parallel, materialise_measured, shuffle_partitions, union_all
+from tillhouse.runtime import in_parallel, scratch_table, shuffle_partitions, union_all
 from tillhouse.tables import BATCH_LOG, NORMALISED, QUARANTINE, REJECTED, RETURN_ARCHIVE, Table
 from tillhouse.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-_OUTCOMES = ("quarantined", *(f"new_{table.name}" for table in NORMALISED))
 _MAX_BROADCAST_BATCHES = 100_000
 _LINES_PER_FILE_BITS = 22
 
@@ -51,6 +56,9 @@ class LoadOptions:
     batch_order: str = "first_key"
 
 
+LENIENT = LoadOptions()
+
+
 @dataclass(frozen=True)
 class BatchSummary:
     """One attempt at one batch. ``status`` is ``success``, ``no_op`` or ``no_data``."""
@@ -70,101 +78,74 @@ class BatchSummary:
     new_order_items: int = 0
 
 
-@dataclass(frozen=True)
-class LoadedBatches:
-    """The log ``entries`` of all submitted batches, and how many of them this call loaded."""
-
-    entries: DataFrame
-    loaded: int
-
-
-@dataclass(frozen=True)
-class _Reservation:
-    """The submitted batches with their key ranges, and what the log said about them."""
-
-    batches: DataFrame
-    submitted_count: int
-    pending_count: int
-    resumed_count: int
-    lowest_key: int | None
-
-    @property
-    def pending(self) -> DataFrame:
-        return self.batches.where("NOT done")
-
-
 def load_batch(
-    warehouse: Warehouse, staged: DataFrame, batch_id: str, options: LoadOptions = LoadOptions()
+    warehouse: Warehouse, staged: DataFrame, batch_id: str, options: LoadOptions = LENIENT
 ) -> BatchSummary:
-    """Load staged lines as the batch ``batch_id``. A replay adds nothing and says so."""
+    """Load staged lines as the batch ``batch_id``. A replay reads none of them and adds nothing."""
     if not batch_id:
         raise ValueError("A batch needs an id")
-    result = load_batches(warehouse, staged.withColumn("batch_id", F.lit(batch_id)), options)
-    entry = result.entries.first()
-    if entry is None:
-        return BatchSummary(batch_id, "no_data")
-    replayed = {} if result.loaded else {"status": "no_op", **dict.fromkeys(_OUTCOMES, 0)}
-    summary = BatchSummary(**entry.asDict() | replayed)
+    if earlier := _logged_summary(warehouse, batch_id):
+        summary = replace(earlier, status="no_op", **dict.fromkeys(OUTCOMES, 0))
+    else:
+        _load_pending(warehouse, staged.withColumn("batch_id", F.lit(batch_id)), options)
+        summary = _logged_summary(warehouse, batch_id) or BatchSummary(batch_id, "no_data")
     log.info("%s", summary)
     return summary
 
 
 def load_deliveries(
-    warehouse: Warehouse, staged: DataFrame, options: LoadOptions = LoadOptions()
-) -> LoadedBatches:
-    """Load each ``load_date`` of the staged lines as a batch named after that day."""
+    warehouse: Warehouse, staged: DataFrame, options: LoadOptions = LENIENT
+) -> DataFrame:
+    """Load each ``load_date`` as a batch named after that day, and return those days' log entries."""
     day = F.coalesce(F.col("load_date").cast("string"), F.raise_error("A line has no load_date"))
-    return load_batches(warehouse, staged.withColumn("batch_id", day), options)
+    submitted = _load_pending(warehouse, staged.withColumn("batch_id", day), options)
+    return finished_batches(warehouse).join(submitted, "batch_id", "left_semi")
+
 
+def _logged_summary(warehouse: Warehouse, batch_id: str) -> BatchSummary | None:
+    if not warehouse.holds(BATCH_LOG):
+        return None
+    entry = finished_batches(warehouse).where(F.col("batch_id") == batch_id).first()
+    return entry and BatchSummary(**entry.asDict())
 
-def load_batches(
-    warehouse: Warehouse, staged: DataFrame, options: LoadOptions = LoadOptions()
-) -> LoadedBatches:
-    """Load staged lines that carry their ``batch_id``, skipping the batches that are done."""
+
+def _load_pending(warehouse: Warehouse, staged: DataFrame, options: LoadOptions) -> DataFrame:
+    """Load those of the lines' batches that aren't done, and return all their batches."""
     routed = route_lines(staged)
-    reservation = _reserve_keys(warehouse, routed)
-    if reservation.pending_count:
-        _load(warehouse, _pending_lines(routed, reservation), reservation, options)
-    status = F.when(F.col("new_order_items") > 0, "success").otherwise("no_op")
-    done = warehouse.read(BATCH_LOG).where("state = 'done'").drop("state")
-    entries = done.join(reservation.batches, "batch_id", "left_semi").withColumn("status", status)
-    return LoadedBatches(entries, reservation.pending_count)
-
-
-def _reserve_keys(warehouse: Warehouse, routed: DataFrame) -> _Reservation:
-    """Give logged batches their range back, and new batches the next free ranges."""
-    counted = routed.groupBy("batch_id").agg(*destination_counts(["rejected", "returns", "clean"]))
-    keys_needed = F.col("staged") - F.col("rejected")
-    logged = (
-        warehouse.read(BATCH_LOG)
-        .groupBy("batch_id")
-        .agg(
-            F.max("first_key").alias("first_key"),
-            F.max(keys_needed).alias("keys_reserved"),
-            F.bool_or(F.col("state") == "done").alias("done"),
+    reservation = reserve_keys(warehouse, routed)
+    if not reservation.pending_count:
+        return reservation.batches
+
+    lines = _pending_lines(routed, reservation)
+    typed = type_lines(key_lines(lines, F.col("first_key"), ["batch_id"]), options.date_forms)
+    with scratch_table(
+        typed.withColumn("fault", F.when(goes_to("clean"), load_fault())).drop("src_ord", "load_date"),
+        unreadable_dates=F.count_if("unreadable_date"),
+        faulty_sales=F.count("fault"),
+    ) as (keyed, flaws):
+        if options.strict:
+            refuse_if_any(flaws)
+        log_started(warehouse, reservation)
+
+        quarantined = NewRows(keyed.where("fault IS NOT NULL"), flaws["faulty_sales"])
+        sales = keyed.where(goes_to("clean") & F.isnull("fault"))
+        set_aside = partial(_set_aside, warehouse, reservation)
+        checked, *_ = in_parallel(
+            warehouse.spark,
+            lambda: checked_new_rows(warehouse, sales, NORMALISED, ["batch_id"], options.batch_order),
+            lambda: set_aside(REJECTED, lines.where(goes_to("rejected")), "src_ord"),
+            lambda: set_aside(RETURN_ARCHIVE, keyed.where(goes_to("returns")), "transaction_id"),
+            lambda: quarantined.row_count and set_aside(QUARANTINE, quarantined.rows, "transaction_id"),
+            lambda: options.keep_clean and save_sales_and_returns(warehouse, keyed),
         )
-    )
-    earlier_batches = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
-    taken = F.zeroifnull(F.sum(F.when(F.isnull("keys_reserved"), keys_needed)).over(earlier_batches))
-    first_key = F.when(keys_needed > 0, F.coalesce("first_key", taken + next_key(warehouse)))
-    batches, found = materialise_measured(
-        counted.join(logged, "batch_id", "left")
-        .withColumns({"first_key": first_key, "done": F.expr("done IS TRUE")})
-        .withColumn("last_key", F.col("first_key") + keys_needed - 1),
-        submitted=F.count("*"),
-        pending=F.expr("count_if(NOT done)"),
-        resumed=F.expr("count_if(NOT done AND keys_reserved IS NOT NULL)"),
-        altered=F.expr("min(if(NOT done AND keys_reserved <> staged - rejected, batch_id, NULL))"),
-        lowest_key=F.min("first_key"),
-    )
-    if found["altered"] is not None:
-        raise ValueError(f"Batch {found['altered']} was started with other lines; submit those")
-    return _Reservation(
-        batches, found["submitted"], found["pending"], found["resumed"], found["lowest_key"]
-    )
-
-
-def _pending_lines(routed: DataFrame, reservation: _Reservation) -> DataFrame:
+        append_new_rows(warehouse, checked)
+
+        added = {f"new_{table.name}": new for table, new in checked.items()}
+        log_done(warehouse, _with_outcomes(reservation, {"quarantined": quarantined, **added}))
+    return reservation.batches
+
+
+def _pending_lines(routed: DataFrame, reservation: Reservation) -> DataFrame:
     """The lines of the batches that aren't done, each with its batch's ``first_key``."""
     if reservation.submitted_count == 1:
         return routed.withColumn("first_key", F.lit(reservation.lowest_key).cast("bigint"))
@@ -173,44 +154,12 @@ def _pending_lines(routed: DataFrame, reservation: _Reservation) -> DataFrame:
     return routed.join(F.broadcast(starts) if is_small else starts, "batch_id")
 
 
-def _load(
-    warehouse: Warehouse, lines: DataFrame, reservation: _Reservation, options: LoadOptions
-) -> None:
-    typed = type_lines(key_lines(lines, F.col("first_key"), ["batch_id"]), options.date_forms)
-    keyed, flaws = materialise_measured(
-        typed.withColumn("fault", F.when(goes_to("clean"), load_fault())),
-        unreadable_dates=F.count_if("unreadable_date"),
-        faulty_sales=F.count("fault"),
-    )
-    if options.strict:
-        refuse_if_any(flaws)
-    _log_state(warehouse, reservation.pending.where("keys_reserved IS NULL"), "started")
-
-    quarantined = keyed.where("fault IS NOT NULL")
-    sales = keyed.where(goes_to("clean") & F.isnull("fault"))
-    set_aside = partial(_set_aside, warehouse, reservation)
-    steps = [
-        partial(checked_new_rows, warehouse, sales, NORMALISED, ["batch_id"], options.batch_order),
-        partial(set_aside, REJECTED, lines.where(goes_to("rejected")), "src_ord"),
-        partial(set_aside, RETURN_ARCHIVE, keyed.where(goes_to("returns")), "transaction_id"),
-        partial(set_aside, QUARANTINE, quarantined, "transaction_id"),
-    ]
-    if options.keep_clean:
-        steps.append(partial(save_sales_and_returns, warehouse, keyed))
-    checked, *_ = in_parallel(warehouse.spark, *steps)
-    append_new_rows(warehouse, checked)
-
-    added = {f"new_{table.name}": new.rows for table, new in checked.items()}
-    counts = _count_per_batch({"quarantined": quarantined, **added})
-    _log_state(warehouse, reservation.pending.join(counts, "batch_id", "left"), "done")
-
-
 def _set_aside(
-    warehouse: Warehouse, reservation: _Reservation, table: Table, lines: DataFrame, line_key: str
+    warehouse: Warehouse, reservation: Reservation, table: Table, lines: DataFrame, line_key: str
 ) -> None:
     """Append lines under their batch, except those that a stopped attempt wrote already."""
     if reservation.resumed_count:
-        written = within_span(warehouse.read(table), reservation.pending, "batch_id")
+        written = warehouse.read(table).where(key_spans(reservation.pending, "batch_id")["batch_id"])
         lines = absent_rows(lines, written, ["batch_id", line_key])
     if reservation.pending_count > 1:
         # A small batch goes to one task and one file; a large one is cut up by its keys.
@@ -219,12 +168,12 @@ def _set_aside(
     warehouse.append(table, lines)
 
 
-def _count_per_batch(outcomes: Mapping[str, DataFrame]) -> DataFrame:
-    marks = union_all(rows.selectExpr("batch_id", f"1 AS {name}") for name, rows in outcomes.items())
-    return marks.groupBy("batch_id").agg(*(F.count(name).alias(name) for name in outcomes))
-
-
-def _log_state(warehouse: Warehouse, batches: DataFrame, state: str) -> None:
-    """Log one row per batch, all in one file, so that a stop logs all of them or none."""
-    counts = {name: F.zeroifnull(name) if name in batches.columns else F.lit(0) for name in _OUTCOMES}
-    warehouse.append(BATCH_LOG, batches.withColumns({"state": F.lit(state), **counts}).coalesce(1))
+def _with_outcomes(reservation: Reservation, outcomes: Mapping[str, NewRows]) -> DataFrame:
+    """The pending batches, each with its number of rows in every outcome."""
+    if reservation.pending_count == 1:
+        return reservation.pending.withColumns(
+            {name: F.lit(new.row_count) for name, new in outcomes.items()}
+        )
+    marks = (new.rows.selectExpr("batch_id", f"1 AS {name}") for name, new in outcomes.items())
+    counts = union_all(marks).groupBy("batch_id").agg(*(F.count(n).alias(n) for n in outcomes))
+    return reservation.pending.join(counts, "batch_id", "left").fillna(0, list(outcomes))

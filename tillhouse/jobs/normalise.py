@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from tillhouse.operators.constraints import count_violations, refuse_if_any
-from tillhouse.operators.merge import absent_rows, upsert, within_span
+from tillhouse.operators.merge import absent_rows, key_spans, upsert
 from tillhouse.plans.normalised import offered_rows, products_of
 from tillhouse.runtime import map_in_parallel, materialise, materialise_counted
 from tillhouse.tables import CLEAN, CUSTOMERS, NORMALISED, ORDER_ITEMS, ORDERS, PRODUCTS, Table
@@ -18,7 +18,7 @@ log = logging.getLogger(__name__)
 
 # Parents go first, so foreign keys hold even if the job stops between two appends.
 _APPEND_ORDER = ((CUSTOMERS, PRODUCTS), (ORDERS,), (ORDER_ITEMS,))
-_KEYS_GROW_WITH_TIME = (ORDERS, ORDER_ITEMS)
+_KEYS_GROW_WITH_TIME = frozenset({"invoiceno", "transaction_id"})
 
 
 class NewRows(NamedTuple):
@@ -60,19 +60,25 @@ def checked_new_rows(
     carry: Sequence[str] = (),
     batch_order: str | None = None,
 ) -> dict[Table, NewRows]:
-    """The rows that ``lines`` would add to each table, materialised and checked.
+    """The rows that the stored table ``lines`` would add to each table, checked.
 
     Foreign keys may point to stored rows or to new ones. Raises ``IntegrityError`` otherwise.
     """
     spark = warehouse.spark
-    stored = {table: stored_near(warehouse, table, lines).select(*table.key) for table in tables}
+    stored = stored_near(warehouse, lines, tables)
 
     def find(table: Table) -> NewRows:
         offered = offered_rows(table, lines, carry, batch_order)
+        if table is ORDER_ITEMS and stored[table].isEmpty():
+            # The usual case for the largest table: every line is new, so there is nothing to copy.
+            return NewRows(offered, offered.count())
         return NewRows(*materialise_counted(absent_rows(offered, stored[table], table.key)))
 
     new = map_in_parallel(spark, find, tables)
-    keys = {table: stored[table].union(new[table].rows.select(*table.key)) for table in tables}
+    keys = {
+        table: stored[table].select(*table.key).union(new[table].rows.select(*table.key))
+        for table in tables
+    }
     findings = map_in_parallel(
         spark,
         lambda table: count_violations(table, new[table].rows, keys),
@@ -91,19 +97,20 @@ def append_new_rows(warehouse: Warehouse, checked: Mapping[Table, NewRows]) -> N
         )
 
 
-def stored_near(warehouse: Warehouse, table: Table, lines: DataFrame) -> DataFrame:
-    """A part of the stored table that holds at least every key found in ``lines``."""
-    stored = warehouse.read(table)
-    return within_span(stored, lines, table.key[0]) if table in _KEYS_GROW_WITH_TIME else stored
+def stored_near(
+    warehouse: Warehouse, lines: DataFrame, tables: Sequence[Table]
+) -> dict[Table, DataFrame]:
+    """For each table, a part of its stored rows that holds all those with a key of ``lines``."""
+    growing = sorted(_KEYS_GROW_WITH_TIME.intersection(table.key[0] for table in tables))
+    spans = key_spans(lines, *growing) if growing else {}
+    return {table: warehouse.read(table).where(spans.get(table.key[0], "true")) for table in tables}
 
 
 def load_table(warehouse: Warehouse, table: Table, lines: DataFrame) -> int:
     """Add the new, non-null keys of ``lines`` to one table without checks; return their number."""
     offered = products_of(lines) if table is PRODUCTS else offered_rows(table, lines)
-    keyed = offered.dropna(subset=list(table.key))
-    added = warehouse.append(
-        table, absent_rows(keyed, stored_near(warehouse, table, lines), table.key)
-    )
+    stored = stored_near(warehouse, lines, [table])[table]
+    added = warehouse.append(table, absent_rows(offered.dropna(subset=table.key), stored, table.key))
     log.info("Added %d rows to %s", added, table)
     return added
 

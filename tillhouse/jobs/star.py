@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from tillhouse.jobs.normalise import stored_near
 from tillhouse.jobs.rebuild import rebuild_tables
 from tillhouse.jobs.reporting import ReportOutcome, run_reports
-from tillhouse.operators.merge import absent_rows, with_absent_rows, within_span
+from tillhouse.operators.merge import absent_rows, with_absent_rows
 from tillhouse.plans.normalised import items_of, orders_of, products_of
 from tillhouse.plans.products import product_versions
 from tillhouse.plans.reports import rollup_by_period
@@ -81,12 +81,12 @@ def extend_facts(warehouse: Warehouse, lines: DataFrame) -> int:
     Run it just before that load, while the item table still tells which lines are new. Orders and
     prices are those that the load will leave, so the facts equal those of a later rebuild.
     """
-    stored_facts = within_span(warehouse.read(FACT_SALES), lines, "transaction_id")
+    stored = stored_near(warehouse, lines, (ORDER_ITEMS, FACT_SALES, ORDERS, PRODUCTS))
     items = items_of(lines)
-    for known in (stored_near(warehouse, ORDER_ITEMS, lines), stored_facts):
-        items = absent_rows(items, known, ORDER_ITEMS.key)
-    orders = with_absent_rows(stored_near(warehouse, ORDERS, lines), orders_of(lines), ORDERS.key)
-    products = with_absent_rows(warehouse.read(PRODUCTS), products_of(lines), PRODUCTS.key)
+    for table in (ORDER_ITEMS, FACT_SALES):
+        items = absent_rows(items, stored[table], table.key)
+    orders = with_absent_rows(stored[ORDERS], orders_of(lines), ORDERS.key)
+    products = with_absent_rows(stored[PRODUCTS], products_of(lines), PRODUCTS.key)
     return warehouse.append(FACT_SALES, sales_facts(items, orders, products))
 
 

@@ -3,14 +3,15 @@
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import date_of
 from tillhouse.runtime import materialise_measured
 
 HORIZON_MONTHS = 3
+FEATURES = ("recency_days", "recent_orders", "order_count", "tenure_days")
 _REGULARISATION = 0.02
 _TOLERANCE = 1e-4
 
@@ -23,27 +24,36 @@ def predict_reorders(orders: DataFrame, as_of: date) -> DataFrame:
     """
     is_training = F.col("cutoff") < F.lit(as_of)
     histories, training = materialise_measured(
-        _histories(orders, as_of), rate=F.avg(F.when(is_training, F.col("label")))
+        _histories(orders, as_of), rate=F.avg(F.when(is_training, F.col("reordered").cast("double")))
     )
-    current = histories.where(~is_training)
     if training["rate"] in (None, 0, 1):
         # With only one outcome to learn from, or none, there is nothing to tell customers apart by.
         probability = F.lit(0.5 if training["rate"] is None else training["rate"])
     else:
-        regression = LogisticRegression(regParam=_REGULARISATION, tol=_TOLERANCE)
-        current = regression.fit(histories.where(is_training)).transform(current)
-        probability = vector_to_array(F.col("probability"))[1]
-    return current.select(
+        probability = _learn(histories.where(is_training))
+    return histories.where(~is_training).select(
         "customerid", "order_count", "recency_days", "reordered", probability.alias("probability")
     )
 
 
+def _learn(training: DataFrame) -> Column:
+    """Fit the regression and return it as an expression, which scores inside generated code."""
+    features = [F.log1p(name) for name in FEATURES]
+    examples = training.select(
+        array_to_vector(F.array(*features)).alias("features"),
+        F.col("reordered").cast("double").alias("label"),
+    )
+    model = LogisticRegression(regParam=_REGULARISATION, tol=_TOLERANCE).fit(examples)
+    weighted = (value * float(weight) for value, weight in zip(features, model.coefficients))
+    return 1 / (1 + F.exp(-sum(weighted, F.lit(model.intercept))))
+
+
 def _histories(orders: DataFrame, as_of: date) -> DataFrame:
     """Each customer's features and outcome as they stood at both cutoffs, from one scan."""
     day, cutoff = date_of("invoicedate"), F.col("cutoff")
     cutoffs = F.array(F.add_months(F.lit(as_of), -HORIZON_MONTHS), F.lit(as_of))
     earlier_day = F.when(day < cutoff, day)
-    per_customer = (
+    return (
         orders.dropna(subset=["customerid", "invoicedate"])
         .withColumn("cutoff", F.explode(cutoffs))
         .where(day < F.add_months(cutoff, HORIZON_MONTHS))
@@ -57,10 +67,3 @@ def _histories(orders: DataFrame, as_of: date) -> DataFrame:
         )
         .where("order_count > 0")
     )
-    measures = ("recency_days", "recent_orders", "order_count", "tenure_days")
-    return per_customer.withColumns(
-        {
-            "features": array_to_vector(F.array(*map(F.log1p, measures))),
-            "label": F.col("reordered").cast("double"),
-        }
-    )

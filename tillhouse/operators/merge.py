@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -16,14 +16,14 @@ def with_absent_rows(stored: DataFrame, offered: DataFrame, keys: Sequence[str])
     return stored.unionByName(absent_rows(offered, stored, keys).select(*stored.columns))
 
 
-def within_span(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
-    """The stored rows whose ``column`` lies between the batch's least and greatest value.
+def key_spans(batch: DataFrame, *columns: str) -> dict[str, Column]:
+    """For each column, the condition of lying between the batch's least and greatest value.
 
-    No other row can match the batch. Where the column grows with time, Parquet statistics then
-    skip nearly all of a large table instead of shuffling its keys for every load.
+    No other stored row can match the batch. Where the column grows with time, Parquet statistics
+    then skip nearly all of a large table, whose keys would otherwise be shuffled for every load.
     """
-    least, greatest = (batch.agg(bound(column)).scalar() for bound in (F.min, F.max))
-    return stored.where(F.col(column).between(least, greatest))
+    bounds = batch.agg(*(F.struct(F.min(name), F.max(name)) for name in columns)).first()
+    return {name: F.col(name).between(*span) for name, span in zip(columns, bounds)}
 
 
 def upsert(stored: DataFrame, offered: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -82,7 +82,7 @@ def accumulate(
         keys=keys,
         descending=descending,
     ).select(F.struct(*keys, *levels).alias("_block"), F.struct(*totals).alias("_before"))
-    # Joining on one struct matches null keys too, and reuses the window's shuffle.
+    # A merge join on this one struct reuses the window's shuffle and sort, and matches null keys.
     blocked = rows.withColumn("_block", F.struct(*block_keys))
     within_block = accumulate(
         blocked, totals, order=order, blocks=(), keys=["_block"], descending=descending
@@ -90,7 +90,8 @@ def accumulate(
     merged = {
         name: total.merge(F.col(f"_before.{name}"), F.col(name)) for name, total in totals.items()
     }
-    return within_block.join(before_block, "_block").withColumns(merged).drop("_block", "_before")
+    joined = within_block.join(before_block.hint("merge"), "_block")
+    return joined.withColumns(merged).drop("_block", "_before")
 
 
 def number_rows(rows: DataFrame, name: str, order: str, keys: Sequence[str] = ()) -> DataFrame:

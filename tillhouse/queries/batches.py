@@ -18,7 +18,7 @@ _LAST_STORED_KEY = "(SELECT coalesce(max(transaction_id), 4999) FROM oltp_order_
 def daily_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all staged deliveries as if day by day, and return each day's entry in the log."""
     warehouse = Snapshot(spark, data_dir).sandbox(STAGED, *NORMALISED)
-    return load_deliveries(warehouse, warehouse.read(STAGED)).entries.selectExpr(
+    return load_deliveries(warehouse, warehouse.read(STAGED)).selectExpr(
         "date(batch_id) AS load_date",
         "status",
         "staged",

@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import partial, reduce
 from typing import Any, TypeVar
 
@@ -43,6 +44,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def observe(rows: DataFrame, **measures: Column) -> tuple[DataFrame, Observation]:
+    """Have the next action on the returned rows evaluate named aggregates on the way."""
+    observation = Observation()
+    named = (value.alias(name) for name, value in measures.items())
+    return rows.observe(observation, *named), observation
+
+
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where losing an executor can't lose them."""
     shared_folder(rows.sparkSession)
@@ -51,8 +59,7 @@ def materialise(rows: DataFrame) -> DataFrame:
 
 def materialise_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Materialise ``rows`` and evaluate named aggregates over them in the same pass."""
-    observation = Observation()
-    observed = rows.observe(observation, *(value.alias(name) for name, value in measures.items()))
+    observed, observation = observe(rows, **measures)
     return materialise(observed), observation.get
 
 
@@ -62,6 +69,19 @@ def materialise_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, measured["row_count"]
 
 
+@contextmanager
+def scratch_table(rows: DataFrame, **measures: Column) -> Iterator[tuple[DataFrame, dict[str, Any]]]:
+    """As ``materialise_measured``, but in Parquet and only for the length of the block.
+
+    That costs more to write and pays off for wide rows that are read many times, a few columns each.
+    """
+    spark = rows.sparkSession
+    observed, observation = observe(rows, **measures)
+    with folders.temporary(spark, shared_folder(spark)) as folder:
+        observed.write.parquet(folder, mode="append")
+        yield spark.read.schema(rows.schema).parquet(folder), observation.get
+
+
 def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order.
 

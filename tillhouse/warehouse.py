@@ -10,10 +10,11 @@ from itself. One job at a time may write to a table.
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import folders
+from tillhouse.runtime import observe
 from tillhouse.tables import Table
 
 _MARKER = "_generation_"
@@ -178,6 +179,6 @@ def _create_table(name: str, table: Table, location: str) -> str:
 
 
 def _insert(rows: DataFrame, physical: str, overwrite: bool) -> int:
-    written = Observation()
-    rows.observe(written, F.count("*").alias("rows")).write.insertInto(physical, overwrite)
-    return written.get["rows"]
+    observed, written = observe(rows, row_count=F.count("*"))
+    observed.write.insertInto(physical, overwrite)
+    return written.get["row_count"]
