@@ -1,24 +1,25 @@
 """Cutting comma-separated text into records and fields.
 
 A quote opens a field only at the field's start. Inside, a doubled quote stands for one, and
-commas and line breaks are ordinary text. Lines end in LF or CRLF. All quantifiers are possessive,
+commas and line breaks are ordinary text. Lines end in LF or CRLF. No group gives back what it matched,
 so matching takes linear time and constant stack however long the text is.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+_INSIDE = '(?>[^"]*)(?:""[^"]*)*+'
+_QUOTED = f'"{_INSIDE}"'
 _QUOTES = rf'(?<![^,\n]){_QUOTED}|(?<=[^,\n])"'
-_RECORD = rf'(?:[^"\r\n]++|{_QUOTES}|\r(?!\n))++'
+_RECORD = rf'(?:[^"\r\n]+|{_QUOTES}|\r(?!\n))++'
 
 
 def without_byte_order_mark(text: Column) -> Column:
-    return F.when(text.startswith("﻿"), F.substr(text, F.lit(2))).otherwise(text)
+    return F.when(text.startswith("\ufeff"), F.substr(text, F.lit(2))).otherwise(text)
 
 
 def has_closed_quotes(text: Column) -> Column:
-    return text.rlike(rf'^(?:[^"]++|{_QUOTES})*+\z')
+    return text.rlike(rf'^(?:[^"]+|{_QUOTES})*+\z')
 
 
 def complete_records(text: Column) -> Column:
@@ -45,4 +46,7 @@ def header(text: Column) -> Column:
 
 
 def _unquote(field: Column) -> Column:
-    return F.when(field.startswith('"'), F.regexp_replace(field, '^"|"("?)', "$1")).otherwise(field)
+    """Text after the closing quote breaks the format, and is kept as it is."""
+    inside, after = (F.regexp_extract(field, f'(?s)^"({_INSIDE})"(.*)', group) for group in (1, 2))
+    unquoted = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
+    return F.when(field.startswith('"'), unquoted).otherwise(field)

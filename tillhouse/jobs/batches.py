@@ -32,7 +32,15 @@ from tillhouse.operators.constraints import refuse_if_any
 from tillhouse.operators.merge import absent_rows, key_spans
 from tillhouse.plans.cleaning import key_lines, route_lines, type_lines
 from tillhouse.runtime import in_parallel, scratch_table, shuffle_partitions, union_all
-from tillhouse.tables import BATCH_LOG, NORMALISED, QUARANTINE, REJECTED, RETURN_ARCHIVE, Table
+from tillhouse.tables import (
+    BATCH_LOG,
+    ITEM_ORIGINS,
+    NORMALISED,
+    QUARANTINE,
+    REJECTED,
+    RETURN_ARCHIVE,
+    Table,
+)
 from tillhouse.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -47,12 +55,14 @@ class LoadOptions:
 
     ``strict`` refuses the whole load for an unreadable date or a faulty sale; otherwise such dates
     become null and such sales are quarantined. ``keep_clean`` also replaces the clean and returns
-    tables. ``batch_order`` names the integer column that tells which batch sold a product first.
+    tables, and ``keep_origins`` records which staged line each item came from. ``batch_order`` names
+    the integer column that tells which batch sold a product first.
     """
 
     strict: bool = False
     date_forms: Sequence[DateForm] = ISO_ONLY
     keep_clean: bool = False
+    keep_origins: bool = False
     batch_order: str = "first_key"
 
 
@@ -119,7 +129,7 @@ def _load_pending(warehouse: Warehouse, staged: DataFrame, options: LoadOptions)
     lines = _pending_lines(routed, reservation)
     typed = type_lines(key_lines(lines, F.col("first_key"), ["batch_id"]), options.date_forms)
     with scratch_table(
-        typed.withColumn("fault", F.when(goes_to("clean"), load_fault())).drop("src_ord", "load_date"),
+        typed.withColumn("fault", F.when(goes_to("clean"), load_fault())).drop("load_date"),
         unreadable_dates=F.count_if("unreadable_date"),
         faulty_sales=F.count("fault"),
     ) as (keyed, flaws):
@@ -136,6 +146,7 @@ def _load_pending(warehouse: Warehouse, staged: DataFrame, options: LoadOptions)
             lambda: set_aside(REJECTED, lines.where(goes_to("rejected")), "src_ord"),
             lambda: set_aside(RETURN_ARCHIVE, keyed.where(goes_to("returns")), "transaction_id"),
             lambda: quarantined.row_count and set_aside(QUARANTINE, quarantined.rows, "transaction_id"),
+            lambda: options.keep_origins and set_aside(ITEM_ORIGINS, sales, "transaction_id"),
             lambda: options.keep_clean and save_sales_and_returns(warehouse, keyed),
         )
         append_new_rows(warehouse, checked)

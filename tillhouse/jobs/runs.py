@@ -30,6 +30,11 @@ class RunSummary:
     load: BatchSummary | None = None
     star: StarSummary | None = None
 
+    @property
+    def status(self) -> str:
+        """What became of the batch: ``success``, ``no_op``, ``no_data`` or ``failed``."""
+        return (self.load or self.cleaning).status
+
 
 def run_from_files(
     warehouse: Warehouse, landing: str, batch_id: str, *, strict: bool = False

@@ -86,7 +86,8 @@ def restart_and_replay_job(spark: SparkSession, data_dir: str) -> DataFrame:
         warehouse = Sandbox(snapshot, inherited, root)
         load = load_batch(warehouse, staged, batch_id)
         held = in_parallel(spark, *(rows.count for rows in warehouse.read_all(ORDER_ITEMS, REJECTED)))
-        return name, load.status, load.first_key, load.last_key, load.new_order_items, *held
+        status = "success" if load.new_order_items else "no_op"
+        return name, status, load.first_key, load.last_key, load.new_order_items, *held
 
     return summary_frame(
         spark,

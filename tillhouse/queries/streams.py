@@ -1,7 +1,6 @@
 """The staging table's files, processed as a stream of deliveries until it has caught up."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse.queries import sql_fragments as sql
 from tillhouse.runtime import scratch_folder, union_all
@@ -9,21 +8,33 @@ from tillhouse.sources.snapshot import Snapshot
 from tillhouse.streaming.deliveries import read_deliveries
 from tillhouse.streaming.lines import pass_on_distinct, route_to_folders
 from tillhouse.streaming.tables import keep_daily_revenue, keep_latest_products, keep_loaded
-from tillhouse.tables import CUSTOMERS, DAILY_REVENUE, LATEST_PRODUCTS, NORMALISED, PRODUCTS, STAGED
+from tillhouse.tables import (
+    CUSTOMERS,
+    DAILY_REVENUE,
+    ITEM_ORIGINS,
+    LATEST_PRODUCTS,
+    NORMALISED,
+    ORDERS,
+    PRODUCTS,
+    STAGED,
+)
 
 
 def stream_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the deliveries into the stored tables; the key of every row that was added."""
+    """Stream the deliveries into the stored tables; the added rows by key, items by ``src_ord``."""
     snapshot = Snapshot(spark, data_dir)
     warehouse = snapshot.sandbox(*NORMALISED)
     keep_loaded(warehouse, _deliveries(snapshot))
-    added = union_all(
-        warehouse.read_own(table).withColumns(
-            {"table_name": F.lit(table.name), "row_key": F.col(table.key[0]).cast("string")}
+    parents = (
+        warehouse.read_own(table).selectExpr(
+            f"'{table.name}' AS table_name", f"string({table.key[0]}) AS row_key"
         )
-        for table in NORMALISED
+        for table in (CUSTOMERS, PRODUCTS, ORDERS)
     )
-    return added.select("table_name", "row_key", "transaction_id")
+    items = warehouse.read(ITEM_ORIGINS).selectExpr(
+        "'order_items' AS table_name", "string(src_ord) AS row_key", "transaction_id"
+    )
+    return union_all([*parents, items])
 
 
 def stream_route_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ step leaves the table unchanged when it is repeated. Checkpoints are kept in the
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.amounts import line_revenue, to_cents, to_price
 from tillhouse.functions.dates import date_of
 from tillhouse.functions.lines import recency
-from tillhouse.jobs.batches import load_batch
+from tillhouse.jobs.batches import LoadOptions, load_batch
 from tillhouse.operators.pick import last_per_key
 from tillhouse.plans.cleaning import sales_of
 from tillhouse.streaming.deliveries import batch_name, catch_up
@@ -24,8 +25,11 @@ Step = Callable[[Warehouse, DataFrame, str], object]
 
 
 def keep_loaded(warehouse: Warehouse, deliveries: DataFrame) -> None:
-    """Load arriving lines into the normalised tables, each micro-batch as a logged batch."""
-    _apply(warehouse, deliveries, load_batch, "load")
+    """Load arriving lines into the normalised tables, each micro-batch as a logged batch.
+
+    Line keys depend on the order of arrival, so each item's ``src_ord`` is recorded with its key.
+    """
+    _apply(warehouse, deliveries, partial(load_batch, options=LoadOptions(keep_origins=True)), "load")
 
 
 def keep_daily_revenue(warehouse: Warehouse, deliveries: DataFrame) -> None:

@@ -135,6 +135,12 @@ QUARANTINE = Table(
     {**KEYED_COLUMNS, "fault": "string", "batch_id": "string"},
     partition_by="batch_id",
 )
+ITEM_ORIGINS = Table(
+    "audit",
+    "item_origins",
+    {"transaction_id": "bigint", "src_ord": "bigint", "batch_id": "string"},
+    partition_by="batch_id",
+)
 REFUSED_UPLOADS = Table(
     "audit",
     "refused_uploads",
