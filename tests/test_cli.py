@@ -1,6 +1,7 @@
 """The stages, run one by one from the command line."""
 
 import uuid
+from pathlib import Path
 
 import pytest
 
@@ -28,8 +29,10 @@ def test_stages_one_by_one(command, landing, tmp_path):
     assert "United Kingdom|42.18" in command("report", "top_countries_by_revenue")
     lookup = "SELECT invoiceno FROM oltp_orders WHERE customerid = :id"
     assert "536365" in command("sql", lookup, "--param", "id", 17850)
-    command("export", "oltp.customers", tmp_path / "export")
-    assert "12002,Germany" in "".join(f.read_text() for f in (tmp_path / "export").glob("part-*"))
+    export = Path(command("export", "oltp.customers", tmp_path / "export").strip())
+    assert "12002,Germany" in "".join(file.read_text() for file in export.glob("part-*"))
+    command("stage", landing)
+    assert "staged_lines/v1" in command("superseded")
 
 
 def test_backfill_prints_the_log(spark, command, warehouse, tmp_path):

@@ -98,20 +98,18 @@ def test_export_survives_both_our_reader_and_pythons(spark, tmp_path):
     expected = [(first or None, number, last or None) for first, number, last in values]
     assert_same_rows(read_export(spark, str(tmp_path), schema), expected)
     read_by_python = []
-    for file in tmp_path.glob("part-*"):
+    for file in tmp_path.glob("v1/part-*"):
         with file.open(newline="", encoding="utf-8") as lines:
             read_by_python += [(row["first"], row["last"]) for row in csv.DictReader(lines)]
     assert sorted(read_by_python) == sorted(zip(texts, texts))
 
 
-def test_export_replaces_an_export_and_nothing_else(spark, tmp_path):
+def test_only_a_complete_export_takes_the_place_of_the_last(spark, tmp_path):
+    keepsake = tmp_path / "keepsake.txt"
+    keepsake.write_text("kept")
     for size in (5, 2):
         export_csv(spark.range(size), str(tmp_path))
+    with pytest.raises(Exception, match="lost"):
+        export_csv(spark.range(1).selectExpr("bigint(raise_error('lost')) AS id"), str(tmp_path))
     assert rows(read_export(spark, str(tmp_path), "id bigint")) == [(0,), (1,)]
-
-    keepsake = tmp_path / "keepsake.txt"
-    keepsake.write_text("kept")
-    for target in (tmp_path, keepsake):
-        with pytest.raises(ValueError, match="earlier export"):
-            export_csv(spark.range(1), str(target))
     assert keepsake.read_text() == "kept"

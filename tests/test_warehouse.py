@@ -36,10 +36,10 @@ def test_reading_creates_nothing(warehouse, tmp_path):
 
 
 def test_view_follows_replacements_and_appends(spark, warehouse, customers):
-    for generation in range(3):
-        assert warehouse.replace(CUSTOMERS, customers(generation)) == 1
+    for version in range(3):
+        assert warehouse.replace(CUSTOMERS, customers(version)) == 1
         assert warehouse.append(CUSTOMERS, customers(8, 9)) == 2
-        assert ids(spark.table(f"{warehouse.prefix}oltp.customers")) == [generation, 8, 9]
+        assert ids(spark.table(f"{warehouse.prefix}oltp.customers")) == [version, 8, 9]
 
 
 def test_table_can_be_rebuilt_from_itself(warehouse, customers):
@@ -62,6 +62,15 @@ def test_failed_and_unpublished_replacements_leave_the_old_rows(open_warehouse,
     assert ids(open_warehouse().read(CUSTOMERS)) == [4]
 
 
+def test_a_run_removes_only_versions_that_it_made(open_warehouse, customers):
+    open_warehouse().replace(CUSTOMERS, customers(1))
+    warehouse = open_warehouse()
+    for version in range(2, 7):
+        warehouse.replace(CUSTOMERS, customers(version))
+    assert ids(warehouse.read(CUSTOMERS)) == [6]
+    assert [folder[-2:] for folder in warehouse.versions(CUSTOMERS).superseded()] == ["v5", "v1"]
+
+
 def test_replacing_clears_all_partitions_whatever_the_session_says(spark, open_warehouse):
     warehouse = open_warehouse()
     with settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):

@@ -106,6 +106,12 @@ def _export(warehouse, table, folder):
     return export_csv(warehouse.read(_TABLES[table]), folder)
 
 
+def _superseded(warehouse):
+    """list the folders of replaced table versions, which are safe to expire"""
+    versions = (warehouse.versions(table) for table in ALL_TABLES)
+    return "\n".join(folder for table in versions for folder in table.superseded())
+
+
 _COMMANDS: dict[str, tuple[Callable, list[str]]] = {
     "run": (_run, ["landing", "--batch-id", "--strict"]),
     "stage": (_stage, ["landing", "--load-date"]),
@@ -119,6 +125,7 @@ _COMMANDS: dict[str, tuple[Callable, list[str]]] = {
     "report": (_report, ["report"]),
     "sql": (_sql, ["statement", "--param"]),
     "export": (_export, ["table", "folder"]),
+    "superseded": (_superseded, []),
 }
 
 
@@ -151,5 +158,5 @@ def main(argv: Sequence[str] | None = None) -> int:
     if isinstance(result, DataFrame):
         result.show(shown_rows, truncate=False)
         return 0
-    print(result or "done")
+    print("done" if result is None else result)
     return int(getattr(result, "status", None) == "failed")

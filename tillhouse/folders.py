@@ -1,5 +1,9 @@
-"""Folder metadata through Hadoop's file systems, so a path means what it means to Spark."""
+"""Folders, handled through Hadoop's file systems so that a path means what it means to Spark.
 
+This is the only module that removes anything, and it removes only folders that it has just made.
+"""
+
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -7,11 +11,6 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
-    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
-
-
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` as an absolute location with its scheme, such as ``hdfs://host/data``."""
     file_system, hadoop_path = _resolve(spark, path)
@@ -23,17 +22,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
-def is_file(spark: SparkSession, path: str) -> bool:
-    file_system, hadoop_path = _resolve(spark, path)
-    return file_system.isFile(hadoop_path)
-
-
-def matching_names(spark: SparkSession, pattern: str) -> list[str]:
-    """The names of the entries that match a glob pattern."""
-    file_system, hadoop_path = _resolve(spark, pattern)
-    return [entry.getPath().getName() for entry in file_system.globStatus(hadoop_path) or ()]
-
-
 def make(spark: SparkSession, path: str) -> None:
     file_system, hadoop_path = _resolve(spark, path)
     file_system.mkdirs(hadoop_path)
@@ -43,15 +31,70 @@ def make(spark: SparkSession, path: str) -> None:
 def temporary(spark: SparkSession, parent: str) -> Iterator[str]:
     """Make a new folder inside ``parent``, and remove it again when the block ends."""
     folder = f"{parent}/temporary-{uuid.uuid4().hex}"
-    file_system, hadoop_path = _resolve(spark, folder)
-    file_system.mkdirs(hadoop_path)
+    make(spark, folder)
     try:
         yield folder
     finally:
-        file_system.delete(hadoop_path, True)
+        _remove(spark, folder)
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty file, failing if it exists."""
-    file_system, hadoop_path = _resolve(spark, path)
-    file_system.create(hadoop_path, False).close()
+class Versions:
+    """A data set that is replaced by writing a new folder, ``v1``, ``v2`` and so on, beside the old.
+
+    The current version is the highest one that is marked as published, or else ``v0``. Marking is
+    the creation of one empty file, so a stop at any point leaves either the old data or the new.
+    """
+
+    _MARKER = "_PUBLISHED"
+    # The version before the current one stays too, for readers that started on it.
+    _KEPT = 2
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
+        self._folder = folder
+        self._made_here: list[int] = []
+
+    def location(self, version: int) -> str:
+        return f"{self._folder}/v{version}"
+
+    def current(self) -> int:
+        return next(filter(self._is_published, self._newest_first()), 0)
+
+    def begin(self) -> int:
+        """Make the folder of a new version."""
+        version = max(self._newest_first(), default=0) + 1
+        make(self._spark, self.location(version))
+        self._made_here.append(version)
+        return version
+
+    def publish(self, version: int) -> None:
+        """Make ``version`` current, and remove older versions that this object itself began."""
+        file_system, marker = _resolve(self._spark, f"{self.location(version)}/{self._MARKER}")
+        file_system.create(marker, False).close()
+        for outdated in list(filter(self._is_published, self._made_here))[: -self._KEPT]:
+            _remove(self._spark, self.location(outdated))
+            self._made_here.remove(outdated)
+
+    def superseded(self) -> list[str]:
+        """The folders of all versions before the current one, for a retention policy to act on."""
+        current = self.current()
+        return [self.location(version) for version in self._newest_first() if version < current]
+
+    def _newest_first(self) -> list[int]:
+        file_system, folder = _resolve(self._spark, self._folder)
+        entries = file_system.listStatus(folder) if file_system.exists(folder) else ()
+        found = (re.fullmatch(r"v([0-9]+)", entry.getPath().getName()) for entry in entries)
+        return sorted((int(name[1]) for name in found if name), reverse=True)
+
+    def _is_published(self, version: int) -> bool:
+        return exists(self._spark, f"{self.location(version)}/{self._MARKER}")
+
+
+def _resolve(spark: SparkSession, path: str):
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+
+
+def _remove(spark: SparkSession, folder: str) -> None:
+    file_system, hadoop_path = _resolve(spark, folder)
+    file_system.delete(hadoop_path, True)

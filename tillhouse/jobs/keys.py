@@ -1,5 +1,6 @@
 """Where a batch's line keys start."""
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.runtime import union_all
@@ -10,20 +11,21 @@ from tillhouse.warehouse import Warehouse
 FIRST_KEY = 5000
 MIGRATION_FIRST_KEY = 1000
 
-_ISSUED_KEYS = {
-    CLEAN: "transaction_id",
-    ORDER_ITEMS: "transaction_id",
-    TIMED_ORDER_ITEMS: "transaction_id",
-    BATCH_LOG: "last_key",
-}
-
 
 def next_key(warehouse: Warehouse) -> int:
-    """The key above all that are stored, waiting in the clean table or reserved by a batch."""
-    issued = [
-        warehouse.read(table).select(F.col(column).alias("key"))
-        for table, column in _ISSUED_KEYS.items()
-        if warehouse.holds(table)
-    ]
-    highest = union_all(issued).agg(F.max("key")).first()[0] if issued else None
-    return FIRST_KEY if highest is None else highest + 1
+    """The key above all that are reserved by a batch, stored, or waiting in the clean table.
+
+    The log usually knows the answer. The large tables are then only searched for keys above it,
+    which Parquet statistics rule out without reading a row.
+    """
+    reserved = _highest(warehouse.read(BATCH_LOG), "last_key") if warehouse.holds(BATCH_LOG) else None
+    stored = None
+    if tables := list(filter(warehouse.holds, (CLEAN, ORDER_ITEMS, TIMED_ORDER_ITEMS))):
+        lines = union_all(warehouse.read_all(*tables))
+        above = lines if reserved is None else lines.where(F.col("transaction_id") > reserved)
+        stored = _highest(above, "transaction_id")
+    return max((key + 1 for key in (reserved, stored) if key is not None), default=FIRST_KEY)
+
+
+def _highest(rows: DataFrame, column: str) -> int | None:
+    return rows.agg(F.max(column)).first()[0]

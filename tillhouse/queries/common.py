@@ -17,6 +17,11 @@ def order_facts(store: TableStore) -> DataFrame:
     return facts_per_order(*store.read_all(*FACT_SOURCES))
 
 
+def with_source_id(rows: DataFrame) -> DataFrame:
+    """Turn the ``source`` of a snapshot's file back into the id that it was named after."""
+    return rows.selectExpr("bigint(source) AS source_id", "*").drop("source")
+
+
 def summary_frame(spark: SparkSession, schema: str, rows: Sequence[tuple]) -> DataFrame:
     """A job's few summary rows as a DataFrame."""
     columns = StructType.fromDDL(schema)

@@ -74,26 +74,24 @@ def scan_csv_folder(spark: SparkSession, folder: str, piece_bytes: int = PIECE_B
     )
 
 
-def export_csv(rows: DataFrame, folder: str) -> None:
-    """Write ``rows`` as CSV files with headers, in place of an earlier export.
+def export_csv(rows: DataFrame, folder: str) -> str:
+    """Write ``rows`` as CSV files with headers, and return the folder that holds them.
 
-    Null, NaN and empty text all become an empty field; every other value survives exactly. A
-    location that holds anything but an export is refused, so that a wrong path destroys nothing.
+    That is a new version inside ``folder``. It takes the place of the earlier export once it is
+    complete, so a failed export or a wrong path destroys nothing. Null, NaN and empty text all
+    become an empty field; every other value survives exactly.
     """
-    spark = rows.sparkSession
-    entries = folders.matching_names(spark, f"{folder}/*")
-    if folders.is_file(spark, folder) or not all(map(_belongs_to_export, entries)):
-        raise ValueError(f"{folder} holds something other than an earlier export")
+    exports = folders.Versions(rows.sparkSession, folder)
+    version = exports.begin()
     doubles = {name: nan_to_null(name) for name, kind in rows.dtypes if kind == "double"}
     writer = rows.withColumns(doubles).write.options(**_EXPORT_DIALECT, emptyValue="")
-    writer.csv(folder, mode="overwrite")
+    writer.csv(exports.location(version), mode="append")
+    exports.publish(version)
+    return exports.location(version)
 
 
 def read_export(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """Read what ``export_csv`` wrote, failing on any value that doesn't fit ``schema``."""
+    """Read the current export in ``folder``, failing on any value that doesn't fit ``schema``."""
+    exports = folders.Versions(spark, folder)
     reader = spark.read.options(**_EXPORT_DIALECT, multiLine=True, mode="FAILFAST")
-    return reader.schema(schema).csv(folder)
-
-
-def _belongs_to_export(name: str) -> bool:
-    return name in ("_SUCCESS", "_temporary") or (name.startswith("part-") and name.endswith(".csv"))
+    return reader.schema(schema).csv(exports.location(exports.current()))

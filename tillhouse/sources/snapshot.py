@@ -73,12 +73,12 @@ class Sandbox(Warehouse):
             return super().read(table)
         if not super().holds(table):
             return self.snapshot.read(table)
-        own = super().read(table)
-        return own if self._generation(table) else self.snapshot.read(table).unionByName(own)
+        own, was_replaced = super().read(table), self.versions(table).current() > 0
+        return own if was_replaced else self.snapshot.read(table).unionByName(own)
 
     def read_own(self, table: Table) -> DataFrame:
         """Only the rows that were written in this sandbox."""
         return super().read(table)
 
-    def _point_view(self, table: Table, physical: str) -> None:
+    def _point_view(self, table: Table, target: str) -> None:
         """A sandbox is private to its job, so it offers no views to other users of the catalog."""

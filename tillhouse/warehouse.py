@@ -1,10 +1,9 @@
 """The warehouse: Parquet tables in the Spark catalog, stored under one root folder.
 
-Plain Parquet tables have no transactions, so tables are replaced blue/green. Each has two
-physical tables, ``<name>_a`` and ``<name>_b``, and a view ``<name>`` on the live one. A
-replacement overwrites the idle one, can be checked there, and goes live with a single marker
-file. A stop at any point leaves either the old rows or the new ones, and a table can be rebuilt
-from itself. One job at a time may write to a table.
+Plain Parquet tables have no transactions, so a table is never overwritten in place. A replacement
+is written as a new external table ``<name>_v<n>``, can be checked there, and goes live when the view
+``<name>`` is switched to it. A stop leaves either the old rows or the new ones, and a table can be
+rebuilt from itself. One job at a time may write to a table.
 """
 
 from abc import ABC, abstractmethod
@@ -17,17 +16,6 @@ from tillhouse import folders
 from tillhouse.runtime import observe
 from tillhouse.tables import Table
 
-_MARKER = "_generation_"
-
-
-@dataclass(frozen=True)
-class Draft:
-    """New contents of a table that are written but not yet visible."""
-
-    table: Table
-    generation: int
-    row_count: int
-
 
 class TableStore(ABC):
     """Anything that tables can be read from."""
@@ -35,15 +23,26 @@ class TableStore(ABC):
     spark: SparkSession
 
     @abstractmethod
-    def holds(self, table: Table) -> bool: ...
+    def holds(self, table: Table) -> bool:
+        """Whether the table exists here."""
 
     @abstractmethod
-    def read(self, table: Table) -> DataFrame: ...
+    def read(self, table: Table) -> DataFrame:
+        """The table's rows, with its declared columns."""
 
     def read_all(self, *tables: Table) -> list[DataFrame]:
         return [self.read(table) for table in tables]
 
 
+@dataclass(frozen=True)
+class Draft:
+    """New contents of a table that are written but not yet visible."""
+
+    table: Table
+    version: int
+    row_count: int
+
+
 class Warehouse(TableStore):
     """The tables under ``root``, registered in the namespaces ``<prefix>oltp`` and so on.
 
@@ -56,6 +55,7 @@ class Warehouse(TableStore):
         self.root = folders.qualified(spark, root)
         self.prefix = prefix
         self._registered: set[str] = set()
+        self._versions: dict[str, folders.Versions] = {}
 
     def create(self, *tables: Table) -> None:
         """Create the namespaces and typed, empty tables that don't exist yet."""
@@ -67,71 +67,69 @@ class Warehouse(TableStore):
 
     def read(self, table: Table) -> DataFrame:
         """The table's current rows; none if it was never created."""
-        if not folders.exists(self.spark, self._folder(table)):
-            return table.conform(self.spark.range(0).selectExpr(*_nulls(table)).where("false"))
-        return self._scan(self._live(table))
+        if folders.exists(self.spark, self._folder(table)):
+            return self._scan(self._live(table))
+        nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in table.columns.items())
+        return self.spark.range(0).selectExpr(*nulls).where("false")
 
     def append(self, table: Table, rows: DataFrame) -> int:
         """Add ``rows`` as new files and return their number."""
-        return _insert(table.conform(rows), self._live(table), overwrite=False)
+        return _insert(table.conform(rows), self._live(table))
 
     def replace(self, table: Table, rows: DataFrame) -> int:
-        """Refill the table with ``rows``, keeping its schema, and return their number."""
+        """Make ``rows`` the table's only rows, keeping its schema, and return their number."""
         draft = self.draft(table, rows)
         self.publish(draft)
         return draft.row_count
 
     def draft(self, table: Table, rows: DataFrame) -> Draft:
         """Write the table's next contents without showing them to readers."""
-        generation = self._generation(table) + 1
-        written = _insert(table.conform(rows), self._physical(table, generation), overwrite=True)
-        return Draft(table, generation, written)
+        version = self.versions(table).begin()
+        return Draft(table, version, _insert(table.conform(rows), self._register(table, version)))
 
     def read_draft(self, draft: Draft) -> DataFrame:
-        return self._scan(self._physical(draft.table, draft.generation))
+        return self._scan(self._register(draft.table, draft.version))
 
     def publish(self, *drafts: Draft) -> None:
-        """Make each draft its table's contents."""
-        for draft in drafts:
-            location = self._location(draft.table, draft.generation)
-            folders.touch(self.spark, f"{location}/{_MARKER}{draft.generation}")
+        """Make each draft its table's contents, and drop the table before it from the catalog."""
         for draft in drafts:
-            self._point_view(draft.table, self._physical(draft.table, draft.generation))
+            versions = self.versions(draft.table)
+            outgoing = self._name(draft.table, versions.current())
+            versions.publish(draft.version)
+            self._point_view(draft.table, self._register(draft.table, draft.version))
+            self.spark.sql(f"DROP TABLE IF EXISTS {outgoing}")
+            self._registered.discard(outgoing)
+
+    def versions(self, table: Table) -> folders.Versions:
+        """The table's folders. Those that earlier runs left are never removed from here."""
+        folder = self._folder(table)
+        return self._versions.setdefault(folder, folders.Versions(self.spark, folder))
 
     def _folder(self, table: Table) -> str:
         return f"{self.root}/{table.namespace}/{table.name}"
 
-    def _location(self, table: Table, generation: int) -> str:
-        return f"{self._folder(table)}/{_side(generation)}"
+    def _name(self, table: Table, version: int | None = None) -> str:
+        return f"{self.prefix}{table}" + ("" if version is None else f"_v{version}")
 
-    def _view_name(self, table: Table) -> str:
-        return f"{self.prefix}{table.namespace}.{table.name}"
+    def _live(self, table: Table) -> str:
+        name = self._register(table, self.versions(table).current())
+        if self._name(table) not in self._registered:
+            self._point_view(table, name)
+        return name
 
-    def _generation(self, table: Table) -> int:
-        """How many times the table has been replaced."""
-        markers = folders.matching_names(self.spark, f"{self._folder(table)}/*/{_MARKER}*")
-        return max((int(marker.removeprefix(_MARKER)) for marker in markers), default=0)
+    def _point_view(self, table: Table, target: str) -> None:
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self._name(table)} AS SELECT * FROM {target}")
+        self._registered.add(self._name(table))
 
-    def _live(self, table: Table) -> str:
-        physical = self._physical(table, self._generation(table))
-        if self._view_name(table) not in self._registered:
-            self._point_view(table, physical)
-        return physical
-
-    def _point_view(self, table: Table, physical: str) -> None:
-        view = self._view_name(table)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM {physical}")
-        self._registered.add(view)
-
-    def _physical(self, table: Table, generation: int) -> str:
-        name = f"{self._view_name(table)}_{_side(generation)}"
+    def _register(self, table: Table, version: int) -> str:
+        """Make sure that the catalog has an external table for this version, and return its name."""
+        name = self._name(table, version)
         if name not in self._registered:
             self._create_namespace(table.namespace)
-            location = self._location(table, generation)
-            has_files = folders.exists(self.spark, location)
+            location = self.versions(table).location(version)
             folders.make(self.spark, location)
             self.spark.sql(_create_table(name, table, location))
-            if has_files and table.partition_by:
+            if table.partition_by:
                 self.spark.catalog.recoverPartitions(name)
             self._registered.add(name)
         return name
@@ -148,18 +146,10 @@ class Warehouse(TableStore):
             raise ValueError(f"Namespace {name} doesn't belong to {self.root}; choose a prefix")
         self._registered.add(name)
 
-    def _scan(self, physical: str) -> DataFrame:
+    def _scan(self, name: str) -> DataFrame:
         # Streams write through sessions of their own, which leaves this one's file list stale.
-        self.spark.catalog.refreshTable(physical)
-        return self.spark.table(physical)
-
-
-def _side(generation: int) -> str:
-    return "ab"[generation % 2]
-
-
-def _nulls(table: Table) -> list[str]:
-    return [f"NULL AS `{name}`" for name in table.columns]
+        self.spark.catalog.refreshTable(name)
+        return self.spark.table(name)
 
 
 def _quoted(text: str) -> str:
@@ -169,8 +159,6 @@ def _quoted(text: str) -> str:
 def _create_table(name: str, table: Table, location: str) -> str:
     clauses = [f"CREATE TABLE IF NOT EXISTS {name} ({table.schema}) USING parquet"]
     if table.partition_by:
-        # A replacement must clear every partition, whatever the session's overwrite mode.
-        clauses.append("OPTIONS (partitionOverwriteMode 'static')")
         clauses.append(f"PARTITIONED BY ({table.partition_by})")
     if table.bucket_by:
         column, buckets = table.bucket_by
@@ -178,7 +166,7 @@ def _create_table(name: str, table: Table, location: str) -> str:
     return " ".join([*clauses, f"LOCATION {_quoted(location)}"])
 
 
-def _insert(rows: DataFrame, physical: str, overwrite: bool) -> int:
+def _insert(rows: DataFrame, name: str) -> int:
     observed, written = observe(rows, row_count=F.count("*"))
-    observed.write.insertInto(physical, overwrite)
+    observed.write.insertInto(name)
     return written.get["row_count"]
