@@ -20,7 +20,13 @@ def spark(tmp_path_factory):
             # This zone skipped 30 December 2011, so any reliance on the session's zone shows.
             "spark.sql.session.timeZone": "Pacific/Apia",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={scratch / 'derby.log'}",
+            # Tiny inputs never run long enough for the JVM's optimising compiler to pay off.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC "
+                f"-Dderby.stream.error.file={scratch / 'derby.log'}"
+            ),
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.buffer.pageSize": "1m",
         },
     )
     session.sparkContext.setLogLevel("OFF")

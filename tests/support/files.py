@@ -35,7 +35,8 @@ def value_at(record, index):
 
 
 def as_integer(text, bits):
-    fits = text and re.fullmatch(r"[+-]?[0-9]+", text) and -(2 ** (bits - 1)) <= int(text) < 2 ** (bits - 1)
+    limit = 2 ** (bits - 1)
+    fits = text and re.fullmatch(r"[+-]?[0-9]+", text) and -limit <= int(text) < limit
     return int(text) if fits else None
 
 
@@ -55,7 +56,8 @@ def invoice_lines(records):
             value_at(record, header.index(name)) if name in header else None
             for name in HEADER.split(",")
         )
-        quantity, price, customer = as_integer(quantity, 32), as_decimal(price), as_decimal(customer)
+        quantity = as_integer(quantity, 32)
+        price, customer = as_decimal(price), as_decimal(customer)
         lines.append((invoice, code, description, quantity, date, price, customer, country))
     return lines
 
@@ -72,5 +74,6 @@ def landed_workbooks(snapshot):
 
 def cleanable_lines(sources):
     """In source order, the lines of the files that have all required columns."""
-    usable = (records for _, records in sorted(sources.items()) if records)
-    return [line for records in usable if REQUIRED <= set(records[0]) for line in invoice_lines(records)]
+    readable = (records for _, records in sorted(sources.items()) if records)
+    complete = (records for records in readable if REQUIRED <= set(records[0]))
+    return [line for records in complete for line in invoice_lines(records)]

@@ -1,4 +1,4 @@
-"""Small snapshots full of awkward rows. All values, corrupt ones included, are made up for the tests.
+"""Small snapshots of awkward rows. All values, corrupt ones included, are made up for the tests.
 
 Values come from short lists, so that ties, repeats and conflicts are common.
 """
@@ -47,7 +47,8 @@ CODES = (
 )
 DESCRIPTIONS = (
     [f"THING {number}" for number in range(400)],
-    [None, "", " ", "NA", "mug", " MUG  ", "é", "É", '7" FRAME, RED', "a\\", "two\nlines", "x\r\ny"],
+    [None, "", " ", "NA", "mug", " MUG  ", "é", "É"]
+    + ['7" FRAME, RED', "a\\", "two\nlines", "x\r\ny"],
 )
 COUNTRIES = (
     ["Aland", "Belia", "Corvia", "Dorn", "Estor", "Fenn"],
@@ -134,7 +135,8 @@ def awkward_tables(seed, odd_share=0.15):
     lines = [raw_line() for _ in range(300)]
     lines += chance.choices(lines[:30], k=60)
     uploads = [[raw_line(0.04) for _ in range(chance.randint(1, 5))] for _ in range(80)]
-    uploads += [upload[::-1] for upload in uploads[:10] * 2] + [upload * 2 for upload in uploads[:5]]
+    uploads += [upload[::-1] for upload in uploads[:10] * 2]
+    uploads += [upload * 2 for upload in uploads[:5]]
     uploads.append([(*raw_line(0)[:3], 2**31, None, 1.0, 1.0, None)])
     uploads.append([(*raw_line(0)[:3], -(2**40), None, 1.0, 1.0, None)])
     upload_lines = [(number, *line) for number, upload in enumerate(uploads) for line in upload]
@@ -183,7 +185,8 @@ def _csv_files(lines):
         written([*header, "Quantity"], [(*line, 99) for line in lines[150:160]]),
         written(header[1:], [line[1:] for line in lines[160:170]]),
         written(HEADER.lower().split(","), lines[:3]),
-        f'{HEADER}\n1,7" A,"b",two\n\n \n""\n,,,,,,,,,\n2,B,c,+3,x,1e2,.5,NULL\n3,C,d,3.0,x, 1,1.,"NA"',
+        f'{HEADER}\n1,7" A,"b",two\n\n \n""\n,,,,,,,,,\n'
+        + '2,B,c,+3,x,1e2,.5,NULL\n3,C,d,3.0,x, 1,1.,"NA"',
         f'{HEADER}\n1,A,b,1,x,1,1,Aland\n2,A,"cut off""',
         HEADER,
         "",

@@ -69,7 +69,8 @@ def workbook_records(content):
         return minidom.parseString(archive.read(part)).getElementsByTagName(tag) if present else []
 
     def text(node, tag):
-        return "".join(part.data for run in node.getElementsByTagName(tag) for part in run.childNodes)
+        runs = node.getElementsByTagName(tag)
+        return "".join(part.data for run in runs for part in run.childNodes)
 
     first = find("xl/workbook.xml", "sheet")[0].getAttribute("r:id")
     links = find("xl/_rels/workbook.xml.rels", "Relationship")

@@ -2,6 +2,7 @@
 
 from datetime import date
 from decimal import Decimal
+from operator import attrgetter
 
 import pytest
 
@@ -63,7 +64,8 @@ def test_restart_completes_a_stopped_load(open_warehouse, one_of_each, last_writ
 
 def test_replay_adds_nothing_and_the_next_batch_continues_the_keys(warehouse, one_of_each):
     loads = [load_batch(warehouse, one_of_each, batch_id) for batch_id in ("a", "a", "b")]
-    assert [(load.status, load.first_key, load.new_order_items, load.quarantined) for load in loads] == [
+    outcome = attrgetter("status", "first_key", "new_order_items", "quarantined")
+    assert list(map(outcome, loads)) == [
         ("success", 5000, 1, 1),
         ("no_op", 5000, 0, 0),
         ("success", 5003, 1, 1),
@@ -72,7 +74,7 @@ def test_replay_adds_nothing_and_the_next_batch_continues_the_keys(warehouse, on
 
 def test_backfill_skips_done_days_and_keeps_the_keys_of_stopped_ones(spark, warehouse):
     def days(*numbers):
-        lines = ({"src_ord": day, "load_date": date(2011, 3, day), "quantity": day} for day in numbers)
+        lines = ({"src_ord": n, "load_date": date(2011, 3, n), "quantity": n} for n in numbers)
         return staged_lines(spark, *lines)
 
     load_deliveries(warehouse, days(2))

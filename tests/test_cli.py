@@ -1,20 +1,22 @@
 """The stages, run one by one from the command line."""
 
+import json
 import uuid
 from pathlib import Path
 
 import pytest
 
-from tests.support.samples import LEDGER, clean_lines, staged_lines
+from tests.support.compare import rows
+from tests.support.samples import LEDGER, clean_lines, frame, staged_lines
 from tillhouse.cli import main
-from tillhouse.tables import CLEAN, ORDER_ITEMS, STAGED
+from tillhouse.tables import CLEAN, CUSTOMERS, DIM_CUSTOMER, ORDER_ITEMS, STAGED
 
 
 @pytest.fixture
 def command(warehouse, capsys):
     def run(*arguments, status=0):
-        prefix = f"t{uuid.uuid4().hex}_"
-        assert main(["--warehouse", warehouse.root, "--prefix", prefix, *map(str, arguments)]) == status
+        place = ["--warehouse", warehouse.root, "--prefix", f"t{uuid.uuid4().hex}_"]
+        assert main([*place, *map(str, arguments)]) == status
         return "".join(capsys.readouterr())
 
     return run
@@ -29,6 +31,9 @@ def test_stages_one_by_one(command, landing, tmp_path):
     assert "United Kingdom|42.18" in command("report", "top_countries_by_revenue")
     lookup = "SELECT invoiceno FROM oltp_orders WHERE customerid = :id"
     assert "536365" in command("sql", lookup, "--param", "id", 17850)
+    command("lay-out")
+    assert "2.95" in command("sql", "SELECT * FROM products_by_code WHERE stockcode = '85123A'")
+    assert command("compact", "oltp.order_items").startswith("7")
     export = Path(command("export", "oltp.customers", tmp_path / "export").strip())
     assert "12002,Germany" in "".join(file.read_text() for file in export.glob("part-*"))
     command("stage", landing)
@@ -46,3 +51,27 @@ def test_refused_input_gives_a_failing_status(spark, command, warehouse):
     assert "failed" in command("transform", "--strict", status=1)
     warehouse.replace(CLEAN, clean_lines(spark, {"invoiceno": None}))
     assert "orders.null_key" in command("normalise", status=1)
+
+
+def test_queries_read_a_live_warehouse_and_leave_it_unchanged(spark, command, warehouse, tmp_path):
+    warehouse.replace(CLEAN, clean_lines(spark, {"customerid": 6}))
+    warehouse.replace(CLEAN, clean_lines(spark, {}, {"customerid": 8}))
+    warehouse.append(CUSTOMERS, frame(spark, CUSTOMERS, [(7, "Belia")]))
+    assert "Belia" in command("query", "country_drift")
+
+    command("query", "load_customers", "--output", tmp_path / "dry run")
+    assert rows(spark.read.parquet(str(tmp_path / "dry run"))) == [
+        (7, "Belia", False),
+        (8, "Aland", True),
+    ]
+    assert rows(warehouse.read(CUSTOMERS)) == [(7, "Belia")]
+
+
+def test_a_published_table_can_be_imported(spark, command, warehouse, tmp_path):
+    connection = tmp_path / "connection.json"
+    connection.write_text(json.dumps({"url": f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"}))
+    customers = [(7, "Belia"), (8, None)]
+    warehouse.append(CUSTOMERS, frame(spark, CUSTOMERS, customers))
+    command("publish", "oltp.customers", connection, "customers")
+    command("import", "olap.dim_customer", connection, "customers", "--split-by", "customerid")
+    assert rows(warehouse.read(DIM_CUSTOMER)) == customers

@@ -33,7 +33,8 @@ def assert_scanned(scan, texts):
 
 
 def scan_texts(spark, texts):
-    return scan_csv_texts(spark.createDataFrame(pa.table({"source": list(texts), "text": list(texts.values())})))
+    files = pa.table({"source": list(texts), "text": list(texts.values())})
+    return scan_csv_texts(spark.createDataFrame(files))
 
 
 def test_every_short_text_is_read_as_by_a_state_machine(spark):

@@ -62,7 +62,8 @@ def test_best_sellers_are_found_and_counted_closely(spark, all_snapshots, name):
            FROM (SELECT date_trunc('month', invoicedate)::DATE AS month, stockcode FROM clean_lines)
            WHERE month IS NOT NULL AND stockcode IS NOT NULL GROUP BY month, stockcode""",
     ).fetchall()
-    found = {row[:3]: row[3] for row in rows(estimates.approx_best_sellers(spark, all_snapshots[name]))}
+    best_sellers = estimates.approx_best_sellers(spark, all_snapshots[name])
+    found = {row[:3]: row[3] for row in rows(best_sellers)}
     for month, code, month_lines, lines in exact:
         estimate = found.pop((month, code, month_lines), None)
         if estimate is None:
@@ -90,17 +91,21 @@ def test_quantiles_are_order_values_near_their_rank(spark, snapshots, name):
     values = defaultdict(list)
     for country, value in run_duckdb(snapshots[name], statement).fetchall():
         values[country].append(float(value))
-    assert_close_in_rank(rows(estimates.approx_order_value_quantiles(spark, snapshots[name])), values)
+    quantiles = estimates.approx_order_value_quantiles(spark, snapshots[name])
+    assert_close_in_rank(rows(quantiles), values)
 
 
 def test_quantiles_hold_when_many_summaries_are_merged(spark):
-    orders = spark.range(0, 400_000, 1, 40).selectExpr("1L AS customerid", "id * 7919 % 400000 AS revenue")
+    orders = spark.range(0, 400_000, 1, 40).selectExpr(
+        "1L AS customerid", "id * 7919 % 400000 AS revenue"
+    )
     customers = spark.sql("SELECT 1L AS customerid, 'Aland' AS country")
     assert_close_in_rank(rows(order_value_quantiles(orders, customers)), {"Aland": range(400_000)})
 
 
 def searched_sets(snapshot, min_baskets, min_support):
-    statement = "SELECT invoiceno, stockcode FROM oltp_order_items WHERE invoiceno || stockcode IS NOT NULL"
+    statement = """SELECT invoiceno, stockcode FROM oltp_order_items
+                   WHERE invoiceno IS NOT NULL AND stockcode IS NOT NULL"""
     holders = defaultdict(set)
     for invoice, code in run_duckdb(snapshot, statement).fetchall():
         holders[code].add(invoice)

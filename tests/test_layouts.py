@@ -6,14 +6,23 @@ from datetime import datetime
 import pytest
 
 from tests.support.compare import assert_same_rows, executed_plan, rows, run_duckdb, settings
+from tests.support.samples import frame
 from tillhouse.functions.ranges import DateRange
 from tillhouse.jobs import layouts
 from tillhouse.jobs.normalise import stored_near
 from tillhouse.plans.star import sales_facts
 from tillhouse.queries import lookups
-from tillhouse.queries.common import FACT_SOURCES, order_facts
+from tillhouse.queries.common import order_facts
 from tillhouse.sources.snapshot import Snapshot
-from tillhouse.tables import CLEAN, NORMALISED, ORDER_ITEMS, ORDERS
+from tillhouse.tables import (
+    CLEAN,
+    ITEM_ORIGINS,
+    ITEMS_BY_INVOICE,
+    NORMALISED,
+    ORDER_ITEMS,
+    ORDERS,
+    ORDERS_BY_CUSTOMER,
+)
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 JULY = DateRange("july", datetime(2011, 7, 1), datetime(2011, 7, 20))
@@ -24,9 +33,9 @@ def stored(spark, snapshots):
     return Snapshot(spark, snapshots["medium"]).sandbox(CLEAN, *NORMALISED)
 
 
-def folders_read(frame):
+def folders_read(lookup):
     """The partition folders that are left of a plain scan after pruning."""
-    scan = frame._jdf.queryExecution().sparkPlan().collectLeaves().head()
+    scan = lookup._jdf.queryExecution().sparkPlan().collectLeaves().head()
     return scan.selectedPartitions().partitionCount()
 
 
@@ -46,11 +55,13 @@ def test_point_lookups_reach_sorted_files(stored):
     layouts.lay_out_orders_by_customer(stored)
     layouts.lay_out_items_by_invoice(stored)
     with settings(stored.spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-        assert "EqualTo(customerid,17850)" in executed_plan(layouts.orders_of_customer(stored, 17850))
+        plan = executed_plan(layouts.orders_of_customer(stored, 17850))
+        assert "EqualTo(customerid,17850)" in plan
         plan = executed_plan(layouts.items_of_invoice_product(stored, "536365", "85123A"))
     assert "EqualTo(invoiceno,536365), EqualTo(stockcode,85123A)" in plan
-    for table, column in ((layouts.ORDERS_BY_CUSTOMER, "customerid"), (layouts.ITEMS_BY_INVOICE, "invoiceno")):
-        in_file_order = rows(stored.read(table).select("_metadata.file_path", "_metadata.row_index", column).dropna())
+    for table, column in ((ORDERS_BY_CUSTOMER, "customerid"), (ITEMS_BY_INVOICE, "invoiceno")):
+        placed = stored.read(table).select("_metadata.file_path", "_metadata.row_index", column)
+        in_file_order = rows(placed.dropna())
         assert in_file_order == sorted(in_file_order, key=lambda row: (row[0], row[2]))
 
 
@@ -65,12 +76,31 @@ def test_bucketed_orders_and_items_are_totalled_without_a_shuffle(stored):
 def test_giant_invoices_are_stored_apart_and_totalled_alike(spark, snapshots, name):
     warehouse = Snapshot(spark, snapshots[name]).sandbox(*NORMALISED)
     layout = layouts.lay_out_for_invoice_joins(warehouse, buckets=2, giant_lines=8)
-    assert rows(warehouse.read(layout.items).select("giant_invoice").distinct()) == [(False,), (True,)]
-    assert warehouse.read(layout.items).count() == warehouse.read(ORDER_ITEMS).count()
+    placed = warehouse.read(layout.items)
+    assert rows(placed.select("giant_invoice").distinct()) == [(False,), (True,)]
+    assert placed.count() == warehouse.read(ORDER_ITEMS).count()
     expected = run_duckdb(snapshots[name], lookups.INVOICE_TOTALS_SQL).fetchall()
     assert_same_rows(layouts.totals_per_invoice(warehouse, layout), expected)
 
 
+def test_items_without_an_invoice_number_dont_pile_up_in_one_bucket(spark, warehouse):
+    items = [(key, None if key < 10 else str(key), "A", 1) for key in range(30)]
+    warehouse.append(ORDER_ITEMS, frame(spark, ORDER_ITEMS, items))
+    layout = layouts.lay_out_for_invoice_joins(warehouse, buckets=2, giant_lines=10)
+    placed = warehouse.read(layout.items).groupBy("giant_invoice").count()
+    assert rows(placed) == [(False, 20), (True, 10)]
+
+
+def test_compacting_keeps_the_rows_in_fewer_files(spark, warehouse):
+    origins = [(key, -key, "ab"[key % 2]) for key in range(6)]
+    for start in (0, 2, 4):
+        warehouse.append(ITEM_ORIGINS, frame(spark, ITEM_ORIGINS, origins[start : start + 2]))
+    assert len(warehouse.read(ITEM_ORIGINS).inputFiles()) == 6
+    assert layouts.compact(warehouse, ITEM_ORIGINS) == 6
+    assert len(warehouse.read(ITEM_ORIGINS).inputFiles()) == 2
+    assert rows(warehouse.read(ITEM_ORIGINS)) == origins
+
+
 def test_loads_push_the_batchs_key_span_into_the_stored_table(stored):
     items = stored_near(stored, stored.read(CLEAN), [ORDER_ITEMS])[ORDER_ITEMS]
     assert "GreaterThanOrEqual(transaction_id" in executed_plan(items)
@@ -89,7 +119,9 @@ def test_both_fact_joins_split_a_key_that_holds_a_third_of_the_items(spark):
         "string(if(id % 3 = 1, 0, id % 4999)) AS stockcode",
         "1 AS quantity",
     )
-    orders = spark.range(5000).selectExpr("string(id) invoiceno", "localtimestamp() invoicedate", "id customerid")
+    orders = spark.range(5000).selectExpr(
+        "string(id) AS invoiceno", "localtimestamp() AS invoicedate", "id AS customerid"
+    )
     products = spark.range(5000).selectExpr("string(id) AS stockcode", "1.0 AS unitprice")
     scaled_down = {
         "spark.sql.shuffle.partitions": "32",

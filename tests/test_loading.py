@@ -7,12 +7,14 @@ import pytest
 
 from tests.support.compare import rows
 from tests.support.samples import clean_lines, frame, staged_lines
+from tests.support.snapshots import write_snapshot
 from tillhouse.functions.ranges import DateRange
 from tillhouse.jobs.normalise import load_table, normalise, refresh_products
 from tillhouse.jobs.ranged_orders import reload_ranged_orders
 from tillhouse.jobs.star import extend_facts, rebuild_star
 from tillhouse.jobs.transform import transform
 from tillhouse.operators.constraints import IntegrityError
+from tillhouse.queries.cleaning import split_sales_and_returns
 from tillhouse.tables import (
     CLEAN,
     DIM_PRODUCT,
@@ -47,6 +49,11 @@ def test_columns_may_be_spelt_as_in_files_and_no_rejects_write_no_audit(spark, w
     assert not warehouse.holds(REJECTED)
 
 
+def test_an_empty_batch_doesnt_pass_the_last_ones_sales_off_as_its_own(spark, tmp_path):
+    snapshot = write_snapshot(tmp_path, {CLEAN: rows(clean_lines(spark, {}))})
+    assert rows(split_sales_and_returns(spark, snapshot)) == []
+
+
 def test_missing_columns_are_named(spark, warehouse):
     with pytest.raises(ValueError, match="customerid, unitprice"):
         transform(warehouse, staged_lines(spark, {}).drop("unitprice", "customerid"))
@@ -55,7 +62,8 @@ def test_missing_columns_are_named(spark, warehouse):
 def test_stored_rows_never_change_and_a_second_run_adds_nothing(spark, warehouse):
     warehouse.replace(CLEAN, clean_lines(spark, {}))
     assert normalise(warehouse).total_inserted == 4
-    warehouse.replace(CLEAN, clean_lines(spark, {"quantity": 9}, {"unitprice": 9.99, "country": "L" * 101}))
+    later_lines = clean_lines(spark, {"quantity": 9}, {"unitprice": 9.99, "country": "L" * 101})
+    warehouse.replace(CLEAN, later_lines)
     assert normalise(warehouse).rows_inserted == {
         "customers": 0,
         "products": 0,
@@ -100,7 +108,7 @@ def test_refreshing_products_twice_changes_nothing(spark, warehouse):
     assert rows(warehouse.read(PRODUCTS))[0] == ("A", None, Decimal(2))
 
 
-def test_ranged_reload_stores_only_what_fits_and_a_strict_one_keeps_the_old_tables(spark, warehouse):
+def test_ranged_reload_stores_only_what_fits_and_a_strict_one_changes_nothing(spark, warehouse):
     spring = [DateRange("spring", datetime(2011, 3, 1, 10), datetime(2011, 6, 1))]
     lines = clean_lines(spark, {}, {"quantity": 0}, {"invoicedate": datetime(2011, 6, 1)})
     orders = reload_ranged_orders(warehouse, lines, spring)

@@ -46,7 +46,7 @@ def test_segments_are_tighter_than_revenue_bands(spark, snapshots, name):
 
 
 def test_identical_customers_share_one_segment(spark):
-    alike = spark.range(8).selectExpr("id", "0 AS recency_days", "1 AS frequency", "-5.0 AS monetary")
+    alike = spark.range(8).selectExpr("0 AS recency_days", "1 AS frequency", "-5.0 AS monetary")
     assert rows(segment_customers(alike).select("segment").distinct()) == [(0,)]
 
 
@@ -84,9 +84,15 @@ def test_reorder_probabilities_rank_and_calibrate_well(spark, snapshots):
 def test_later_orders_affect_no_prediction(spark, snapshots):
     items, orders = Snapshot(spark, snapshots["small"]).read_all(ORDER_ITEMS, ORDERS)
     known, as_of = orders.where("invoicedate < '2011-10-01'"), customers.LAST_QUARTER
-    chances = [predict_reorders(seen, as_of).select("customerid", "probability") for seen in (orders, known)]
-    assert dict(rows(chances[0])) == pytest.approx(dict(rows(chances[1])))
-    assert rows(purchases_before(items, orders, as_of)) == rows(purchases_before(items, known, as_of))
+
+    def chances(seen):
+        return dict(rows(predict_reorders(seen, as_of).select("customerid", "probability")))
+
+    def purchases(seen):
+        return rows(purchases_before(items, seen, as_of))
+
+    assert chances(orders) == pytest.approx(chances(known))
+    assert purchases(orders) == purchases(known)
 
 
 @pytest.mark.parametrize("name", ["small", *SNAPSHOTS])
@@ -107,7 +113,7 @@ def test_recommendations_are_complete_and_beat_popularity(spark, snapshots, name
     hits = popular_hits = 0
     for customer, owned in earlier.items():
         eligible = [code for code in by_popularity if code not in owned]
-        places, codes, scores = map(list, zip(*found[customer])) if found[customer] else ([], [], [])
+        places, codes, scores = ([offer[part] for offer in found[customer]] for part in range(3))
         assert places == [1, 2, 3, 4, 5][: len(eligible)] and scores == sorted(scores, reverse=True)
         assert len(set(codes) & set(eligible)) == len(places)
         hits += len(later[customer].intersection(codes))
@@ -133,7 +139,8 @@ def test_forecast_equals_a_least_squares_fit(spark, snapshots, name):
         first, last = min(day for _, day in daily), max(day for _, day in daily)
         days = [first + timedelta(number) for number in range((last - first).days + 29)]
         design = np.array([[*np.eye(7)[day.weekday()], number] for number, day in enumerate(days)])
-        fit, *_ = np.linalg.lstsq(design[:-28], [daily.get((country, day), 0) for day in days[:-28]])
+        series = [daily.get((country, day), 0) for day in days[:-28]]
+        fit, *_ = np.linalg.lstsq(design[:-28], series)
         expected |= {(country, day): value for day, value in zip(days[-28:], design[-28:] @ fit)}
     found = rows(country_revenue_forecast(spark, snapshots[name]))
     assert len(found) == len(expected)

@@ -17,30 +17,60 @@ from tillhouse.operators.asof import join_as_of
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.constraints import count_violations
 from tillhouse.operators.cooccurrence import frequent_pairs
+from tillhouse.operators.numbering import MAX_BROADCAST_WORDS, has_nulls_or_repeats, number_rows
 from tillhouse.operators.pick import top
-from tillhouse.operators.running import accumulate, max_before, number_rows, sum_before
+from tillhouse.operators.running import accumulate, max_before, rank_rows, sum_before
 from tillhouse.operators.skew import hot_keys
 from tillhouse.tables import TIMED_ORDER_ITEMS, TIMED_ORDERS
 
 ANY_BIGINT = st.integers(-(2**63), 2**63 - 1)
-NEAR_BLOCK_EDGES = st.builds(int.__add__, st.sampled_from([0, 2**16, 2**40]), st.integers(-3, 3))
+BLOCK_EDGES = [0, 2**6, 2**24, 2**44]
+NEAR_BLOCK_EDGES = st.builds(int.__add__, st.sampled_from(BLOCK_EDGES), st.integers(-3, 3))
 
 
+@pytest.mark.parametrize("words", [MAX_BROADCAST_WORDS, 0], ids=["broadcast", "shuffled"])
 @settings(max_examples=8, deadline=None, derandomize=True, database=None)
 @given(orders=st.lists(ANY_BIGINT | NEAR_BLOCK_EDGES, unique=True), partitions=st.integers(1, 4))
-def test_numbers_are_consecutive_for_any_order_values(spark, orders, partitions):
+def test_numbers_are_consecutive_for_any_order_values(spark, words, orders, partitions):
     lines = spark.createDataFrame(list(zip(orders)), "position bigint").repartition(partitions)
-    numbered = number_rows(lines, "number", "position").select("number", "position")
-    assert rows(numbered) == list(enumerate(sorted(orders)))
+    numbered = number_rows(lines, "number", "position", max_broadcast_words=words)
+    assert rows(numbered.select("number", "position")) == list(enumerate(sorted(orders)))
+
+
+def test_numbering_leaves_rows_in_their_partitions_and_survives_later_filters(spark):
+    lines = spark.range(0, 3000, 3, 5).selectExpr("id", "id % 2 AS batch")
+    numbered = number_rows(lines, "number", "id", keys=["batch"])
+    assert numbered.rdd.getNumPartitions() == 5
+    assert rows(numbered.where("id > 2990")) == [(2991, 1, 498), (2994, 0, 499), (2997, 1, 499)]
+
+
+@pytest.mark.parametrize("values", [[1, 2, 1], [-1, -1], [1, None], [None]], ids=str)
+def test_nulls_and_repeats_cannot_be_numbered(spark, values):
+    lines = spark.createDataFrame(list(zip(values)), "position bigint")
+    assert has_nulls_or_repeats(lines, "position")
+    assert not has_nulls_or_repeats(lines.dropna().distinct(), "position")
+    with pytest.raises(ValueError, match="nulls or repeats"):
+        number_rows(lines, "number", "position")
+
+
+def test_ranks_follow_any_order_over_several_ranges(spark):
+    words = spark.range(500).selectExpr("string(id * 7919 % 500) AS word")
+    with compare.settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        ranked = rank_rows(words, "rank", ["word"]).select("rank", "word")
+        assert rows(ranked) == list(enumerate(sorted(map(str, range(500)))))
 
 
 @pytest.mark.parametrize("descending", [False, True])
 def test_running_totals_in_blocks_equal_a_loop(spark, descending):
     chance = random.Random(3)
-    data = [(chance.choice(["a", "b", None]), at, chance.choice([None, 1, 5, -2, at])) for at in range(300)]
+    data = [
+        (chance.choice(["a", "b", None]), at, chance.choice([None, 1, 5, -2, at]))
+        for at in range(300)
+    ]
     expected = []
     for key, at, value in data:
-        before = [v for k, t, v in data if k == key and v is not None and (t > at if descending else t < at)]
+        earlier_rows = data[at + 1 :] if descending else data[:at]
+        before = [row[2] for row in earlier_rows if row[0] == key and row[2] is not None]
         expected.append((key, at, value, sum(before), max(before, default=None)))
     totals = accumulate(
         spark.createDataFrame(data, "key string, at int, value int"),
@@ -57,15 +87,20 @@ def test_as_of_join_equals_a_search(spark):
     chance = random.Random(5)
     times = [None, *(datetime(2011, 12, 29) + timedelta(minutes=25 * step) for step in range(150))]
     left, right = (
-        [(number, chance.choice(["hot"] * 6 + ["cold", None, name]), chance.choice(times)) for number in range(200)]
+        [
+            (number, chance.choice(["hot"] * 6 + ["cold", None, name]), chance.choice(times))
+            for number in range(200)
+        ]
         for name in ("left", "right")
     )
 
     def match(key, time):
-        earlier = [(t, number) for number, k, t in right if key and k == key and t and time and t <= time]
+        same_key = [(at, number) for number, other, at in right if key and other == key]
+        earlier = [(at, number) for at, number in same_key if at and time and at <= time]
         return max(earlier)[1] if earlier else None
 
-    sides = (spark.createDataFrame(side, "number int, key string, at timestamp_ntz") for side in (left, right))
+    schema = "number int, key string, at timestamp_ntz"
+    sides = (spark.createDataFrame(side, schema) for side in (left, right))
     joined = join_as_of(*sides, keys=["key"], time="at", values=["number"])
     expected = [(number, match(key, time)) for number, key, time in left]
     assert_same_rows(joined.select("number", "match.number"), expected)
@@ -75,11 +110,13 @@ def test_as_of_join_equals_a_search(spark):
 def test_components_of_long_chains_stars_and_cycles(spark, edges_per_batch):
     nodes = random.Random(7).sample(range(1000), 460)
     chain, star, cycle, pair = nodes[:300], nodes[300:450], nodes[450:458], nodes[458:]
-    edges = [*pairwise(chain), *((star[0], leaf) for leaf in star), *pairwise(cycle * 2), tuple(pair)]
+    spokes = [(star[0], leaf) for leaf in star]
+    edges = [*pairwise(chain), *spokes, *pairwise(cycle * 2), tuple(pair)]
     with compare.settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": edges_per_batch}):
         found = connected_components(spark.createDataFrame(edges, "a bigint, b bigint"))
     groups = found.groupBy("component").agg(F.sort_array(F.collect_list("node")))
-    assert sorted(group for _, group in rows(groups)) == sorted(map(sorted, (chain, star, cycle, pair)))
+    expected = sorted(map(sorted, (chain, star, cycle, pair)))
+    assert sorted(group for _, group in rows(groups)) == expected
 
 
 @pytest.mark.parametrize(("min_baskets", "tile_size"), [(1, 2), (3, 2), (3, 9), (3, 500)])
@@ -89,13 +126,16 @@ def test_pair_counts_are_exact_with_any_number_of_large_baskets(spark, min_baske
     baskets = [sorted(chance.sample(range(60), size)) for size in sizes]
     counts = Counter(pair for basket in baskets for pair in combinations(basket, 2))
     members = [(str(number), item) for number, basket in enumerate(baskets) for item in basket]
-    pairs = frequent_pairs(spark.createDataFrame(members, "basket string, item int"), min_baskets, tile_size)
+    members = spark.createDataFrame(members, "basket string, item int")
+    pairs = frequent_pairs(members, min_baskets, tile_size)
     assert_same_rows(pairs, [(*pair, n) for pair, n in counts.items() if n >= min_baskets])
 
 
 def test_giant_baskets_are_not_paired_out(spark):
     # Pairing these out would take ten thousand million rows.
-    giants = spark.range(100_000).selectExpr("explode(array('giant', 'twin')) AS basket", "id AS item")
+    giants = spark.range(100_000).selectExpr(
+        "explode(array('giant', 'twin')) AS basket", "id AS item"
+    )
     members = giants.union(spark.range(3).selectExpr("'small'", "id"))
     assert rows(frequent_pairs(members, min_baskets=3)) == [(0, 1, 3), (0, 2, 3), (1, 2, 3)]
 
@@ -107,8 +147,9 @@ def test_hot_keys(spark):
 
 
 def test_top_puts_unknown_measures_first_and_unknown_labels_last(spark):
-    totals = spark.createDataFrame([(None, 5), ("b", 5), ("a", 5), ("z", None), ("y", 1)], "label string, total int")
-    assert [row.label for row in top(totals, "total", "label", 4).collect()] == ["z", "a", "b", None]
+    totals = [(None, 5), ("b", 5), ("a", 5), ("z", None), ("y", 1)]
+    best = top(spark.createDataFrame(totals, "label string, total int"), "total", "label", 4)
+    assert [row.label for row in best.collect()] == ["z", "a", "b", None]
 
 
 def test_violations_of_two_column_keys(spark):
@@ -119,5 +160,8 @@ def test_violations_of_two_column_keys(spark):
         "timed_orders.repeated": 2,
         "timed_orders.null_key": 1,
     }
-    found = count_violations(TIMED_ORDER_ITEMS, frame(spark, TIMED_ORDER_ITEMS, items), {TIMED_ORDERS: orders})
-    assert found == {"timed_order_items.quantity_not_zero": 1, "timed_order_items.item_order_time": 1}
+    items = frame(spark, TIMED_ORDER_ITEMS, items)
+    assert count_violations(TIMED_ORDER_ITEMS, items, {TIMED_ORDERS: orders}) == {
+        "timed_order_items.quantity_not_zero": 1,
+        "timed_order_items.item_order_time": 1,
+    }

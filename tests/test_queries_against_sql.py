@@ -1,22 +1,17 @@
 """Every query that SQL can state returns what its SQL returns."""
 
 import inspect
-import pkgutil
-from importlib import import_module
 
 import pytest
 
 from tests.support.compare import assert_same_rows, run_duckdb
-from tillhouse import queries
+from tillhouse.queries import find_queries
 
 
 def queries_with_sql():
-    for found in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."):
-        module = import_module(found.name)
-        for name, statement in inspect.getmembers(module):
-            if name.endswith("_SQL"):
-                query = getattr(module, name.removesuffix("_SQL").lower())
-                yield pytest.param(query, statement, id=query.__name__)
+    for name, query in find_queries().items():
+        if statement := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None):
+            yield pytest.param(query, statement, id=name)
 
 
 @pytest.mark.parametrize("snapshot", ["small", "awkward", "empty"])

@@ -30,13 +30,15 @@ def test_a_report_that_fails_while_running_is_isolated_too(spark, warehouse):
             "works": lambda _: spark.range(3),
         },
     )
-    assert [(run.status, run.row_count) for run in outcomes.values()] == [("failed", 0), ("success", 3)]
+    counted = [(outcome.status, outcome.row_count) for outcome in outcomes.values()]
+    assert counted == [("failed", 0), ("success", 3)]
     with pytest.raises(RuntimeError, match="too late"):
         outcomes["fails late"].delivered()
 
 
 def test_monthly_trend_comes_in_time_order(spark, snapshots):
-    months = [row[:2] for row in reports.monthly_revenue_trend(spark, snapshots["medium"]).collect()]
+    trend = reports.monthly_revenue_trend(spark, snapshots["medium"])
+    months = [row[:2] for row in trend.collect()]
     assert len(months) > 12 and months == sorted(months)
 
 

@@ -2,11 +2,13 @@
 
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import rows, settings
 from tests.support.samples import frame
+from tests.support.snapshots import arrow_table
 from tillhouse import Warehouse
 from tillhouse.sources.snapshot import Snapshot
 from tillhouse.tables import CUSTOMERS, NORMALISED, TIMED_ORDERS
@@ -52,8 +54,9 @@ def test_failed_and_unpublished_replacements_leave_the_old_rows(open_warehouse,
     warehouse = open_warehouse()
     warehouse.replace(CUSTOMERS, customers(1))
     warehouse.replace(CUSTOMERS, customers(2))
+    doomed = customers(3).repartition(1).withColumn("country", F.raise_error("lost"))
     with pytest.raises(Exception, match="lost"):
-        warehouse.replace(CUSTOMERS, customers(3).repartition(1).withColumn("country", F.raise_error("lost")))
+        warehouse.replace(CUSTOMERS, doomed)
     assert ids(open_warehouse().read(CUSTOMERS)) == [2]
 
     draft = warehouse.draft(CUSTOMERS, customers(4))
@@ -62,6 +65,15 @@ def test_failed_and_unpublished_replacements_leave_the_old_rows(open_warehouse,
     assert ids(open_warehouse().read(CUSTOMERS)) == [4]
 
 
+def test_an_append_doesnt_publish_what_a_killed_one_left(warehouse, customers, tmp_path):
+    warehouse.create(CUSTOMERS)
+    finished_task = tmp_path / "warehouse/oltp/customers/v0/_temporary/0/task_1_0001_m_000000"
+    finished_task.mkdir(parents=True)
+    pq.write_table(arrow_table(CUSTOMERS, [(1, "Aland")]), finished_task / "part-0.parquet")
+    warehouse.append(CUSTOMERS, customers(1, 2))
+    assert ids(warehouse.read(CUSTOMERS)) == [1, 2]
+
+
 def test_a_run_removes_only_versions_that_it_made(open_warehouse, customers):
     open_warehouse().replace(CUSTOMERS, customers(1))
     warehouse = open_warehouse()
@@ -77,7 +89,8 @@ def test_replacing_clears_all_partitions_whatever_the_session_says(spark, open_w
         for name in ("early", "middle", "late"):
             order = ("1", datetime(2011, 1, 1), 7, name)
             warehouse.replace(TIMED_ORDERS, frame(spark, TIMED_ORDERS, [order]))
-    assert rows(warehouse.read(TIMED_ORDERS)) == rows(open_warehouse().read(TIMED_ORDERS)) == [order]
+    for reader in (warehouse, open_warehouse()):
+        assert rows(reader.read(TIMED_ORDERS)) == [order]
 
 
 def test_two_warehouses_cannot_share_a_namespace(spark, warehouse, tmp_path):

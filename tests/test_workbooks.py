@@ -45,7 +45,8 @@ def test_day_serials_become_timestamps(serial, properties, text):
 
 
 @pytest.mark.parametrize(
-    "sheet", ["<row>", '<row><c t="s"><v>3</v></c></row>', '<row><c r="ZZZZZZZ1"><v>1</v></c></row>']
+    "sheet",
+    ["<row>", '<row><c t="s"><v>3</v></c></row>', '<row><c r="ZZZZZZZ1"><v>1</v></c></row>'],
 )
 def test_damaged_sheets_are_recognised(sheet):
     with pytest.raises(BrokenWorkbook):
@@ -67,7 +68,8 @@ def test_long_sheets_keep_their_row_numbers(spark, landing):
     (landing / "long.xlsx").write_bytes(workbook([["n"], *([n] for n in range(1, 20_002))]))
     scan = scan_workbook_folder(spark, str(landing))
     assert rows(scan.files) == [("long", ["n"], None)]
-    assert rows(scan.records.select("row_no", "fields")) == [(n, [str(n)]) for n in range(1, 20_002)]
+    expected = [(n, [str(n)]) for n in range(1, 20_002)]
+    assert rows(scan.records.select("row_no", "fields")) == expected
 
 
 def ledger(*invoices):

@@ -1,4 +1,4 @@
-"""A sales warehouse on Spark: invoice files in, normalised tables, a star schema and reports out."""
+"""A sales warehouse on Spark: from invoice files to normalised tables, a star and reports."""
 
 from tillhouse.session import build_session
 from tillhouse.warehouse import Warehouse

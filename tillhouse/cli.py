@@ -1,15 +1,18 @@
 """The command line: one command per job, each printing its summary."""
 
 import argparse
+import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
 from tillhouse.functions.dates import ISO_OR_SLASHED
 from tillhouse.jobs.batches import LoadOptions, load_deliveries
+from tillhouse.jobs.layouts import compact, lay_out_lookups
 from tillhouse.jobs.normalise import normalise
 from tillhouse.jobs.reporting import STANDARD_REPORTS, run_sql
 from tillhouse.jobs.runs import migrate, run_from_files
@@ -18,14 +21,22 @@ from tillhouse.jobs.star import rebuild_and_report
 from tillhouse.jobs.transform import transform
 from tillhouse.jobs.uploads import load_uploads
 from tillhouse.operators.constraints import IntegrityError
+from tillhouse.queries import find_queries
 from tillhouse.session import build_session
 from tillhouse.sources.csv_files import export_csv
+from tillhouse.sources.jdbc import Database
 from tillhouse.streaming.deliveries import read_deliveries
 from tillhouse.streaming.tables import keep_daily_revenue, keep_latest_products, keep_loaded
 from tillhouse.tables import ALL_TABLES
 from tillhouse.warehouse import Warehouse
 
 _TABLES = {str(table): table for table in ALL_TABLES}
+_QUERIES = find_queries()
+_DATABASE_WRITES = {
+    "replace": Database.replace,
+    "refill": Database.refill,
+    "append": Database.append,
+}
 _STREAMS = {
     "load": keep_loaded,
     "daily-revenue": keep_daily_revenue,
@@ -38,8 +49,14 @@ _ARGUMENTS = {
     "table": {"choices": _TABLES, "metavar": "table", "help": "such as olap.fact_sales"},
     "report": {"choices": STANDARD_REPORTS},
     "stream": {"choices": _STREAMS},
+    "query": {"choices": _QUERIES, "metavar": "query", "help": "one of %(choices)s"},
+    "connection": {"type": Path, "help": "JSON file with the JDBC url and options such as user"},
+    "name": {"help": "the table's name in the database"},
     "statement": {"help": "SQL text, with parameters written as :name"},
     "--param": {"action": "append", "default": [], "nargs": 2, "metavar": ("NAME", "VALUE")},
+    "--output": {"help": "a new folder for all result rows, as Parquet"},
+    "--mode": {"choices": _DATABASE_WRITES, "default": "refill"},
+    "--split-by": {"required": True, "help": "an integer column by which to read in parallel"},
     "--batch-id": {"required": True, "help": "repeat it to retry without loading twice"},
     "--load-date": {"type": date.fromisoformat, "help": "the day of the delivery"},
     "--strict": {"action": "store_true", "help": "fail on faulty lines instead of carrying on"},
@@ -106,6 +123,33 @@ def _export(warehouse, table, folder):
     return export_csv(warehouse.read(_TABLES[table]), folder)
 
 
+def _query(warehouse, query, output):
+    """run a named audit, report or model, or try out a job without changing the warehouse"""
+    rows = _QUERIES[query](warehouse.spark, warehouse.root)
+    return rows.write.parquet(output) if output else rows
+
+
+def _publish(warehouse, table, connection, name, mode):
+    """write a table to a relational database"""
+    return _DATABASE_WRITES[mode](_database(connection), name, warehouse.read(_TABLES[table]))
+
+
+def _import(warehouse, table, connection, name, split_by):
+    """replace a table with the rows of one in a relational database"""
+    rows = _database(connection).read(warehouse.spark, name, split_by)
+    return warehouse.replace(_TABLES[table], rows)
+
+
+def _lay_out(warehouse):
+    """refresh the copies of orders, items and products that serve lookups"""
+    return lay_out_lookups(warehouse)
+
+
+def _compact(warehouse, table):
+    """merge the small files that appends have left in a table"""
+    return compact(warehouse, _TABLES[table])
+
+
 def _superseded(warehouse):
     """list the folders of replaced table versions, which are safe to expire"""
     versions = (warehouse.versions(table) for table in ALL_TABLES)
@@ -125,10 +169,21 @@ _COMMANDS: dict[str, tuple[Callable, list[str]]] = {
     "report": (_report, ["report"]),
     "sql": (_sql, ["statement", "--param"]),
     "export": (_export, ["table", "folder"]),
+    "query": (_query, ["query", "--output"]),
+    "publish": (_publish, ["table", "connection", "name", "--mode"]),
+    "import": (_import, ["table", "connection", "name", "--split-by"]),
+    "lay-out": (_lay_out, []),
+    "compact": (_compact, ["table"]),
     "superseded": (_superseded, []),
 }
 
 
+def _database(connection: Path) -> Database:
+    """Credentials come from a file, so that they show up in no process list or shell history."""
+    options = json.loads(connection.read_text())
+    return Database(options.pop("url"), options)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillhouse", description="A sales warehouse on Spark.")
     parser.add_argument("--warehouse", required=True, help="the warehouse's root folder")

@@ -18,11 +18,20 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
     file_system, hadoop_path = _resolve(spark, path)
     return file_system.exists(hadoop_path)
 
 
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """The names of the entries directly in a folder; none if it doesn't exist."""
+    file_system, hadoop_path = _resolve(spark, path)
+    entries = file_system.listStatus(hadoop_path) if file_system.exists(hadoop_path) else ()
+    return [entry.getPath().getName() for entry in entries]
+
+
 def make(spark: SparkSession, path: str) -> None:
+    """Make the folder and its parents, unless they exist."""
     file_system, hadoop_path = _resolve(spark, path)
     file_system.mkdirs(hadoop_path)
 
@@ -39,7 +48,7 @@ def temporary(spark: SparkSession, parent: str) -> Iterator[str]:
 
 
 class Versions:
-    """A data set that is replaced by writing a new folder, ``v1``, ``v2`` and so on, beside the old.
+    """A data set that is replaced by writing a new folder (``v1``, ``v2``, ...) beside the old.
 
     The current version is the highest one that is marked as published, or else ``v0``. Marking is
     the creation of one empty file, so a stop at any point leaves either the old data or the new.
@@ -81,9 +90,7 @@ class Versions:
         return [self.location(version) for version in self._newest_first() if version < current]
 
     def _newest_first(self) -> list[int]:
-        file_system, folder = _resolve(self._spark, self._folder)
-        entries = file_system.listStatus(folder) if file_system.exists(folder) else ()
-        found = (re.fullmatch(r"v([0-9]+)", entry.getPath().getName()) for entry in entries)
+        found = (re.fullmatch(r"v([0-9]+)", name) for name in names_in(self._spark, self._folder))
         return sorted((int(name[1]) for name in found if name), reverse=True)
 
     def _is_published(self, version: int) -> bool:

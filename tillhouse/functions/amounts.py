@@ -18,6 +18,7 @@ def usable_number(column: str) -> Column:
 
 
 def nan_to_null(column: str) -> Column:
+    """The number in ``column``, or null if it is NaN."""
     return F.nanvl(column, F.lit(None))
 
 

@@ -1,8 +1,8 @@
 """Cutting comma-separated text into records and fields.
 
 A quote opens a field only at the field's start. Inside, a doubled quote stands for one, and
-commas and line breaks are ordinary text. Lines end in LF or CRLF. No group gives back what it matched,
-so matching takes linear time and constant stack however long the text is.
+commas and line breaks are ordinary text. Lines end in LF or CRLF. No group gives back what it
+matched, so matching takes linear time and constant stack however long the text is.
 """
 
 from pyspark.sql import Column
@@ -15,10 +15,12 @@ _RECORD = rf'(?:[^"\r\n]+|{_QUOTES}|\r(?!\n))++'
 
 
 def without_byte_order_mark(text: Column) -> Column:
+    """``text`` without the mark that spreadsheet programs put at the start of a file."""
     return F.when(text.startswith("\ufeff"), F.substr(text, F.lit(2))).otherwise(text)
 
 
 def has_closed_quotes(text: Column) -> Column:
+    """Whether every quoted field ends; one that doesn't means that the file was cut off."""
     return text.rlike(rf'^(?:[^"]+|{_QUOTES})*+\z')
 
 

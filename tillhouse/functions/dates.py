@@ -42,10 +42,12 @@ def is_unreadable(column: str, forms: Sequence[DateForm] = ISO_ONLY) -> Column:
 
 
 def date_of(column: str) -> Column:
+    """The calendar date of a timestamp."""
     return F.col(column).cast("date")
 
 
 def month_start(column: str) -> Column:
+    """The first day of the month of a date or timestamp."""
     return F.trunc(date_of(column), "month")
 
 

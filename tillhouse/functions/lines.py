@@ -25,6 +25,7 @@ def goes_to(*destinations: str) -> Column:
 
 
 def has_overlong_text() -> Column:
+    """Whether the invoice number, stock code or country is longer than its column allows."""
     return F.expr(" OR ".join(f"length({name}) > {limit}" for name, limit in TEXT_LIMITS.items()))
 
 

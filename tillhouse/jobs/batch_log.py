@@ -17,7 +17,7 @@ OUTCOMES = ("quarantined", *(f"new_{table.name}" for table in NORMALISED))
 
 @dataclass(frozen=True)
 class Reservation:
-    """The submitted ``batches`` with their key ranges, and a digest of what the log said of them."""
+    """The submitted ``batches`` with their key ranges, and what the log says of them."""
 
     batches: DataFrame
     submitted_count: int
@@ -58,7 +58,7 @@ def reserve_keys(warehouse: Warehouse, routed: DataFrame) -> Reservation:
         altered=F.min(F.when(~F.col("done") & (F.col("reserved") != needed), F.col("batch_id"))),
     )
     if (altered := digest.pop("altered")) is not None:
-        raise ValueError(f"Batch {altered} was started with other lines and must be finished with them")
+        raise ValueError(f"Batch {altered} was started with other lines, which must finish it")
     return Reservation(batches, **digest)
 
 
@@ -77,7 +77,8 @@ def log_done(warehouse: Warehouse, batches: DataFrame) -> None:
 def finished_batches(warehouse: Warehouse) -> DataFrame:
     """The entries of the batches that are done; ``status`` tells whether one added any item."""
     status = F.when(F.col("new_order_items") > 0, "success").otherwise("no_op")
-    return warehouse.read(BATCH_LOG).where("state = 'done'").drop("state").withColumn("status", status)
+    done = warehouse.read(BATCH_LOG).where("state = 'done'")
+    return done.drop("state").withColumn("status", status)
 
 
 def _append(warehouse: Warehouse, batches: DataFrame, state: str) -> None:

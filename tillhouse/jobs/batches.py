@@ -29,7 +29,7 @@ from tillhouse.jobs.batch_log import (
 from tillhouse.jobs.normalise import NewRows, append_new_rows, checked_new_rows
 from tillhouse.jobs.transform import save_sales_and_returns
 from tillhouse.operators.constraints import refuse_if_any
-from tillhouse.operators.merge import absent_rows, key_spans
+from tillhouse.operators.merge import absent_rows, within_span_of
 from tillhouse.plans.cleaning import key_lines, route_lines, type_lines
 from tillhouse.runtime import in_parallel, scratch_table, shuffle_partitions, union_all
 from tillhouse.tables import (
@@ -55,8 +55,8 @@ class LoadOptions:
 
     ``strict`` refuses the whole load for an unreadable date or a faulty sale; otherwise such dates
     become null and such sales are quarantined. ``keep_clean`` also replaces the clean and returns
-    tables, and ``keep_origins`` records which staged line each item came from. ``batch_order`` names
-    the integer column that tells which batch sold a product first.
+    tables, and ``keep_origins`` records which staged line each item came from. ``batch_order``
+    names the integer column that tells which batch sold a product first.
     """
 
     strict: bool = False
@@ -106,7 +106,7 @@ def load_batch(
 def load_deliveries(
     warehouse: Warehouse, staged: DataFrame, options: LoadOptions = LENIENT
 ) -> DataFrame:
-    """Load each ``load_date`` as a batch named after that day, and return those days' log entries."""
+    """Load each ``load_date`` as a batch named after that day, and return their log entries."""
     day = F.coalesce(F.col("load_date").cast("string"), F.raise_error("A line has no load_date"))
     submitted = _load_pending(warehouse, staged.withColumn("batch_id", day), options)
     return finished_batches(warehouse).join(submitted, "batch_id", "left_semi")
@@ -136,26 +136,42 @@ def _load_pending(warehouse: Warehouse, staged: DataFrame, options: LoadOptions)
         if options.strict:
             refuse_if_any(flaws)
         log_started(warehouse, reservation)
-
         quarantined = NewRows(keyed.where("fault IS NOT NULL"), flaws["faulty_sales"])
-        sales = keyed.where(goes_to("clean") & F.isnull("fault"))
-        set_aside = partial(_set_aside, warehouse, reservation)
-        checked, *_ = in_parallel(
-            warehouse.spark,
-            lambda: checked_new_rows(warehouse, sales, NORMALISED, ["batch_id"], options.batch_order),
-            lambda: set_aside(REJECTED, lines.where(goes_to("rejected")), "src_ord"),
-            lambda: set_aside(RETURN_ARCHIVE, keyed.where(goes_to("returns")), "transaction_id"),
-            lambda: quarantined.row_count and set_aside(QUARANTINE, quarantined.rows, "transaction_id"),
-            lambda: options.keep_origins and set_aside(ITEM_ORIGINS, sales, "transaction_id"),
-            lambda: options.keep_clean and save_sales_and_returns(warehouse, keyed),
-        )
-        append_new_rows(warehouse, checked)
-
-        added = {f"new_{table.name}": new for table, new in checked.items()}
-        log_done(warehouse, _with_outcomes(reservation, {"quarantined": quarantined, **added}))
+        rejected = lines.where(goes_to("rejected"))
+        added = _store(warehouse, reservation, options, keyed, rejected, quarantined)
+        outcomes = {f"new_{table.name}": new for table, new in added.items()}
+        log_done(warehouse, _with_outcomes(reservation, {"quarantined": quarantined, **outcomes}))
     return reservation.batches
 
 
+def _store(
+    warehouse: Warehouse,
+    reservation: Reservation,
+    options: LoadOptions,
+    keyed: DataFrame,
+    rejected: DataFrame,
+    quarantined: NewRows,
+) -> dict[Table, NewRows]:
+    """Write the audit tables while the new rows are checked, then append and return those."""
+    sales = keyed.where(goes_to("clean") & F.isnull("fault"))
+    audited = {REJECTED: rejected, RETURN_ARCHIVE: keyed.where(goes_to("returns"))}
+    if quarantined.row_count:
+        audited[QUARANTINE] = quarantined.rows
+    if options.keep_origins:
+        audited[ITEM_ORIGINS] = sales
+    writes = [partial(_set_aside, warehouse, reservation, *entry) for entry in audited.items()]
+    if options.keep_clean:
+        writes.append(partial(save_sales_and_returns, warehouse, keyed))
+
+    checked, *_ = in_parallel(
+        warehouse.spark,
+        lambda: checked_new_rows(warehouse, sales, NORMALISED, ["batch_id"], options.batch_order),
+        *writes,
+    )
+    append_new_rows(warehouse, checked)
+    return checked
+
+
 def _pending_lines(routed: DataFrame, reservation: Reservation) -> DataFrame:
     """The lines of the batches that aren't done, each with its batch's ``first_key``."""
     if reservation.submitted_count == 1:
@@ -166,15 +182,15 @@ def _pending_lines(routed: DataFrame, reservation: Reservation) -> DataFrame:
 
 
 def _set_aside(
-    warehouse: Warehouse, reservation: Reservation, table: Table, lines: DataFrame, line_key: str
+    warehouse: Warehouse, reservation: Reservation, table: Table, lines: DataFrame
 ) -> None:
     """Append lines under their batch, except those that a stopped attempt wrote already."""
     if reservation.resumed_count:
-        written = warehouse.read(table).where(key_spans(reservation.pending, "batch_id")["batch_id"])
-        lines = absent_rows(lines, written, ["batch_id", line_key])
+        written = within_span_of(warehouse.read(table), reservation.pending, "batch_id")
+        lines = absent_rows(lines, written, ["batch_id", table.line_key])
     if reservation.pending_count > 1:
         # A small batch goes to one task and one file; a large one is cut up by its keys.
-        file_of_line = ("batch_id", F.shiftright(line_key, _LINES_PER_FILE_BITS))
+        file_of_line = ("batch_id", F.shiftright(table.line_key, _LINES_PER_FILE_BITS))
         lines = lines.repartition(shuffle_partitions(warehouse.spark), *file_of_line)
     warehouse.append(table, lines)
 

@@ -18,14 +18,16 @@ def next_key(warehouse: Warehouse) -> int:
     The log usually knows the answer. The large tables are then only searched for keys above it,
     which Parquet statistics rule out without reading a row.
     """
-    reserved = _highest(warehouse.read(BATCH_LOG), "last_key") if warehouse.holds(BATCH_LOG) else None
-    stored = None
+    reserved = stored = None
+    if warehouse.holds(BATCH_LOG):
+        reserved = highest(warehouse.read(BATCH_LOG), "last_key")
     if tables := list(filter(warehouse.holds, (CLEAN, ORDER_ITEMS, TIMED_ORDER_ITEMS))):
         lines = union_all(warehouse.read_all(*tables))
         above = lines if reserved is None else lines.where(F.col("transaction_id") > reserved)
-        stored = _highest(above, "transaction_id")
+        stored = highest(above, "transaction_id")
     return max((key + 1 for key in (reserved, stored) if key is not None), default=FIRST_KEY)
 
 
-def _highest(rows: DataFrame, column: str) -> int | None:
+def highest(rows: DataFrame, column: str) -> int | None:
+    """The highest key in ``column``; None if there is none."""
     return rows.agg(F.max(column)).first()[0]

@@ -16,7 +16,7 @@ from tillhouse.functions.amounts import line_revenue, money_sum
 from tillhouse.functions.dates import month_start
 from tillhouse.functions.ranges import ORDER_RANGES, DateRange, range_name
 from tillhouse.operators.skew import HOT_KEY_MIN_ROWS, hot_keys
-from tillhouse.runtime import in_parallel
+from tillhouse.runtime import in_parallel, map_in_parallel
 from tillhouse.tables import (
     ITEMS_BY_INVOICE,
     ORDER_ITEMS,
@@ -25,6 +25,7 @@ from tillhouse.tables import (
     ORDERS_BY_RANGE,
     PRICE,
     PRODUCTS,
+    PRODUCTS_BY_CODE,
     Table,
 )
 from tillhouse.warehouse import Warehouse
@@ -35,6 +36,24 @@ _ITEMS_PER_BUCKET = 20_000_000
 _MAX_BUCKETS = 100_000
 
 
+def compact(warehouse: Warehouse, table: Table) -> int:
+    """Rewrite the many small files that appends leave as few large ones, sorted by the key."""
+    key = table.key or ([table.line_key] if table.line_key else table.columns)
+    order = [table.partition_by, *key] if table.partition_by else list(key)
+    return warehouse.replace(table, _clustered(warehouse.read(table), order))
+
+
+def lay_out_lookups(warehouse: Warehouse) -> None:
+    """Refresh all copies that serve lookups. They don't follow later loads by themselves."""
+    jobs = (
+        lay_out_orders_by_customer,
+        lay_out_orders_by_range,
+        lay_out_items_by_invoice,
+        lay_out_products_by_code,
+    )
+    map_in_parallel(warehouse.spark, lambda job: job(warehouse), jobs)
+
+
 def lay_out_orders_by_customer(warehouse: Warehouse) -> int:
     """Store all orders by month and, within a month, sorted by customer and date."""
     orders = warehouse.read(ORDERS).withColumn("month_start", month_start("invoicedate"))
@@ -43,6 +62,7 @@ def lay_out_orders_by_customer(warehouse: Warehouse) -> int:
 
 
 def orders_of_customer(warehouse: Warehouse, customerid: int) -> DataFrame:
+    """A customer's orders, reading about one row group per month of the customer layout."""
     orders = warehouse.read(ORDERS_BY_CUSTOMER)
     return orders.where(F.col("customerid") == customerid).select("invoiceno", "invoicedate")
 
@@ -61,10 +81,21 @@ def lay_out_items_by_invoice(warehouse: Warehouse) -> int:
 
 
 def items_of_invoice_product(warehouse: Warehouse, invoiceno: str, stockcode: str) -> DataFrame:
+    """The lines of one product on one invoice, from the invoice layout."""
     wanted = (F.col("invoiceno") == invoiceno) & (F.col("stockcode") == stockcode)
     return warehouse.read(ITEMS_BY_INVOICE).where(wanted).select("transaction_id", "quantity")
 
 
+def lay_out_products_by_code(warehouse: Warehouse) -> int:
+    """Store all products sorted by stock code."""
+    return warehouse.replace(PRODUCTS_BY_CODE, _clustered(warehouse.read(PRODUCTS), PRODUCTS.key))
+
+
+def product_of_code(warehouse: Warehouse, stockcode: str) -> DataFrame:
+    """The product with this stock code, if there is one, from the code layout."""
+    return warehouse.read(PRODUCTS_BY_CODE).where(F.col("stockcode") == stockcode)
+
+
 def lay_out_orders_by_range(
     warehouse: Warehouse, ranges: Sequence[DateRange] = ORDER_RANGES
 ) -> int:
@@ -119,25 +150,12 @@ def lay_out_for_invoice_joins(
     Items carry their product's price, since fetching it later would move them out of their
     buckets. Items of giant invoices get a partition of their own, which many tasks write and read.
     """
-    spark = warehouse.spark
     orders, items, products = warehouse.read_all(ORDERS, ORDER_ITEMS, PRODUCTS)
     layout = InvoiceLayout(buckets or _buckets_for(items))
-
-    def placed_items() -> DataFrame:
-        priced = items.join(products.select("stockcode", "unitprice"), "stockcode", "left")
-        giants = hot_keys(items, ["invoiceno"], giant_lines)
-        ordinary = priced if giants is None else priced.join(giants, "invoiceno", "left_anti")
-        ordinary = ordinary.repartition(layout.buckets, "invoiceno")
-        placed = ordinary.withColumn("giant_invoice", F.lit(False))
-        if giants is None:
-            return placed
-        spread = _clustered(priced.join(giants, "invoiceno"), ["invoiceno", "transaction_id"])
-        return placed.unionByName(spread.withColumn("giant_invoice", F.lit(True)))
-
     drafts = in_parallel(
-        spark,
+        warehouse.spark,
         lambda: warehouse.draft(layout.orders, orders.repartition(layout.buckets, "invoiceno")),
-        lambda: warehouse.draft(layout.items, placed_items()),
+        lambda: warehouse.draft(layout.items, _placed(items, products, layout, giant_lines)),
     )
     warehouse.publish(*drafts)
     return layout
@@ -152,13 +170,31 @@ def totals_per_invoice(warehouse: Warehouse, layout: InvoiceLayout) -> DataFrame
     totalled = orders.join(_totals(items.where("NOT giant_invoice")), "invoiceno", "left")
     giant_items = items.where("giant_invoice")
     if not giant_items.isEmpty():
-        giants = _totals(giant_items.repartition("transaction_id")).toDF("invoiceno", "giant_totals")
+        # Left in its bucket, each giant invoice would be totalled by a single task.
+        scattered = giant_items.repartition("transaction_id")
+        giants = _totals(scattered).toDF("invoiceno", "giant_totals")
         totalled = totalled.join(giants, "invoiceno", "left").withColumn(
             "totals", F.coalesce("totals", "giant_totals")
         )
     return totalled.select(*ORDERS.columns, "totals.*").fillna(0, ["line_count", "product_count"])
 
 
+def _placed(
+    items: DataFrame, products: DataFrame, layout: InvoiceLayout, giant_lines: int
+) -> DataFrame:
+    """Priced items, partitioned for writing. All those without a number count as one invoice."""
+    priced = items.join(products.select("stockcode", "unitprice"), "stockcode", "left")
+    ordinary = priced.withColumn("giant_invoice", F.lit(False))
+    giants = hot_keys(items, ["invoiceno"], giant_lines)
+    if giants is None:
+        return ordinary.repartition(layout.buckets, "invoiceno")
+
+    giants, is_giant = giants.toDF("giant"), F.expr("invoiceno <=> giant")
+    in_buckets = ordinary.join(giants, is_giant, "anti").repartition(layout.buckets, "invoiceno")
+    apart = _clustered(priced.join(giants, is_giant, "semi"), ["invoiceno", "transaction_id"])
+    return in_buckets.unionByName(apart.withColumn("giant_invoice", F.lit(True)))
+
+
 def _totals(items: DataFrame) -> DataFrame:
     totals = F.struct(
         F.count("*").alias("line_count"),

@@ -22,6 +22,8 @@ _KEYS_GROW_WITH_TIME = frozenset({"invoiceno", "transaction_id"})
 
 
 class NewRows(NamedTuple):
+    """Rows that are about to be added to a table, and are cheap to read again."""
+
     rows: DataFrame
     row_count: int
 
@@ -89,6 +91,7 @@ def checked_new_rows(
 
 
 def append_new_rows(warehouse: Warehouse, checked: Mapping[Table, NewRows]) -> None:
+    """Append the result of ``checked_new_rows`` to its tables."""
     for tables in _APPEND_ORDER:
         map_in_parallel(
             warehouse.spark,
@@ -110,7 +113,8 @@ def load_table(warehouse: Warehouse, table: Table, lines: DataFrame) -> int:
     """Add the new, non-null keys of ``lines`` to one table without checks; return their number."""
     offered = products_of(lines) if table is PRODUCTS else offered_rows(table, lines)
     stored = stored_near(warehouse, lines, [table])[table]
-    added = warehouse.append(table, absent_rows(offered.dropna(subset=table.key), stored, table.key))
+    new_rows = absent_rows(offered.dropna(subset=table.key), stored, table.key)
+    added = warehouse.append(table, new_rows)
     log.info("Added %d rows to %s", added, table)
     return added
 

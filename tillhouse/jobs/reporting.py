@@ -7,9 +7,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 
 from tillhouse.plans import reports
-from tillhouse.plans.star import summed_per_order, summed_per_product
-from tillhouse.runtime import materialise_counted
-from tillhouse.tables import ALL_TABLES, DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, FACT_SALES, Table
+from tillhouse.plans.star import summed_per_country_invoice, summed_per_product
+from tillhouse.runtime import map_in_parallel, materialise_counted
+from tillhouse.tables import ALL_TABLES, DIM_CUSTOMER, DIM_PRODUCT, FACT_SALES, Table
 from tillhouse.warehouse import TableStore
 
 log = logging.getLogger(__name__)
@@ -18,7 +18,8 @@ Report = Callable[[TableStore], DataFrame]
 
 
 def _top_countries(star: TableStore) -> DataFrame:
-    return reports.top_countries(summed_per_order(star.read(FACT_SALES)), star.read(DIM_CUSTOMER))
+    facts, customers = star.read_all(FACT_SALES, DIM_CUSTOMER)
+    return reports.top_countries(summed_per_country_invoice(facts, customers))
 
 
 def _top_products(star: TableStore) -> DataFrame:
@@ -26,7 +27,7 @@ def _top_products(star: TableStore) -> DataFrame:
 
 
 def _monthly_trend(star: TableStore) -> DataFrame:
-    return reports.monthly_trend(*star.read_all(FACT_SALES, DIM_DATE))
+    return reports.monthly_trend(star.read(FACT_SALES))
 
 
 STANDARD_REPORTS: Mapping[str, Report] = {
@@ -53,13 +54,18 @@ class ReportOutcome:
 
 
 def run_reports(
-    store: TableStore, named: Mapping[str, Report] = STANDARD_REPORTS
+    store: TableStore, named: Mapping[str, Report] = STANDARD_REPORTS, *, together: bool = False
 ) -> dict[str, ReportOutcome]:
-    """Run the reports in order. One that fails counts zero rows, and the others still run."""
-    return {name: _run_report(store, name, report) for name, report in named.items()}
+    """Run the reports in order, or all ``together``.
+
+    One that fails counts zero rows, and the others still run.
+    """
+    if together:
+        return map_in_parallel(store.spark, lambda name: _run(store, name, named[name]), named)
+    return {name: _run(store, name, report) for name, report in named.items()}
 
 
-def _run_report(store: TableStore, name: str, report: Report) -> ReportOutcome:
+def _run(store: TableStore, name: str, report: Report) -> ReportOutcome:
     try:
         rows, row_count = materialise_counted(report(store))
     except Exception as error:

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.running import accumulate, sum_before, with_range_blocks
+from tillhouse.operators.running import rank_rows
 from tillhouse.runtime import in_parallel, materialise, union_all
 from tillhouse.sources.csv_files import scan_csv_folder
 from tillhouse.sources.files import list_files
@@ -25,6 +25,8 @@ _ROWS_PER_SOURCE = 10**11
 
 @dataclass(frozen=True)
 class StagingSummary:
+    """What the staging table holds after an extraction, and how many files were left out."""
+
     staging_table: str
     row_count: int
     column_count: int
@@ -103,13 +105,9 @@ def _by_origin(from_csv: DataFrame, from_workbooks: DataFrame) -> DataFrame:
 
 
 def _numbered(sources: DataFrame) -> DataFrame:
-    order = ["name_as_number", "source"]
     named = sources.selectExpr("source", "origin", "try_cast(source AS bigint) AS name_as_number")
-    blocked = with_range_blocks(named, "block", order)
-    numbered = accumulate(
-        blocked, {"source_no": sum_before(F.lit(1))}, order=order, blocks=[F.col("block")]
-    )
-    return materialise(numbered.select("source", "origin", "source_no"))
+    numbered = rank_rows(named, "source_no", ["name_as_number", "source"])
+    return materialise(numbered.drop("name_as_number"))
 
 
 def _judged(files: DataFrame, required: Sequence[str]) -> DataFrame:

@@ -48,6 +48,8 @@ PER_TIMESTAMP = Grain(TIMED_ORDERS, TIMED_ORDER_ITEMS)
 
 @dataclass(frozen=True)
 class StarSummary:
+    """The row counts of a rebuilt star, and the outcome of each report on it."""
+
     status: str
     dimension_tables: dict[str, int]
     fact_table_rows: int
@@ -56,11 +58,11 @@ class StarSummary:
 
 def rebuild_star(warehouse: Warehouse, grain: Grain = PER_INVOICE) -> dict[Table, int]:
     """Rebuild the three dimensions and the fact table, and return their row counts."""
-    orders, products = warehouse.read(grain.orders), warehouse.read(PRODUCTS)
+    items, orders, products = warehouse.read_all(grain.items, grain.orders, PRODUCTS)
     return rebuild_tables(
         warehouse,
         {
-            FACT_SALES: sales_facts(warehouse.read(grain.items), orders, products, grain.orders.key),
+            FACT_SALES: sales_facts(items, orders, products, grain.orders.key),
             DIM_CUSTOMER: warehouse.read(CUSTOMERS),
             DIM_PRODUCT: products,
             DIM_DATE: date_dimension(orders),
@@ -72,7 +74,8 @@ def rebuild_and_report(warehouse: Warehouse, grain: Grain = PER_INVOICE) -> Star
     """Rebuild the star and run the standard reports on it. A failed report doesn't fail the job."""
     row_counts = rebuild_star(warehouse, grain)
     dimensions = {table.name: row_counts[table] for table in DIMENSIONS}
-    return StarSummary("success", dimensions, row_counts[FACT_SALES], run_reports(warehouse))
+    reports = run_reports(warehouse, together=True)
+    return StarSummary("success", dimensions, row_counts[FACT_SALES], reports)
 
 
 def extend_facts(warehouse: Warehouse, lines: DataFrame) -> int:
@@ -99,7 +102,8 @@ def rebuild_wide_sales(warehouse: Warehouse) -> int:
 def rebuild_rollup(warehouse: Warehouse) -> int:
     """Replace the summary of revenue by period and country."""
     order_facts = facts_per_order(*warehouse.read_all(ORDER_ITEMS, ORDERS, PRODUCTS))
-    return warehouse.replace(REVENUE_ROLLUP, rollup_by_period(order_facts, warehouse.read(CUSTOMERS)))
+    rollup = rollup_by_period(order_facts, warehouse.read(CUSTOMERS))
+    return warehouse.replace(REVENUE_ROLLUP, rollup)
 
 
 def rebuild_product_history(warehouse: Warehouse, lines: DataFrame) -> int:

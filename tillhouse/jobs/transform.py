@@ -4,14 +4,14 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import ISO_ONLY, DateForm
+from tillhouse.functions.dates import ISO_ONLY, DateForm, is_unreadable
 from tillhouse.functions.lines import goes_to
-from tillhouse.jobs.keys import next_key
+from tillhouse.jobs.keys import highest, next_key
 from tillhouse.plans.cleaning import key_lines, route_lines, type_lines
-from tillhouse.runtime import in_parallel, materialise_measured
+from tillhouse.runtime import in_parallel
 from tillhouse.tables import CLEAN, REJECTED, RETURNS, STAGED
 from tillhouse.warehouse import Warehouse
 
@@ -52,19 +52,18 @@ def transform(
     """
     spark = warehouse.spark
     routed = route_lines(warehouse.read(STAGED) if staged is None else staged)
-    start = F.lit(next_key(warehouse) if first_key is None else first_key)
-    keyed, found = materialise_measured(
-        type_lines(key_lines(routed, start), date_forms),
-        lines=F.count("*"),
-        unreadable_dates=F.count_if("unreadable_date"),
-        max_clean_key=F.max(F.when(goes_to("clean"), F.col("transaction_id"))),
+    found, first_key = in_parallel(
+        spark,
+        lambda: _inspect(routed, date_forms if strict else None),
+        lambda: next_key(warehouse) if first_key is None else first_key,
     )
-    if not found["lines"] and routed.isEmpty():
+    if not found.staged:
         log.warning("Nothing is staged")
         return TransformSummary("no_data")
-    if strict and found["unreadable_dates"]:
-        log.error("%d lines with a customer have an unreadable date", found["unreadable_dates"])
+    if found.unreadable_dates:
+        log.error("%d lines with a customer have an unreadable date", found.unreadable_dates)
         return TransformSummary("failed")
+    keyed = type_lines(key_lines(routed, F.lit(first_key)), date_forms)
 
     def audit() -> tuple[int, int]:
         rejected = audit_rejected(warehouse, routed, replace=replace_rejected)
@@ -77,11 +76,11 @@ def transform(
         status="success",
         valid_transactions=sales,
         returns=returns,
-        dropped=found["lines"] - sales - returns,
+        dropped=found.staged - rejected - sales - returns,
         total_processed=sales + returns,
         rejected=rejected,
         audit_rows=audit_rows,
-        max_clean_key=found["max_clean_key"],
+        max_clean_key=highest(warehouse.read(CLEAN), "transaction_id"),
     )
     log.info("%s", summary)
     return summary
@@ -92,7 +91,8 @@ def audit_rejected(warehouse: Warehouse, routed: DataFrame, *, replace: bool = F
     rejected = routed.where(goes_to("rejected")).withColumn("batch_id", F.lit(UNLOGGED_BATCH))
     if replace:
         return warehouse.replace(REJECTED, rejected)
-    return 0 if rejected.isEmpty() else warehouse.append(REJECTED, rejected)
+    # Unlike ``isEmpty``, ``take`` stops at the first file that has a row.
+    return warehouse.append(REJECTED, rejected) if rejected.select("batch_id").take(1) else 0
 
 
 def save_sales_and_returns(warehouse: Warehouse, keyed: DataFrame) -> tuple[int, int]:
@@ -104,3 +104,12 @@ def save_sales_and_returns(warehouse: Warehouse, keyed: DataFrame) -> tuple[int,
     )
     warehouse.publish(sales, returns)
     return sales.row_count, returns.row_count
+
+
+def _inspect(routed: DataFrame, date_forms: Sequence[DateForm] | None) -> Row:
+    """Count the ``staged`` lines and, given forms to hold them to, the ``unreadable_dates``."""
+    unreadable = is_unreadable("invoicedate", date_forms) if date_forms else F.lit(False)
+    return routed.agg(
+        F.count("*").alias("staged"),
+        F.count(F.when(~goes_to("rejected") & unreadable, True)).alias("unreadable_dates"),
+    ).first()

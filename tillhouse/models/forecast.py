@@ -11,7 +11,7 @@ MIN_SPAN_DAYS = 2 * WEEK
 
 
 def forecast_revenue(order_facts: DataFrame, customers: DataFrame, weeks: int = 4) -> DataFrame:
-    """Each country's least-squares ``forecast`` for every date of the ``weeks`` after the last sale.
+    """Each country's least-squares ``forecast`` for each day of the ``weeks`` after the last sale.
 
     The fit has a closed form in two sums per country and weekday. Days without revenue add nothing
     to those, so they count as zero without having to be generated.

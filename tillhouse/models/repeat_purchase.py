@@ -23,9 +23,8 @@ def predict_reorders(orders: DataFrame, as_of: date) -> DataFrame:
     known by ``as_of``. Later orders only fill in ``reordered``, against which to judge the model.
     """
     is_training = F.col("cutoff") < F.lit(as_of)
-    histories, training = materialise_measured(
-        _histories(orders, as_of), rate=F.avg(F.when(is_training, F.col("reordered").cast("double")))
-    )
+    rate = F.avg(F.when(is_training, F.col("reordered").cast("double")))
+    histories, training = materialise_measured(_histories(orders, as_of), rate=rate)
     if training["rate"] in (None, 0, 1):
         # With only one outcome to learn from, or none, there is nothing to tell customers apart by.
         probability = F.lit(0.5 if training["rate"] is None else training["rate"])

@@ -5,6 +5,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.numbering import has_nulls_or_repeats
 from tillhouse.runtime import union_all
 from tillhouse.tables import Rule, Table
 
@@ -79,12 +80,18 @@ def count_violations(
 
     ``parents`` gives the rows of every table that a foreign key points to.
     """
-    found = [key_violations(rows, table.key).select("problem", "row_count")]
+    found = []
+    # The largest tables have a bigint key, whose bitmap clears it far cheaper than counting would.
+    has_bigint_key = [table.columns[name] for name in table.key] == ["bigint"]
+    if not has_bigint_key or has_nulls_or_repeats(rows, *table.key):
+        found.append(key_violations(rows, table.key).select("problem", "row_count"))
     if table.rules:
         broken = rule_violations(rows, table.rules)
         found.append(broken.selectExpr("rule AS problem", "1L AS row_count"))
     for foreign_key in table.foreign_keys:
         orphans = missing_parents(rows, parents[foreign_key.parent], foreign_key.parent.key)
         found.append(orphans.select(F.lit(foreign_key.name).alias("problem"), "row_count"))
+    if not found:
+        return {}
     per_problem = union_all(found).groupBy("problem").sum("row_count").collect()
     return {f"{table.name}.{problem}": row_count for problem, row_count in per_problem}

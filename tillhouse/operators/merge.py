@@ -26,6 +26,11 @@ def key_spans(batch: DataFrame, *columns: str) -> dict[str, Column]:
     return {name: F.col(name).between(*span) for name, span in zip(columns, bounds)}
 
 
+def within_span_of(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
+    """The stored rows that lie in the batch's span of ``column``; see ``key_spans``."""
+    return stored.where(key_spans(batch, column)[column])
+
+
 def upsert(stored: DataFrame, offered: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The stored table with offered rows added or put in place of those with the same key.
 

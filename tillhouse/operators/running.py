@@ -94,19 +94,16 @@ def accumulate(
     return joined.withColumns(merged).drop("_block", "_before")
 
 
-def number_rows(rows: DataFrame, name: str, order: str, keys: Sequence[str] = ()) -> DataFrame:
-    """Number each key's rows consecutively from 0, by a bigint column without repeats.
-
-    Since no value repeats, its bits bound the size of every window, whatever gaps it has:
-    2**16 rows per block, and 2**24 totals on each of the two levels above.
-    """
-    blocks = [F.shiftright(order, 40), F.shiftright(order, 16)]
-    return accumulate(rows, {name: sum_before(F.lit(1))}, order=[order], blocks=blocks, keys=keys)
-
-
 def with_range_blocks(rows: DataFrame, name: str, order: Sequence[str]) -> DataFrame:
     """Add a block number that cuts ``rows`` into even runs of any ``order``.
 
     Spark samples the boundaries, so the result is materialised to keep them fixed.
     """
     return materialise(rows.repartitionByRange(*order).withColumn(name, F.spark_partition_id()))
+
+
+def rank_rows(rows: DataFrame, name: str, order: Sequence[str]) -> DataFrame:
+    """Add a column ``name`` that counts the rows from 0, ascending by any ``order``."""
+    blocked = with_range_blocks(rows, "_range", order)
+    ranks = {name: sum_before(F.lit(1))}
+    return accumulate(blocked, ranks, order=order, blocks=[F.col("_range")]).drop("_range")

@@ -15,7 +15,8 @@ from tillhouse.runtime import in_parallel, materialise, materialise_counted, shu
 def product_pairs(items: DataFrame, min_baskets: int = 3) -> DataFrame:
     """The pairs of products that share ``min_baskets`` baskets, and their lift over chance."""
     members, per_product, basket_count = _baskets(items)
-    pairs = frequent_pairs(members, min_baskets).toDF("stockcode_a", "stockcode_b", "baskets_both")
+    common = materialise(_without_rare(members, per_product, min_baskets))
+    pairs = frequent_pairs(common, min_baskets).toDF("stockcode_a", "stockcode_b", "baskets_both")
     lift = F.col("baskets_both") * float(basket_count) / F.col("baskets_a") / F.col("baskets_b")
     return (
         pairs.join(per_product.toDF("stockcode_a", "baskets_a"), "stockcode_a")
@@ -35,7 +36,7 @@ def frequent_product_sets(
     members, per_product, basket_count = _baskets(items)
     needed = max(min_baskets, math.ceil(min_support * basket_count), 1)
     baskets, kept = materialise_counted(
-        members.join(per_product.where(F.col("count") >= needed), "item", "left_semi")
+        _without_rare(members, per_product, needed)
         .groupBy("basket")
         .agg(F.collect_list("item").alias("items"))
     )
@@ -52,6 +53,11 @@ def frequent_product_sets(
     )
 
 
+def _without_rare(members: DataFrame, per_product: DataFrame, min_baskets: int) -> DataFrame:
+    """A product in fewer than ``min_baskets`` baskets is in no set that reaches that many."""
+    return members.join(per_product.where(F.col("count") >= min_baskets), "item", "left_semi")
+
+
 def _baskets(items: DataFrame) -> tuple[DataFrame, DataFrame, int]:
     """The distinct ``(basket, item)`` rows, each item's ``count`` of baskets, and all baskets."""
     members = materialise(

@@ -15,13 +15,14 @@ from tillhouse.functions.dates import (
 )
 from tillhouse.functions.lines import destination, goes_to
 from tillhouse.operators.constraints import require_columns
-from tillhouse.operators.running import number_rows
+from tillhouse.operators.numbering import number_rows
 from tillhouse.tables import REQUIRED_COLUMNS
 
 _DOUBLES = ("unitprice", "customerid")
 
 
 def lowercase_columns(rows: DataFrame) -> DataFrame:
+    """The same rows with their column names in lower case."""
     return rows.toDF(*(name.lower() for name in rows.columns))
 
 
@@ -59,7 +60,8 @@ def key_lines(routed: DataFrame, first_key: Column, per: Sequence[str] = ()) ->
     Lines that will be dropped use up a key too, so a line's key doesn't depend on the rules for
     prices and quantities. With ``per``, each batch counts from its own ``first_key``.
     """
-    numbered = number_rows(routed.where(F.isnotnull("customerid")), "transaction_id", "src_ord", per)
+    unrejected = routed.where(F.isnotnull("customerid"))
+    numbered = number_rows(unrejected, "transaction_id", "src_ord", per)
     return numbered.withColumn("transaction_id", F.col("transaction_id") + first_key)
 
 

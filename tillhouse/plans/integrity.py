@@ -14,7 +14,7 @@ from tillhouse.operators.constraints import (
     missing_parents,
     rule_violations,
 )
-from tillhouse.operators.merge import key_spans
+from tillhouse.operators.merge import within_span_of
 from tillhouse.runtime import union_all
 from tillhouse.tables import (
     CUSTOMERS,
@@ -55,7 +55,7 @@ def orphaned_keys(
     Besides the declared foreign keys, a return needs a stored customer and product, and a line
     that is stored already must agree with its order on the timestamp.
     """
-    stored_items = stored[ORDER_ITEMS].where(key_spans(clean, "transaction_id")["transaction_id"])
+    stored_items = within_span_of(stored[ORDER_ITEMS], clean, "transaction_id")
     reloaded = clean.join(stored_items, "transaction_id", "left_semi")
     links = [
         (link.name, stored[table], link.parent, link.parent.key)

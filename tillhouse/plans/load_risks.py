@@ -1,14 +1,16 @@
-"""What a load would lose or count twice without any error, so that it can be looked at first."""
+"""What loads and reports lose, misplace or count twice without raising any error."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.amounts import money_sum, to_price
 from tillhouse.functions.lines import goes_to
-from tillhouse.operators.merge import key_spans
+from tillhouse.operators.merge import with_absent_rows, within_span_of
 from tillhouse.plans.cleaning import route_lines
+from tillhouse.plans.normalised import customers_of
 from tillhouse.runtime import union_all
 from tillhouse.sources.records import Scan, invoice_lines
-from tillhouse.tables import ORDER_ITEMS, RAW_COLUMNS
+from tillhouse.tables import CUSTOMERS, ORDER_ITEMS, RAW_COLUMNS
 
 
 def lines_dropped(staged: DataFrame) -> DataFrame:
@@ -25,7 +27,7 @@ def lines_dropped(staged: DataFrame) -> DataFrame:
 def colliding_keys(clean: DataFrame, items: DataFrame) -> DataFrame:
     """The clean lines that a load skips although another item is stored under their key."""
     key, *values = ORDER_ITEMS.columns
-    stored = items.where(key_spans(clean, key)[key]).select(
+    stored = within_span_of(items, clean, key).select(
         key, *(F.col(name).alias(f"stored_{name}") for name in values)
     )
     is_same = " AND ".join(f"{name} <=> stored_{name}" for name in values)
@@ -39,13 +41,52 @@ def invoices_sent_again(staged: DataFrame, items: DataFrame) -> DataFrame:
     product and quantity. Where that is all of them, the invoice was most likely sent twice.
     """
     sales = route_lines(staged).where(goes_to("clean"))
-    stored = items.where(key_spans(sales, "invoiceno")["invoiceno"])
+    stored = within_span_of(items, sales, "invoiceno")
     compared = _compare_bags(sales, stored, "invoiceno", ["stockcode", "quantity"])
     return compared.toDF("invoiceno", "staged_lines", "stored_lines", "repeated_lines").where(
         "staged_lines > 0 AND stored_lines > 0"
     )
 
 
+def items_left_out_of_facts(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+    """The stored items that no revenue figure includes, each with the first ``reason``."""
+    reason = F.expr(
+        """CASE WHEN invoiceno IS NULL THEN 'no_invoice'
+                WHEN ordered IS NULL THEN 'unknown_order'
+                WHEN stockcode IS NULL THEN 'no_code'
+                WHEN listed IS NULL THEN 'unknown_product' END"""
+    )
+    return (
+        items.join(orders.selectExpr("invoiceno", "true AS ordered"), "invoiceno", "left")
+        .join(products.selectExpr("stockcode", "true AS listed"), "stockcode", "left")
+        .select(*ORDER_ITEMS.columns, reason.alias("reason"))
+        .where("reason IS NOT NULL")
+    )
+
+
+def sales_under_another_country(clean: DataFrame, customers: DataFrame) -> DataFrame:
+    """The batch's sales that reports will credit to another country than the invoiced one.
+
+    A customer keeps the country that was loaded first, even after moving. There is one row for
+    each pair of countries, with the lines valued at their own prices.
+    """
+    loaded = with_absent_rows(customers, customers_of(clean), CUSTOMERS.key)
+    sold = clean.groupBy("customerid", F.col("country").alias("invoiced_country")).agg(
+        F.count("*").alias("lines"),
+        F.sum(F.col("quantity") * to_price("unitprice")).alias("amount"),
+    )
+    return (
+        sold.join(loaded, "customerid")
+        .where("country IS DISTINCT FROM invoiced_country")
+        .groupBy(F.col("country").alias("reported_country"), "invoiced_country")
+        .agg(
+            F.count("*").alias("customer_count"),
+            F.sum("lines").alias("line_count"),
+            money_sum("amount").alias("invoiced_revenue"),
+        )
+    )
+
+
 def outdated_csv_files(csv_files: Scan, workbooks: Scan) -> DataFrame:
     """The sources whose CSV, which extraction prefers, has other lines than their workbook.
 

@@ -17,6 +17,7 @@ from tillhouse.tables import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, TIMED_ORD
 
 
 def customers_of(lines: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Each customer with the country on their first line."""
     known = lines.dropna(subset="customerid")
     return first_per_key(known, CUSTOMERS.key, ["country", *carry], "transaction_id")
 
@@ -37,6 +38,7 @@ def newest_sales(
 
 
 def products_of(lines: DataFrame) -> DataFrame:
+    """Each product as the product table would store it, from its newest line."""
     return newest_sales(lines).withColumn("unitprice", to_price("unitprice"))
 
 
@@ -59,6 +61,7 @@ def items_of(lines: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
 
 
 def timed_items_of(lines: DataFrame) -> DataFrame:
+    """One item per line with a quantity, carrying the timestamp that is part of its order's key."""
     return items_of(lines, carry=["invoicedate"]).where("quantity <> 0")
 
 

@@ -68,8 +68,8 @@ def reconcile_deliveries(staged: DataFrame, late_after_days: int = 2) -> DataFra
 def repeated_lines(staged: DataFrame) -> DataFrame:
     """One row per group of lines that are equal in all eight invoice columns.
 
-    Several ``load_days`` mean that the line was sent again; one means a double entry. Most lines are
-    unique, so hashes are counted first and only lines with a repeated one are compared in full.
+    Several ``load_days`` mean that the line was sent again; one means a double entry. Most lines
+    are unique, so hashes are counted first and only lines with a repeated one are compared in full.
     """
     lines = comparable_lines(staged).withColumn("hash", F.xxhash64(*RAW_COLUMNS))
     repeated_hashes = materialise(lines.groupBy("hash").count().where("count > 1").drop("count"))

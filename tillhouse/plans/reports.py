@@ -15,15 +15,10 @@ from tillhouse.tables import REVENUE_ROLLUP
 TOP_COUNT = 5
 
 
-def top_countries(order_facts: DataFrame, customers: DataFrame, count: int = TOP_COUNT) -> DataFrame:
-    """The countries with the highest revenue, with their exact numbers of invoices."""
-    totals = (
-        order_facts.join(customers, "customerid")
-        .groupBy("country")
-        .agg(
-            money_sum("revenue").alias("total_revenue"),
-            F.count_distinct("invoiceno").alias("total_orders"),
-        )
+def top_countries(invoices: DataFrame, count: int = TOP_COUNT) -> DataFrame:
+    """The countries with the highest revenue, from one row per country and invoice."""
+    totals = invoices.groupBy("country").agg(
+        money_sum("revenue").alias("total_revenue"), F.count("*").alias("total_orders")
     )
     return top(totals, "total_revenue", "country", count)
 
@@ -41,22 +36,22 @@ def top_products_by_country(product_facts: DataFrame, count: int = TOP_COUNT) ->
     return best.select("country", "place", "description", "total_units_sold", "total_revenue")
 
 
-def monthly_totals(facts: DataFrame, dates: DataFrame) -> DataFrame:
-    """The number of rows in ``facts`` and their revenue for each month with sales, in order."""
-    daily = facts.groupBy("date_id").agg(
-        F.count("*").alias("fact_rows"), F.sum("revenue").alias("revenue")
-    )
+def monthly_totals(facts: DataFrame) -> DataFrame:
+    """The number of dated ``facts`` and their revenue for each month with sales, in time order.
+
+    The date dimension holds every date of the facts, so joining it would only cost time.
+    """
     return (
-        daily.join(dates, "date_id")
-        .groupBy("year", "month")
-        .agg(F.sum("fact_rows").alias("fact_rows"), money_sum("revenue").alias("monthly_revenue"))
+        facts.dropna(subset="date_id")
+        .groupBy(F.year("date_id").alias("year"), F.month("date_id").alias("month"))
+        .agg(F.count("*").alias("fact_rows"), money_sum("revenue").alias("monthly_revenue"))
         .orderBy("year", "month")
     )
 
 
-def monthly_trend(facts: DataFrame, dates: DataFrame) -> DataFrame:
+def monthly_trend(facts: DataFrame) -> DataFrame:
     """The revenue of each month with sales, in time order."""
-    return monthly_totals(facts, dates).drop("fact_rows")
+    return monthly_totals(facts).drop("fact_rows")
 
 
 def revenue_by_weekday(order_facts: DataFrame, dates: DataFrame) -> DataFrame:
@@ -74,7 +69,7 @@ def revenue_by_weekday(order_facts: DataFrame, dates: DataFrame) -> DataFrame:
 
 
 def monthly_growth(order_facts: DataFrame, customers: DataFrame) -> DataFrame:
-    """Each country's monthly revenue, set against the calendar month before, and its running sum."""
+    """Each country's monthly revenue against the calendar month before, and its running sum."""
     monthly = (
         order_facts.dropna(subset=["date_id", "revenue"])
         .join(customers, "customerid")
@@ -126,7 +121,10 @@ def rollup_by_period(order_facts: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def _units_and_revenue() -> list[Column]:
-    return [F.sum("quantity").alias("total_units_sold"), money_sum("revenue").alias("total_revenue")]
+    return [
+        F.sum("quantity").alias("total_units_sold"),
+        money_sum("revenue").alias("total_revenue"),
+    ]
 
 
 def _orders_and_revenue() -> list[Column]:

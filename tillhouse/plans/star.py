@@ -49,11 +49,14 @@ def facts_per_product(
     return _priced(units, products)
 
 
-def summed_per_order(facts: DataFrame) -> DataFrame:
-    """The rows of ``facts_per_order``, from a fact table."""
-    return facts.groupBy("invoiceno", "date_id", "customerid").agg(
-        F.sum("revenue").alias("revenue")
-    )
+def summed_per_country_invoice(facts: DataFrame, customers: DataFrame) -> DataFrame:
+    """A fact table's revenue per country and invoice.
+
+    Where orders are kept per timestamp, one invoice can belong to several customers.
+    """
+    revenue = F.sum("revenue").alias("revenue")
+    per_customer = facts.groupBy("invoiceno", "customerid").agg(revenue)
+    return per_customer.join(customers, "customerid").groupBy("country", "invoiceno").agg(revenue)
 
 
 def summed_per_product(facts: DataFrame, products: DataFrame) -> DataFrame:

@@ -85,7 +85,8 @@ def restart_and_replay_job(spark: SparkSession, data_dir: str) -> DataFrame:
     def attempt(name: str) -> tuple:
         warehouse = Sandbox(snapshot, inherited, root)
         load = load_batch(warehouse, staged, batch_id)
-        held = in_parallel(spark, *(rows.count for rows in warehouse.read_all(ORDER_ITEMS, REJECTED)))
+        items, audit = warehouse.read_all(ORDER_ITEMS, REJECTED)
+        held = in_parallel(spark, items.count, audit.count)
         status = "success" if load.new_order_items else "no_op"
         return name, status, load.first_key, load.last_key, load.new_order_items, *held
 

@@ -15,9 +15,8 @@ from tillhouse.plans.cleaning import (
 from tillhouse.queries import sql_fragments as sql
 from tillhouse.queries.common import summary_frame
 from tillhouse.runtime import union_all
-from tillhouse.sources.snapshot import Snapshot
+from tillhouse.sources.snapshot import Sandbox, Snapshot
 from tillhouse.tables import CLEAN, RAW_COLUMNS, REJECTED, RETURNS, STAGED, UPLOADS
-from tillhouse.warehouse import Warehouse
 
 
 def transform_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +64,7 @@ TRANSFORM_JOB_SQL = f"""
 
 
 def split_sales_and_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged sales and returns as cleaning stores them, with keys that continue the last run."""
+    """The staged sales and returns as cleaning stores them, keyed on from the last run."""
     warehouse = Snapshot(spark, data_dir).sandbox(STAGED, CLEAN)
     transform(warehouse, strict=False)
     return sales_and_returns(warehouse)
@@ -75,12 +74,13 @@ SPLIT_SALES_AND_RETURNS_SQL = f"""
     WITH {_KEYED_LINES} SELECT * FROM keyed WHERE destination IS NOT NULL"""
 
 
-def sales_and_returns(warehouse: Warehouse) -> DataFrame:
-    """The clean and returns tables together, told apart by ``destination``."""
-    return union_all(
-        warehouse.read(table).select("transaction_id", F.lit(name).alias("destination"), *RAW_COLUMNS)
+def sales_and_returns(warehouse: Sandbox) -> DataFrame:
+    """The sales and returns that were cleaned in a sandbox, told apart by ``destination``."""
+    both = union_all(
+        warehouse.read_own(table).withColumn("destination", F.lit(name))
         for name, table in (("clean", CLEAN), ("returns", RETURNS))
     )
+    return both.select("transaction_id", "destination", *RAW_COLUMNS)
 
 
 def append_rejected_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +98,7 @@ APPEND_REJECTED_AUDIT_SQL = f"""
 
 
 def convert_line_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The uploaded dates, customer ids and prices in warehouse types, and how each date was read."""
+    """Uploaded dates, customer ids and prices in warehouse types, and how each date was read."""
     return converted_values(Snapshot(spark, data_dir).read(UPLOADS), "line_id")
 
 

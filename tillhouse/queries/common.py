@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillhouse.plans.star import facts_per_order
+from tillhouse.plans.star import facts_per_order, facts_per_product
 from tillhouse.tables import ORDER_ITEMS, ORDERS, PRODUCTS
 from tillhouse.warehouse import TableStore
 
@@ -14,9 +14,15 @@ FACT_SOURCES = (ORDER_ITEMS, ORDERS, PRODUCTS)
 
 
 def order_facts(store: TableStore) -> DataFrame:
+    """Each stored order that has facts, with their revenue."""
     return facts_per_order(*store.read_all(*FACT_SOURCES))
 
 
+def product_facts(store: TableStore) -> DataFrame:
+    """Each stored product that has facts, with their units and revenue."""
+    return facts_per_product(*store.read_all(*FACT_SOURCES))
+
+
 def with_source_id(rows: DataFrame) -> DataFrame:
     """Turn the ``source`` of a snapshot's file back into the id that it was named after."""
     return rows.selectExpr("bigint(source) AS source_id", "*").drop("source")
@@ -25,4 +31,5 @@ def with_source_id(rows: DataFrame) -> DataFrame:
 def summary_frame(spark: SparkSession, schema: str, rows: Sequence[tuple]) -> DataFrame:
     """A job's few summary rows as a DataFrame."""
     columns = StructType.fromDDL(schema)
-    return spark.createDataFrame(pa.table(list(map(list, zip(*rows))), names=columns.names), columns)
+    records = [dict(zip(columns.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records), columns)

@@ -1,14 +1,14 @@
-"""What the next load would lose or count twice."""
+"""What loads and reports silently lose, misplace or count twice."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.plans import load_risks
 from tillhouse.queries import sql_fragments as sql
-from tillhouse.queries.common import with_source_id
+from tillhouse.queries.common import FACT_SOURCES, with_source_id
 from tillhouse.sources.csv_files import scan_csv_folder
 from tillhouse.sources.snapshot import LANDED_CSV, LANDED_WORKBOOKS, Snapshot
 from tillhouse.sources.workbooks import scan_workbook_folder
-from tillhouse.tables import CLEAN, ORDER_ITEMS, STAGED
+from tillhouse.tables import CLEAN, CUSTOMERS, ORDER_ITEMS, STAGED
 
 
 def dropped_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,6 +56,38 @@ RESENT_INVOICES_SQL = f"""
     LEFT JOIN (SELECT invoiceno, count(*) AS n FROM repeats GROUP BY ALL) r USING (invoiceno)"""
 
 
+def items_without_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored items that never reach the fact table, and what each of them lacks."""
+    return load_risks.items_left_out_of_facts(*Snapshot(spark, data_dir).read_all(*FACT_SOURCES))
+
+
+ITEMS_WITHOUT_FACTS_SQL = f"""
+    WITH {sql.FACTS}
+    SELECT *, CASE WHEN invoiceno IS NULL THEN 'no_invoice'
+                   WHEN invoiceno NOT IN (SELECT invoiceno FROM oltp_orders) THEN 'unknown_order'
+                   ELSE if(stockcode IS NULL, 'no_code', 'unknown_product') END AS reason
+    FROM oltp_order_items ANTI JOIN facts USING (transaction_id)"""
+
+
+def country_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean sales that count for their customer's first country instead of their own."""
+    clean, customers = Snapshot(spark, data_dir).read_all(CLEAN, CUSTOMERS)
+    return load_risks.sales_under_another_country(clean, customers)
+
+
+COUNTRY_DRIFT_SQL = f"""
+    WITH sales AS (
+        SELECT line.customerid, line.country AS invoiced_country,
+               {sql.amount("quantity", sql.price("unitprice"))} AS amount,
+               if(known.customerid IS NOT NULL, known.country, first_value(line.country) OVER w)
+                   AS reported_country
+        FROM clean_lines line LEFT JOIN oltp_customers known ON line.customerid = known.customerid
+        WINDOW w AS (PARTITION BY line.customerid ORDER BY transaction_id))
+    SELECT reported_country, invoiced_country, count(DISTINCT customerid) AS customer_count,
+           count(*) AS line_count, {sql.cents("sum(amount)")} AS invoiced_revenue
+    FROM sales WHERE reported_country IS DISTINCT FROM invoiced_country GROUP BY ALL"""
+
+
 def stale_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed sources whose CSV no longer holds the lines of their workbook."""
     landing = Snapshot(spark, data_dir).unpack(LANDED_CSV, LANDED_WORKBOOKS)

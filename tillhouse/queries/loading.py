@@ -11,7 +11,16 @@ from tillhouse.operators.constraints import IntegrityError
 from tillhouse.queries import sql_fragments as sql
 from tillhouse.runtime import union_all
 from tillhouse.sources.snapshot import Snapshot
-from tillhouse.tables import CLEAN, CUSTOMERS, NORMALISED, ORDER_ITEMS, ORDERS, PRODUCTS, Table
+from tillhouse.tables import (
+    CLEAN,
+    CUSTOMERS,
+    NORMALISED,
+    ORDER_ITEMS,
+    ORDERS,
+    PRODUCTS,
+    TIMED_ORDER_ITEMS,
+    Table,
+)
 
 log = logging.getLogger(__name__)
 
@@ -49,7 +58,8 @@ NORMALISE_JOB_SQL = f"""
         SELECT 'customers' AS table_name, length(country) > 100 AS faulty
         FROM offered_customers ANTI JOIN oltp_customers USING (customerid)
         UNION ALL
-        SELECT 'products', length(stockcode) > 50 OR unitprice < 0 OR {sql.usable("unitprice")} IS NULL
+        SELECT 'products',
+               length(stockcode) > 50 OR unitprice < 0 OR {sql.usable("unitprice")} IS NULL
         FROM newest ANTI JOIN oltp_products USING (stockcode)
         UNION ALL
         SELECT 'orders', invoiceno IS NULL OR length(invoiceno) > 50
@@ -149,6 +159,19 @@ PARTITION_ORDERS_JOB_SQL = """
     FROM clean_lines GROUP BY invoiceno, invoicedate"""
 
 
+def timed_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The items that are stored with range-stored orders, each carrying its order's timestamp."""
+    warehouse = Snapshot(spark, data_dir).sandbox(CLEAN)
+    reload_ranged_orders(warehouse, warehouse.read(CLEAN))
+    return warehouse.read(TIMED_ORDER_ITEMS)
+
+
+TIMED_ORDER_ITEMS_SQL = """
+    SELECT transaction_id, invoiceno, invoicedate, stockcode, quantity FROM clean_lines
+    WHERE quantity <> 0 AND invoiceno IS NOT NULL
+      AND invoicedate >= '2010-12-01' AND invoicedate < '2012-01-01'"""
+
+
 def _after_loading(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     snapshot = Snapshot(spark, data_dir)
     warehouse = snapshot.sandbox(table)

@@ -9,9 +9,10 @@ from tillhouse.jobs import layouts
 from tillhouse.queries import sql_fragments as sql
 from tillhouse.queries.common import FACT_SOURCES
 from tillhouse.sources.snapshot import Snapshot
-from tillhouse.tables import ORDER_ITEMS, ORDERS
+from tillhouse.tables import ORDER_ITEMS, ORDERS, PRODUCTS
 
 EARLY_SUMMER = DateRange("early_summer", datetime(2011, 6, 1), datetime(2011, 8, 1))
+LATE_AUTUMN = DateRange("late_autumn", datetime(2011, 10, 15), datetime(2011, 12, 1))
 
 
 def orders_by_customer(spark: SparkSession, data_dir: str, customerid: int = 17850) -> DataFrame:
@@ -24,6 +25,29 @@ def orders_by_customer(spark: SparkSession, data_dir: str, customerid: int = 178
 ORDERS_BY_CUSTOMER_SQL = "SELECT invoiceno, invoicedate FROM oltp_orders WHERE customerid = 17850"
 
 
+def orders_by_date(
+    spark: SparkSession, data_dir: str, period: DateRange = LATE_AUTUMN
+) -> DataFrame:
+    """Lay out all orders by month and customer, and fetch a period's from its months alone."""
+    warehouse = Snapshot(spark, data_dir).sandbox(ORDERS)
+    layouts.lay_out_orders_by_customer(warehouse)
+    return layouts.orders_of_dates(warehouse, period)
+
+
+ORDERS_BY_DATE_SQL = """
+    SELECT * FROM oltp_orders WHERE invoicedate >= '2011-10-15' AND invoicedate < '2011-12-01'"""
+
+
+def product_by_code(spark: SparkSession, data_dir: str, stockcode: str = "85123A") -> DataFrame:
+    """Lay out all products by stock code, and fetch one."""
+    warehouse = Snapshot(spark, data_dir).sandbox(PRODUCTS)
+    layouts.lay_out_products_by_code(warehouse)
+    return layouts.product_of_code(warehouse, stockcode)
+
+
+PRODUCT_BY_CODE_SQL = "SELECT * FROM oltp_products WHERE stockcode = '85123A'"
+
+
 def items_by_invoice_product(
     spark: SparkSession, data_dir: str, invoiceno: str = "536365", stockcode: str = "85123A"
 ) -> DataFrame:

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.jobs.star import rebuild_product_history
 from tillhouse.plans import baskets, products
-from tillhouse.plans.star import facts_per_product
 from tillhouse.queries import sql_fragments as sql
-from tillhouse.queries.common import FACT_SOURCES
+from tillhouse.queries.common import product_facts
 from tillhouse.sources.snapshot import Snapshot
 from tillhouse.tables import CLEAN, ORDER_ITEMS, PRODUCT_HISTORY, PRODUCTS
 
@@ -72,12 +71,13 @@ REPRICING_GAP_SQL = f"""
 
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """All products ranked by revenue, in classes A, B and C by their cumulative share."""
-    return products.abc_classes(facts_per_product(*Snapshot(spark, data_dir).read_all(*FACT_SOURCES)))
+    return products.abc_classes(product_facts(Snapshot(spark, data_dir)))
 
 
 PRODUCT_ABC_CLASSES_SQL = f"""
     WITH {sql.FACTS},
-    totals AS (SELECT stockcode, {sql.cents("sum(revenue)")} AS revenue FROM facts GROUP BY stockcode),
+    totals AS (
+        SELECT stockcode, {sql.cents("sum(revenue)")} AS revenue FROM facts GROUP BY stockcode),
     ranked AS (
         SELECT *, row_number() OVER w AS place, sum(revenue) OVER w AS reached,
                sum(revenue) OVER () AS total
@@ -106,7 +106,8 @@ PRODUCT_IDENTITY_GROUPS_SQL = """
         SELECT DISTINCT stockcode, stockcode FROM named
         UNION
         SELECT stockcode, there FROM reach JOIN links USING (here))
-    SELECT stockcode, min(here) AS group_code, count(*) AS group_size FROM reach GROUP BY stockcode"""
+    SELECT stockcode, min(here) AS group_code, count(*) AS group_size
+    FROM reach GROUP BY stockcode"""
 
 
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,8 +122,8 @@ PRODUCTS_BOUGHT_TOGETHER_SQL = """
               WHERE invoiceno IS NOT NULL AND stockcode IS NOT NULL))
     SELECT a.stockcode AS stockcode_a, b.stockcode AS stockcode_b, count(*) AS baskets_both,
            a.baskets AS baskets_a, b.baskets AS baskets_b,
-           count(*)::DOUBLE * (SELECT count(DISTINCT invoiceno) FROM members) / a.baskets / b.baskets
-               AS lift
+           count(*)::DOUBLE * (SELECT count(DISTINCT invoiceno) FROM members)
+               / a.baskets / b.baskets AS lift
     FROM members a JOIN members b ON a.invoiceno = b.invoiceno AND a.stockcode < b.stockcode
     GROUP BY a.stockcode, b.stockcode, a.baskets, b.baskets HAVING count(*) >= 3"""
 

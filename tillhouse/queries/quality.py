@@ -105,7 +105,8 @@ CHECK_PRIMARY_KEYS_SQL = """
                   FROM (SELECT DISTINCT stockcode, description, unitprice FROM clean_lines))
     SELECT table_name, key_text, key_time, if(has_null, 'null_key', 'repeated') AS problem,
            count(*) AS row_count
-    FROM offered GROUP BY table_name, key_text, key_time, has_null HAVING has_null OR count(*) > 1"""
+    FROM offered GROUP BY table_name, key_text, key_time, has_null
+    HAVING has_null OR count(*) > 1"""
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,16 +1,17 @@
 """Revenue reports over the stored tables."""
 
 from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.amounts import money_sum
-from tillhouse.jobs.reporting import STANDARD_REPORTS, run_reports, run_sql
+from tillhouse.jobs.reporting import STANDARD_REPORTS, ReportOutcome, run_reports, run_sql
 from tillhouse.jobs.star import rebuild_rollup, rebuild_star
 from tillhouse.plans import reports
 from tillhouse.plans.star import date_dimension, facts_per_product
 from tillhouse.queries import sql_fragments as sql
-from tillhouse.queries.common import FACT_SOURCES, order_facts, summary_frame
+from tillhouse.queries.common import FACT_SOURCES, order_facts, product_facts, summary_frame
 from tillhouse.sources.snapshot import Snapshot
 from tillhouse.tables import CUSTOMERS, MONEY, NORMALISED, ORDERS, REVENUE_ROLLUP
 
@@ -20,7 +21,7 @@ _TOTAL = sql.cents("sum(revenue)")
 def top_countries_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five countries with the highest revenue, and their numbers of orders."""
     snapshot = Snapshot(spark, data_dir)
-    return reports.top_countries(order_facts(snapshot), snapshot.read(CUSTOMERS))
+    return reports.top_countries(order_facts(snapshot).join(snapshot.read(CUSTOMERS), "customerid"))
 
 
 TOP_COUNTRIES_BY_REVENUE_SQL = f"""
@@ -32,7 +33,7 @@ TOP_COUNTRIES_BY_REVENUE_SQL = f"""
 
 def top_products_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five product descriptions with the highest revenue, and their units sold."""
-    return reports.top_products(facts_per_product(*Snapshot(spark, data_dir).read_all(*FACT_SOURCES)))
+    return reports.top_products(product_facts(Snapshot(spark, data_dir)))
 
 
 TOP_PRODUCTS_BY_REVENUE_SQL = f"""
@@ -44,8 +45,7 @@ TOP_PRODUCTS_BY_REVENUE_SQL = f"""
 
 def monthly_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revenue of each month with sales, in time order."""
-    snapshot = Snapshot(spark, data_dir)
-    return reports.monthly_trend(order_facts(snapshot), date_dimension(snapshot.read(ORDERS)))
+    return reports.monthly_trend(order_facts(Snapshot(spark, data_dir)))
 
 
 MONTHLY_REVENUE_TREND_SQL = f"""
@@ -55,26 +55,29 @@ MONTHLY_REVENUE_TREND_SQL = f"""
 
 
 def report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the standard reports on a rebuilt star, with a broken one among them; each one's outcome."""
+    """The outcome of each standard report on a rebuilt star, with a broken report among them."""
     warehouse = Snapshot(spark, data_dir).sandbox(*NORMALISED)
     rebuild_star(warehouse)
     first, *others = STANDARD_REPORTS.items()
-    broken = "broken_report", lambda star: star.spark.table(f"{warehouse.prefix}olap.no_such_table")
-
-    def reported_revenue(rows: DataFrame):
-        (column,) = (name for name in rows.columns if name.endswith("_revenue"))
-        return rows.agg(money_sum(column)).first()[0]
-
+    broken = "broken_report", lambda _: spark.table(f"{warehouse.prefix}olap.no_such_table")
+    outcomes = run_reports(warehouse, dict([first, broken, *others]))
     return summary_frame(
         spark,
         f"report string, status string, row_count bigint, reported_revenue {MONEY}, error string",
         [
-            (name, run.status, run.row_count, run.rows and reported_revenue(run.rows), run.error)
-            for name, run in run_reports(warehouse, dict([first, broken, *others])).items()
+            (name, outcome.status, outcome.row_count, _reported_revenue(outcome), outcome.error)
+            for name, outcome in outcomes.items()
         ],
     )
 
 
+def _reported_revenue(outcome: ReportOutcome) -> Decimal | None:
+    if outcome.rows is None:
+        return None
+    (column,) = (name for name in outcome.rows.columns if name.endswith("_revenue"))
+    return outcome.rows.agg(money_sum(column)).first()[0]
+
+
 _LAPSED_CUSTOMERS = """
     WITH activity AS (
         SELECT customerid, count(*) AS order_count, max(invoicedate) AS last_order
@@ -87,7 +90,7 @@ _LAPSED_CUSTOMERS = """
 
 
 def warehouse_sql_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parameterised SQL: the customers who ordered in the first half of 2011 but not the second."""
+    """Parameterised SQL: customers who ordered in the first half of 2011 but not the second."""
     periods = {
         "active_from": date(2011, 1, 1),
         "silent_from": date(2011, 7, 1),
@@ -139,7 +142,8 @@ WEEKDAY_REVENUE_SQL = f"""
 
 def top_products_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's five product descriptions with the highest revenue."""
-    items, orders, products, customers = Snapshot(spark, data_dir).read_all(*FACT_SOURCES, CUSTOMERS)
+    snapshot = Snapshot(spark, data_dir)
+    items, orders, products, customers = snapshot.read_all(*FACT_SOURCES, CUSTOMERS)
     facts = facts_per_product(items, orders.join(customers, "customerid"), products, by=["country"])
     return reports.top_products_by_country(facts)
 

@@ -47,9 +47,11 @@ def match_returns_to_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MATCH_RETURNS_TO_SALES_SQL = f"""
-    SELECT r.transaction_id AS return_id, s.transaction_id AS sale_id, s.invoiceno AS sale_invoiceno,
+    SELECT r.transaction_id AS return_id, s.transaction_id AS sale_id,
+           s.invoiceno AS sale_invoiceno,
            (r.invoicedate::DATE - s.invoicedate::DATE)::INT AS days_to_return,
            -r.quantity::BIGINT > s.quantity AS exceeds_sale
     FROM return_lines r LEFT JOIN clean_lines s
-      ON r.customerid = s.customerid AND r.stockcode = s.stockcode AND s.invoicedate <= r.invoicedate
+      ON r.customerid = s.customerid AND r.stockcode = s.stockcode
+     AND s.invoicedate <= r.invoicedate
     QUALIFY {sql.is_first("r.transaction_id", "s.invoicedate DESC, s.transaction_id DESC")}"""

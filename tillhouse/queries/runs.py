@@ -1,7 +1,6 @@
 """Whole runs, from files or staged lines to the star and its reports."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_label
 from tillhouse.jobs.runs import extract_afresh, migrate, run_from_files, run_from_staging
@@ -10,8 +9,9 @@ from tillhouse.plans.reports import monthly_totals
 from tillhouse.queries import sql_fragments as sql
 from tillhouse.queries.cleaning import sales_and_returns
 from tillhouse.queries.common import summary_frame
+from tillhouse.runtime import union_all
 from tillhouse.sources.snapshot import LANDED_CSV, LANDED_WORKBOOKS, Snapshot
-from tillhouse.tables import DIM_DATE, FACT_SALES, NORMALISED, STAGED
+from tillhouse.tables import FACT_SALES, NORMALISED, STAGED
 
 
 def workbook_etl_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,17 +42,18 @@ def files_to_star_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def staging_to_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the staged batch into the stored warehouse; the three refreshed reports as one table."""
+    """Load the staged batch into the stored tables; the three refreshed reports as one table."""
     warehouse = Snapshot(spark, data_dir).sandbox(STAGED, *NORMALISED)
     # With nothing staged the run leaves the star alone, but a snapshot has no star yet.
     star = run_from_staging(warehouse, batch_id="staged").star or rebuild_and_report(warehouse)
     countries, products, months = (outcome.delivered() for outcome in star.reports.values())
-    return (
-        countries.select(F.lit("country"), "country", "total_revenue", "total_orders")
-        .union(products.select(F.lit("product"), "description", "total_revenue", "total_units_sold"))
-        .union(months.select(F.lit("month"), month_label("year", "month"), "monthly_revenue", F.lit(None)))
-        .toDF("report", "label", "revenue", "volume")
+    months = months.withColumn("label", month_label("year", "month"))
+    sections = (
+        countries.selectExpr("'country'", "country", "total_revenue", "total_orders"),
+        products.selectExpr("'product'", "description", "total_revenue", "total_units_sold"),
+        months.selectExpr("'month'", "label", "monthly_revenue", "bigint(NULL)"),
     )
+    return union_all(rows.toDF("report", "label", "revenue", "volume") for rows in sections)
 
 
 _LOADABLE_SALES = f"""
@@ -98,7 +99,7 @@ def first_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Migrate the staged lines into an empty warehouse; the facts and revenue of each month."""
     warehouse = Snapshot(spark, data_dir).sandbox(STAGED)
     migrate(warehouse)
-    return monthly_totals(*warehouse.read_all(FACT_SALES, DIM_DATE))
+    return monthly_totals(warehouse.read(FACT_SALES))
 
 
 FIRST_LOAD_JOB_SQL = f"""

@@ -9,47 +9,57 @@ IS_LOADABLE = f"{IS_SALE} AND invoiceno IS NOT NULL AND {IS_OVERLONG} IS NOT TRU
 
 
 def unless_nan(number: str) -> str:
+    """The number, or null for NaN."""
     return f"CASE WHEN NOT isnan({number}) THEN {number} END"
 
 
 def usable(number: str) -> str:
+    """The number, or null if it can't be a price or an id."""
     return f"CASE WHEN isfinite({number}) AND abs({number}) < 1e14 THEN {number} END"
 
 
 def price(number: str) -> str:
+    """A double as an exact price, rounded from its shortest decimal form."""
     return f"({usable(number)})::VARCHAR::DECIMAL(18,4)"
 
 
 def amount(quantity: str, unit_price: str) -> str:
+    """The exact product of a quantity and a price."""
     return f"({quantity}::DECIMAL(19,0) * {unit_price})::DECIMAL(29,4)"
 
 
 def cents(exact: str) -> str:
+    """An exact amount rounded to cents."""
     return f"round({exact}, 2)::DECIMAL(37,2)"
 
 
 def iso_time(text: str) -> str:
+    """Text read as ``yyyy-MM-dd HH:mm:ss``, or null."""
     return rf"""CASE WHEN regexp_full_match({text}, '\d{{4}}-\d\d-\d\d \d\d:\d\d:\d\d')
                       AND {text} NOT LIKE '0000%'
                      THEN try_strptime({text}, '%Y-%m-%d %H:%M:%S') END"""
 
 
 def slashed_time(text: str) -> str:
+    """Text read as ``M/d/yyyy H:mm``, or null."""
     return rf"""CASE WHEN regexp_full_match({text}, '\d\d?/\d\d?/\d{{4}} \d\d?:\d\d')
                       AND {text} NOT LIKE '%/0000 %'
                      THEN try_strptime({text}, '%m/%d/%Y %H:%M') END"""
 
 
 def is_newest(line_order: str) -> str:
+    """A condition for QUALIFY that keeps each stock code's newest line."""
     return f"""row_number() OVER (
         PARTITION BY stockcode ORDER BY invoicedate DESC NULLS FIRST, {line_order} DESC) = 1"""
 
 
 def is_first(key: str, line_order: str = "transaction_id") -> str:
+    """A condition for QUALIFY that keeps each key's first line."""
     return f"row_number() OVER (PARTITION BY {key} ORDER BY {line_order}) = 1"
 
 
 def with_usable_numbers(table: str) -> str:
+    """A table of raw lines with unusable prices and customer ids turned into null."""
     return f"""(SELECT * REPLACE ({usable("unitprice")} AS unitprice,
                                   {usable("customerid")} AS customerid) FROM {table})"""
 

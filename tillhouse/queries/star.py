@@ -130,7 +130,9 @@ APPEND_NEW_FACTS_SQL = f"""
         FROM clean_lines ANTI JOIN oltp_order_items USING (transaction_id))
     SELECT {_FACT_COLUMNS}
     FROM (SELECT *, invoicedate::DATE AS date_id, {sql.amount("quantity", "unitprice")} AS revenue
-          FROM new_items JOIN loaded_orders USING (invoiceno) JOIN loaded_products USING (stockcode))"""
+          FROM new_items
+          JOIN loaded_orders USING (invoiceno)
+          JOIN loaded_products USING (stockcode))"""
 
 
 def star_wide_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,7 +41,9 @@ def stream_route_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream each line to its destination's folder; the lines found in those folders."""
     folder, deliveries = scratch_folder(spark), _deliveries(Snapshot(spark, data_dir))
     routed = route_to_folders(deliveries, f"{folder}/lines", f"{folder}/checkpoint")
-    return routed.select("src_ord", "destination", "load_date", "invoiceno", "stockcode", "quantity")
+    return routed.select(
+        "src_ord", "destination", "load_date", "invoiceno", "stockcode", "quantity"
+    )
 
 
 STREAM_ROUTE_LINES_SQL = f"""

@@ -1,5 +1,6 @@
 """Running work: reliable checkpoints, scratch folders and concurrent Spark jobs."""
 
+import secrets
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
@@ -41,9 +42,25 @@ def scratch_folder(spark: SparkSession) -> str:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions, for shuffles that mustn't be coalesced."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal out a scan that has fewer splits than there are cores, ahead of costly work per row."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+
+
+def append_options() -> dict[str, str]:
+    """Writer options for one append to a folder in which an earlier append may have been killed.
+
+    Hadoop's committer publishes all finished task output that it finds under its attempt number,
+    which is always 0 unless it is set. A restart would then publish the dead job's rows again.
+    """
+    return {"mapreduce.job.application.attempt.id": str(1 + secrets.randbits(30))}
+
+
 def observe(rows: DataFrame, **measures: Column) -> tuple[DataFrame, Observation]:
     """Have the next action on the returned rows evaluate named aggregates on the way."""
     observation = Observation()
@@ -70,10 +87,12 @@ def materialise_counted(rows: DataFrame) -> tuple[DataFrame, int]:
 
 
 @contextmanager
-def scratch_table(rows: DataFrame, **measures: Column) -> Iterator[tuple[DataFrame, dict[str, Any]]]:
+def scratch_table(
+    rows: DataFrame, **measures: Column
+) -> Iterator[tuple[DataFrame, dict[str, Any]]]:
     """As ``materialise_measured``, but in Parquet and only for the length of the block.
 
-    That costs more to write and pays off for wide rows that are read many times, a few columns each.
+    That pays off for wide rows that are read many times, a few columns at a time.
     """
     spark = rows.sparkSession
     observed, observation = observe(rows, **measures)

@@ -17,6 +17,8 @@ from tillhouse.sources.records import NO_HEADER, Scan
 
 # Files above this size are read in pieces of about this size, by several tasks.
 PIECE_BYTES = 16 * 1024 * 1024
+# Most readers can't split a file whose fields hold line breaks, so exports come in modest files.
+_ROWS_PER_EXPORTED_FILE = 1_000_000
 
 # Doubled quotes instead of backslash escapes, and no trimming: the dialect that other tools expect.
 _EXPORT_DIALECT = {
@@ -67,9 +69,9 @@ def scan_csv_folder(spark: SparkSession, folder: str, piece_bytes: int = PIECE_B
     scans = [scan_csv_texts(texts)]
     if listing.largest_bytes > piece_bytes:
         scans.append(scan_in_pieces(listing, piece_bytes))
-    empty_files = listing.files.where("size = 0").select("source", F.lit(NO_HEADER).alias("problem"))
+    empty = listing.files.where("size = 0").select("source", F.lit(NO_HEADER).alias("problem"))
     return Scan(
-        files=union_all([*(scan.files for scan in scans), empty_files]),
+        files=union_all([*(scan.files for scan in scans), empty]),
         records=union_all(scan.records for scan in scans),
     )
 
@@ -84,7 +86,9 @@ def export_csv(rows: DataFrame, folder: str) -> str:
     exports = folders.Versions(rows.sparkSession, folder)
     version = exports.begin()
     doubles = {name: nan_to_null(name) for name, kind in rows.dtypes if kind == "double"}
-    writer = rows.withColumns(doubles).write.options(**_EXPORT_DIALECT, emptyValue="")
+    writer = rows.withColumns(doubles).write.options(
+        **_EXPORT_DIALECT, emptyValue="", maxRecordsPerFile=_ROWS_PER_EXPORTED_FILE
+    )
     writer.csv(exports.location(version), mode="append")
     exports.publish(version)
     return exports.location(version)

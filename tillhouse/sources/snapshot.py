@@ -9,7 +9,7 @@ from tillhouse import folders
 from tillhouse.runtime import scratch_folder, union_all
 from tillhouse.sources.files import write_files
 from tillhouse.tables import Table
-from tillhouse.warehouse import TableStore, Warehouse
+from tillhouse.warehouse import TableStore, Warehouse, table_folder
 
 # A snapshot keeps the landing folder as two tables with one row per file.
 LANDED_CSV = Table(
@@ -27,14 +27,22 @@ _AS_FILE = {
 
 
 class Snapshot(TableStore):
-    """A folder with one Parquet data set per table, such as ``oltp_orders.parquet``."""
+    """A folder with one Parquet data set per table, such as ``oltp_orders.parquet``.
+
+    The root of a live warehouse is accepted too, and then stands for its current tables.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
 
     def path(self, table: Table) -> str:
-        return f"{self.folder}/{table.flat_name}.parquet"
+        """Where the table's Parquet files are."""
+        versioned = table_folder(self.folder, table)
+        if not folders.exists(self.spark, versioned):
+            return f"{self.folder}/{table.flat_name}.parquet"
+        versions = folders.Versions(self.spark, versioned)
+        return versions.location(versions.current())
 
     def holds(self, table: Table) -> bool:
         return folders.exists(self.spark, self.path(table))

@@ -80,16 +80,16 @@ def convert_workbooks(workbooks: Listing, folder: str) -> DataFrame:
 
     def convert_batches(batches):
         for batch in batches:
-            for workbook in batch.to_pylist():
+            for source, path in zip(batch["source"].to_pylist(), batch["path"].to_pylist()):
                 try:
-                    with open_file(workbook["path"]) as file:
+                    with open_file(path) as file:
                         sheet = read_first_sheet(file.read(), DATE_COLUMN)
                 except BrokenWorkbook as broken:
-                    yield pa.record_batch({"source": [workbook["source"]], "problem": [str(broken)]})
+                    yield pa.record_batch({"source": [source], "problem": [str(broken)]})
                     continue
                 text = io.StringIO()
                 csv.writer(text).writerows(sheet)
-                write_file(f"{folder}/{workbook['source']}.csv", text.getvalue().encode())
+                write_file(f"{folder}/{source}.csv", text.getvalue().encode())
 
     waiting = workbooks.files.join(list_files(spark, folder, ".csv").files, "source", "left_anti")
     return materialise(

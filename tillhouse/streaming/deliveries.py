@@ -5,15 +5,17 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.tables import STAGED
 
+FILES_PER_BATCH = 10_000
 
-def read_deliveries(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
+
+def read_deliveries(spark: SparkSession, path: str, max_files: int = FILES_PER_BATCH) -> DataFrame:
     """A stream of the Parquet files of staged lines that arrive under a folder or glob pattern.
 
     ``max_files`` bounds the size of a micro-batch, and so the work that a stop can waste.
     """
     # By default Spark ignores files that are a week older than the newest it has seen.
-    reader = spark.readStream.schema(STAGED.schema).option("maxFileAge", "36500d")
-    return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(path)
+    reader = spark.readStream.options(maxFileAge="36500d", maxFilesPerTrigger=max_files)
+    return reader.schema(STAGED.schema).parquet(path)
 
 
 def catch_up(writer: DataStreamWriter, checkpoint: str) -> None:

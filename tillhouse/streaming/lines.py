@@ -1,57 +1,68 @@
-"""Streams that pass lines on to folders.
-
-Spark's file sink logs the files of each finished micro-batch, and readers of the output folder see
-only those. A line is therefore there exactly once, however often the stream was stopped.
-"""
-
-from collections.abc import Iterator
-from contextlib import contextmanager
+"""Streams that pass lines on to folders, each line once however often the stream was stopped."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillhouse import folders
+from tillhouse.functions.dates import parse_timestamp
 from tillhouse.plans.cleaning import comparable_lines, route_lines
+from tillhouse.runtime import append_options, materialise
 from tillhouse.streaming.deliveries import catch_up
 from tillhouse.tables import RAW_COLUMNS
 
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+# The invoice's month as yyyyMM, or 0 for a line without a readable date.
+_MONTH = "invoice_month"
+_DISTINCT_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in RAW_COLUMNS.items())
 
 
 def route_to_folders(deliveries: DataFrame, output: str, checkpoint: str) -> DataFrame:
-    """Write each line under ``<output>/destination=<name>``, and return all lines routed so far."""
-    return _pass_on(route_lines(deliveries), output, checkpoint, "destination")
+    """Write each line under ``<output>/destination=<name>``, and return all lines routed so far.
+
+    Spark's file sink logs the files of each finished micro-batch, and readers see only those.
+    """
+    routed = route_lines(deliveries)
+    writer = routed.writeStream.format("parquet").partitionBy("destination").option("path", output)
+    catch_up(writer, checkpoint)
+    return routed.sparkSession.read.schema(routed.schema).parquet(output)
 
 
 def pass_on_distinct(deliveries: DataFrame, output: str, checkpoint: str) -> DataFrame:
     """Append each line to ``output`` the first time that it is seen, and return all lines there.
 
-    An invoice may be sent again after any delay, so there is no watermark and no line is ever
-    forgotten. The state is kept in RocksDB because it grows beyond the executors' memory.
+    An invoice may be sent again after any delay, so no line may ever be forgotten. A state store
+    would hold a second copy of all history and send all copies of a line to one task. Instead the
+    output itself is the memory, which also makes a repeated micro-batch harmless.
     """
-    distinct = comparable_lines(deliveries).select(*RAW_COLUMNS).dropDuplicates()
-    with _state_on_disk(deliveries.sparkSession):
-        return _pass_on(distinct, output, checkpoint)
+    spark = deliveries.sparkSession
+    folders.make(spark, output)
+    writer = deliveries.writeStream.foreachBatch(lambda batch, _: append_unseen(batch, output))
+    catch_up(writer, checkpoint)
+    return _passed_on(spark, output).drop(_MONTH)
 
 
-def _pass_on(lines: DataFrame, output: str, checkpoint: str, *partition_by: str) -> DataFrame:
-    writer = lines.writeStream.format("parquet").partitionBy(*partition_by).option("path", output)
-    catch_up(writer, checkpoint)
-    return lines.sparkSession.read.schema(lines.schema).parquet(output)
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Choose the state store for streams started meanwhile, unless the session has chosen one."""
-    unset = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_ON_DISK[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+def append_unseen(staged: DataFrame, output: str) -> None:
+    """Append one copy of each of the ``staged`` lines that ``output`` doesn't hold yet.
+
+    Copies share their invoice date, so the output is kept by month and only the batch's months
+    are searched. There are too few calendar months for their list to be large.
+    """
+    spark = staged.sparkSession
+    invoiced = parse_timestamp("invoicedate")
+    lines = (
+        comparable_lines(staged)
+        .select(*RAW_COLUMNS)
+        .distinct()
+        .withColumn(_MONTH, F.zeroifnull(F.year(invoiced) * 100 + F.month(invoiced)))
+    )
+    if any(name.startswith(_MONTH) for name in folders.names_in(spark, output)):
+        lines = materialise(lines)
+        months = [month for (month,) in lines.select(_MONTH).distinct().collect()]
+        seen = _passed_on(spark, output).where(F.col(_MONTH).isin(months))
+        # Within a struct, two nulls are equal.
+        line = F.struct(*RAW_COLUMNS)
+        lines = lines.join(seen.select(line.alias("seen")), line == F.col("seen"), "left_anti")
+    lines.write.options(**append_options()).parquet(output, mode="append", partitionBy=_MONTH)
+
+
+def _passed_on(spark: SparkSession, output: str) -> DataFrame:
+    return spark.read.schema(f"{_DISTINCT_SCHEMA}, {_MONTH} int").parquet(output)

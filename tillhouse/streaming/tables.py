@@ -29,7 +29,8 @@ def keep_loaded(warehouse: Warehouse, deliveries: DataFrame) -> None:
 
     Line keys depend on the order of arrival, so each item's ``src_ord`` is recorded with its key.
     """
-    _apply(warehouse, deliveries, partial(load_batch, options=LoadOptions(keep_origins=True)), "load")
+    load = partial(load_batch, options=LoadOptions(keep_origins=True))
+    _apply(warehouse, deliveries, load, "load")
 
 
 def keep_daily_revenue(warehouse: Warehouse, deliveries: DataFrame) -> None:

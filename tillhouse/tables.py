@@ -40,6 +40,7 @@ class Table:
 
     @property
     def schema(self) -> str:
+        """The columns in DDL form."""
         return ", ".join(f"`{name}` {kind}" for name, kind in self.columns.items())
 
     @property
@@ -47,6 +48,11 @@ class Table:
         """The name used where there are no namespaces: snapshot files and session views."""
         return f"oltp_{self.name}" if self.namespace == "oltp" else self.name
 
+    @property
+    def line_key(self) -> str | None:
+        """The column that tells one batch's lines apart, in a table of invoice lines."""
+        return next((name for name in ("transaction_id", "src_ord") if name in self.columns), None)
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """This table's columns of ``rows``, in its order and with its types."""
         return rows.selectExpr(
@@ -343,5 +349,6 @@ ORDERS_BY_RANGE = Table(
     "lookup", "orders_by_range", TIMED_ORDERS.columns, partition_by="range_name"
 )
 ITEMS_BY_INVOICE = Table("lookup", "items_by_invoice", ORDER_ITEMS.columns)
+PRODUCTS_BY_CODE = Table("lookup", "products_by_code", PRODUCTS.columns)
 
 ALL_TABLES = tuple(value for value in list(globals().values()) if isinstance(value, Table))

@@ -1,11 +1,12 @@
 """The warehouse: Parquet tables in the Spark catalog, stored under one root folder.
 
 Plain Parquet tables have no transactions, so a table is never overwritten in place. A replacement
-is written as a new external table ``<name>_v<n>``, can be checked there, and goes live when the view
-``<name>`` is switched to it. A stop leaves either the old rows or the new ones, and a table can be
-rebuilt from itself. One job at a time may write to a table.
+is written as a new external table ``<name>_v<n>``, can be checked there, and goes live when the
+view ``<name>`` is switched to it. A stop leaves either the old rows or the new ones, and a table
+can be rebuilt from itself. One job at a time may write to a table.
 """
 
+import threading
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import folders
-from tillhouse.runtime import observe
+from tillhouse.runtime import append_options, observe
 from tillhouse.tables import Table
 
 
@@ -55,6 +56,8 @@ class Warehouse(TableStore):
         self.root = folders.qualified(spark, root)
         self.prefix = prefix
         self._registered: set[str] = set()
+        # Jobs read a table from several threads, which mustn't all try to create its view.
+        self._registering = threading.Lock()
         self._versions: dict[str, folders.Versions] = {}
 
     def create(self, *tables: Table) -> None:
@@ -63,18 +66,23 @@ class Warehouse(TableStore):
             self._live(table)
 
     def holds(self, table: Table) -> bool:
-        return folders.exists(self.spark, self._folder(table))
+        return folders.exists(self.spark, table_folder(self.root, table))
 
     def read(self, table: Table) -> DataFrame:
         """The table's current rows; none if it was never created."""
-        if folders.exists(self.spark, self._folder(table)):
+        if folders.exists(self.spark, table_folder(self.root, table)):
             return self._scan(self._live(table))
         nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in table.columns.items())
         return self.spark.range(0).selectExpr(*nulls).where("false")
 
     def append(self, table: Table, rows: DataFrame) -> int:
         """Add ``rows`` as new files and return their number."""
-        return _insert(table.conform(rows), self._live(table))
+        observed, written = observe(table.conform(rows), row_count=F.count("*"))
+        # Unlike ``insertInto``, the statement passes its options on to the committer.
+        options = ", ".join(f"'{name}' = '{value}'" for name, value in append_options().items())
+        statement = f"INSERT INTO {self._live(table)} WITH ({options}) TABLE {{rows}}"
+        rows.sparkSession.sql(statement, rows=observed)
+        return written.get["row_count"]
 
     def replace(self, table: Table, rows: DataFrame) -> int:
         """Make ``rows`` the table's only rows, keeping its schema, and return their number."""
@@ -85,7 +93,9 @@ class Warehouse(TableStore):
     def draft(self, table: Table, rows: DataFrame) -> Draft:
         """Write the table's next contents without showing them to readers."""
         version = self.versions(table).begin()
-        return Draft(table, version, _insert(table.conform(rows), self._register(table, version)))
+        observed, written = observe(table.conform(rows), row_count=F.count("*"))
+        observed.write.insertInto(self._register(table, version))
+        return Draft(table, version, written.get["row_count"])
 
     def read_draft(self, draft: Draft) -> DataFrame:
         return self._scan(self._register(draft.table, draft.version))
@@ -102,19 +112,17 @@ class Warehouse(TableStore):
 
     def versions(self, table: Table) -> folders.Versions:
         """The table's folders. Those that earlier runs left are never removed from here."""
-        folder = self._folder(table)
+        folder = table_folder(self.root, table)
         return self._versions.setdefault(folder, folders.Versions(self.spark, folder))
 
-    def _folder(self, table: Table) -> str:
-        return f"{self.root}/{table.namespace}/{table.name}"
-
     def _name(self, table: Table, version: int | None = None) -> str:
         return f"{self.prefix}{table}" + ("" if version is None else f"_v{version}")
 
     def _live(self, table: Table) -> str:
         name = self._register(table, self.versions(table).current())
-        if self._name(table) not in self._registered:
-            self._point_view(table, name)
+        with self._registering:
+            if self._name(table) not in self._registered:
+                self._point_view(table, name)
         return name
 
     def _point_view(self, table: Table, target: str) -> None:
@@ -122,7 +130,7 @@ class Warehouse(TableStore):
         self._registered.add(self._name(table))
 
     def _register(self, table: Table, version: int) -> str:
-        """Make sure that the catalog has an external table for this version, and return its name."""
+        """Give this version an external table in the catalog, and return that table's name."""
         name = self._name(table, version)
         if name not in self._registered:
             self._create_namespace(table.namespace)
@@ -152,6 +160,11 @@ class Warehouse(TableStore):
         return self.spark.table(name)
 
 
+def table_folder(root: str, table: Table) -> str:
+    """The folder that holds a table's versions in the warehouse at ``root``."""
+    return f"{root}/{table.namespace}/{table.name}"
+
+
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
@@ -164,9 +177,3 @@ def _create_table(name: str, table: Table, location: str) -> str:
         column, buckets = table.bucket_by
         clauses.append(f"CLUSTERED BY ({column}) SORTED BY ({column}) INTO {buckets} BUCKETS")
     return " ".join([*clauses, f"LOCATION {_quoted(location)}"])
-
-
-def _insert(rows: DataFrame, name: str) -> int:
-    observed, written = observe(rows, row_count=F.count("*"))
-    observed.write.insertInto(name)
-    return written.get["row_count"]
