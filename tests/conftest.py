@@ -1,11 +1,13 @@
 import os
 import uuid
+from functools import partial
 from pathlib import Path
 
 import pytest
 
 from tests.support.snapshots import awkward_tables, write_snapshot
 from tillhouse import Warehouse, build_session
+from tillhouse.runtime import map_in_parallel
 
 
 @pytest.fixture(scope="session")
@@ -46,6 +48,21 @@ def snapshots(tmp_path_factory):
     }
 
 
+@pytest.fixture(scope="session")
+def on_snapshots(spark, snapshots):
+    """Runs ``check(spark, folder)`` on the named snapshots side by side, to save time."""
+    sessions = {name: spark.newSession() for name in snapshots}
+
+    def check_one(check, name):
+        try:
+            check(sessions[name], snapshots[name])
+        except Exception as failure:
+            failure.add_note(f"On the {name} snapshot")
+            raise
+
+    return lambda names, check: map_in_parallel(spark, partial(check_one, check), names)
+
+
 @pytest.fixture
 def open_warehouse(spark, tmp_path):
     """Opens a warehouse under a new prefix each time, as a new application would find it."""

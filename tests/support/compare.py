@@ -6,6 +6,16 @@ from pathlib import Path
 
 import duckdb
 
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+SKEW_AT_SMALL_SCALE = {
+    **NO_BROADCAST,
+    "spark.sql.shuffle.partitions": "32",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+}
+
 
 def rows(frame):
     """A DataFrame's rows as tuples, in an order that depends only on their values."""

@@ -5,7 +5,15 @@ from datetime import datetime
 
 import pytest
 
-from tests.support.compare import assert_same_rows, executed_plan, rows, run_duckdb, settings
+from tests.support.compare import (
+    NO_BROADCAST,
+    SKEW_AT_SMALL_SCALE,
+    assert_same_rows,
+    executed_plan,
+    rows,
+    run_duckdb,
+    settings,
+)
 from tests.support.samples import frame
 from tillhouse.functions.ranges import DateRange
 from tillhouse.jobs import layouts
@@ -24,7 +32,6 @@ from tillhouse.tables import (
     ORDERS_BY_CUSTOMER,
 )
 
-NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 JULY = DateRange("july", datetime(2011, 7, 1), datetime(2011, 7, 20))
 
 
@@ -123,12 +130,5 @@ def test_both_fact_joins_split_a_key_that_holds_a_third_of_the_items(spark):
         "string(id) AS invoiceno", "localtimestamp() AS invoicedate", "id AS customerid"
     )
     products = spark.range(5000).selectExpr("string(id) AS stockcode", "1.0 AS unitprice")
-    scaled_down = {
-        "spark.sql.shuffle.partitions": "32",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-    }
-    with settings(spark, NO_BROADCAST | scaled_down):
+    with settings(spark, SKEW_AT_SMALL_SCALE):
         assert executed_plan(sales_facts(items, orders, products)).count("skew=true") == 2

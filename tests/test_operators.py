@@ -20,7 +20,7 @@ from tillhouse.operators.cooccurrence import frequent_pairs
 from tillhouse.operators.numbering import MAX_BROADCAST_WORDS, has_nulls_or_repeats, number_rows
 from tillhouse.operators.pick import top
 from tillhouse.operators.running import accumulate, max_before, rank_rows, sum_before
-from tillhouse.operators.skew import hot_keys
+from tillhouse.operators.skew import hot_keys, join_side
 from tillhouse.tables import TIMED_ORDER_ITEMS, TIMED_ORDERS
 
 ANY_BIGINT = st.integers(-(2**63), 2**63 - 1)
@@ -146,6 +146,14 @@ def test_hot_keys(spark):
     assert hot_keys(keys, ["key"], min_rows=101) is None
 
 
+@pytest.mark.parametrize(("text_bytes", "strategy"), [(1, "Broadcast"), (40_000, "skew=true")])
+def test_a_join_side_is_broadcast_by_its_bytes_or_lets_a_hot_key_split(spark, text_bytes, strategy):
+    lines = spark.range(0, 60_000, 1, 12).selectExpr("if(id % 3 = 0, 0, id % 1000) key", "hash(id)")
+    totals = lines.groupBy("key").count().withColumn("text", F.repeat(F.lit("x"), text_bytes))
+    with compare.settings(spark, compare.SKEW_AT_SMALL_SCALE):
+        assert strategy in compare.executed_plan(lines.join(join_side(totals).drop("text"), "key"))
+
+
 def test_top_puts_unknown_measures_first_and_unknown_labels_last(spark):
     totals = [(None, 5), ("b", 5), ("a", 5), ("z", None), ("y", 1)]
     best = top(spark.createDataFrame(totals, "label string, total int"), "total", "label", 4)

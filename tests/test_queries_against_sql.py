@@ -14,10 +14,11 @@ def queries_with_sql():
             yield pytest.param(query, statement, id=name)
 
 
-@pytest.mark.parametrize("snapshot", ["small", "awkward", "empty"])
 @pytest.mark.parametrize(("query", "statement"), list(queries_with_sql()))
-def test_query_matches_its_sql(spark, snapshots, snapshot, query, statement):
-    result = query(spark, snapshots[snapshot])
-    expected = run_duckdb(snapshots[snapshot], statement)
-    assert result.columns == list(expected.columns)
-    assert_same_rows(result, expected.fetchall())
+def test_query_matches_its_sql(on_snapshots, query, statement):
+    def check(spark, snapshot):
+        result, expected = query(spark, snapshot), run_duckdb(snapshot, statement)
+        assert result.columns == list(expected.columns)
+        assert_same_rows(result, expected.fetchall())
+
+    on_snapshots(["small", "awkward", "empty"], check)

@@ -30,6 +30,7 @@ from tillhouse.jobs.normalise import NewRows, append_new_rows, checked_new_rows
 from tillhouse.jobs.transform import save_sales_and_returns
 from tillhouse.operators.constraints import refuse_if_any
 from tillhouse.operators.merge import absent_rows, within_span_of
+from tillhouse.operators.skew import join_side
 from tillhouse.plans.cleaning import key_lines, route_lines, type_lines
 from tillhouse.runtime import in_parallel, scratch_table, shuffle_partitions, union_all
 from tillhouse.tables import (
@@ -45,7 +46,6 @@ from tillhouse.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-_MAX_BROADCAST_BATCHES = 100_000
 _LINES_PER_FILE_BITS = 22
 
 
@@ -176,9 +176,7 @@ def _pending_lines(routed: DataFrame, reservation: Reservation) -> DataFrame:
     """The lines of the batches that aren't done, each with its batch's ``first_key``."""
     if reservation.submitted_count == 1:
         return routed.withColumn("first_key", F.lit(reservation.lowest_key).cast("bigint"))
-    starts = reservation.pending.select("batch_id", "first_key")
-    is_small = reservation.pending_count <= _MAX_BROADCAST_BATCHES
-    return routed.join(F.broadcast(starts) if is_small else starts, "batch_id")
+    return routed.join(join_side(reservation.pending.select("batch_id", "first_key")), "batch_id")
 
 
 def _set_aside(

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.running import rank_rows
-from tillhouse.runtime import in_parallel, materialise, union_all
+from tillhouse.operators.skew import join_side
+from tillhouse.runtime import in_parallel, union_all
 from tillhouse.sources.csv_files import scan_csv_folder
 from tillhouse.sources.files import list_files
 from tillhouse.sources.records import NULL_MARKERS, invoice_lines, missing_columns, report_skipped
@@ -21,6 +22,7 @@ log = logging.getLogger(__name__)
 
 # A line's ``src_ord`` is its source's number followed by this many digits of row number.
 _ROWS_PER_SOURCE = 10**11
+_SOURCE_KEY = ["source", "origin"]
 
 
 @dataclass(frozen=True)
@@ -60,22 +62,15 @@ def stage_files(
     )
 
     from_csv, from_workbooks = (scan_csv_folder(spark, folder) for folder in (landing, converted))
+    records = _by_origin(from_csv.records, from_workbooks.records).join(sources, _SOURCE_KEY)
     files = _by_origin(from_csv.files, union_all([from_workbooks.files, broken]))
-    manifest = materialise(_judged(files, required).join(sources, ["source", "origin"]))
-    accepted = manifest.where("problem IS NULL").select("source", "origin", "source_no")
-    lines = (
-        invoice_lines(_by_origin(from_csv.records, from_workbooks.records), null_markers)
-        .join(accepted, ["source", "origin"])
-        .withColumn("src_ord", F.col("source_no") * _ROWS_PER_SOURCE + F.col("row_no"))
-        .withColumn("load_date", F.lit(load_date))
-    )
-    staged, listed, skipped = in_parallel(
+    staged, listed = in_parallel(
         spark,
-        lambda: warehouse.draft(STAGED, lines),
-        lambda: warehouse.draft(SOURCE_FILES, manifest),
-        lambda: report_skipped(manifest),
+        lambda: warehouse.draft(STAGED, _lines(records, load_date, required, null_markers)),
+        lambda: warehouse.draft(SOURCE_FILES, _judged(files, required).join(sources, _SOURCE_KEY)),
     )
     warehouse.publish(staged, listed)
+    skipped = report_skipped(warehouse.read(SOURCE_FILES))
     summary = StagingSummary(str(STAGED), staged.row_count, len(FILE_COLUMNS), skipped)
     log.info("%s", summary)
     return summary
@@ -100,17 +95,31 @@ def staged_sources(warehouse: Warehouse) -> DataFrame:
 
 
 def _by_origin(from_csv: DataFrame, from_workbooks: DataFrame) -> DataFrame:
+    """The rows of both kinds of source, told apart by ``origin``."""
     parts = {"csv": from_csv, "workbook": from_workbooks}
     return union_all(rows.withColumn("origin", F.lit(origin)) for origin, rows in parts.items())
 
 
 def _numbered(sources: DataFrame) -> DataFrame:
+    """The sources, each with its ``source_no`` in the order of staging."""
     named = sources.selectExpr("source", "origin", "try_cast(source AS bigint) AS name_as_number")
     numbered = rank_rows(named, "source_no", ["name_as_number", "source"])
-    return materialise(numbered.drop("name_as_number"))
+    return join_side(numbered.drop("name_as_number"))
+
+
+def _lines(
+    records: DataFrame, load_date: date | None, required: Sequence[str], null_markers: Sequence[str]
+) -> DataFrame:
+    """The staging table's rows, from the records of the files that have all required columns."""
+    complete = records.where(missing_columns(F.col("header"), required) == "")
+    source_order = F.col("source_no") * _ROWS_PER_SOURCE + F.col("row_no")
+    return invoice_lines(complete, null_markers).withColumns(
+        {"src_ord": source_order, "load_date": F.lit(load_date)}
+    )
 
 
 def _judged(files: DataFrame, required: Sequence[str]) -> DataFrame:
+    """Each file's number of columns, and the ``problem`` that keeps it out of staging."""
     missing = F.nullif(missing_columns(F.col("header"), required), F.lit(""))
     return files.select(
         "source",

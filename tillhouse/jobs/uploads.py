@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import ISO_OR_SLASHED
 from tillhouse.jobs.batches import LoadOptions, load_batch
 from tillhouse.operators.merge import absent_rows
+from tillhouse.operators.skew import join_side
 from tillhouse.plans.integrity import upload_verdicts
 from tillhouse.runtime import in_parallel, materialise
 from tillhouse.tables import REFUSED_UPLOADS
@@ -22,7 +23,7 @@ def load_uploads(warehouse: Warehouse, uploads: DataFrame, batch_id: str) -> Dat
     """
     verdicts = materialise(upload_verdicts(uploads))
     refusals = verdicts.where("reason IS NOT NULL").select("upload_id", "reason")
-    judged = materialise(uploads.join(refusals, "upload_id", "left"))
+    judged = materialise(uploads.join(join_side(refusals), "upload_id", "left"))
     refused = absent_rows(
         judged.where("reason IS NOT NULL"), warehouse.read(REFUSED_UPLOADS), REFUSED_UPLOADS.key
     )

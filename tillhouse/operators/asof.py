@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import hour_block
 from tillhouse.operators.running import accumulate, max_before
+from tillhouse.operators.skew import join_side
 from tillhouse.runtime import materialise, union_all
 
 
@@ -25,7 +26,7 @@ def join_as_of(
     asked = left.select(*moment).dropna()
     offered = (
         right.dropna(subset=moment)
-        .join(asked.select(*keys).distinct(), list(keys), "left_semi")
+        .join(join_side(asked.select(*keys).distinct()), list(keys), "left_semi")
         .select(*moment, F.struct(time, *values).alias("match"))
     )
     timeline = materialise(

@@ -13,6 +13,7 @@ dwarf all others. Two exact devices keep that in check:
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.skew import join_side
 from tillhouse.runtime import materialise, shuffle_partitions
 
 TILE_SIZE = 500
@@ -55,7 +56,7 @@ def _pairable(members: DataFrame, min_baskets: int, tile_size: int) -> DataFrame
     )
     basket_bit = F.zeroifnull(F.try_element_at(bits, "basket")).cast("bigint")
     marked = members.withColumn("basket_bit", basket_bit)
-    masks = materialise(
+    masks = join_side(
         marked.where("basket_bit > 0").groupBy("item").agg(F.bit_or("basket_bit").alias("mask"))
     )
     larger_baskets = F.expr("bit_count(mask & (basket_bit - 1))")

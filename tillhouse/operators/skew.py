@@ -1,7 +1,7 @@
-"""Finding keys with too many rows for one task.
+"""Keeping keys with very many rows from landing in one task.
 
 Adaptive execution splits skewed joins and aggregations shrink hot keys before the shuffle. Windows
-and bucketed files get no such help, so their callers treat hot keys apart.
+and bucketed files get no such help, and neither does a join with the output of an aggregation.
 """
 
 from collections.abc import Sequence
@@ -9,10 +9,24 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.runtime import materialise_counted
+from tillhouse.runtime import materialise_counted, materialise_measured
 
 HOT_KEY_MIN_ROWS = 20_000
 MAX_HOT_KEYS = 100_000
+MAX_BROADCAST_BYTES = 32 * 1024 * 1024
+_BYTES_PER_FIELD = 16
+
+
+def join_side(rows: DataFrame) -> DataFrame:
+    """Materialise flat ``rows`` for joining to a larger table whose keys may be hot.
+
+    They are measured on the way, and broadcast if they fit ``MAX_BROADCAST_BYTES``. Otherwise both
+    sides reach the join through a shuffle of their own, which lets Spark split a hot key.
+    """
+    texts = (F.zeroifnull(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string")
+    row_bytes = sum(texts, F.lit(_BYTES_PER_FIELD * len(rows.columns)))
+    stored, found = materialise_measured(rows, size=F.zeroifnull(F.sum(row_bytes)))
+    return F.broadcast(stored) if found["size"] <= MAX_BROADCAST_BYTES else stored
 
 
 def hot_keys(

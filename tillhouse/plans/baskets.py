@@ -9,18 +9,23 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.amounts import ratio
 from tillhouse.operators.cooccurrence import frequent_pairs
-from tillhouse.runtime import in_parallel, materialise, materialise_counted, shuffle_partitions
+from tillhouse.operators.skew import join_side
+from tillhouse.runtime import materialise, materialise_counted, shuffle_partitions
 
 
 def product_pairs(items: DataFrame, min_baskets: int = 3) -> DataFrame:
-    """The pairs of products that share ``min_baskets`` baskets, and their lift over chance."""
-    members, per_product, basket_count = _baskets(items)
-    common = materialise(_without_rare(members, per_product, min_baskets))
-    pairs = frequent_pairs(common, min_baskets).toDF("stockcode_a", "stockcode_b", "baskets_both")
+    """The pairs of products that share ``min_baskets`` baskets, and their lift over chance.
+
+    A product in fewer baskets than that can be in no such pair, and is removed first.
+    """
+    members, basket_count = _baskets(items)
+    common = _common_products(members, min_baskets)
+    pairable = materialise(members.join(common, "item", "left_semi"))
+    pairs = frequent_pairs(pairable, min_baskets).toDF("stockcode_a", "stockcode_b", "baskets_both")
     lift = F.col("baskets_both") * float(basket_count) / F.col("baskets_a") / F.col("baskets_b")
     return (
-        pairs.join(per_product.toDF("stockcode_a", "baskets_a"), "stockcode_a")
-        .join(per_product.toDF("stockcode_b", "baskets_b"), "stockcode_b")
+        pairs.join(common.toDF("stockcode_a", "baskets_a"), "stockcode_a")
+        .join(common.toDF("stockcode_b", "baskets_b"), "stockcode_b")
         .select(*pairs.columns, "baskets_a", "baskets_b", lift.alias("lift"))
     )
 
@@ -33,10 +38,10 @@ def frequent_product_sets(
     Rare products are removed before baskets are gathered, so even a giant invoice shrinks to the
     few products that can be frequent.
     """
-    members, per_product, basket_count = _baskets(items)
+    members, basket_count = _baskets(items)
     needed = max(min_baskets, math.ceil(min_support * basket_count), 1)
     baskets, kept = materialise_counted(
-        _without_rare(members, per_product, needed)
+        members.join(_common_products(members, needed), "item", "left_semi")
         .groupBy("basket")
         .agg(F.collect_list("item").alias("items"))
     )
@@ -53,19 +58,14 @@ def frequent_product_sets(
     )
 
 
-def _without_rare(members: DataFrame, per_product: DataFrame, min_baskets: int) -> DataFrame:
-    """A product in fewer than ``min_baskets`` baskets is in no set that reaches that many."""
-    return members.join(per_product.where(F.col("count") >= min_baskets), "item", "left_semi")
-
-
-def _baskets(items: DataFrame) -> tuple[DataFrame, DataFrame, int]:
-    """The distinct ``(basket, item)`` rows, each item's ``count`` of baskets, and all baskets."""
+def _baskets(items: DataFrame) -> tuple[DataFrame, int]:
+    """The distinct ``(basket, item)`` rows, and the number of baskets."""
     members = materialise(
         items.selectExpr("invoiceno AS basket", "stockcode AS item").dropna().distinct()
     )
-    per_product, basket_count = in_parallel(
-        items.sparkSession,
-        lambda: materialise(members.groupBy("item").count()),
-        lambda: members.select("basket").distinct().count(),
-    )
-    return members, per_product, basket_count
+    return members, members.select("basket").distinct().count()
+
+
+def _common_products(members: DataFrame, min_baskets: int) -> DataFrame:
+    """Each ``item`` that is in at least ``min_baskets`` baskets, with their ``count``."""
+    return join_side(members.groupBy("item").count().where(F.col("count") >= min_baskets))

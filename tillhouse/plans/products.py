@@ -18,7 +18,7 @@ from tillhouse.operators.running import (
     sum_before,
     with_range_blocks,
 )
-from tillhouse.operators.skew import HOT_KEY_MIN_ROWS, hot_keys
+from tillhouse.operators.skew import HOT_KEY_MIN_ROWS, hot_keys, join_side
 from tillhouse.runtime import materialise
 from tillhouse.tables import PRODUCT_HISTORY
 
@@ -158,7 +158,7 @@ def identity_groups(lines: DataFrame) -> DataFrame:
             "stockcode", F.coalesce("component", "node").alias("component")
         )
     )
-    groups = materialise(
+    groups = join_side(
         members.groupBy("component").agg(
             F.min("stockcode").alias("group_code"), F.count("*").alias("group_size")
         )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.amounts import nan_to_null
 from tillhouse.functions.dates import parse_timestamp
 from tillhouse.functions.lines import goes_to
+from tillhouse.operators.skew import join_side
 from tillhouse.plans.cleaning import comparable_lines, route_lines
 from tillhouse.runtime import materialise, union_all
 from tillhouse.tables import RAW_COLUMNS
@@ -72,7 +73,7 @@ def repeated_lines(staged: DataFrame) -> DataFrame:
     are unique, so hashes are counted first and only lines with a repeated one are compared in full.
     """
     lines = comparable_lines(staged).withColumn("hash", F.xxhash64(*RAW_COLUMNS))
-    repeated_hashes = materialise(lines.groupBy("hash").count().where("count > 1").drop("count"))
+    repeated_hashes = join_side(lines.groupBy("hash").count().where("count > 1").drop("count"))
     return (
         lines.join(repeated_hashes, "hash", "left_semi")
         .groupBy(*RAW_COLUMNS)
@@ -105,7 +106,7 @@ def repeated_uploads(uploads: DataFrame) -> DataFrame:
         .groupBy("upload_id")
         .agg(F.count("*").alias("line_count"), content.alias("content"))
     )
-    originals = materialise(
+    originals = join_side(
         contents.groupBy("content", "line_count")
         .agg(F.min("upload_id").alias("original_upload_id"), F.count("*").alias("copies"))
         .where("copies > 1")

@@ -69,6 +69,7 @@ def scan_csv_folder(spark: SparkSession, folder: str, piece_bytes: int = PIECE_B
     scans = [scan_csv_texts(texts)]
     if listing.largest_bytes > piece_bytes:
         scans.append(scan_in_pieces(listing, piece_bytes))
+    # Spark's file sources pass over empty files, so only the listing knows of them.
     empty = listing.files.where("size = 0").select("source", F.lit(NO_HEADER).alias("problem"))
     return Scan(
         files=union_all([*(scan.files for scan in scans), empty]),
