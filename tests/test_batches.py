@@ -9,7 +9,7 @@ import pytest
 from tests.support.compare import assert_same_rows, rows
 from tests.support.samples import staged_lines
 from tests.support.stops import stopped_after
-from tillhouse.jobs.batch_log import finished_batches
+from tillhouse.jobs.batch_log import OUTCOMES, finished_batches
 from tillhouse.jobs.batches import LoadOptions, load_batch, load_deliveries
 from tillhouse.jobs.uploads import load_uploads
 from tillhouse.operators.constraints import IntegrityError
@@ -58,7 +58,8 @@ def test_restart_completes_a_stopped_load(open_warehouse, one_of_each, last_writ
         load_batch(first, one_of_each, "a/b c")
     warehouse = open_warehouse()
     restart = load_batch(warehouse, one_of_each, "a/b c")
-    assert (restart.first_key, restart.last_key) == (5000, 5002)
+    assert (restart.status, restart.first_key, restart.last_key) == ("success", 5000, 5002)
+    assert attrgetter(*OUTCOMES)(restart) == (1, 1, 1, 1, 1)
     assert sizes(warehouse) == [1] * len(WRITTEN)
 
 

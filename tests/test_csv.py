@@ -73,6 +73,14 @@ def test_one_large_file_is_spread_over_tasks(spark, landing):
     assert sum(sizes) == 4000 and max(sizes) <= 1000
 
 
+def test_many_small_files_share_few_tasks(spark, landing):
+    for source in range(300):
+        (landing / f"{source}.csv").write_text("h\n1")
+    records = scan_csv_folder(spark, str(landing)).records
+    assert records.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert records.count() == 300
+
+
 def test_null_markers_are_a_parameter(spark):
     scan = scan_texts(spark, {1: f"{HEADER}\nNA,-,,-999,,1,2,-"})
     assert rows(invoice_lines(scan.records, null_markers=["-", "-999"])) == [

@@ -5,8 +5,10 @@ import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import is_dataclass
 from datetime import date
 from pathlib import Path
+from pprint import pprint
 
 from pyspark.sql import DataFrame
 
@@ -212,6 +214,9 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 1
     if isinstance(result, DataFrame):
         result.show(shown_rows, truncate=False)
-        return 0
-    print("done" if result is None else result)
-    return int(getattr(result, "status", None) == "failed")
+    elif is_dataclass(result):
+        pprint(result, width=100)
+        return int(getattr(result, "status", None) == "failed")
+    else:
+        print("done" if result is None else result)
+    return 0

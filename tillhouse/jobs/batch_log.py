@@ -1,17 +1,23 @@
-"""The lasting record of batches: which line keys each one owns, and whether it is done."""
+"""The lasting record of batches: which line keys each owns, what it adds, and whether it is done.
 
+A batch gets one entry before its first write and one after its last. Both hold the same counts, so
+the log describes the batch however many attempts it took.
+"""
+
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.jobs.keys import next_key
+from tillhouse.jobs.normalise import NewRows
 from tillhouse.plans.profiling import destination_counts
-from tillhouse.runtime import materialise_measured
+from tillhouse.runtime import materialise_measured, union_all
 from tillhouse.tables import BATCH_LOG, NORMALISED
 from tillhouse.warehouse import Warehouse
 
-# The counts that are known only once a batch is loaded.
+# The counts that are known only once a batch has been set against the stored tables.
 OUTCOMES = ("quarantined", *(f"new_{table.name}" for table in NORMALISED))
 
 
@@ -27,6 +33,7 @@ class Reservation:
 
     @property
     def pending(self) -> DataFrame:
+        """The batches that aren't done: new ones, and resumed ones that have ``reserved`` keys."""
         return self.batches.where("NOT done")
 
 
@@ -62,16 +69,27 @@ def reserve_keys(warehouse: Warehouse, routed: DataFrame) -> Reservation:
     return Reservation(batches, **digest)
 
 
-def log_started(warehouse: Warehouse, reservation: Reservation) -> None:
-    """Make the new reservations lasting. No line may be written before this."""
-    if reservation.pending_count > reservation.resumed_count:
-        new = reservation.pending.where("reserved IS NULL")
-        _append(warehouse, new.withColumns(dict.fromkeys(OUTCOMES, F.lit(None))), "started")
+def log_started(
+    warehouse: Warehouse, reservation: Reservation, outcomes: Mapping[str, NewRows]
+) -> None:
+    """Log the new batches with their keys and their rows in each of the ``OUTCOMES``.
+
+    No line may be written before this. Resumed batches keep their first entry.
+    """
+    if reservation.pending_count == reservation.resumed_count:
+        return
+    new = reservation.pending.where("reserved IS NULL")
+    if reservation.pending_count == 1:
+        counted = new.withColumns({name: F.lit(rows.row_count) for name, rows in outcomes.items()})
+    else:
+        counted = new.join(_per_batch(outcomes), "batch_id", "left").fillna(0, list(outcomes))
+    _append(warehouse, counted, "started")
 
 
-def log_done(warehouse: Warehouse, batches: DataFrame) -> None:
-    """Log reserved batches as done, with the ``OUTCOMES`` of the attempt that finished them."""
-    _append(warehouse, batches, "done")
+def log_done(warehouse: Warehouse, reservation: Reservation) -> None:
+    """Log the pending batches as done, once all their lines are written."""
+    started = warehouse.read(BATCH_LOG).join(reservation.pending, "batch_id", "left_semi")
+    _append(warehouse, started, "done")
 
 
 def finished_batches(warehouse: Warehouse) -> DataFrame:
@@ -81,6 +99,12 @@ def finished_batches(warehouse: Warehouse) -> DataFrame:
     return done.drop("state").withColumn("status", status)
 
 
+def _per_batch(outcomes: Mapping[str, NewRows]) -> DataFrame:
+    marks = (new.rows.selectExpr("batch_id", f"1 AS {name}") for name, new in outcomes.items())
+    counts = (F.count(name).alias(name) for name in outcomes)
+    return union_all(marks).groupBy("batch_id").agg(*counts)
+
+
 def _append(warehouse: Warehouse, batches: DataFrame, state: str) -> None:
     # One file for all of them means that a stop logs every batch or none.
     warehouse.append(BATCH_LOG, batches.withColumn("state", F.lit(state)).coalesce(1))

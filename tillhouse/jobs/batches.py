@@ -9,7 +9,7 @@ the outcome of loading them one after another in the order of their ids.
 """
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -32,7 +32,7 @@ from tillhouse.operators.constraints import refuse_if_any
 from tillhouse.operators.merge import absent_rows, within_span_of
 from tillhouse.operators.skew import join_side
 from tillhouse.plans.cleaning import key_lines, route_lines, type_lines
-from tillhouse.runtime import in_parallel, scratch_table, shuffle_partitions, union_all
+from tillhouse.runtime import in_parallel, scratch_table, shuffle_partitions
 from tillhouse.tables import (
     BATCH_LOG,
     ITEM_ORIGINS,
@@ -46,8 +46,6 @@ from tillhouse.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-_LINES_PER_FILE_BITS = 22
-
 
 @dataclass(frozen=True)
 class LoadOptions:
@@ -71,7 +69,7 @@ LENIENT = LoadOptions()
 
 @dataclass(frozen=True)
 class BatchSummary:
-    """One attempt at one batch. ``status`` is ``success``, ``no_op`` or ``no_data``."""
+    """What became of a batch. ``status`` is ``success``, ``no_op`` or ``no_data``."""
 
     batch_id: str
     status: str
@@ -135,25 +133,27 @@ def _load_pending(warehouse: Warehouse, staged: DataFrame, options: LoadOptions)
     ) as (keyed, flaws):
         if options.strict:
             refuse_if_any(flaws)
-        log_started(warehouse, reservation)
         quarantined = NewRows(keyed.where("fault IS NOT NULL"), flaws["faulty_sales"])
         rejected = lines.where(goes_to("rejected"))
-        added = _store(warehouse, reservation, options, keyed, rejected, quarantined)
-        outcomes = {f"new_{table.name}": new for table, new in added.items()}
-        log_done(warehouse, _with_outcomes(reservation, {"quarantined": quarantined, **outcomes}))
+        _check_and_store(warehouse, reservation, options, keyed, rejected, quarantined)
+    log_done(warehouse, reservation)
     return reservation.batches
 
 
-def _store(
+def _check_and_store(
     warehouse: Warehouse,
     reservation: Reservation,
     options: LoadOptions,
     keyed: DataFrame,
     rejected: DataFrame,
     quarantined: NewRows,
-) -> dict[Table, NewRows]:
-    """Write the audit tables while the new rows are checked, then append and return those."""
+) -> None:
+    """Check the rows to add, log the batches as started, and only then write their lines."""
     sales = keyed.where(goes_to("clean") & F.isnull("fault"))
+    checked = checked_new_rows(warehouse, sales, NORMALISED, ["batch_id"], options.batch_order)
+    added = {f"new_{table.name}": new for table, new in checked.items()}
+    log_started(warehouse, reservation, {"quarantined": quarantined, **added})
+
     audited = {REJECTED: rejected, RETURN_ARCHIVE: keyed.where(goes_to("returns"))}
     if quarantined.row_count:
         audited[QUARANTINE] = quarantined.rows
@@ -162,14 +162,7 @@ def _store(
     writes = [partial(_set_aside, warehouse, reservation, *entry) for entry in audited.items()]
     if options.keep_clean:
         writes.append(partial(save_sales_and_returns, warehouse, keyed))
-
-    checked, *_ = in_parallel(
-        warehouse.spark,
-        lambda: checked_new_rows(warehouse, sales, NORMALISED, ["batch_id"], options.batch_order),
-        *writes,
-    )
-    append_new_rows(warehouse, checked)
-    return checked
+    in_parallel(warehouse.spark, partial(append_new_rows, warehouse, checked), *writes)
 
 
 def _pending_lines(routed: DataFrame, reservation: Reservation) -> DataFrame:
@@ -187,18 +180,7 @@ def _set_aside(
         written = within_span_of(warehouse.read(table), reservation.pending, "batch_id")
         lines = absent_rows(lines, written, ["batch_id", table.line_key])
     if reservation.pending_count > 1:
-        # A small batch goes to one task and one file; a large one is cut up by its keys.
-        file_of_line = ("batch_id", F.shiftright(table.line_key, _LINES_PER_FILE_BITS))
-        lines = lines.repartition(shuffle_partitions(warehouse.spark), *file_of_line)
+        # Even ranges give a small batch a single file, and spread a large one over many tasks.
+        tasks = shuffle_partitions(warehouse.spark)
+        lines = lines.repartitionByRange(tasks, "batch_id", table.line_key)
     warehouse.append(table, lines)
-
-
-def _with_outcomes(reservation: Reservation, outcomes: Mapping[str, NewRows]) -> DataFrame:
-    """The pending batches, each with its number of rows in every outcome."""
-    if reservation.pending_count == 1:
-        return reservation.pending.withColumns(
-            {name: F.lit(new.row_count) for name, new in outcomes.items()}
-        )
-    marks = (new.rows.selectExpr("batch_id", f"1 AS {name}") for name, new in outcomes.items())
-    counts = union_all(marks).groupBy("batch_id").agg(*(F.count(n).alias(n) for n in outcomes))
-    return reservation.pending.join(counts, "batch_id", "left").fillna(0, list(outcomes))

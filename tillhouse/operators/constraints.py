@@ -1,13 +1,14 @@
 """Keys and rules as queries, since Parquet tables enforce none."""
 
 from collections.abc import Iterable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.numbering import has_nulls_or_repeats
-from tillhouse.runtime import union_all
-from tillhouse.tables import Rule, Table
+from tillhouse.runtime import in_parallel
+from tillhouse.tables import ForeignKey, Rule, Table
 
 
 class IntegrityError(ValueError):
@@ -80,18 +81,30 @@ def count_violations(
 
     ``parents`` gives the rows of every table that a foreign key points to.
     """
-    found = []
+    checks = [partial(_count_bad_keys, table, rows), partial(_count_broken, table.rules, rows)]
+    for link in table.foreign_keys:
+        checks.append(partial(_count_orphans, link, rows, parents[link.parent]))
+    return {
+        f"{table.name}.{problem}": row_count
+        for found in in_parallel(rows.sparkSession, *checks)
+        for problem, row_count in found.items()
+        if row_count
+    }
+
+
+def _count_bad_keys(table: Table, rows: DataFrame) -> dict[str, int]:
     # The largest tables have a bigint key, whose bitmap clears it far cheaper than counting would.
     has_bigint_key = [table.columns[name] for name in table.key] == ["bigint"]
-    if not has_bigint_key or has_nulls_or_repeats(rows, *table.key):
-        found.append(key_violations(rows, table.key).select("problem", "row_count"))
-    if table.rules:
-        broken = rule_violations(rows, table.rules)
-        found.append(broken.selectExpr("rule AS problem", "1L AS row_count"))
-    for foreign_key in table.foreign_keys:
-        orphans = missing_parents(rows, parents[foreign_key.parent], foreign_key.parent.key)
-        found.append(orphans.select(F.lit(foreign_key.name).alias("problem"), "row_count"))
-    if not found:
+    if has_bigint_key and not has_nulls_or_repeats(rows, *table.key):
         return {}
-    per_problem = union_all(found).groupBy("problem").sum("row_count").collect()
-    return {f"{table.name}.{problem}": row_count for problem, row_count in per_problem}
+    return dict(key_violations(rows, table.key).groupBy("problem").sum("row_count").collect())
+
+
+def _count_broken(rules: Sequence[Rule], rows: DataFrame) -> dict[str, int]:
+    counts = [f"count_if(NOT ({rule.condition})) AS {rule.name}" for rule in rules]
+    return rows.selectExpr(*counts).first().asDict() if rules else {}
+
+
+def _count_orphans(link: ForeignKey, rows: DataFrame, parent: DataFrame) -> dict[str, int]:
+    orphans = missing_parents(rows, parent, link.parent.key)
+    return orphans.selectExpr(f"coalesce(sum(row_count), 0) AS {link.name}").first().asDict()

@@ -3,7 +3,7 @@
 A fact is an item with a stored order and a stored product. Its revenue is its quantity times the
 product table's price, not the price on the invoice, and returns never reach it.
 
-Orders, products and customers all grow with the business, so no join is marked for broadcast.
+Orders, products and customers all grow with the business, so none of them is marked for broadcast.
 Spark broadcasts a side that it measures as small; otherwise it shuffles, and splits hot keys.
 """
 
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.amounts import line_revenue
 from tillhouse.functions.dates import calendar_attributes, date_of
+from tillhouse.operators.skew import join_side
 from tillhouse.tables import FACT_SALES, ORDERS, WIDE_SALES
 
 
@@ -72,7 +73,8 @@ def wide_sales(
 
     Customers and dates are joined to the orders, so the far more numerous items move only twice.
     """
-    described = _dated(orders).join(customers, "customerid").join(date_dimension(orders), "date_id")
+    dates = join_side(date_dimension(orders))
+    described = _dated(orders).join(customers, "customerid").join(dates, "date_id")
     return _priced(items.join(described, "invoiceno"), products).select(*WIDE_SALES.columns)
 
 

@@ -84,11 +84,13 @@ def restart_and_replay_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def attempt(name: str) -> tuple:
         warehouse = Sandbox(snapshot, inherited, root)
+        items_before = warehouse.read(ORDER_ITEMS).count()
         load = load_batch(warehouse, staged, batch_id)
         items, audit = warehouse.read_all(ORDER_ITEMS, REJECTED)
-        held = in_parallel(spark, items.count, audit.count)
-        status = "success" if load.new_order_items else "no_op"
-        return name, status, load.first_key, load.last_key, load.new_order_items, *held
+        item_rows, audit_rows = in_parallel(spark, items.count, audit.count)
+        added = item_rows - items_before
+        status = "success" if added else "no_op"
+        return name, status, load.first_key, load.last_key, added, item_rows, audit_rows
 
     return summary_frame(
         spark,

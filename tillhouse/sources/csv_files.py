@@ -17,6 +17,7 @@ from tillhouse.sources.records import NO_HEADER, Scan
 
 # Files above this size are read in pieces of about this size, by several tasks.
 PIECE_BYTES = 16 * 1024 * 1024
+_BYTES_PER_TASK = 64 * 1024 * 1024
 # Most readers can't split a file whose fields hold line breaks, so exports come in modest files.
 _ROWS_PER_EXPORTED_FILE = 1_000_000
 
@@ -58,9 +59,11 @@ def scan_csv_texts(texts: DataFrame) -> Scan:
 def scan_csv_folder(spark: SparkSession, folder: str, piece_bytes: int = PIECE_BYTES) -> Scan:
     """Scan the UTF-8 files named ``<source>.csv`` in ``folder``, whatever their size."""
     listing = list_files(spark, folder, ".csv")
+    # Left alone, Spark gives a task a few dozen files however small, and each task writes a file.
     texts = (
         spark.read.load(folder, "binaryFile", pathGlobFilter="*.csv")
         .where(F.col("length").between(1, piece_bytes))
+        .coalesce(listing.tasks(_BYTES_PER_TASK))
         .select(
             F.regexp_extract("path", r"([^/]*)\.csv\z", 1).alias("source"),
             F.col("content").cast("string").alias("text"),

@@ -22,6 +22,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Hadoop's URI schemes that Arrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3"}
+# Opening a file is taken to cost as much as parsing this many bytes.
+_OPENING_BYTES = 64 * 1024
 _LISTING = pa.schema([("source", pa.string()), ("path", pa.string()), ("size", pa.int64())])
 
 
@@ -30,9 +32,15 @@ class Listing:
     """``files`` has each file's ``source`` (its name without suffix), ``path`` and ``size``."""
 
     files: DataFrame
+    file_count: int
     total_bytes: int
     largest_bytes: int
 
+    def tasks(self, bytes_per_task: int) -> int:
+        """How many tasks should share these files; at least one for each core."""
+        cores = self.files.sparkSession.sparkContext.defaultParallelism
+        return max(cores, (self.total_bytes + self.file_count * _OPENING_BYTES) // bytes_per_task)
+
 
 def list_files(spark: SparkSession, folder: str, suffix: str) -> Listing:
     """The files directly in ``folder`` that end in ``suffix``, except those hidden from Spark."""
@@ -47,7 +55,7 @@ def list_files(spark: SparkSession, folder: str, suffix: str) -> Listing:
     paths = [f"{folder}/{entry.base_name}" for entry in entries]
     sizes = [entry.size for entry in entries]
     files = spark.createDataFrame(pa.table([sources, paths, sizes], schema=_LISTING))
-    return Listing(files, sum(sizes), max(sizes, default=0))
+    return Listing(files, len(sizes), sum(sizes), max(sizes, default=0))
 
 
 def open_file(location: str) -> pa.NativeFile:

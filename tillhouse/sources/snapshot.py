@@ -6,7 +6,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import folders
-from tillhouse.runtime import scratch_folder, union_all
+from tillhouse.runtime import scratch_folder, spread, union_all
 from tillhouse.sources.files import write_files
 from tillhouse.tables import Table
 from tillhouse.warehouse import TableStore, Warehouse, table_folder
@@ -53,7 +53,8 @@ class Snapshot(TableStore):
     def unpack(self, *landed: Table) -> str:
         """Restore landed files to a new scratch folder, each named by its id, and return it."""
         folder = scratch_folder(self.spark)
-        write_files(union_all(self.read(t).selectExpr(*_AS_FILE[t]) for t in landed), folder)
+        files = union_all(self.read(table).selectExpr(*_AS_FILE[table]) for table in landed)
+        write_files(spread(files), folder)
         return folder
 
     def sandbox(self, *tables: Table) -> "Sandbox":

@@ -99,5 +99,4 @@ def convert_workbooks(workbooks: Listing, folder: str) -> DataFrame:
 
 def _spread(files: DataFrame, listing: Listing) -> DataFrame:
     """Partition file names by the work behind them, which Spark can't tell from their own size."""
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    return files.repartition(max(cores, listing.total_bytes // _BYTES_PER_TASK))
+    return files.repartition(listing.tasks(_BYTES_PER_TASK))
