@@ -46,6 +46,14 @@ def test_backfill_prints_the_log(spark, command, warehouse, tmp_path):
     assert warehouse.read(ORDER_ITEMS).count() == 2
 
 
+@pytest.mark.parametrize(("kind", "passed_on"), [("routed", 2), ("distinct", 1)])
+def test_forwarding_again_passes_nothing_on(spark, command, tmp_path, kind, passed_on):
+    staged_lines(spark, {}, {}).write.parquet(str(tmp_path / "lines"))
+    for _ in range(2):
+        shown = command("forward", kind, tmp_path / "lines", tmp_path / "output")
+        assert shown.count("MUG") == passed_on
+
+
 def test_refused_input_gives_a_failing_status(spark, command, warehouse):
     warehouse.replace(STAGED, staged_lines(spark, {"invoicedate": "pending"}))
     assert "failed" in command("transform", "--strict", status=1)

@@ -28,6 +28,7 @@ from tillhouse.session import build_session
 from tillhouse.sources.csv_files import export_csv
 from tillhouse.sources.jdbc import Database
 from tillhouse.streaming.deliveries import read_deliveries
+from tillhouse.streaming.lines import pass_on_distinct, route_to_folders
 from tillhouse.streaming.tables import keep_daily_revenue, keep_latest_products, keep_loaded
 from tillhouse.tables import ALL_TABLES
 from tillhouse.warehouse import Warehouse
@@ -44,6 +45,7 @@ _STREAMS = {
     "daily-revenue": keep_daily_revenue,
     "latest-products": keep_latest_products,
 }
+_FORWARDERS = {"routed": route_to_folders, "distinct": pass_on_distinct}
 _ARGUMENTS = {
     "landing": {"help": "folder of .csv and .xlsx files"},
     "lines": {"help": "folder of Parquet files of raw lines"},
@@ -51,6 +53,7 @@ _ARGUMENTS = {
     "table": {"choices": _TABLES, "metavar": "table", "help": "such as olap.fact_sales"},
     "report": {"choices": STANDARD_REPORTS},
     "stream": {"choices": _STREAMS},
+    "kind": {"choices": _FORWARDERS},
     "query": {"choices": _QUERIES, "metavar": "query", "help": "one of %(choices)s"},
     "connection": {"type": Path, "help": "JSON file with the JDBC url and options such as user"},
     "name": {"help": "the table's name in the database"},
@@ -110,6 +113,12 @@ def _stream(warehouse, stream, lines):
     return _STREAMS[stream](warehouse, read_deliveries(warehouse.spark, lines))
 
 
+def _forward(warehouse, kind, lines, folder):
+    """pass newly arrived lines on to a folder, apart by destination or without repeats"""
+    deliveries = read_deliveries(warehouse.spark, lines)
+    return _FORWARDERS[kind](deliveries, folder, checkpoint=f"{folder}/_checkpoint")
+
+
 def _report(warehouse, report):
     """show one of the standard reports"""
     return STANDARD_REPORTS[report](warehouse)
@@ -168,6 +177,7 @@ _COMMANDS: dict[str, tuple[Callable, list[str]]] = {
     "backfill": (_backfill, ["lines", "--strict"]),
     "uploads": (_uploads, ["lines", "--batch-id"]),
     "stream": (_stream, ["stream", "lines"]),
+    "forward": (_forward, ["kind", "lines", "folder"]),
     "report": (_report, ["report"]),
     "sql": (_sql, ["statement", "--param"]),
     "export": (_export, ["table", "folder"]),

@@ -49,11 +49,13 @@ def _shorten_chains(edges: DataFrame, seed: int) -> DataFrame:
 
     def to_stars(batches):
         for batch in batches:
+            # Number the batch's nodes in the order of their ranks.
             ends, nodes = pd.factorize(pd.concat([batch["a"], batch["b"]]))
             ranks = np.empty(len(nodes), dtype=np.int64)
             ranks[ends] = np.concatenate([batch["rank_a"], batch["rank_b"]])
             by_rank = np.argsort(ranks)
             a, b = np.split(np.argsort(by_rank)[ends], 2)
+            # Hang each edge's higher root under its lower one and flatten, until all edges agree.
             root = np.arange(len(nodes))
             while (root[a] != root[b]).any():
                 np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
@@ -75,6 +77,7 @@ def _shorten_chains(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
+    """Each ``node`` with the lowest-ranked of itself and its neighbours, as its ``component``."""
     lower_end = F.least(
         *(F.struct(F.col(f"rank_{end}").alias("rank"), F.col(end).alias("node")) for end in "ab")
     )
@@ -86,6 +89,7 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
 
 
 def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
+    """The distinct edges that are left between the merged nodes."""
     return (
         edges.join(merge.toDF("a", "new_a"), "a")
         .join(merge.toDF("b", "new_b"), "b")

@@ -1,12 +1,13 @@
-"""Exact counts of the pairs of items that share baskets, without paying for giant baskets.
+"""Exact counts of the pairs of items that share baskets, without pairing out giant baskets.
 
-Counting costs the square of a basket's size, so a single basket that holds most items would
-dwarf all others. Two exact devices keep that in check:
+Pairing costs the square of a basket's size, so one basket that holds most items would dwarf all
+others. Three devices prevent that, and none of them loses a pair:
 
-* The largest baskets aren't counted pair by pair. Each item has a bit mask of those that hold it,
-  and a pair's share of them is the overlap of two masks. A pair that is frequent through these
-  baskets alone must lie in enough larger ones besides the smallest, so only items that do are
-  paired there at all. This is the prefix filter of set similarity joins.
+* Each item carries a bit mask of the largest baskets that hold it. How many of those a pair shares
+  is the overlap of two masks, so they needn't be paired out to be counted.
+* They must still yield the pairs that occur nowhere else. Such a pair is frequent only if its
+  smallest basket is joined by ``min_baskets - 1`` larger ones, so an item is paired in a masked
+  basket only if it lies in that many larger ones. This is the prefix filter of similarity joins.
 * Whatever is still paired in a large basket is cut into tiles, which go to different tasks.
 """
 

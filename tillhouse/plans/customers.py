@@ -1,6 +1,6 @@
 """How recently, how often and for how much customers buy, and how long they stay."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.amounts import ratio, to_cents
@@ -40,36 +40,37 @@ def rfm_scores(order_facts: DataFrame) -> DataFrame:
     thresholds come from a histogram of the values, and each customer is compared with those.
     """
     customers = customer_values(order_facts)
+    # The three values in one type, and turned so that more is better.
     merits = {
         "r_score": (-F.col("recency_days")).cast(MONEY),
         "f_score": F.col("frequency").cast(MONEY),
         "m_score": F.col("monetary"),
     }
-    histogram = (
-        customers.withColumns(merits)
-        .unpivot([], list(merits), "measure", "merit")
-        .groupBy("measure", "merit")
-        .count()
-    )
+    thresholds = _score_thresholds(customers.withColumns(merits).select(*merits))
+
+    def score(measure: str) -> Column:
+        reached = (
+            F.when(merits[measure] >= threshold.merit, threshold.score)
+            for threshold in thresholds
+            if threshold.measure == measure
+        )
+        return F.array_max(F.array(F.lit(1), *reached))
+
+    return customers.withColumns({measure: score(measure) for measure in merits})
+
+
+def _score_thresholds(merits: DataFrame) -> list[Row]:
+    """For each column, as ``measure``, the least ``merit`` that earns each of its five scores."""
+    histogram = merits.unpivot([], merits.columns, "measure", "merit").groupBy("measure", "merit")
     ranked = accumulate(
-        histogram,
+        histogram.count(),
         {"worse": sum_before(F.col("count"))},
         keys=["measure"],
         order=["merit"],
         blocks=[F.floor(F.col("merit").cast("double") / _VALUE_BLOCK)],
     )
-    level = F.expr(f"int(1 + {SCORE_LEVELS} * worse DIV {max(customers.count(), 1)})")
-    thresholds = ranked.groupBy("measure", level).agg(F.min("merit")).collect()
-
-    def score(name: str) -> Column:
-        reached = (
-            F.when(merits[name] >= least, level)
-            for measure, level, least in thresholds
-            if measure == name
-        )
-        return F.array_max(F.array(F.lit(1), *reached))
-
-    return customers.withColumns({name: score(name) for name in merits})
+    score = F.expr(f"int(1 + {SCORE_LEVELS} * worse DIV {max(merits.count(), 1)})").alias("score")
+    return ranked.groupBy("measure", score).agg(F.min("merit").alias("merit")).collect()
 
 
 def retention_by_cohort(orders: DataFrame) -> DataFrame:

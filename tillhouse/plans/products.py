@@ -42,6 +42,8 @@ def product_versions(lines: DataFrame, hot_lines: int = HOT_KEY_MIN_ROWS) -> Dat
 
 
 def _versions(lines: DataFrame, blocks: Sequence[Column]) -> DataFrame:
+    """Keep the moments at which a product's values change, then number and close them."""
+
     def along_time(rows: DataFrame, descending: bool = False, **totals) -> DataFrame:
         # Working in blocks reads the input twice, which would double with every step.
         rows = materialise(rows) if blocks else rows

@@ -73,10 +73,10 @@ def best_sellers(lines: DataFrame, min_share: float = BEST_SELLER_SHARE) -> Data
         .groupBy(month_start("invoicedate").alias("month_start"))
         .agg(F.count("*").alias("month_lines"), _heavy_hitters("stockcode").alias("tracked"))
     )
-    return monthly.select(
-        "month_start", F.inline("tracked").alias("stockcode", "approx_lines"), "month_lines"
-    ).where(F.col("approx_lines") >= min_share * F.col("month_lines")).select(
-        "month_start", "stockcode", "month_lines", "approx_lines"
+    return (
+        monthly.select("*", F.inline("tracked").alias("stockcode", "approx_lines"))
+        .where(F.col("approx_lines") >= min_share * F.col("month_lines"))
+        .select("month_start", "stockcode", "month_lines", "approx_lines")
     )
 
 
