@@ -121,10 +121,14 @@ CLOSINGS = (
     "you may not use this file except in compliance with the License",
 )
 
+# Stands for any name that the classifier has never met, so it never becomes a feature.
+UNSEEN_NAME = "unseenname"
 # Sentences that share words with notices but name no known family.
 NEAR_MISSES = (
-    *notices(["Example License", "Example Public License", "same license", "agreement"], []),
-    "SPDX-License-Identifier: Example-1.0",
+    *notices(
+        [UNSEEN_NAME, f"{UNSEEN_NAME} License", f"{UNSEEN_NAME} Public License", "same license"],
+        [f"{UNSEEN_NAME}-1.0", f"{UNSEEN_NAME}-2.0"],
+    ),
     "A driving license is required under the law",
     "All seats are reserved, and the rights of passengers are protected",
     "Creative people met in the House of Commons",

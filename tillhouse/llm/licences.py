@@ -11,7 +11,7 @@ import random
 import re
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import chain, pairwise, product
+from itertools import chain, cycle, islice, pairwise, product
 from zlib import crc32
 
 import numpy as np
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import per_row
 from tillhouse.llm.corpus import KEY, carrying, fields_of, restoring, text_bytes
-from tillhouse.llm.licence_templates import CLOSINGS, NEAR_MISSES, OPENINGS, TEMPLATES
+from tillhouse.llm.licence_templates import CLOSINGS, NEAR_MISSES, OPENINGS, TEMPLATES, UNSEEN_NAME
 from tillhouse.llm.sampling import balanced_sample
 
 UNKNOWN = "unknown"
@@ -33,6 +33,10 @@ _PARAGRAPH_BREAK = re.compile(rb"\n(?:(?<=[.!?]\n)|(?<=[.!?]\r\n)|[ \t\r]*\n)\s*
 _LOWER_CASE_WORDS = bytes(
     byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256)
 ).lower()
+_EXCERPT_WORDS = 10
+_MAX_STRAY_WORDS = 40
+# Near misses get as many examples as this many families, for there are many ways to miss.
+_NEAR_MISS_WEIGHT = 3
 _FINDING = (
     "struct<start: long, stop: long, family: string, probability: double, similarity: double, "
     "confirmed: boolean>"
@@ -54,7 +58,8 @@ class Vocabulary:
         for text in chain(*templates.values(), OPENINGS, CLOSINGS, NEAR_MISSES):
             words = _words(text.encode())
             for ngram in chain(words, pairwise(words)):
-                self.numbers.setdefault(ngram, len(self.numbers))
+                if UNSEEN_NAME.encode() not in ngram:
+                    self.numbers.setdefault(ngram, len(self.numbers))
         self._known = frozenset(self.numbers)
         self._template_pairs = {
             family: [{self.numbers[pair] for pair in pairwise(_words(t.encode()))} for t in texts]
@@ -122,10 +127,7 @@ def fit_licence_model(
     ] or [frozenset()]
     draw = random.Random(seed)
     examples = [(0, features) for features in background]
-    for label, texts in enumerate([(*NEAR_MISSES, ""), *templates.values()]):
-        for words in _varied(texts, examples_per_family, draw):
-            surroundings = draw.choice(background) if draw.random() < 0.5 else frozenset()
-            examples.append((label, vocabulary.features(words) | surroundings))
+    examples += _varied_examples(vocabulary, templates, background, examples_per_family, draw)
     draw.shuffle(examples)
     held_back, seen = examples[: len(examples) // 5], examples[len(examples) // 5 :]
     weights, bias = _regress(docs.sparkSession, seen, len(vocabulary.numbers), len(classes))
@@ -183,14 +185,34 @@ def _sample_paragraphs(
     return [frozenset(features) for *_, features in sorted(described.collect())]
 
 
-def _varied(texts: Sequence[str], count: int, draw: random.Random) -> Iterator[list[bytes]]:
-    """``count`` copies of ``texts`` with words around them; long ones lose a few of their own."""
-    for nth in range(count):
-        words = _words(texts[nth % len(texts)].encode())
-        for _ in range(draw.randint(0, len(words) // 15)):
-            del words[draw.randrange(len(words))]
-        opening, closing = (_words(draw.choice(own).encode()) for own in (OPENINGS, CLOSINGS))
-        yield [*opening, *words, *closing]
+def _varied_examples(
+    vocabulary: Vocabulary,
+    templates: Mapping[str, Sequence[str]],
+    background: Sequence[Features],
+    per_family: int,
+    draw: random.Random,
+) -> Iterator[tuple[int, Features]]:
+    """Labelled copies of the templates and near misses, as they might stand in a document.
+
+    Half lie within other text. Its stray words teach that a word alone, like "free", proves little.
+    """
+    single_words = [nth for ngram, nth in vocabulary.numbers.items() if isinstance(ngram, bytes)]
+    for label, texts in enumerate([(*NEAR_MISSES, ""), *templates.values()]):
+        wordings = [words for text in texts for words in _with_excerpts(_words(text.encode()))]
+        draw.shuffle(wordings)
+        for words in islice(cycle(wordings), per_family * (1 if label else _NEAR_MISS_WEIGHT)):
+            opening, closing = (_words(draw.choice(own).encode()) for own in (OPENINGS, CLOSINGS))
+            features = vocabulary.features([*opening, *words, *closing])
+            if draw.random() < 0.5:
+                strays = draw.sample(single_words, draw.randrange(_MAX_STRAY_WORDS))
+                features = features.union(draw.choice(background), strays)
+            yield label, features
+
+
+def _with_excerpts(words: list[bytes]) -> list[list[bytes]]:
+    """A passage and overlapping parts of it, so that the classifier knows it when it is cut."""
+    starts = range(0, len(words) - _EXCERPT_WORDS, 2)
+    return [words, *(words[start : start + _EXCERPT_WORDS] for start in starts)]
 
 
 def _regress(
