@@ -8,9 +8,7 @@ from tillhouse.llm import queries
 from tillhouse.llm.language import fit_language_model, identify_languages, spectrum
 from tillhouse.llm.sampling import balanced_sample
 
-TRAINING = [
-    (nth, prose(30, nth, lang), lang) for nth, lang in enumerate(sorted(SYLLABLES) * 8)
-]
+TRAINING = [(nth, prose(30, nth, lang), lang) for nth, lang in enumerate(sorted(SYLLABLES) * 8)]
 
 
 def ngrams(text):
@@ -44,7 +42,8 @@ def test_with_every_text_as_a_landmark_the_model_is_exact_kernel_ridge_regressio
 
 
 def test_texts_without_a_letter_are_undetermined(spark, model):
-    texts = [None, "", "12 ² !", prose(20, "new", "de").upper(), "1 " * 200_000 + prose(20, 1, "el")]
+    late_words = "1 " * 200_000 + prose(20, 1, "el")
+    texts = [None, "", "12 ² !", prose(20, "new", "de").upper(), late_words]
     found = by_id(identify_languages(documents(spark, [*texts, "語"]), model), "lang_pred", "score")
     assert found[:3] == [("und", 0.0)] * 3
     assert [lang for lang, _ in found[3:5]] == ["de", "el"]

@@ -65,7 +65,9 @@ def test_hand_worked_lines(spark):
     ]
 
 
-@pytest.mark.parametrize(("max_edits", "alphabet"), [(0, "ab"), (1, "abc"), (2, "abcd"), (3, "abcdef")])
+@pytest.mark.parametrize(
+    ("max_edits", "alphabet"), [(0, "ab"), (1, "abc"), (2, "abcd"), (3, "abcdef")]
+)
 def test_random_lines_match_brute_force(spark, max_edits, alphabet):
     draw = random.Random(max_edits)
     texts = [

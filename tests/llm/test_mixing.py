@@ -27,7 +27,8 @@ def reshared(sizes, weights, amount, max_epochs):
         others = {source: weight for source, weight in weights.items() if source not in full}
         level = (amount - sum(full.values())) / (sum(others.values()) or 1)
         caps = {source: max_epochs * sizes[source] for source in others}
-        if not (over := {source: cap for source, cap in caps.items() if level * others[source] > cap}):
+        over = {source: cap for source, cap in caps.items() if level * others[source] > cap}
+        if not over:
             return full | {source: level * weight for source, weight in others.items()}
         full |= over
 
@@ -51,9 +52,14 @@ def test_apportionment_equals_awarding_seats_one_by_one(spark):
     draw = random.Random(2)
     elections = [([53, 24, 23], 7), ([5, 5, 5], 4), ([0, 0], 3), ([9, 1], 0)]
     for _ in range(200):
-        votes = [draw.choice([0, 1, 3, 15, draw.randrange(999)]) for _ in range(draw.randint(1, 12))]
+        size = draw.randint(1, 12)
+        votes = [draw.choice([0, 1, 3, 15, draw.randrange(999)]) for _ in range(size)]
         elections.append((votes, draw.randrange(150)))
-    parties = [(n, *party, house) for n, (votes, house) in enumerate(elections) for party in enumerate(votes)]
+    parties = [
+        (n, *party, house)
+        for n, (votes, house) in enumerate(elections)
+        for party in enumerate(votes)
+    ]
     frame = spark.createDataFrame(parties, "n int, party int, votes long, house long")
     seated = sainte_lague(frame, "seats", party="party", votes="votes", house="house", within=["n"])
     found = [row[-1] for row in rows(seated)]
@@ -83,7 +89,8 @@ def test_the_mixed_texts_are_the_planned_words(corpus):
     doubled = corpus.union(corpus.limit(50))
     mixed = mix_documents(doubled, MIX)
     assert not any(node in executed_plan(mixed) for node in ("Python", "Arrow", "Cartesian"))
-    originals, words, planned = dict(corpus.select("doc_id", "text").collect()), Counter(), Counter()
+    originals = dict(corpus.select("doc_id", "text").collect())
+    words, planned = Counter(), Counter()
     for row in mixed.collect():
         assert row.text in originals[row.doc_id]
         words[row.doc_id] += len(row.text.split())

@@ -8,7 +8,8 @@ from tillhouse.llm import queries
 from tillhouse.llm.pieces import PieceModel, decode, encode_documents
 
 # Made-up text that is awkward for a tokenizer.
-AWKWARD = [None, "", " ", "a  b", " a", "a   ", "a\n\n b\r\n", "a▁b ▁", "ﬁ Ａ🦊", "<s> <0x0A>", "\0\t"]
+AWKWARD = [None, "", " ", "a  b", " a", "a   ", "a\n\n b\r\n", "a▁b ▁"]
+AWKWARD += ["ﬁ Ａ🦊", "<s> <0x0A>", "\0\t"]
 
 
 @pytest.fixture(scope="module")

@@ -46,7 +46,9 @@ def test_one_example_of_each_class_is_enough_to_score_any_text(spark):
     assert good > 0.9 > 0.1 > bad and null == empty and 0 <= empty <= 1 and 0 <= long <= 1
 
 
-@pytest.mark.parametrize(("labels", "prior"), [([], 0.5), ([(0, 1)], 2 / 3), ([(0, 0), (0, 1)], 0.5)])
+@pytest.mark.parametrize(
+    ("labels", "prior"), [([], 0.5), ([(0, 1)], 2 / 3), ([(0, 0), (0, 1)], 0.5)]
+)
 def test_labels_that_tell_nothing_apart_give_the_prior(spark, labels, prior):
     assert scores(spark, ["a", "a"], labels) == pytest.approx([prior] * 2)
 

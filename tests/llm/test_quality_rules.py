@@ -34,7 +34,8 @@ def plain_measures(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text)
     lines = [line for line in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
     windows = [words[at : at + 8] for at in range(len(words) - 7)]
-    repeated = {at + n for at, own in enumerate(windows) if windows.count(own) > 1 for n in range(8)}
+    starts = [at for at, own in enumerate(windows) if windows.count(own) > 1]
+    repeated = {at + n for at in starts for n in range(8)}
     return (
         len(words),
         sum(map(len, words)),
@@ -48,7 +49,8 @@ def plain_measures(text):
 def test_measures_match_brute_force(spark):
     draw = random.Random(5)
     parts = ["a ", "b ", "a\n", "\n", " \x0b", "🦊# ", "\x1c\x85<", "\r\n"]
-    texts = ["".join(draw.choices(parts, [9, 9, *[1] * 6], k=draw.randrange(90))) for _ in range(300)]
+    weights = [9, 9, *[1] * 6]
+    texts = ["".join(draw.choices(parts, weights, k=draw.randrange(90))) for _ in range(300)]
     texts += [None, "", "a " * 8, "a " * 9]
     found = by_id(apply_quality_rules(documents(spark, texts)), *MEASURES)
     assert found == list(map(plain_measures, texts))

@@ -1,7 +1,7 @@
-import hashlib
 import os
 import random
 from collections import Counter
+from hashlib import sha256
 from itertools import groupby, pairwise
 
 import numpy as np
@@ -45,7 +45,7 @@ def test_merged_transforms_give_the_order_and_common_prefixes_of_all_rotations(s
     prefixes = [(shard * 21)[at : at + limit] for shard in shards for at in range(len(shard))]
     in_order = sorted(prefixes)
     assert merged.place[row_at].tolist() == [in_order.index(prefix) for prefix in prefixes]
-    assert merged.common.tolist() == [0, *(len(os.path.commonprefix(p)) for p in pairwise(in_order))]
+    assert merged.common.tolist() == [0, *map(len, map(os.path.commonprefix, pairwise(in_order)))]
 
 
 def test_the_transform_of_a_known_word():
@@ -106,7 +106,7 @@ def test_repeated_rows_are_copies_of_each_other(spark):
 def test_the_query_matches_brute_force(spark, snapshots):
     texts = by_id(queries.read_documents(spark, snapshots["small"]), "text")
     expected = [
-        (len(text.encode()), len(text.encode()) - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        (len(text.encode()), len(text.encode()) - len(kept), len(spans), sha256(kept).hexdigest())
         for text, (spans, kept) in zip(texts, brute_force(texts, 200))
     ]
     found = queries.repeated_passages(spark, snapshots["small"])

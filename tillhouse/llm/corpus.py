@@ -31,7 +31,7 @@ def row_key(*others: Column) -> dict[str, Column]:
     """
     return {
         "id": F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)),
-        "digest": F.xxhash64(whole_text(), *others),
+        "digest": F.xxhash64(F.isnull("doc_id"), whole_text(), *others),
     }
 
 
