@@ -9,10 +9,11 @@ from collections import Counter
 from collections.abc import Callable, Mapping
 from itertools import islice, pairwise
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import per_row
+from tillhouse.llm.batches import per_row, run_starts
 from tillhouse.llm.corpus import WORD, carrying, fields_of, restoring, whole_text
 
 LineRule = Callable[[Column], Column]
@@ -162,11 +163,13 @@ def _measure(data: bytes, repeat_window: int) -> tuple[int, ...]:
 
 
 def _words_in_repeats(words: list[bytes], width: int) -> int:
-    def windows():
-        return zip(*(islice(words, skip, None) for skip in range(width)))
-
-    if len(set(windows())) > len(words) - width:
+    """Hashes find the candidates, so a long text needs eight bytes a window. Words then decide."""
+    windows = zip(*(islice(words, skip, None) for skip in range(width)))
+    hashes = np.fromiter(map(hash, windows), np.int64)
+    in_order = np.sort(hashes)
+    if not len(shared := in_order[~run_starts(in_order)]):
         return 0
-    seen = Counter(windows())
-    starts = [start for start, window in enumerate(windows()) if seen[window] > 1]
-    return width + sum(min(later - earlier, width) for earlier, later in pairwise(starts))
+    candidates = np.flatnonzero(np.isin(hashes, shared)).tolist()
+    seen = Counter(tuple(words[start : start + width]) for start in candidates)
+    starts = [start for start in candidates if seen[tuple(words[start : start + width])] > 1]
+    return sum(min(later - start, width) for start, later in pairwise([*starts, len(words)]))
