@@ -102,7 +102,7 @@ def fit_language_model(
     *,
     max_ngram: int = 4,
     landmarks: int = 256,
-    landmark_bytes: int = 4096,
+    landmark_chars: int = 4096,
     ridge: float = 0.01,
     sample_size: int = 8000,
     seed: int = 0,
@@ -111,13 +111,14 @@ def fit_language_model(
 
     Rows without a ``lang`` or without a letter teach nothing, and repeated rows count once. If none
     is left, the model calls every text ``und``. The languages take turns to supply ``landmarks``,
-    each offering its texts of up to ``landmark_bytes`` first.
+    each offering its texts of up to ``landmark_chars`` first. Of a longer one, only a passage of
+    that length becomes a landmark, which bounds the model.
     """
     if not 1 <= max_ngram <= 8 or landmarks < 1 or ridge <= 0:
         raise ValueError("max_ngram must be from 1 to 8, and landmarks and ridge positive")
     readable = docs.where(whole_text().rlike(r"\p{L}"))
     sample = balanced_sample(readable, F.col("lang").cast("string"), sample_size, seed)
-    spectra = [spectrum(text, max_ngram) for text in _landmarks(sample, landmarks, landmark_bytes)]
+    spectra = [spectrum(text, max_ngram) for text in _landmarks(sample, landmarks, landmark_chars)]
     if not spectra:
         return LanguageModel()
 
@@ -155,13 +156,14 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return restoring(predicted, docs, "lang_pred", "score")
 
 
-def _landmarks(sample: DataFrame, count: int, preferred_bytes: int) -> list[str]:
-    excess = F.greatest(F.octet_length("text") - preferred_bytes, F.lit(0))
+def _landmarks(sample: DataFrame, count: int, max_chars: int) -> list[str]:
+    excess = F.greatest(F.length("text") - max_chars, F.lit(0))
     turn = F.row_number().over(Window.partitionBy("label").orderBy("excess", "priority", *KEY))
     offers = sample.select(*KEY, "label", "priority", excess.alias("excess"))
     chosen = offers.withColumn("turn", turn).orderBy("turn", "label").limit(count)
-    texts = sample.join(F.broadcast(chosen), KEY, "left_semi").select("text")
-    return sorted(row["text"] for row in texts.collect())
+    middle = F.substr("text", (excess / 2).cast("int") + 1, F.lit(max_chars))
+    passages = sample.join(F.broadcast(chosen), KEY, "left_semi").select(middle)
+    return sorted(passage for (passage,) in passages.collect())
 
 
 def _apply_to_sample(sample: DataFrame, kernels: KernelMap) -> tuple[list[str], np.ndarray]:
