@@ -6,8 +6,8 @@ from datetime import timedelta
 import numpy as np
 import pytest
 
-from tests.support.compare import assert_same_rows, rows, run_duckdb
-from tillhouse.models.recommendations import purchases_before, recommend
+from tests.support.compare import SKEW_AT_SMALL_SCALE, assert_same_rows, rows, run_duckdb, settings
+from tillhouse.models.recommendations import neighbouring_purchases, purchases_before, recommend
 from tillhouse.models.repeat_purchase import predict_reorders
 from tillhouse.models.segments import segment_customers
 from tillhouse.queries import customers
@@ -121,6 +121,26 @@ def test_recommendations_are_complete_and_beat_popularity(spark, snapshots, name
     assert len(earlier) < 200 or hits >= 1.1 * popular_hits
 
 
+def test_recommendations_depend_only_on_the_order_of_the_line_keys(spark, snapshots):
+    items, orders = Snapshot(spark, snapshots["small"]).read_all(ORDER_ITEMS, ORDERS)
+    purchases = purchases_before(items, orders, customers.LAST_QUARTER)
+    stretched = purchases.withColumn("transaction_id", purchases.transaction_id * 4096)
+    assert rows(recommend(stretched)) == rows(recommend(purchases))
+
+
+def test_a_customer_with_a_third_of_the_purchases_loses_no_pair_and_is_spread(spark):
+    purchases = spark.range(30_000).selectExpr(
+        "if(id < 10000, -1, id DIV 100) AS customerid",
+        "if(id < 10000, 'hot', 'other') AS stockcode",
+        "id AS transaction_id",
+    )
+    with settings(spark, SKEW_AT_SMALL_SCALE):
+        pairs = neighbouring_purchases(purchases, 2).where("stockcode = 'hot'")
+        tasks = pairs.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+        sizes = [size for _, size in rows(tasks)]
+    assert sum(sizes) == 9_999 + 9_998 and max(sizes) < sum(sizes) / 5
+
+
 def test_customers_who_own_nearly_everything_get_what_is_left(spark):
     purchases = spark.range(25_002).selectExpr(
         "if(id < 25000, 1, 2) AS customerid", "string(id) AS stockcode", "id AS transaction_id"
