@@ -39,6 +39,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def snapshots(tmp_path_factory):
     """Snapshot folders by name: two given sizes, one of awkward rows and one without rows."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
     given = Path(os.environ["TEST_DATA_DIR"])
     return {
         "small": str(given / "sf0.001"),

@@ -62,8 +62,8 @@ def invoice_lines(records):
     return lines
 
 
-def landed_csv(snapshot):
-    files = pq.read_table(f"{snapshot}/landing_csv.parquet").to_pylist()
+def landed_csv(snapshot, table="landing_csv"):
+    files = pq.read_table(f"{snapshot}/{table}.parquet").to_pylist()
     return {file["source_id"]: csv_records(file["csv_text"]) for file in files}
 
 

@@ -16,7 +16,7 @@ import pyarrow.parquet as pq
 from tests.support.files import HEADER
 from tests.support.workbooks import workbook
 from tillhouse import tables
-from tillhouse.sources.snapshot import LANDED_CSV, LANDED_WORKBOOKS
+from tillhouse.sources.snapshot import ARCHIVED_CSV, LANDED_CSV, LANDED_WORKBOOKS
 
 ARROW_TYPES = {
     "string": pa.string(),
@@ -29,6 +29,7 @@ ARROW_TYPES = {
     "decimal(18,4)": pa.decimal128(18, 4),
 }
 SNAPSHOT_TABLES = (
+    ARCHIVED_CSV,
     LANDED_CSV,
     LANDED_WORKBOOKS,
     tables.STAGED,
@@ -144,6 +145,7 @@ def awkward_tables(seed, odd_share=0.15):
     keys = scattered_keys(600)
     stored_prices = [Decimal("0.125"), Decimal("2.55"), Decimal(4)], [None, Decimal(0), Decimal(-1)]
     return {
+        ARCHIVED_CSV: _named(_csv_files(lines)),
         LANDED_CSV: _named(_csv_files(lines)),
         LANDED_WORKBOOKS: _named(_workbooks(lines), first_id=8),
         tables.STAGED: [

@@ -4,12 +4,21 @@ import json
 import uuid
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support.compare import rows
 from tests.support.samples import LEDGER, clean_lines, frame, staged_lines
 from tillhouse.cli import main
-from tillhouse.tables import CLEAN, CUSTOMERS, DIM_CUSTOMER, ORDER_ITEMS, STAGED
+from tillhouse.tables import (
+    CLEAN,
+    CUSTOMERS,
+    DIM_CUSTOMER,
+    DIM_PRODUCT,
+    ORDER_ITEMS,
+    PRODUCTS,
+    STAGED,
+)
 
 
 @pytest.fixture
@@ -33,6 +42,10 @@ def test_stages_one_by_one(command, landing, tmp_path):
     assert "536365" in command("sql", lookup, "--param", "id", 17850)
     command("lay-out")
     assert "2.95" in command("sql", "SELECT * FROM products_by_code WHERE stockcode = '85123A'")
+    assert command("customer", 12002).count("600005") == 2
+    assert "42.18" in command("invoice-totals")
+    command("sql", "SELECT * FROM range(70)", "--output", tmp_path / "all rows")
+    assert pq.read_table(tmp_path / "all rows").num_rows == 70
     assert command("compact", "oltp.order_items").startswith("7")
     export = Path(command("export", "oltp.customers", tmp_path / "export").strip())
     assert "12002,Germany" in "".join(file.read_text() for file in export.glob("part-*"))
@@ -83,3 +96,17 @@ def test_a_published_table_can_be_imported(spark, command, warehouse, tmp_path):
     command("publish", "oltp.customers", connection, "customers")
     command("import", "olap.dim_customer", connection, "customers", "--split-by", "customerid")
     assert rows(warehouse.read(DIM_CUSTOMER)) == customers
+
+    warehouse.append(PRODUCTS, frame(spark, PRODUCTS, [("A", "MUG", None)]))
+    command("publish", "oltp.products", connection, "products")
+    command("import", "olap.dim_product", connection, "products")
+    assert rows(warehouse.read(DIM_PRODUCT)) == [("A", "MUG", None)]
+    with pytest.raises(ValueError, match="description, unitprice"):
+        command("import", "oltp.order_items", connection, "products")
+
+
+def test_a_run_can_extend_the_star_and_be_withdrawn(command, landing):
+    (landing / "ledger.csv").write_text(LEDGER.replace(" 12:50:00", ""))
+    options = "--batch-id", "first", "--extend-star", "--reversible", "--date-forms", "all"
+    assert "fact_table_rows=7" in command("run", landing, "--strict", *options)
+    assert command("withdraw", "first").count("deleted") == 3 + 5 + 4 + 7

@@ -10,8 +10,11 @@ import pytest
 
 from tests.support.compare import assert_same_rows, rows
 from tests.support.files import HEADER, csv_records
+from tests.support.snapshots import write_snapshot
+from tillhouse.queries.files import csv_scan, xlsx_scan
 from tillhouse.sources.csv_files import export_csv, read_export, scan_csv_folder, scan_csv_texts
 from tillhouse.sources.records import invoice_lines, report_skipped
+from tillhouse.sources.snapshot import LANDED_CSV, LANDED_WORKBOOKS
 
 
 def all_texts(alphabet, longest):
@@ -97,8 +100,19 @@ def test_unreadable_files_are_reported_and_other_files_ignored(spark, landing, c
     assert "'cut': 'unclosed quote'" in caplog.text
 
 
+def test_the_report_names_every_unreadable_file(spark, tmp_path):
+    # These damaged files are made up for the test.
+    cut = {LANDED_CSV: '"open', LANDED_WORKBOOKS: b"PK"}
+    snapshot = write_snapshot(tmp_path, {t: [(n, "", cut[t]) for n in range(25)] for t in cut})
+    for scan in (csv_scan, xlsx_scan):
+        report = str(tmp_path / scan.__name__)
+        assert rows(scan(spark, snapshot, report)) == []
+        assert sorted(int(name) for name, _ in rows(spark.read.parquet(report))) == list(range(25))
+
+
 def test_export_survives_both_our_reader_and_pythons(spark, tmp_path):
-    texts = [*all_texts('a ,"\\\n\r#', 4), "NA", "NULL", "007", "\t", "見本 🎁", "x" * 100_000]
+    texts = [*all_texts('a ,"\\\n\r#', 4)]
+    texts += ["NA", "NULL", 'a\0"b', "007", "\t", "見本 🎁", "x" * 100_000]
     numbers = [0.1 + 0.2, 5e-324, 1.7976931348623157e308, float("inf"), float("-inf"), None]
     values = [(text, numbers[index % 6], text) for index, text in enumerate(texts)]
     schema = "first string, number double, last string"

@@ -14,9 +14,10 @@ from tests.support.compare import (
     run_duckdb,
     settings,
 )
-from tests.support.samples import frame
+from tests.support.samples import frame, staged_lines
 from tillhouse.functions.ranges import DateRange
 from tillhouse.jobs import layouts
+from tillhouse.jobs.batches import load_batch
 from tillhouse.jobs.normalise import stored_near
 from tillhouse.plans.star import sales_facts
 from tillhouse.queries import lookups
@@ -58,6 +59,41 @@ def test_a_period_reads_only_its_ranges_or_months(stored):
     assert rows(layouts.orders_of_period(stored, before_trading)) == []
 
 
+def test_loads_keep_layouts_current_for_a_later_session(spark, open_warehouse, tmp_path):
+    def files():
+        return {file: file.stat().st_mtime_ns for file in tmp_path.glob("warehouse/**/*.parquet")}
+
+    warehouse = open_warehouse()
+    load_batch(warehouse, staged_lines(spark, {}, {"invoiceno": "101", "customerid": 8}), "first")
+    with pytest.raises(ValueError, match="laid out"):
+        layouts.lines_of_customer(warehouse, 7)
+    layouts.lay_out_lookups(warehouse)
+    before = files()
+    later = staged_lines(spark, {"stockcode": "B"}, {"invoiceno": "102", "quantity": 3})
+    load_batch(open_warehouse(), later, "second")
+    after, reader = files(), open_warehouse()
+
+    assert rows(layouts.lines_of_customer(reader, 7).drop("invoicedate")) == [
+        ("100", 5000, "A", 1),
+        ("100", 5002, "B", 1),
+        ("102", 5003, "A", 3),
+    ]
+    assert rows(layouts.lines_of_customer(reader, 9)) == []
+    totals = layouts.totals_per_invoice(reader).select("invoiceno", "line_count", "revenue")
+    assert rows(totals) == [("100", 2, 4), ("101", 1, 2), ("102", 1, 6)]
+    assert layouts.product_of_code(reader, "B").count() == 1
+    march = DateRange("march", datetime(2011, 3, 1), datetime(2011, 4, 1))
+    assert layouts.orders_of_period(reader, march).count() == 3
+    assert before.items() < after.items() == files().items()
+
+
+def test_sandboxes_leave_nothing_in_the_catalog(spark, snapshots):
+    before = spark.catalog.listDatabases()
+    for query in (lookups.orders_by_customer, lookups.invoice_totals):
+        assert query(spark, snapshots["small"]).count() > 0
+    assert spark.catalog.listDatabases() == before
+
+
 def test_point_lookups_reach_sorted_files(stored):
     layouts.lay_out_orders_by_customer(stored)
     layouts.lay_out_items_by_invoice(stored)
@@ -99,7 +135,7 @@ def test_items_without_an_invoice_number_dont_pile_up_in_one_bucket(spark, wareh
 
 
 def test_compacting_keeps_the_rows_in_fewer_files(spark, warehouse):
-    origins = [(key, -key, "ab"[key % 2]) for key in range(6)]
+    origins = [(key, "file", -key, "ab"[key % 2]) for key in range(6)]
     for start in (0, 2, 4):
         warehouse.append(ITEM_ORIGINS, frame(spark, ITEM_ORIGINS, origins[start : start + 2]))
     assert len(warehouse.read(ITEM_ORIGINS).inputFiles()) == 6

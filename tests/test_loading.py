@@ -145,9 +145,10 @@ def test_a_join_that_multiplies_facts_leaves_the_old_star(star_of_one_sale):
 def test_extending_the_facts_equals_rebuilding_them(spark, star_of_one_sale):
     warehouse = star_of_one_sale
     lines = clean_lines(spark, {}, {"unitprice": 9.0}, {"invoiceno": "101", "stockcode": "B"})
-    assert [extend_facts(warehouse, lines) for _ in range(2)] == [2, 0]
-    extended = rows(warehouse.read(FACT_SALES))
+    assert extend_facts(warehouse, lines) == 0
     warehouse.replace(CLEAN, lines)
     normalise(warehouse)
+    assert [extend_facts(warehouse, lines) for _ in range(2)] == [2, 0]
+    extended = rows(warehouse.read(FACT_SALES))
     rebuild_star(warehouse)
     assert extended == rows(warehouse.read(FACT_SALES))

@@ -17,11 +17,11 @@ from tillhouse.operators.asof import join_as_of
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.constraints import count_violations
 from tillhouse.operators.cooccurrence import frequent_pairs
-from tillhouse.operators.numbering import MAX_BROADCAST_WORDS, has_nulls_or_repeats, number_rows
+from tillhouse.operators.numbering import MAX_BROADCAST_WORDS, RowIndex, flawed_words
 from tillhouse.operators.pick import top
 from tillhouse.operators.running import accumulate, max_before, rank_rows, sum_before
 from tillhouse.operators.skew import hot_keys, join_side
-from tillhouse.tables import TIMED_ORDER_ITEMS, TIMED_ORDERS
+from tillhouse.tables import CUSTOMERS, PRODUCTS, TIMED_ORDER_ITEMS, TIMED_ORDERS
 
 ANY_BIGINT = st.integers(-(2**63), 2**63 - 1)
 BLOCK_EDGES = [0, 2**6, 2**24, 2**44]
@@ -33,13 +33,13 @@ NEAR_BLOCK_EDGES = st.builds(int.__add__, st.sampled_from(BLOCK_EDGES), st.integ
 @given(orders=st.lists(ANY_BIGINT | NEAR_BLOCK_EDGES, unique=True), partitions=st.integers(1, 4))
 def test_numbers_are_consecutive_for_any_order_values(spark, words, orders, partitions):
     lines = spark.createDataFrame(list(zip(orders)), "position bigint").repartition(partitions)
-    numbered = number_rows(lines, "number", "position", max_broadcast_words=words)
+    numbered = RowIndex(lines, "position").number(lines, "number", words)
     assert rows(numbered.select("number", "position")) == list(enumerate(sorted(orders)))
 
 
 def test_numbering_leaves_rows_in_their_partitions_and_survives_later_filters(spark):
     lines = spark.range(0, 3000, 3, 5).selectExpr("id", "id % 2 AS batch")
-    numbered = number_rows(lines, "number", "id", keys=["batch"])
+    numbered = RowIndex(lines, "id", keys=["batch"]).number(lines, "number")
     assert numbered.rdd.getNumPartitions() == 5
     assert rows(numbered.where("id > 2990")) == [(2991, 1, 498), (2994, 0, 499), (2997, 1, 499)]
 
@@ -47,10 +47,21 @@ def test_numbering_leaves_rows_in_their_partitions_and_survives_later_filters(sp
 @pytest.mark.parametrize("values", [[1, 2, 1], [-1, -1], [1, None], [None]], ids=str)
 def test_nulls_and_repeats_cannot_be_numbered(spark, values):
     lines = spark.createDataFrame(list(zip(values)), "position bigint")
-    assert has_nulls_or_repeats(lines, "position")
-    assert not has_nulls_or_repeats(lines.dropna().distinct(), "position")
+    assert not flawed_words(lines, "position").isEmpty()
+    assert flawed_words(lines.dropna().distinct(), "position").isEmpty()
     with pytest.raises(ValueError, match="nulls or repeats"):
-        number_rows(lines, "number", "position")
+        RowIndex(lines, "position").number(lines, "number")
+
+
+@pytest.mark.parametrize("words", [MAX_BROADCAST_WORDS, 0], ids=["broadcast", "shuffled"])
+def test_sections_may_reuse_positions_and_uncovered_rows_are_only_counted(spark, words):
+    places = [(file, position) for file in "ab" for position in (0, 1, 70, 2**50)]
+    lines = spark.createDataFrame(places, "file string, position bigint")
+    only, conditions = F.col("position") != 1, {"all": F.lit(True)}
+    index = RowIndex(lines, "position", sections=["file"], only=only, conditions=conditions)
+    covered = [place for place in places if place[1] != 1]
+    assert rows(index.number(lines, "number", words)) == [(*p, n) for n, p in enumerate(covered)]
+    assert index.totals["all"] == 8
 
 
 def test_ranks_follow_any_order_over_several_ranges(spark):
@@ -164,12 +175,15 @@ def test_violations_of_two_column_keys(spark):
     noon, night = datetime(2011, 1, 1, 12), datetime(2011, 1, 1, 23)
     orders = frame(spark, TIMED_ORDERS, [("1", noon), ("1", noon), ("2", noon), ("2", None)])
     items = [(1, "1", noon, "A", 0), (2, "1", night, "A", None), (3, "9", None, "A", 1)]
-    assert count_violations(TIMED_ORDERS, orders) == {
+    items += [(3, "2", noon, "B", 1), (None, "2", noon, None, 1)]
+    contents = {TIMED_ORDERS: orders, TIMED_ORDER_ITEMS: frame(spark, TIMED_ORDER_ITEMS, items)}
+    stored = {CUSTOMERS: frame(spark, CUSTOMERS, []), PRODUCTS: frame(spark, PRODUCTS, [("A",)])}
+    assert count_violations(contents, stored) == {
         "timed_orders.repeated": 2,
         "timed_orders.null_key": 1,
-    }
-    items = frame(spark, TIMED_ORDER_ITEMS, items)
-    assert count_violations(TIMED_ORDER_ITEMS, items, {TIMED_ORDERS: orders}) == {
+        "timed_order_items.repeated": 2,
+        "timed_order_items.null_key": 1,
         "timed_order_items.quantity_not_zero": 1,
         "timed_order_items.item_order_time": 1,
+        "timed_order_items.item_product": 1,
     }

@@ -7,11 +7,16 @@ import pytest
 
 from tests.support.compare import rows
 from tests.support.files import HEADER
-from tests.support.samples import LEDGER, staged_lines
+from tests.support.samples import LEDGER, clean_lines, staged_lines
 from tests.support.stops import stopped_after
+from tillhouse.functions.dates import ANY_FORM
+from tillhouse.jobs.archive import reload_archive
+from tillhouse.jobs.ranged_orders import reload_ranged_orders
 from tillhouse.jobs.runs import extract_afresh, migrate, run_from_files
 from tillhouse.jobs.staging import stage_files
+from tillhouse.jobs.star import rebuild_and_report
 from tillhouse.operators.constraints import IntegrityError
+from tillhouse.queries.reports import top_products_by_revenue
 from tillhouse.tables import (
     CLEAN,
     FACT_SALES,
@@ -19,6 +24,7 @@ from tillhouse.tables import (
     ORDERS,
     PRODUCTS,
     QUARANTINE,
+    REFUSED_ARCHIVE_LINES,
     REJECTED,
     RETURNS,
     STAGED,
@@ -119,3 +125,59 @@ def test_migration_sets_aside_what_fits_no_range_unless_strict(spark, warehouse)
         (1002, "undated"),
         (1003, "out_of_range"),
     ]
+
+
+def test_a_run_after_a_migration_keeps_the_history_in_the_star(
+    spark, open_warehouse, ledger_folder, landing
+):
+    stage_files(open_warehouse(), ledger_folder)
+    history = report(migrate(open_warehouse()), "monthly_revenue_trend")
+    later = "700001,20002,MUG,8,8/1/2011 9:00,9.0,12001,France\n700002,NEW,,1,,1.0,12003,Spain"
+    (landing / "ledger.csv").write_text(f"{HEADER}\n{later}")
+
+    warehouse = open_warehouse()
+    run = run_from_files(warehouse, ledger_folder, "daily")
+    assert report(run, "monthly_revenue_trend") == sorted([*history, (2011, 8, Decimal(10))])
+    assert (run.load.first_key, run.load.new_order_items, run.load.new_products) == (1010, 1, 1)
+    assert rows(warehouse.read(QUARANTINE).select("invoiceno", "fault")) == [("700002", "undated")]
+    assert rebuild_and_report(open_warehouse()).fact_table_rows == 8
+    assert ("MUG", 13, Decimal("15.13")) in rows(top_products_by_revenue(spark, warehouse.root))
+    with pytest.raises(ValueError, match="replace what loads have stored"):
+        migrate(warehouse)
+
+
+def test_a_migration_reads_the_spellings_that_it_is_given(spark, warehouse):
+    texts = ["2/3/2011 4:05", "2011-02-03", "2011-02-03 10:00", "2011-02-03T11:00:07", "2011-02-30"]
+    warehouse.replace(STAGED, staged_lines(spark, *({"invoicedate": text} for text in texts)))
+    migrate(warehouse, date_forms=ANY_FORM)
+    stored = rows(warehouse.read(TIMED_ORDERS).select("invoicedate"))
+    assert stored == [(datetime(2011, 2, 3, *time),) for time in ((), (4, 5), (10,), (11, 0, 7))]
+
+
+def test_a_full_reload_checks_the_lengths_and_references_of_the_timed_tables(spark, warehouse):
+    with pytest.raises(IntegrityError) as refusal:
+        reload_ranged_orders(warehouse, clean_lines(spark, {"stockcode": "K" * 51}), waived=())
+    assert list(refusal.value.violations) == [
+        "timed_order_items.item_product",
+        "timed_order_items.stockcode_fits",
+        "timed_orders.order_customer",
+    ]
+
+
+def test_archived_sales_of_unknown_customers_are_refused(warehouse, ledger_folder):
+    with pytest.raises(IntegrityError, match="unknown_customer"):
+        reload_archive(warehouse, ledger_folder, strict=True)
+    assert not warehouse.holds(TIMED_ORDERS)
+    reload_archive(warehouse, ledger_folder)
+    assert warehouse.read(REFUSED_ARCHIVE_LINES).count() == 7
+
+
+def test_huge_numbers_in_files_are_kept_wherever_they_fit(open_warehouse, landing):
+    lines = ["1,A,,1,,1.5,1e14,Aland", "2,B,,1,,1e14,7,Aland", "3,C,,1,,2.5,7,Aland"]
+    (landing / "ledger.csv").write_text("\n".join([HEADER, *lines]))
+    extracted, loaded = open_warehouse("extracted"), open_warehouse("loaded")
+    extract_afresh(extracted, str(landing))
+    clean = extracted.read(CLEAN).select("transaction_id", "unitprice", "customerid")
+    assert rows(clean) == [(1000, 1.5, 10**14), (1001, 1e14, 7), (1002, 2.5, 7)]
+    assert run_from_files(loaded, str(landing), "first").star.fact_table_rows == 3
+    assert [price for *_, price in rows(loaded.read(PRODUCTS))] == [1.5, None, 2.5]

@@ -6,6 +6,8 @@ from tests.support.compare import rows
 from tests.support.files import HEADER
 from tests.support.workbooks import workbook, workbook_of_xml
 from tillhouse.jobs.staging import stage_files
+from tillhouse.plans.load_risks import outdated_csv_files
+from tillhouse.sources.files import list_files
 from tillhouse.sources.workbooks import scan_workbook_folder
 from tillhouse.sources.xlsx import BrokenWorkbook, read_first_sheet
 from tillhouse.tables import SOURCE_FILES, STAGED
@@ -100,13 +102,47 @@ def test_workbooks_are_converted_once_and_half_conversions_again(warehouse, land
     converted = tmp_path / "warehouse" / "converted"
     (landing / "first.xlsx").write_bytes(ledger("1"))
     stage_files(warehouse, str(landing))
-    written_at = (converted / "first.csv").stat().st_mtime_ns
+    (first,) = converted.iterdir()
+    written_at = first.stat().st_mtime_ns
 
     (landing / "second.xlsx").write_bytes(ledger("2", "3"))
     (converted / ".0123.partial").write_text(f"{HEADER}\n2")
-    (converted / "withdrawn.csv").write_text(f"{HEADER}\n4")
+    # A link to itself, which can't be opened, stands for an old conversion.
+    (converted / "withdrawn.csv").symlink_to("withdrawn.csv")
     stage_files(warehouse, str(landing))
 
-    assert (converted / "first.csv").stat().st_mtime_ns == written_at
+    assert first.stat().st_mtime_ns == written_at
     assert staged_invoices(warehouse) == ["1", "2", "3"]
     assert sorted(file.name for file in landing.iterdir()) == ["first.xlsx", "second.xlsx"]
+
+
+def test_a_workbook_never_gets_the_lines_of_another_of_its_name(warehouse, tmp_path):
+    for folder, invoice in (("monday", "1"), ("tuesday", "2"), ("tuesday", "corrected")):
+        (tmp_path / folder).mkdir(exist_ok=True)
+        (tmp_path / folder / "sales.xlsx").write_bytes(ledger(invoice))
+        stage_files(warehouse, str(tmp_path / folder))
+        assert staged_invoices(warehouse) == [invoice]
+
+
+def test_staging_reads_large_files_in_pieces_and_lists_what_is_no_source(warehouse, landing):
+    invoices = list(map(str, range(200)))
+    (landing / "1.csv").write_text("\n".join([HEADER, *invoices]))
+    (landing / "2.xlsx").write_bytes(ledger("last"))
+    (landing / "3.CSV").write_text(HEADER)
+    (landing / "older").mkdir()
+    assert stage_files(warehouse, str(landing), piece_bytes=200).skipped_files == 2
+    assert staged_invoices(warehouse) == [*invoices, "last"]
+    skipped = warehouse.read(SOURCE_FILES).dropna(subset="problem").select("source")
+    assert rows(skipped) == [("3.CSV",), ("older",)]
+
+
+def test_only_sources_with_both_files_are_opened_to_compare_them(spark, landing):
+    (landing / "both.xlsx").write_bytes(ledger("1", "2"))
+    (landing / "both.csv").write_text(f"{HEADER}\n1")
+    alone = [landing / "a.xlsx", landing / "b.csv"]
+    for file in alone:
+        file.write_bytes(ledger("3"))
+    listing = list_files(spark, str(landing))
+    for file in alone:
+        file.unlink()
+    assert rows(outdated_csv_files(listing)) == [("both", 1, 2, 1)]

@@ -5,32 +5,36 @@ import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
-from dataclasses import is_dataclass
-from datetime import date
+from dataclasses import is_dataclass, replace
+from datetime import date, datetime
 from pathlib import Path
 from pprint import pprint
 
 from pyspark.sql import DataFrame
 
-from tillhouse.functions.dates import ISO_OR_SLASHED
+from tillhouse.functions.dates import DATE_FORMS, DateForm
+from tillhouse.functions.ranges import DateRange
+from tillhouse.jobs import layouts
+from tillhouse.jobs.archive import reload_archive
 from tillhouse.jobs.batches import LoadOptions, load_deliveries
-from tillhouse.jobs.layouts import compact, lay_out_lookups
 from tillhouse.jobs.normalise import normalise
 from tillhouse.jobs.reporting import STANDARD_REPORTS, run_sql
-from tillhouse.jobs.runs import migrate, run_from_files
+from tillhouse.jobs.runs import FROM_FILES, migrate, run_from_files
 from tillhouse.jobs.staging import stage_files
 from tillhouse.jobs.star import rebuild_and_report
 from tillhouse.jobs.transform import transform
 from tillhouse.jobs.uploads import load_uploads
+from tillhouse.jobs.withdrawal import withdraw_batch
 from tillhouse.operators.constraints import IntegrityError
 from tillhouse.queries import find_queries
 from tillhouse.session import build_session
 from tillhouse.sources.csv_files import export_csv
-from tillhouse.sources.jdbc import Database
+from tillhouse.sources.jdbc import Database, with_read_slice
 from tillhouse.streaming.deliveries import read_deliveries
+from tillhouse.streaming.landed import keep_landed_files_loaded
 from tillhouse.streaming.lines import pass_on_distinct, route_to_folders
 from tillhouse.streaming.tables import keep_daily_revenue, keep_latest_products, keep_loaded
-from tillhouse.tables import ALL_TABLES
+from tillhouse.tables import ALL_TABLES, STAGED, UPLOADS
 from tillhouse.warehouse import Warehouse
 
 _TABLES = {str(table): table for table in ALL_TABLES}
@@ -41,11 +45,19 @@ _DATABASE_WRITES = {
     "append": Database.append,
 }
 _STREAMS = {
-    "load": keep_loaded,
+    "load": lambda *place, date_forms: keep_loaded(*place, LoadOptions(date_forms=date_forms)),
     "daily-revenue": keep_daily_revenue,
     "latest-products": keep_latest_products,
 }
 _FORWARDERS = {"routed": route_to_folders, "distinct": pass_on_distinct}
+
+
+def _date_forms(names: str) -> list[DateForm]:
+    if unknown := set(names.split(",")) - {"all", *DATE_FORMS}:
+        raise argparse.ArgumentTypeError(f"unknown spelling: {', '.join(sorted(unknown))}")
+    return [form for name, form in DATE_FORMS.items() if {name, "all"} & set(names.split(","))]
+
+
 _ARGUMENTS = {
     "landing": {"help": "folder of .csv and .xlsx files"},
     "lines": {"help": "folder of Parquet files of raw lines"},
@@ -61,16 +73,31 @@ _ARGUMENTS = {
     "--param": {"action": "append", "default": [], "nargs": 2, "metavar": ("NAME", "VALUE")},
     "--output": {"help": "a new folder for all result rows, as Parquet"},
     "--mode": {"choices": _DATABASE_WRITES, "default": "refill"},
-    "--split-by": {"required": True, "help": "an integer column by which to read in parallel"},
+    "--plain": {"action": "store_true", "help": "leave out the column by which imports split it"},
+    "--split-by": {"help": "an integer column by which to read a table that publish didn't write"},
     "--batch-id": {"required": True, "help": "repeat it to retry without loading twice"},
     "--load-date": {"type": date.fromisoformat, "help": "the day of the delivery"},
     "--strict": {"action": "store_true", "help": "fail on faulty lines instead of carrying on"},
+    "--date-forms": {
+        "type": _date_forms,
+        "default": "iso,slashed",
+        "help": f"accepted spellings: all, or some of {','.join(DATE_FORMS)} (%(default)s)",
+    },
+    "--extend-star": {"action": "store_true", "help": "add to the star as part of the load"},
+    "--reversible": {"action": "store_true", "help": "keep what it takes to withdraw batches"},
+    "batch_id": {"help": "as in audit.batch_log"},
+    "customerid": {"type": int},
+    "invoiceno": {},
+    "stockcode": {},
+    "start": {"type": datetime.fromisoformat, "help": "the period's first moment"},
+    "end": {"type": datetime.fromisoformat, "help": "the first moment after it"},
 }
+_LOAD_OPTIONS = ["--strict", "--date-forms", "--extend-star", "--reversible"]
 
 
-def _run(warehouse, landing, batch_id, strict):
-    """stage, clean and load the landed files, rebuild the star and run the reports"""
-    return run_from_files(warehouse, landing, batch_id, strict=strict)
+def _run(warehouse, landing, batch_id, **options):
+    """stage, clean and load the landed files, refresh the star and run the reports"""
+    return run_from_files(warehouse, landing, batch_id, replace(FROM_FILES, **options))
 
 
 def _stage(warehouse, landing, load_date):
@@ -78,9 +105,9 @@ def _stage(warehouse, landing, load_date):
     return stage_files(warehouse, landing, load_date=load_date)
 
 
-def _transform(warehouse, strict):
+def _transform(warehouse, **options):
     """clean the staging table into sales, returns and rejected lines"""
-    return transform(warehouse, strict=strict, date_forms=ISO_OR_SLASHED)
+    return transform(warehouse, **options)
 
 
 def _normalise(warehouse):
@@ -93,24 +120,40 @@ def _star(warehouse):
     return rebuild_and_report(warehouse)
 
 
-def _migrate(warehouse, strict):
+def _migrate(warehouse, **options):
     """load the staging table into an empty warehouse, with orders stored by date range"""
-    return migrate(warehouse, strict=strict)
+    return migrate(warehouse, **options)
+
 
+def _reload_archive(warehouse, landing, **options):
+    """replace the range-stored orders and items with the sales of archived ledgers"""
+    return reload_archive(warehouse, landing, **options)
 
-def _backfill(warehouse, lines, strict):
+
+def _backfill(warehouse, lines, **options):
     """load many daily deliveries as if day by day"""
-    return load_deliveries(warehouse, warehouse.spark.read.parquet(lines), LoadOptions(strict))
+    deliveries = STAGED.admit(warehouse.spark.read.parquet(lines))
+    return load_deliveries(warehouse, deliveries, LoadOptions(**options))
 
 
 def _uploads(warehouse, lines, batch_id):
     """load hand-made uploads, each whole or not at all"""
-    return load_uploads(warehouse, warehouse.spark.read.parquet(lines), batch_id)
+    return load_uploads(warehouse, UPLOADS.admit(warehouse.spark.read.parquet(lines)), batch_id)
+
+
+def _withdraw(warehouse, batch_id):
+    """take a batch back out, as if it had never come"""
+    return withdraw_batch(warehouse, batch_id)
+
+
+def _follow(warehouse, landing, **options):
+    """load the CSV files that have landed since this command last ran"""
+    return keep_landed_files_loaded(warehouse, landing, LoadOptions(**options))
 
 
-def _stream(warehouse, stream, lines):
+def _stream(warehouse, stream, lines, **options):
     """process the deliveries that have arrived since this stream last ran"""
-    return _STREAMS[stream](warehouse, read_deliveries(warehouse.spark, lines))
+    return _STREAMS[stream](warehouse, read_deliveries(warehouse.spark, lines), **options)
 
 
 def _forward(warehouse, kind, lines, folder):
@@ -134,31 +177,57 @@ def _export(warehouse, table, folder):
     return export_csv(warehouse.read(_TABLES[table]), folder)
 
 
-def _query(warehouse, query, output):
+def _query(warehouse, query):
     """run a named audit, report or model, or try out a job without changing the warehouse"""
-    rows = _QUERIES[query](warehouse.spark, warehouse.root)
-    return rows.write.parquet(output) if output else rows
+    return _QUERIES[query](warehouse.spark, warehouse.root)
 
 
-def _publish(warehouse, table, connection, name, mode):
+def _publish(warehouse, table, connection, name, mode, plain):
     """write a table to a relational database"""
-    return _DATABASE_WRITES[mode](_database(connection), name, warehouse.read(_TABLES[table]))
+    rows = warehouse.read(_TABLES[table])
+    sliced = with_read_slice(rows, _TABLES[table].key or rows.columns)
+    return _DATABASE_WRITES[mode](_database(connection), name, rows if plain else sliced)
 
 
 def _import(warehouse, table, connection, name, split_by):
     """replace a table with the rows of one in a relational database"""
     rows = _database(connection).read(warehouse.spark, name, split_by)
-    return warehouse.replace(_TABLES[table], rows)
+    return warehouse.replace(_TABLES[table], _TABLES[table].admit(rows))
 
 
 def _lay_out(warehouse):
     """refresh the copies of orders, items and products that serve lookups"""
-    return lay_out_lookups(warehouse)
+    return layouts.lay_out_lookups(warehouse)
+
+
+def _customer(warehouse, customerid):
+    """look up a customer's orders with their lines"""
+    return layouts.lines_of_customer(warehouse, customerid)
+
+
+def _period(warehouse, start, end):
+    """look up the orders of a period"""
+    return layouts.orders_of_dates(warehouse, DateRange("period", start, end))
+
+
+def _product(warehouse, stockcode):
+    """look up a product"""
+    return layouts.product_of_code(warehouse, stockcode)
+
+
+def _items(warehouse, invoiceno, stockcode):
+    """look up the lines of one product on one invoice"""
+    return layouts.items_of_invoice_product(warehouse, invoiceno, stockcode)
+
+
+def _invoice_totals(warehouse):
+    """total every invoice from the bucketed copies"""
+    return layouts.totals_per_invoice(warehouse)
 
 
 def _compact(warehouse, table):
     """merge the small files that appends have left in a table"""
-    return compact(warehouse, _TABLES[table])
+    return layouts.compact(warehouse, _TABLES[table])
 
 
 def _superseded(warehouse):
@@ -168,23 +237,31 @@ def _superseded(warehouse):
 
 
 _COMMANDS: dict[str, tuple[Callable, list[str]]] = {
-    "run": (_run, ["landing", "--batch-id", "--strict"]),
+    "run": (_run, ["landing", "--batch-id", *_LOAD_OPTIONS]),
     "stage": (_stage, ["landing", "--load-date"]),
-    "transform": (_transform, ["--strict"]),
+    "transform": (_transform, ["--strict", "--date-forms"]),
     "normalise": (_normalise, []),
     "star": (_star, []),
-    "migrate": (_migrate, ["--strict"]),
-    "backfill": (_backfill, ["lines", "--strict"]),
-    "uploads": (_uploads, ["lines", "--batch-id"]),
-    "stream": (_stream, ["stream", "lines"]),
-    "forward": (_forward, ["kind", "lines", "folder"]),
-    "report": (_report, ["report"]),
-    "sql": (_sql, ["statement", "--param"]),
+    "migrate": (_migrate, ["--strict", "--date-forms"]),
+    "reload-archive": (_reload_archive, ["landing", "--strict", "--date-forms", "--output"]),
+    "backfill": (_backfill, ["lines", *_LOAD_OPTIONS, "--output"]),
+    "uploads": (_uploads, ["lines", "--batch-id", "--output"]),
+    "withdraw": (_withdraw, ["batch_id", "--output"]),
+    "follow": (_follow, ["landing", *_LOAD_OPTIONS]),
+    "stream": (_stream, ["stream", "lines", "--date-forms"]),
+    "forward": (_forward, ["kind", "lines", "folder", "--output"]),
+    "report": (_report, ["report", "--output"]),
+    "sql": (_sql, ["statement", "--param", "--output"]),
     "export": (_export, ["table", "folder"]),
     "query": (_query, ["query", "--output"]),
-    "publish": (_publish, ["table", "connection", "name", "--mode"]),
+    "publish": (_publish, ["table", "connection", "name", "--mode", "--plain"]),
     "import": (_import, ["table", "connection", "name", "--split-by"]),
     "lay-out": (_lay_out, []),
+    "customer": (_customer, ["customerid", "--output"]),
+    "period": (_period, ["start", "end", "--output"]),
+    "product": (_product, ["stockcode", "--output"]),
+    "items": (_items, ["invoiceno", "stockcode", "--output"]),
+    "invoice-totals": (_invoice_totals, ["--output"]),
     "compact": (_compact, ["table"]),
     "superseded": (_superseded, []),
 }
@@ -215,14 +292,16 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
     action, _ = _COMMANDS[options.pop("command")]
-    shown_rows = options.pop("show")
+    shown_rows, output = options.pop("show"), options.pop("output", None)
     warehouse = Warehouse(build_session(), options.pop("warehouse"), options.pop("prefix"))
     try:
         result = action(warehouse, **options)
     except IntegrityError as refusal:
         print(refusal, file=sys.stderr)
         return 1
-    if isinstance(result, DataFrame):
+    if output:
+        result.write.parquet(output)
+    elif isinstance(result, DataFrame):
         result.show(shown_rows, truncate=False)
     elif is_dataclass(result):
         pprint(result, width=100)

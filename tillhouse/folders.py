@@ -76,6 +76,18 @@ class Versions:
         self._made_here.append(version)
         return version
 
+    def adopt(self, written: str) -> int:
+        """Begin a new version that holds the files of the folder ``written``, if there is one."""
+        if not exists(self._spark, written):
+            return self.begin()
+        version = max(self._newest_first(), default=0) + 1
+        make(self._spark, self._folder)
+        file_system, source = _resolve(self._spark, written)
+        if not file_system.rename(source, _resolve(self._spark, self.location(version))[1]):
+            raise OSError(f"{written} couldn't become {self.location(version)}")
+        self._made_here.append(version)
+        return version
+
     def publish(self, version: int) -> None:
         """Make ``version`` current, and remove older versions that this object itself began."""
         file_system, marker = _resolve(self._spark, f"{self.location(version)}/{self._MARKER}")

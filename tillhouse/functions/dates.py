@@ -1,6 +1,7 @@
 """Reading invoice timestamps and describing dates. Nothing here depends on a time zone."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,13 +13,13 @@ WEEKDAY_WIDTH = 9
 
 # Spark's lenient parser returns zoned timestamps and its cast accepts many spellings, so a
 # pattern fixes the spelling and the cast decides whether the day and the hour exist.
-_ISO = r"^(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
+_ISO_DAY = r"^(?!0000)\d{4}-\d\d-\d\d"
 _SLASHED = r"^(\d\d?)/(\d\d?)/((?!0000)\d{4}) (\d\d?):(\d\d)\z"
 
 
 def iso_timestamp(text: Column) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` as a timestamp without zone; null for any other text."""
-    return F.when(text.rlike(_ISO), text.try_cast("timestamp_ntz"))
+    return _day_and(r" \d\d:\d\d:\d\d", text)
 
 
 def slashed_timestamp(text: Column) -> Column:
@@ -27,6 +28,19 @@ def slashed_timestamp(text: Column) -> Column:
     return F.when(text.rlike(_SLASHED), reordered.try_cast("timestamp_ntz"))
 
 
+def _day_and(time_pattern: str, text: Column) -> Column:
+    return F.when(text.rlike(rf"{_ISO_DAY}{time_pattern}\z"), text.try_cast("timestamp_ntz"))
+
+
+# The spellings that jobs can be told to accept. A day without a time stands for its midnight.
+DATE_FORMS: Mapping[str, DateForm] = {
+    "iso": iso_timestamp,
+    "slashed": slashed_timestamp,
+    "iso-t": partial(_day_and, r"T\d\d:\d\d:\d\d"),
+    "iso-minutes": partial(_day_and, r" \d\d:\d\d"),
+    "iso-day": partial(_day_and, ""),
+}
+ANY_FORM = tuple(DATE_FORMS.values())
 ISO_ONLY = (iso_timestamp,)
 ISO_OR_SLASHED = (iso_timestamp, slashed_timestamp)
 

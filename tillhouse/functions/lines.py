@@ -24,9 +24,10 @@ def goes_to(*destinations: str) -> Column:
     return F.col("destination").isin(*destinations)
 
 
-def has_overlong_text() -> Column:
-    """Whether the invoice number, stock code or country is longer than its column allows."""
-    return F.expr(" OR ".join(f"length({name}) > {limit}" for name, limit in TEXT_LIMITS.items()))
+def has_overlong_text(*columns: str) -> Column:
+    """Whether one of ``columns``, by default of all that have a limit, is longer than allowed."""
+    tests = (f"length({name}) > {TEXT_LIMITS[name]}" for name in columns or TEXT_LIMITS)
+    return F.expr(" OR ".join(tests))
 
 
 def load_fault() -> Column:

@@ -37,10 +37,15 @@ ORDER_RANGES = (
 )
 
 
-def range_name(column: str, ranges: Sequence[DateRange]) -> Column:
-    """The name of the range that holds the timestamp in ``column``; null if none does."""
+def refuse_overlaps(ranges: Sequence[DateRange]) -> None:
+    """Raise ``ValueError`` if a timestamp could lie in two of the ranges."""
     for earlier, later in pairwise(sorted(ranges, key=lambda span: (span.start, span.end))):
         if earlier.end > later.start:
             raise ValueError(f"Ranges {earlier.name} and {later.name} overlap")
+
+
+def range_name(column: str, ranges: Sequence[DateRange]) -> Column:
+    """The name of the range that holds the timestamp in ``column``; null if none does."""
+    refuse_overlaps(ranges)
     names = (F.when(span.contains(column), span.name) for span in ranges)
     return F.coalesce(*names, F.lit(None).cast("string"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.jobs.keys import next_key
 from tillhouse.jobs.normalise import NewRows
-from tillhouse.plans.profiling import destination_counts
+from tillhouse.operators.numbering import RowIndex
 from tillhouse.runtime import materialise_measured, union_all
 from tillhouse.tables import BATCH_LOG, NORMALISED
 from tillhouse.warehouse import Warehouse
@@ -37,9 +37,10 @@ class Reservation:
         return self.batches.where("NOT done")
 
 
-def reserve_keys(warehouse: Warehouse, routed: DataFrame) -> Reservation:
+def reserve_keys(warehouse: Warehouse, index: RowIndex) -> Reservation:
     """Give logged batches their range back, and new ones the next free ranges in id order."""
-    counted = routed.groupBy("batch_id").agg(*destination_counts(["rejected", "returns", "clean"]))
+    counts = (F.sum(name).alias(name) for name in ("staged", "rejected", "returns", "clean"))
+    counted = index.words.groupBy("batch_id").agg(*counts)
     needed = F.col("staged") - F.col("rejected")
     logged = (
         warehouse.read(BATCH_LOG)

@@ -9,15 +9,17 @@ the outcome of loading them one after another in the order of their ids.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.amounts import usable_number
 from tillhouse.functions.dates import ISO_ONLY, DateForm
 from tillhouse.functions.lines import goes_to, load_fault
+from tillhouse.grain import Grain
 from tillhouse.jobs.batch_log import (
     OUTCOMES,
     Reservation,
@@ -26,20 +28,29 @@ from tillhouse.jobs.batch_log import (
     log_started,
     reserve_keys,
 )
+from tillhouse.jobs.layouts import extend_lookups
 from tillhouse.jobs.normalise import NewRows, append_new_rows, checked_new_rows
+from tillhouse.jobs.star import extend_star
 from tillhouse.jobs.transform import save_sales_and_returns
+from tillhouse.jobs.withdrawal import record_added_keys
 from tillhouse.operators.constraints import refuse_if_any
 from tillhouse.operators.merge import absent_rows, within_span_of
 from tillhouse.operators.skew import join_side
-from tillhouse.plans.cleaning import key_lines, route_lines, type_lines
+from tillhouse.plans.cleaning import (
+    index_lines,
+    key_lines,
+    route_lines,
+    type_lines,
+    with_source_file,
+)
 from tillhouse.runtime import in_parallel, scratch_table, shuffle_partitions
 from tillhouse.tables import (
     BATCH_LOG,
     ITEM_ORIGINS,
-    NORMALISED,
     QUARANTINE,
     REJECTED,
     RETURN_ARCHIVE,
+    SALE_ARCHIVE,
     Table,
 )
 from tillhouse.warehouse import Warehouse
@@ -53,14 +64,20 @@ class LoadOptions:
 
     ``strict`` refuses the whole load for an unreadable date or a faulty sale; otherwise such dates
     become null and such sales are quarantined. ``keep_clean`` also replaces the clean and returns
-    tables, and ``keep_origins`` records which staged line each item came from. ``batch_order``
-    names the integer column that tells which batch sold a product first.
+    tables, and ``keep_origins`` records which staged line each item came from. ``extend_star``
+    keeps the star current as part of the load. ``reversible`` keeps what it takes to withdraw this
+    batch or an earlier one. ``batch_order`` names the integer column that tells which batch sold a
+    product first. For ``limit_numbers``, see ``route_lines``; a price that is too large for the
+    product table is stored there as null.
     """
 
     strict: bool = False
     date_forms: Sequence[DateForm] = ISO_ONLY
     keep_clean: bool = False
     keep_origins: bool = False
+    extend_star: bool = False
+    reversible: bool = False
+    limit_numbers: bool = True
     batch_order: str = "first_key"
 
 
@@ -119,50 +136,61 @@ def _logged_summary(warehouse: Warehouse, batch_id: str) -> BatchSummary | None:
 
 def _load_pending(warehouse: Warehouse, staged: DataFrame, options: LoadOptions) -> DataFrame:
     """Load those of the lines' batches that aren't done, and return all their batches."""
-    routed = route_lines(staged)
-    reservation = reserve_keys(warehouse, routed)
+    routed = route_lines(staged, limit_numbers=options.limit_numbers)
+    index = index_lines(routed, ["batch_id"])
+    reservation = reserve_keys(warehouse, index)
     if not reservation.pending_count:
         return reservation.batches
 
-    lines = _pending_lines(routed, reservation)
-    typed = type_lines(key_lines(lines, F.col("first_key"), ["batch_id"]), options.date_forms)
+    grain, lines = Grain.of(warehouse), _pending_lines(routed, reservation)
+    typed = type_lines(key_lines(lines, index, F.col("first_key")), options.date_forms)
+    judged = grain.placed(typed).withColumn("fault", F.when(goes_to("clean"), grain.fault()))
     with scratch_table(
-        typed.withColumn("fault", F.when(goes_to("clean"), load_fault())).drop("load_date"),
+        judged.drop("load_date"),
         unreadable_dates=F.count_if("unreadable_date"),
         faulty_sales=F.count("fault"),
     ) as (keyed, flaws):
         if options.strict:
             refuse_if_any(flaws)
         quarantined = NewRows(keyed.where("fault IS NOT NULL"), flaws["faulty_sales"])
-        rejected = lines.where(goes_to("rejected"))
-        _check_and_store(warehouse, reservation, options, keyed, rejected, quarantined)
+        # A sale that only lacks a date for its order still supplies its customer and product.
+        sales = keyed.where(goes_to("clean") & F.isnull(load_fault()))
+        sales = sales.withColumn("unitprice", usable_number("unitprice"))
+        new = checked_new_rows(warehouse, sales, grain.tables, ["batch_id"], options.batch_order)
+        log_started(warehouse, reservation, dict(zip(OUTCOMES, [quarantined, *new.values()])))
+
+        audited = {
+            REJECTED: lines.where(goes_to("rejected")),
+            RETURN_ARCHIVE: keyed.where(goes_to("returns")),
+        }
+        if quarantined.row_count:
+            audited[QUARANTINE] = quarantined.rows
+        _store(warehouse, reservation, options, sales, new, audited)
+        if options.keep_clean:
+            save_sales_and_returns(warehouse, keyed)
     log_done(warehouse, reservation)
     return reservation.batches
 
 
-def _check_and_store(
+def _store(
     warehouse: Warehouse,
     reservation: Reservation,
     options: LoadOptions,
-    keyed: DataFrame,
-    rejected: DataFrame,
-    quarantined: NewRows,
+    sales: DataFrame,
+    new: Mapping[Table, NewRows],
+    audited: dict[Table, DataFrame],
 ) -> None:
-    """Check the rows to add, log the batches as started, and only then write their lines."""
-    sales = keyed.where(goes_to("clean") & F.isnull("fault"))
-    checked = checked_new_rows(warehouse, sales, NORMALISED, ["batch_id"], options.batch_order)
-    added = {f"new_{table.name}": new for table, new in checked.items()}
-    log_started(warehouse, reservation, {"quarantined": quarantined, **added})
-
-    audited = {REJECTED: rejected, RETURN_ARCHIVE: keyed.where(goes_to("returns"))}
-    if quarantined.row_count:
-        audited[QUARANTINE] = quarantined.rows
+    """Write the checked ``new`` rows and the ``audited`` lines, and then what derives from them."""
     if options.keep_origins:
-        audited[ITEM_ORIGINS] = sales
+        audited[ITEM_ORIGINS] = sales.where("fault IS NULL")
+    if options.reversible:
+        audited[SALE_ARCHIVE] = sales
+        record_added_keys(warehouse, {table: own.rows for table, own in new.items()})
     writes = [partial(_set_aside, warehouse, reservation, *entry) for entry in audited.items()]
-    if options.keep_clean:
-        writes.append(partial(save_sales_and_returns, warehouse, keyed))
-    in_parallel(warehouse.spark, partial(append_new_rows, warehouse, checked), *writes)
+    in_parallel(warehouse.spark, partial(append_new_rows, warehouse, new), *writes)
+    extend_lookups(warehouse, sales)
+    if options.extend_star:
+        extend_star(warehouse, sales)
 
 
 def _pending_lines(routed: DataFrame, reservation: Reservation) -> DataFrame:
@@ -176,11 +204,12 @@ def _set_aside(
     warehouse: Warehouse, reservation: Reservation, table: Table, lines: DataFrame
 ) -> None:
     """Append lines under their batch, except those that a stopped attempt wrote already."""
+    lines = with_source_file(lines)
     if reservation.resumed_count:
         written = within_span_of(warehouse.read(table), reservation.pending, "batch_id")
-        lines = absent_rows(lines, written, ["batch_id", table.line_key])
+        lines = absent_rows(lines, written, ["batch_id", *table.line_key])
     if reservation.pending_count > 1:
         # Even ranges give a small batch a single file, and spread a large one over many tasks.
         tasks = shuffle_partitions(warehouse.spark)
-        lines = lines.repartitionByRange(tasks, "batch_id", table.line_key)
+        lines = lines.repartitionByRange(tasks, "batch_id", *table.line_key)
     warehouse.append(table, lines)

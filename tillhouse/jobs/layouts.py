@@ -6,7 +6,7 @@ Every sort ends in the table's key, which lets a hot value spread over several f
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -14,11 +14,15 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.amounts import line_revenue, money_sum
 from tillhouse.functions.dates import month_start
-from tillhouse.functions.ranges import ORDER_RANGES, DateRange, range_name
-from tillhouse.operators.skew import HOT_KEY_MIN_ROWS, hot_keys
-from tillhouse.runtime import in_parallel, map_in_parallel
+from tillhouse.functions.ranges import ORDER_RANGES, DateRange
+from tillhouse.grain import Grain, read_per_invoice, read_ranges, record_ranges
+from tillhouse.operators.merge import absent_rows, key_spans, within_span_of
+from tillhouse.operators.skew import HOT_KEY_MIN_ROWS, hot_keys, join_side
+from tillhouse.runtime import in_parallel, map_in_parallel, materialise
 from tillhouse.tables import (
     ITEMS_BY_INVOICE,
+    LAYOUT_RANGES,
+    LAYOUT_SETTINGS,
     ORDER_ITEMS,
     ORDERS,
     ORDERS_BY_CUSTOMER,
@@ -28,95 +32,153 @@ from tillhouse.tables import (
     PRODUCTS_BY_CODE,
     Table,
 )
-from tillhouse.warehouse import Warehouse
+from tillhouse.warehouse import Draft, Warehouse
 
 log = logging.getLogger(__name__)
 
 _ITEMS_PER_BUCKET = 20_000_000
 _MAX_BUCKETS = 100_000
+_MAX_LISTED_INVOICES = 200
+_SORT_ORDERS = {
+    ORDERS_BY_CUSTOMER: ("month_start", "customerid", "invoicedate", "invoiceno"),
+    ORDERS_BY_RANGE: ("range_name", "invoicedate", "invoiceno"),
+    ITEMS_BY_INVOICE: ("invoiceno", "stockcode", "transaction_id"),
+    PRODUCTS_BY_CODE: ("stockcode",),
+}
 
 
 def compact(warehouse: Warehouse, table: Table) -> int:
     """Rewrite the many small files that appends leave as few large ones, sorted by the key."""
-    key = table.key or ([table.line_key] if table.line_key else table.columns)
+    key = table.key or table.line_key or table.columns
     order = [table.partition_by, *key] if table.partition_by else list(key)
     return warehouse.replace(table, _clustered(warehouse.read(table), order))
 
 
 def lay_out_lookups(warehouse: Warehouse) -> None:
-    """Refresh all copies that serve lookups. They don't follow later loads by themselves."""
-    jobs = (
-        lay_out_orders_by_customer,
-        lay_out_orders_by_range,
-        lay_out_items_by_invoice,
-        lay_out_products_by_code,
-    )
+    """Write all copies that serve lookups. From then on, loads add their rows to them."""
+    map_in_parallel(warehouse.spark, lambda job: job(warehouse), _layout_jobs().values())
+
+
+def refresh_lookups(warehouse: Warehouse) -> None:
+    """Write those copies anew that have been laid out, after stored rows changed or went."""
+    jobs = (job for table, job in _layout_jobs().items() if warehouse.holds(table))
     map_in_parallel(warehouse.spark, lambda job: job(warehouse), jobs)
 
 
+def extend_lookups(warehouse: Warehouse, lines: DataFrame) -> None:
+    """After a load of ``lines``, append its rows to those copies that have been laid out.
+
+    Only stored rows that a copy lacks are added, so a repeat adds nothing and no file is rewritten.
+    """
+    if not any(map(warehouse.holds, _layout_jobs())):
+        return
+    spans = key_spans(lines, "invoiceno", "transaction_id", "stockcode")
+    tables = (ORDERS, ORDER_ITEMS, PRODUCTS)
+    stored = dict(zip(tables, read_per_invoice(warehouse, *tables)))
+    sources = {
+        ORDERS_BY_CUSTOMER: ORDERS,
+        ORDERS_BY_RANGE: ORDERS,
+        ITEMS_BY_INVOICE: ORDER_ITEMS,
+        PRODUCTS_BY_CODE: PRODUCTS,
+    }
+    layout = InvoiceLayout.find(warehouse)
+    if layout:
+        sources |= {layout.orders: ORDERS, layout.items: ORDER_ITEMS}
+
+    def extend(copy: Table) -> None:
+        source = sources[copy]
+        near = spans[source.key[0]]
+        new = absent_rows(stored[source].where(near), warehouse.read(copy).where(near), source.key)
+        if copy in _SORT_ORDERS:
+            warehouse.append(copy, _arranged(warehouse, copy, materialise(new)))
+        elif source is ORDERS:
+            warehouse.append(copy, new.repartition(layout.buckets, "invoiceno"))
+        else:
+            new = materialise(new)
+            giants = _giants_among(new, warehouse.read(copy))
+            warehouse.append(copy, _placed(new, stored[PRODUCTS], layout, giants))
+
+    map_in_parallel(warehouse.spark, extend, filter(warehouse.holds, sources))
+
+
 def lay_out_orders_by_customer(warehouse: Warehouse) -> int:
     """Store all orders by month and, within a month, sorted by customer and date."""
-    orders = warehouse.read(ORDERS).withColumn("month_start", month_start("invoicedate"))
-    order = ["month_start", "customerid", "invoicedate", "invoiceno"]
-    return warehouse.replace(ORDERS_BY_CUSTOMER, _clustered(orders, order))
+    return _lay_out(warehouse, ORDERS_BY_CUSTOMER, ORDERS)
 
 
 def orders_of_customer(warehouse: Warehouse, customerid: int) -> DataFrame:
     """A customer's orders, reading about one row group per month of the customer layout."""
-    orders = warehouse.read(ORDERS_BY_CUSTOMER)
+    orders = _laid_out(warehouse, ORDERS_BY_CUSTOMER)
     return orders.where(F.col("customerid") == customerid).select("invoiceno", "invoicedate")
 
 
+def lines_of_customer(warehouse: Warehouse, customerid: int) -> DataFrame:
+    """A customer's orders, each with its items or else with one row of nulls.
+
+    The orders are found first. Up to ``_MAX_LISTED_INVOICES`` of their numbers go into the scan of
+    the invoice layout as a list, and more as their span, so that it skips what can't match.
+    """
+    orders = materialise(orders_of_customer(warehouse, customerid))
+    invoices = [order.invoiceno for order in orders.take(_MAX_LISTED_INVOICES + 1)]
+    items = _laid_out(warehouse, ITEMS_BY_INVOICE)
+    if len(invoices) <= _MAX_LISTED_INVOICES:
+        items = items.where(F.col("invoiceno").isin(invoices))
+    else:
+        wanted = join_side(orders.select("invoiceno"))
+        items = within_span_of(items, orders, "invoiceno").join(wanted, "invoiceno", "left_semi")
+    own_items = orders.join(items, "invoiceno", "left")
+    return own_items.select("invoiceno", "invoicedate", "transaction_id", "stockcode", "quantity")
+
+
 def orders_of_dates(warehouse: Warehouse, period: DateRange) -> DataFrame:
     """The orders of a period, reading only its months of the customer layout."""
     months = F.col("month_start").between(period.start.date().replace(day=1), period.end.date())
-    orders = warehouse.read(ORDERS_BY_CUSTOMER)
+    orders = _laid_out(warehouse, ORDERS_BY_CUSTOMER)
     return orders.where(months & period.contains("invoicedate")).drop("month_start")
 
 
 def lay_out_items_by_invoice(warehouse: Warehouse) -> int:
     """Store all items sorted by invoice and product."""
-    order = ["invoiceno", "stockcode", "transaction_id"]
-    return warehouse.replace(ITEMS_BY_INVOICE, _clustered(warehouse.read(ORDER_ITEMS), order))
+    return _lay_out(warehouse, ITEMS_BY_INVOICE, ORDER_ITEMS)
 
 
 def items_of_invoice_product(warehouse: Warehouse, invoiceno: str, stockcode: str) -> DataFrame:
     """The lines of one product on one invoice, from the invoice layout."""
     wanted = (F.col("invoiceno") == invoiceno) & (F.col("stockcode") == stockcode)
-    return warehouse.read(ITEMS_BY_INVOICE).where(wanted).select("transaction_id", "quantity")
+    return _laid_out(warehouse, ITEMS_BY_INVOICE).where(wanted).select("transaction_id", "quantity")
 
 
 def lay_out_products_by_code(warehouse: Warehouse) -> int:
     """Store all products sorted by stock code."""
-    return warehouse.replace(PRODUCTS_BY_CODE, _clustered(warehouse.read(PRODUCTS), PRODUCTS.key))
+    return _lay_out(warehouse, PRODUCTS_BY_CODE, PRODUCTS)
 
 
 def product_of_code(warehouse: Warehouse, stockcode: str) -> DataFrame:
     """The product with this stock code, if there is one, from the code layout."""
-    return warehouse.read(PRODUCTS_BY_CODE).where(F.col("stockcode") == stockcode)
+    return _laid_out(warehouse, PRODUCTS_BY_CODE).where(F.col("stockcode") == stockcode)
 
 
-def lay_out_orders_by_range(
-    warehouse: Warehouse, ranges: Sequence[DateRange] = ORDER_RANGES
-) -> int:
-    """Store the orders apart by range, and return how many are left out for fitting none."""
-    orders = warehouse.read(ORDERS).withColumn("range_name", range_name("invoicedate", ranges))
-    _, left_out = in_parallel(
+def lay_out_orders_by_range(warehouse: Warehouse, ranges: Sequence[DateRange] = ()) -> int:
+    """Store the orders apart by range, and return how many are left out for fitting none.
+
+    The default ranges are those of a migrated warehouse, or else ``ORDER_RANGES``.
+    """
+    record_ranges(warehouse, ranges or Grain.of(warehouse).ranges or ORDER_RANGES, LAYOUT_RANGES)
+    stored, total = in_parallel(
         warehouse.spark,
-        lambda: warehouse.replace(ORDERS_BY_RANGE, orders.where("range_name IS NOT NULL")),
-        orders.where("range_name IS NULL").count,
+        lambda: _lay_out(warehouse, ORDERS_BY_RANGE, ORDERS),
+        read_per_invoice(warehouse, ORDERS)[0].count,
     )
-    if left_out:
-        log.warning("%d orders are undated or fit no range", left_out)
-    return left_out
+    if stored < total:
+        log.warning("%d orders are undated or fit no range", total - stored)
+    return total - stored
 
 
-def orders_of_period(
-    warehouse: Warehouse, period: DateRange, ranges: Sequence[DateRange] = ORDER_RANGES
-) -> DataFrame:
-    """The orders of a period, reading only those of the layout's ``ranges`` that it touches."""
+def orders_of_period(warehouse: Warehouse, period: DateRange) -> DataFrame:
+    """The orders of a period, reading only those of the layout's ranges that it touches."""
+    ranges = read_ranges(warehouse, LAYOUT_RANGES)
     touched = F.col("range_name").isin([span.name for span in ranges if span.overlaps(period)])
-    return warehouse.read(ORDERS_BY_RANGE).where(touched & period.contains("invoicedate"))
+    return _laid_out(warehouse, ORDERS_BY_RANGE).where(touched & period.contains("invoicedate"))
 
 
 @dataclass(frozen=True)
@@ -128,6 +190,12 @@ class InvoiceLayout:
 
     buckets: int
 
+    @classmethod
+    def find(cls, warehouse: Warehouse) -> "InvoiceLayout | None":
+        """The layout that was last written to the warehouse, by whichever session."""
+        settings = warehouse.read(LAYOUT_SETTINGS).first()
+        return settings and cls(settings.buckets)
+
     @property
     def orders(self) -> Table:
         return self._table("orders", ORDERS.columns)
@@ -150,22 +218,31 @@ def lay_out_for_invoice_joins(
     Items carry their product's price, since fetching it later would move them out of their
     buckets. Items of giant invoices get a partition of their own, which many tasks write and read.
     """
-    orders, items, products = warehouse.read_all(ORDERS, ORDER_ITEMS, PRODUCTS)
+    orders, items, products = read_per_invoice(warehouse, ORDERS, ORDER_ITEMS, PRODUCTS)
     layout = InvoiceLayout(buckets or _buckets_for(items))
+    settings = warehouse.spark.range(layout.buckets, layout.buckets + 1, numPartitions=1)
+
+    def draft_items() -> Draft:
+        giants = hot_keys(items, ["invoiceno"], giant_lines)
+        return warehouse.draft(layout.items, _placed(items, products, layout, giants))
+
     drafts = in_parallel(
         warehouse.spark,
         lambda: warehouse.draft(layout.orders, orders.repartition(layout.buckets, "invoiceno")),
-        lambda: warehouse.draft(layout.items, _placed(items, products, layout, giant_lines)),
+        draft_items,
+        lambda: warehouse.draft(LAYOUT_SETTINGS, settings.toDF("buckets")),
     )
     warehouse.publish(*drafts)
     return layout
 
 
-def totals_per_invoice(warehouse: Warehouse, layout: InvoiceLayout) -> DataFrame:
-    """Every order with its lines, products, units and revenue.
+def totals_per_invoice(warehouse: Warehouse, layout: InvoiceLayout | None = None) -> DataFrame:
+    """Every order with its lines, products, units and revenue; by default from the stored layout.
 
     Ordinary invoices are totalled and joined within their bucket, without any shuffle.
     """
+    if not (layout := layout or InvoiceLayout.find(warehouse)):
+        raise ValueError("Orders and items haven't been laid out for joins")
     orders, items = warehouse.read_all(layout.orders, layout.items)
     totalled = orders.join(_totals(items.where("NOT giant_invoice")), "invoiceno", "left")
     giant_items = items.where("giant_invoice")
@@ -180,12 +257,11 @@ def totals_per_invoice(warehouse: Warehouse, layout: InvoiceLayout) -> DataFrame
 
 
 def _placed(
-    items: DataFrame, products: DataFrame, layout: InvoiceLayout, giant_lines: int
+    items: DataFrame, products: DataFrame, layout: InvoiceLayout, giants: DataFrame | None
 ) -> DataFrame:
     """Priced items, partitioned for writing. All those without a number count as one invoice."""
     priced = items.join(products.select("stockcode", "unitprice"), "stockcode", "left")
     ordinary = priced.withColumn("giant_invoice", F.lit(False))
-    giants = hot_keys(items, ["invoiceno"], giant_lines)
     if giants is None:
         return ordinary.repartition(layout.buckets, "invoiceno")
 
@@ -195,6 +271,16 @@ def _placed(
     return in_buckets.unionByName(apart.withColumn("giant_invoice", F.lit(True)))
 
 
+def _giants_among(new_items: DataFrame, placed: DataFrame) -> DataFrame:
+    """The invoices whose new items go apart. One that has been ``placed`` stays where it is."""
+    giants = placed.where("giant_invoice").select("invoiceno").distinct()
+    if (large := hot_keys(new_items, ["invoiceno"])) is not None:
+        is_large = F.expr("invoiceno <=> large")
+        known = placed.join(large.toDF("large"), is_large, "left_semi").select("invoiceno")
+        giants = giants.union(large.subtract(known))
+    return join_side(giants)
+
+
 def _totals(items: DataFrame) -> DataFrame:
     totals = F.struct(
         F.count("*").alias("line_count"),
@@ -210,5 +296,36 @@ def _buckets_for(items: DataFrame) -> int:
     return min(max(cores, items.count() // _ITEMS_PER_BUCKET), _MAX_BUCKETS)
 
 
+def _layout_jobs() -> dict[Table, Callable[[Warehouse], object]]:
+    """The job of each layout, under a table that tells whether it has run."""
+    return {
+        ORDERS_BY_CUSTOMER: lay_out_orders_by_customer,
+        ORDERS_BY_RANGE: lay_out_orders_by_range,
+        ITEMS_BY_INVOICE: lay_out_items_by_invoice,
+        PRODUCTS_BY_CODE: lay_out_products_by_code,
+        LAYOUT_SETTINGS: lay_out_for_invoice_joins,
+    }
+
+
+def _lay_out(warehouse: Warehouse, copy: Table, source: Table) -> int:
+    return warehouse.replace(copy, _arranged(warehouse, copy, *read_per_invoice(warehouse, source)))
+
+
+def _arranged(warehouse: Warehouse, copy: Table, rows: DataFrame) -> DataFrame:
+    """``rows`` as the sorted ``copy`` stores them."""
+    if copy is ORDERS_BY_CUSTOMER:
+        rows = rows.withColumn("month_start", month_start("invoicedate"))
+    elif copy is ORDERS_BY_RANGE:
+        rows = Grain(read_ranges(warehouse, LAYOUT_RANGES)).placed(rows).dropna(subset="range_name")
+    return _clustered(rows, _SORT_ORDERS[copy])
+
+
+def _laid_out(warehouse: Warehouse, copy: Table) -> DataFrame:
+    """The rows of ``copy``. Without it, a lookup must fail instead of finding nothing."""
+    if not warehouse.holds(copy):
+        raise ValueError(f"{copy} hasn't been laid out")
+    return warehouse.read(copy)
+
+
 def _clustered(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return rows.repartitionByRange(*order).sortWithinPartitions(*order)

@@ -7,17 +7,28 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from tillhouse.grain import Grain
+from tillhouse.jobs.layouts import extend_lookups
 from tillhouse.operators.constraints import count_violations, refuse_if_any
 from tillhouse.operators.merge import absent_rows, key_spans, upsert
 from tillhouse.plans.normalised import offered_rows, products_of
 from tillhouse.runtime import map_in_parallel, materialise, materialise_counted
-from tillhouse.tables import CLEAN, CUSTOMERS, NORMALISED, ORDER_ITEMS, ORDERS, PRODUCTS, Table
+from tillhouse.tables import (
+    CLEAN,
+    CUSTOMERS,
+    ORDER_ITEMS,
+    ORDERS,
+    PRODUCTS,
+    TIMED_ORDER_ITEMS,
+    TIMED_ORDERS,
+    Table,
+)
 from tillhouse.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 # Parents go first, so foreign keys hold even if the job stops between two appends.
-_APPEND_ORDER = ((CUSTOMERS, PRODUCTS), (ORDERS,), (ORDER_ITEMS,))
+_APPEND_ORDER = ((CUSTOMERS, PRODUCTS), (ORDERS, TIMED_ORDERS), (ORDER_ITEMS, TIMED_ORDER_ITEMS))
 _KEYS_GROW_WITH_TIME = frozenset({"invoiceno", "transaction_id"})
 
 
@@ -42,12 +53,18 @@ class LoadSummary:
 def normalise(warehouse: Warehouse) -> LoadSummary:
     """Load the clean table into customers, products, orders and order items.
 
-    Raises ``IntegrityError``, with no table changed, if any new row breaks a key or a rule. After
-    a stop, running again adds exactly the rows that are still missing.
+    Raises ``IntegrityError``, with no table changed, if any new row breaks a key or a rule, or
+    fits none of the ranges of a migrated warehouse. After a stop, running again adds exactly the
+    rows that are still missing.
     """
-    warehouse.create(*NORMALISED)
-    checked = checked_new_rows(warehouse, warehouse.read(CLEAN))
+    grain = Grain.of(warehouse)
+    warehouse.create(*grain.tables)
+    lines = grain.placed(warehouse.read(CLEAN))
+    if grain.ranges is not None:
+        refuse_if_any({"unplaceable_lines": lines.where("range_name IS NULL").count()})
+    checked = checked_new_rows(warehouse, lines, grain.tables)
     append_new_rows(warehouse, checked)
+    extend_lookups(warehouse, lines)
     inserted = {table.name: new.row_count for table, new in checked.items()}
     total = sum(inserted.values())
     summary = LoadSummary("success" if total else "no_op", str(CLEAN), True, total, inserted)
@@ -58,7 +75,7 @@ def normalise(warehouse: Warehouse) -> LoadSummary:
 def checked_new_rows(
     warehouse: Warehouse,
     lines: DataFrame,
-    tables: Sequence[Table] = NORMALISED,
+    tables: Sequence[Table],
     carry: Sequence[str] = (),
     batch_order: str | None = None,
 ) -> dict[Table, NewRows]:
@@ -71,22 +88,14 @@ def checked_new_rows(
 
     def find(table: Table) -> NewRows:
         offered = offered_rows(table, lines, carry, batch_order)
-        if table is ORDER_ITEMS and stored[table].isEmpty():
+        if table in _APPEND_ORDER[-1] and stored[table].isEmpty():
             # The usual case for the largest table: every line is new, so there is nothing to copy.
             return NewRows(offered, offered.count())
         return NewRows(*materialise_counted(absent_rows(offered, stored[table], table.key)))
 
     new = map_in_parallel(spark, find, tables)
-    keys = {
-        table: stored[table].select(*table.key).union(new[table].rows.select(*table.key))
-        for table in tables
-    }
-    findings = map_in_parallel(
-        spark,
-        lambda table: count_violations(table, new[table].rows, keys),
-        (table for table in tables if new[table].row_count),
-    )
-    refuse_if_any(*findings.values())
+    added = {table: own.rows for table, own in new.items() if own.row_count}
+    refuse_if_any(count_violations(added, stored))
     return new
 
 

@@ -1,7 +1,7 @@
 """Orders kept per invoice and timestamp, and stored apart by date range."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +16,9 @@ from tillhouse.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# The checks that presume that the lines were screened, and their customers and products loaded.
+CHECKS_OF_A_FULL_LOAD = ("invoiceno_fits", "stockcode_fits", "order_customer", "item_product")
+
 
 def reload_ranged_orders(
     warehouse: Warehouse,
@@ -23,12 +26,14 @@ def reload_ranged_orders(
     ranges: Sequence[DateRange] = ORDER_RANGES,
     *,
     strict: bool = False,
+    waived: Collection[str] = CHECKS_OF_A_FULL_LOAD,
 ) -> DataFrame:
     """Replace the timed orders and their items with those of ``lines``, and return all orders.
 
     There is no catch-all range. An order without an invoice number or outside all ``ranges`` is
     returned with a null ``range_name`` and isn't stored, nor are its items; a ``strict`` reload
-    raises ``IntegrityError`` for it and leaves both tables as they were.
+    raises ``IntegrityError`` for it and leaves both tables as they were. So does any broken key,
+    and any rule or reference that isn't ``waived``.
     """
     orders, found = materialise_measured(
         timed_orders_of(lines).withColumn("range_name", _home_range(ranges)),
@@ -44,6 +49,7 @@ def reload_ranged_orders(
             TIMED_ORDERS: orders.dropna(subset="range_name"),
             TIMED_ORDER_ITEMS: timed_items_of(lines).where(F.isnotnull(_home_range(ranges))),
         },
+        waived,
     )
     return orders.select(*TIMED_ORDERS.columns, "item_count")
 

@@ -1,7 +1,7 @@
 """Rebuilding keyed tables together: write, check, then publish."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
 
@@ -13,19 +13,22 @@ from tillhouse.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 
-def rebuild_tables(warehouse: Warehouse, contents: Mapping[Table, DataFrame]) -> dict[Table, int]:
+def rebuild_tables(
+    warehouse: Warehouse, contents: Mapping[Table, DataFrame], waived: Collection[str] = ()
+) -> dict[Table, int]:
     """Replace each table with its new rows and return the numbers written.
 
-    Keys and rules are checked on the written files, which catches a join that multiplied rows. If
-    any table fails, ``IntegrityError`` is raised and all of them keep their old contents.
+    Keys, and all rules and references that aren't ``waived``, are checked on the written files,
+    which catches a join that multiplied rows. If any table fails, ``IntegrityError`` is raised and
+    all of them keep their old contents.
     """
     spark = warehouse.spark
     drafts = map_in_parallel(spark, lambda table: warehouse.draft(table, contents[table]), contents)
     written = {table: warehouse.read_draft(draft) for table, draft in drafts.items()}
-    findings = map_in_parallel(
-        spark, lambda table: count_violations(table, written[table], written), contents
-    )
-    refuse_if_any(*findings.values())
+    links = (link for table in contents for link in table.foreign_keys if link.name not in waived)
+    parents = {link.parent for link in links} - set(contents)
+    stored = {table: warehouse.read(table) for table in parents}
+    refuse_if_any(count_violations(written, stored, waived))
     warehouse.publish(*drafts.values())
     row_counts = {table: draft.row_count for table, draft in drafts.items()}
     log.info("Rebuilt %s", row_counts)

@@ -7,19 +7,23 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import ISO_ONLY, ISO_OR_SLASHED, DateForm
 from tillhouse.functions.lines import load_fault
-from tillhouse.functions.ranges import ORDER_RANGES, DateRange, range_name
-from tillhouse.jobs.batches import BatchSummary, LoadOptions, load_batch
+from tillhouse.functions.ranges import ORDER_RANGES, DateRange
+from tillhouse.grain import Grain, record_ranges
+from tillhouse.jobs.batches import LENIENT, BatchSummary, LoadOptions, load_batch
 from tillhouse.jobs.keys import MIGRATION_FIRST_KEY
 from tillhouse.jobs.normalise import append_new_rows, checked_new_rows
 from tillhouse.jobs.ranged_orders import reload_ranged_orders
 from tillhouse.jobs.staging import StagingSummary, stage_files
-from tillhouse.jobs.star import PER_TIMESTAMP, StarSummary, rebuild_and_report
+from tillhouse.jobs.star import StarSummary, rebuild_and_report, report_on_star
 from tillhouse.jobs.transform import UNLOGGED_BATCH, TransformSummary, transform
 from tillhouse.operators.constraints import refuse_if_any
 from tillhouse.runtime import in_parallel
-from tillhouse.tables import CLEAN, CUSTOMERS, PRODUCTS, QUARANTINE, STAGED
+from tillhouse.tables import BATCH_LOG, CLEAN, CUSTOMERS, ORDER_ITEMS, PRODUCTS, QUARANTINE, STAGED
 from tillhouse.warehouse import Warehouse
 
+# Files spell dates in two ways, and every number that can be read from them counts.
+FROM_FILES = LoadOptions(date_forms=ISO_OR_SLASHED, limit_numbers=False)
+
 
 @dataclass(frozen=True)
 class RunSummary:
@@ -37,70 +41,73 @@ class RunSummary:
 
 
 def run_from_files(
-    warehouse: Warehouse, landing: str, batch_id: str, *, strict: bool = False
+    warehouse: Warehouse, landing: str, batch_id: str, options: LoadOptions = FROM_FILES
 ) -> RunSummary:
     """The scheduled run: stage the landed files, then go on as ``run_from_staging``."""
     staging = stage_files(warehouse, landing)
-    later = run_from_staging(warehouse, batch_id, strict=strict, date_forms=ISO_OR_SLASHED)
-    return replace(later, staging=staging)
+    return replace(run_from_staging(warehouse, batch_id, options), staging=staging)
 
 
 def run_from_staging(
-    warehouse: Warehouse,
-    batch_id: str,
-    *,
-    strict: bool = False,
-    date_forms: Sequence[DateForm] = ISO_ONLY,
+    warehouse: Warehouse, batch_id: str, options: LoadOptions = LENIENT
 ) -> RunSummary:
-    """Clean and load the staging table as ``batch_id``, rebuild the star and run the reports.
+    """Clean and load the staging table as ``batch_id``, refresh the star and run the reports.
 
-    With nothing staged the run ends after cleaning. A retry under the same id loads nothing twice.
+    The star is rebuilt, unless the options have the load extend it. With nothing staged the run
+    ends after cleaning. A retry under the same id loads nothing twice.
     """
-    options = LoadOptions(strict, date_forms, keep_clean=True)
+    options = replace(options, keep_clean=True)
     load = load_batch(warehouse, warehouse.read(STAGED), batch_id, options)
     if load.status == "no_data":
         return RunSummary(load=load)
-    return RunSummary(load=load, star=rebuild_and_report(warehouse))
+    finish = report_on_star if options.extend_star else rebuild_and_report
+    return RunSummary(load=load, star=finish(warehouse))
 
 
 def extract_afresh(warehouse: Warehouse, landing: str, *, strict: bool = False) -> RunSummary:
     """A one-off extraction that replaces the staging, rejected, clean and returns tables."""
     staging = stage_files(warehouse, landing)
-    return RunSummary(staging, _clean_afresh(warehouse, strict))
+    return RunSummary(staging, _clean_afresh(warehouse, strict=strict, limit_numbers=False))
 
 
 def migrate(
-    warehouse: Warehouse, ranges: Sequence[DateRange] = ORDER_RANGES, *, strict: bool = False
+    warehouse: Warehouse,
+    ranges: Sequence[DateRange] = ORDER_RANGES,
+    *,
+    strict: bool = False,
+    date_forms: Sequence[DateForm] = ISO_ONLY,
 ) -> RunSummary:
     """The one-off first load: from staging to a star over orders that are stored by date range.
 
     Faulty, undated and out-of-range sales are quarantined, or stop a ``strict`` run. Those that
-    only lack a usable date still supply customers and product prices.
+    only lack a usable date still supply customers and product prices. The ``ranges`` are recorded,
+    so later loads add to the same tables. A migration may be repeated only until such a load.
     """
-    cleaning = _clean_afresh(warehouse, strict)
+    if not all(rows.isEmpty() for rows in warehouse.read_all(BATCH_LOG, ORDER_ITEMS)):
+        raise ValueError("A migration would replace what loads have stored in this warehouse")
+    cleaning = _clean_afresh(warehouse, strict=strict, date_forms=date_forms)
+    if cleaning.status == "no_data":
+        record_ranges(warehouse, ranges)
     if cleaning.status != "success":
         return RunSummary(cleaning=cleaning)
 
     clean = warehouse.read(CLEAN)
-    date_fault = F.when(F.isnull("invoicedate"), "undated").when(
-        F.isnull(range_name("invoicedate", ranges)), "out_of_range"
-    )
-    set_aside = clean.withColumns(
-        {"fault": F.coalesce(load_fault(), date_fault), "batch_id": F.lit(UNLOGGED_BATCH)}
-    ).dropna(subset="fault")
+    marks = {"fault": Grain(ranges).fault(), "batch_id": F.lit(UNLOGGED_BATCH)}
+    set_aside = clean.withColumns(marks).dropna(subset="fault")
     if strict:
         refuse_if_any(dict(set_aside.groupBy("fault").count().collect()))
 
     sound = clean.where(F.isnull(load_fault()))
-    parents = (CUSTOMERS, PRODUCTS)
+    parents = checked_new_rows(warehouse, sound, (CUSTOMERS, PRODUCTS))
     in_parallel(
         warehouse.spark,
+        lambda: record_ranges(warehouse, ranges),
         lambda: warehouse.replace(QUARANTINE, set_aside),
-        lambda: append_new_rows(warehouse, checked_new_rows(warehouse, sound, parents)),
-        lambda: reload_ranged_orders(warehouse, sound, ranges),
+        lambda: append_new_rows(warehouse, parents),
     )
-    return RunSummary(cleaning=cleaning, star=rebuild_and_report(warehouse, PER_TIMESTAMP))
+    reload_ranged_orders(warehouse, sound, ranges, waived=())
+    return RunSummary(cleaning=cleaning, star=rebuild_and_report(warehouse))
 
 
-def _clean_afresh(warehouse: Warehouse, strict: bool) -> TransformSummary:
-    return transform(warehouse, first_key=MIGRATION_FIRST_KEY, replace_rejected=True, strict=strict)
+def _clean_afresh(warehouse: Warehouse, **options) -> TransformSummary:
+    return transform(warehouse, first_key=MIGRATION_FIRST_KEY, replace_rejected=True, **options)

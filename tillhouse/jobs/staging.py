@@ -2,27 +2,27 @@
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.running import rank_rows
 from tillhouse.operators.skew import join_side
-from tillhouse.runtime import in_parallel, union_all
-from tillhouse.sources.csv_files import scan_csv_folder
-from tillhouse.sources.files import list_files
-from tillhouse.sources.records import NULL_MARKERS, invoice_lines, missing_columns, report_skipped
-from tillhouse.sources.workbooks import convert_workbooks
+from tillhouse.runtime import union_all
+from tillhouse.sources.csv_files import PIECE_BYTES, parse_csv_texts
+from tillhouse.sources.files import CSV, WORKBOOK, Listing, list_files, read_file, read_texts
+from tillhouse.sources.large_csv import scan_in_pieces
+from tillhouse.sources.records import NULL_MARKERS, invoice_lines, missing_columns
+from tillhouse.sources.workbooks import converter
 from tillhouse.tables import FILE_COLUMNS, REQUIRED_COLUMNS, SOURCE_FILES, STAGED
 from tillhouse.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+NOT_A_SOURCE = "not a .csv or .xlsx file"
 # A line's ``src_ord`` is its source's number followed by this many digits of row number.
 _ROWS_PER_SOURCE = 10**11
-_SOURCE_KEY = ["source", "origin"]
 
 
 @dataclass(frozen=True)
@@ -42,44 +42,79 @@ def stage_files(
     load_date: date | None = None,
     required: Sequence[str] = REQUIRED_COLUMNS,
     null_markers: Sequence[str] = NULL_MARKERS,
+    piece_bytes: int = PIECE_BYTES,
 ) -> StagingSummary:
     """Refill the staging table with the lines of every source in the ``landing`` folder.
 
     A source is ``<name>.csv`` or, failing that, ``<name>.xlsx``. Workbooks are slow to decode, so
     each is converted once and its CSV kept in the warehouse; the landing folder is only read.
     Sources are staged in the order of their names, numerically where a name is a number. Files
-    that are unreadable or lack a ``required`` column are skipped and listed in ``source_files``.
-    """
-    spark = warehouse.spark
-    csv_sources = list_files(spark, landing, ".csv").files
-    workbooks = list_files(spark, landing, ".xlsx")
-    workbooks = replace(workbooks, files=workbooks.files.join(csv_sources, "source", "left_anti"))
-    converted = f"{warehouse.root}/converted"
-    sources, broken = in_parallel(
-        spark,
-        lambda: _numbered(_by_origin(csv_sources, workbooks.files)),
-        lambda: convert_workbooks(workbooks, converted),
-    )
+    that are unreadable or lack a ``required`` column are skipped, as are other files and folders.
+    ``source_files`` lists them all.
 
-    from_csv, from_workbooks = (scan_csv_folder(spark, folder) for folder in (landing, converted))
-    records = _by_origin(from_csv.records, from_workbooks.records).join(sources, _SOURCE_KEY)
-    files = _by_origin(from_csv.files, union_all([from_workbooks.files, broken]))
-    staged, listed = in_parallel(
-        spark,
-        lambda: warehouse.draft(STAGED, _lines(records, load_date, required, null_markers)),
-        lambda: warehouse.draft(SOURCE_FILES, _judged(files, required).join(sources, _SOURCE_KEY)),
+    The folder is listed once, and one parse of each source gives both its lines and its verdict.
+    """
+    sources = list_files(warehouse.spark, landing).where(f"NOT paired OR origin = '{CSV}'")
+    rows = read_sources(warehouse, sources, required, null_markers, piece_bytes)
+    (staged, listed), found = warehouse.draft_together(
+        rows.withColumn("load_date", F.lit(load_date)),
+        {STAGED: F.col("row_no") > 0, SOURCE_FILES: F.col("row_no") == 0},
+        skipped=F.count("problem"),
     )
     warehouse.publish(staged, listed)
-    skipped = report_skipped(warehouse.read(SOURCE_FILES))
-    summary = StagingSummary(str(STAGED), staged.row_count, len(FILE_COLUMNS), skipped)
+    if found["skipped"]:
+        log.warning("Skipped %d files; %s names them", found["skipped"], SOURCE_FILES)
+    summary = StagingSummary(str(STAGED), staged.row_count, len(FILE_COLUMNS), found["skipped"])
     log.info("%s", summary)
     return summary
 
 
+def read_sources(
+    warehouse: Warehouse,
+    sources: Listing,
+    required: Sequence[str] = REQUIRED_COLUMNS,
+    null_markers: Sequence[str] = NULL_MARKERS,
+    piece_bytes: int = PIECE_BYTES,
+) -> DataFrame:
+    """A row of ``source_files`` for each source as ``row_no`` 0, and the lines of sound ones."""
+    converted = converter(warehouse.spark, f"{warehouse.root}/converted")
+
+    def as_csv(file: dict) -> tuple[bytes, str | None]:
+        if file["origin"] == WORKBOOK:
+            return converted(file)
+        return (read_file(file["path"]), None) if file["origin"] == CSV else (b"", NOT_A_SOURCE)
+
+    is_large = f"origin = '{CSV}' AND size > {piece_bytes}"
+    parts = [parse_csv_texts(read_texts(sources.where(f"NOT ({is_large})"), as_csv))]
+    if sources.largest_bytes > piece_bytes:
+        large = sources.where(is_large)
+        scan = scan_in_pieces(large, piece_bytes)
+        both = union_all([scan.files.withColumn("row_no", F.lit(0)), scan.records])
+        numbers = join_side(large.files.select("source", "source_no", "origin"))
+        parts.append(both.join(numbers, "source"))
+
+    missing = F.nullif(missing_columns(F.col("header"), required), F.lit(""))
+    judged = union_all(parts).withColumns(
+        {
+            "column_count": F.array_size("header"),
+            "problem": F.coalesce("problem", F.concat(F.lit("missing columns: "), missing)),
+            "src_ord": F.col("source_no") * _ROWS_PER_SOURCE + F.col("row_no"),
+        }
+    )
+    return invoice_lines(judged.where("row_no = 0 OR problem IS NULL"), null_markers)
+
+
+def place_in_source() -> dict[str, Column]:
+    """The ``source_no`` and ``row_no`` that a staged line's ``src_ord`` stands for."""
+    return {
+        "source_no": F.expr(f"src_ord DIV {_ROWS_PER_SOURCE}"),
+        "row_no": F.col("src_ord") % _ROWS_PER_SOURCE,
+    }
+
+
 def staged_sources(warehouse: Warehouse) -> DataFrame:
     """Each source of the last extraction, with its ``status`` and its lines now in staging."""
-    source_no = F.expr(f"src_ord DIV {_ROWS_PER_SOURCE}").alias("source_no")
-    counts = warehouse.read(STAGED).groupBy(source_no).count()
+    counts = warehouse.read(STAGED).withColumns(place_in_source()).groupBy("source_no").count()
     is_staged = F.isnull("problem")
     return (
         warehouse.read(SOURCE_FILES)
@@ -92,38 +127,3 @@ def staged_sources(warehouse: Warehouse) -> DataFrame:
             "column_count",
         )
     )
-
-
-def _by_origin(from_csv: DataFrame, from_workbooks: DataFrame) -> DataFrame:
-    """The rows of both kinds of source, told apart by ``origin``."""
-    parts = {"csv": from_csv, "workbook": from_workbooks}
-    return union_all(rows.withColumn("origin", F.lit(origin)) for origin, rows in parts.items())
-
-
-def _numbered(sources: DataFrame) -> DataFrame:
-    """The sources, each with its ``source_no`` in the order of staging."""
-    named = sources.selectExpr("source", "origin", "try_cast(source AS bigint) AS name_as_number")
-    numbered = rank_rows(named, "source_no", ["name_as_number", "source"])
-    return join_side(numbered.drop("name_as_number"))
-
-
-def _lines(
-    records: DataFrame, load_date: date | None, required: Sequence[str], null_markers: Sequence[str]
-) -> DataFrame:
-    """The staging table's rows, from the records of the files that have all required columns."""
-    complete = records.where(missing_columns(F.col("header"), required) == "")
-    source_order = F.col("source_no") * _ROWS_PER_SOURCE + F.col("row_no")
-    return invoice_lines(complete, null_markers).withColumns(
-        {"src_ord": source_order, "load_date": F.lit(load_date)}
-    )
-
-
-def _judged(files: DataFrame, required: Sequence[str]) -> DataFrame:
-    """Each file's number of columns, and the ``problem`` that keeps it out of staging."""
-    missing = F.nullif(missing_columns(F.col("header"), required), F.lit(""))
-    return files.select(
-        "source",
-        "origin",
-        F.array_size("header").alias("column_count"),
-        F.coalesce("problem", F.concat(F.lit("missing columns: "), missing)).alias("problem"),
-    )

@@ -3,16 +3,18 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tillhouse.grain import Grain, read_per_invoice
 from tillhouse.jobs.normalise import stored_near
 from tillhouse.jobs.rebuild import rebuild_tables
 from tillhouse.jobs.reporting import ReportOutcome, run_reports
-from tillhouse.operators.merge import absent_rows, with_absent_rows
-from tillhouse.plans.normalised import items_of, orders_of, products_of
+from tillhouse.operators.merge import absent_rows, key_spans, within_span_of
 from tillhouse.plans.products import product_versions
 from tillhouse.plans.reports import rollup_by_period
 from tillhouse.plans.sketches import merge_sketches, reach_sketches
 from tillhouse.plans.star import date_dimension, facts_per_order, sales_facts, wide_sales
+from tillhouse.runtime import map_in_parallel, materialise, materialise_counted, union_all
 from tillhouse.tables import (
     CUSTOMERS,
     DIM_CUSTOMER,
@@ -26,29 +28,16 @@ from tillhouse.tables import (
     PRODUCTS,
     REACH_SKETCHES,
     REVENUE_ROLLUP,
-    TIMED_ORDER_ITEMS,
-    TIMED_ORDERS,
+    WAITING_ITEMS,
     WIDE_SALES,
     Table,
 )
 from tillhouse.warehouse import Warehouse
 
 
-@dataclass(frozen=True)
-class Grain:
-    """Which pair of order and item tables the facts come from."""
-
-    orders: Table
-    items: Table
-
-
-PER_INVOICE = Grain(ORDERS, ORDER_ITEMS)
-PER_TIMESTAMP = Grain(TIMED_ORDERS, TIMED_ORDER_ITEMS)
-
-
 @dataclass(frozen=True)
 class StarSummary:
-    """The row counts of a rebuilt star, and the outcome of each report on it."""
+    """The row counts of the star, and the outcome of each report on it."""
 
     status: str
     dimension_tables: dict[str, int]
@@ -56,52 +45,87 @@ class StarSummary:
     reports: dict[str, ReportOutcome]
 
 
-def rebuild_star(warehouse: Warehouse, grain: Grain = PER_INVOICE) -> dict[Table, int]:
+def rebuild_star(warehouse: Warehouse) -> dict[Table, int]:
     """Rebuild the three dimensions and the fact table, and return their row counts."""
+    grain = Grain.of(warehouse)
     items, orders, products = warehouse.read_all(grain.items, grain.orders, PRODUCTS)
     return rebuild_tables(
         warehouse,
         {
-            FACT_SALES: sales_facts(items, orders, products, grain.orders.key),
             DIM_CUSTOMER: warehouse.read(CUSTOMERS),
             DIM_PRODUCT: products,
             DIM_DATE: date_dimension(orders),
+            FACT_SALES: sales_facts(items, orders, products, grain.orders.key),
         },
     )
 
 
-def rebuild_and_report(warehouse: Warehouse, grain: Grain = PER_INVOICE) -> StarSummary:
+def rebuild_and_report(warehouse: Warehouse) -> StarSummary:
     """Rebuild the star and run the standard reports on it. A failed report doesn't fail the job."""
-    row_counts = rebuild_star(warehouse, grain)
+    return report_on_star(warehouse, rebuild_star(warehouse))
+
+
+def report_on_star(warehouse: Warehouse, row_counts: dict[Table, int] | None = None) -> StarSummary:
+    """Run the standard reports on the star as it is, counting its rows unless they are given."""
+    row_counts = row_counts or map_in_parallel(
+        warehouse.spark, lambda table: warehouse.read(table).count(), (*DIMENSIONS, FACT_SALES)
+    )
     dimensions = {table.name: row_counts[table] for table in DIMENSIONS}
     reports = run_reports(warehouse, together=True)
     return StarSummary("success", dimensions, row_counts[FACT_SALES], reports)
 
 
+def extend_star(warehouse: Warehouse, lines: DataFrame) -> None:
+    """After a load of ``lines``, append what the star lacks to equal a rebuild.
+
+    Only stored rows are read, so a refused load adds nothing and a repeat adds nothing twice. Older
+    items get their fact once their order and product have come. A star that was never built is
+    built in full. Rows in the star never change, so rebuild it after ``refresh_products``.
+    """
+    version = warehouse.versions(FACT_SALES).current()
+    if not version:
+        rebuild_star(warehouse)
+        return
+    grain = Grain.of(warehouse)
+    items = _items_without_facts(warehouse, grain, lines, version)
+    orders = within_span_of(warehouse.read(grain.orders), items, "invoiceno")
+    customers, products = warehouse.read_all(CUSTOMERS, PRODUCTS)
+    facts = materialise(sales_facts(items, orders, products, grain.orders.key))
+    members = {DIM_CUSTOMER: customers, DIM_PRODUCT: products, DIM_DATE: date_dimension(orders)}
+
+    def add_members(table: Table) -> None:
+        warehouse.append(table, absent_rows(members[table], warehouse.read(table), table.key))
+
+    # Facts go last: until they are written, a restart finds the same items and does all again.
+    map_in_parallel(warehouse.spark, add_members, members)
+    waiting = absent_rows(items, facts, FACT_SALES.key).withColumn("fact_version", F.lit(version))
+    warehouse.replace(WAITING_ITEMS, waiting)
+    warehouse.append(FACT_SALES, facts)
+
+
 def extend_facts(warehouse: Warehouse, lines: DataFrame) -> int:
-    """Append the facts that loading the clean ``lines`` will add, instead of rebuilding them all.
+    """Append the facts that are missing for the stored items with the keys of ``lines``.
 
-    Run it just before that load, while the item table still tells which lines are new. Orders and
-    prices are those that the load will leave, so the facts equal those of a later rebuild.
+    Lines that aren't loaded yet, or whose load was refused, add nothing.
     """
-    stored = stored_near(warehouse, lines, (ORDER_ITEMS, FACT_SALES, ORDERS, PRODUCTS))
-    items = items_of(lines)
-    for table in (ORDER_ITEMS, FACT_SALES):
-        items = absent_rows(items, stored[table], table.key)
-    orders = with_absent_rows(stored[ORDERS], orders_of(lines), ORDERS.key)
-    products = with_absent_rows(stored[PRODUCTS], products_of(lines), PRODUCTS.key)
-    return warehouse.append(FACT_SALES, sales_facts(items, orders, products))
+    grain, key = Grain.of(warehouse), FACT_SALES.key
+    stored = stored_near(warehouse, lines, (grain.items, FACT_SALES))
+    loaded = stored[grain.items].join(lines, list(key), "left_semi")
+    items = materialise(absent_rows(loaded, stored[FACT_SALES], key))
+    orders = within_span_of(warehouse.read(grain.orders), items, "invoiceno")
+    facts = sales_facts(items, orders, warehouse.read(PRODUCTS), grain.orders.key)
+    return warehouse.append(FACT_SALES, facts)
 
 
 def rebuild_wide_sales(warehouse: Warehouse) -> int:
     """Replace the one wide table for tools that can't join."""
-    tables = warehouse.read_all(ORDER_ITEMS, ORDERS, PRODUCTS, CUSTOMERS)
+    tables = read_per_invoice(warehouse, ORDER_ITEMS, ORDERS, PRODUCTS, CUSTOMERS)
     return warehouse.replace(WIDE_SALES, wide_sales(*tables))
 
 
 def rebuild_rollup(warehouse: Warehouse) -> int:
     """Replace the summary of revenue by period and country."""
-    order_facts = facts_per_order(*warehouse.read_all(ORDER_ITEMS, ORDERS, PRODUCTS))
+    order_facts = facts_per_order(*read_per_invoice(warehouse, ORDER_ITEMS, ORDERS, PRODUCTS))
     rollup = rollup_by_period(order_facts, warehouse.read(CUSTOMERS))
     return warehouse.replace(REVENUE_ROLLUP, rollup)
 
@@ -115,3 +139,21 @@ def add_to_reach(warehouse: Warehouse, lines: DataFrame) -> int:
     """Merge a batch of clean lines into the stored sketches. Each batch must be added only once."""
     sketches = warehouse.read(REACH_SKETCHES).unionByName(reach_sketches(lines))
     return warehouse.replace(REACH_SKETCHES, merge_sketches(sketches))
+
+
+def _items_without_facts(
+    warehouse: Warehouse, grain: Grain, lines: DataFrame, version: int
+) -> DataFrame:
+    """All such items. Usually they are those of ``lines`` and those on the waiting list.
+
+    Row counts, which Parquet keeps in its footers, tell whether that is all. Otherwise, as after a
+    load that left the star alone, the whole tables are compared.
+    """
+    items, facts, waiting = warehouse.read_all(grain.items, FACT_SALES, WAITING_ITEMS)
+    is_recent = key_spans(lines, "transaction_id")["transaction_id"]
+    recent = absent_rows(items.where(is_recent), facts.where(is_recent), FACT_SALES.key)
+    waiting = waiting.where((F.col("fact_version") == version) & ~is_recent.eqNullSafe(True))
+    likely, found = materialise_counted(union_all([recent, waiting]))
+    if found == items.count() - facts.count():
+        return likely
+    return materialise(union_all([absent_rows(items, facts, FACT_SALES.key), waiting.limit(0)]))

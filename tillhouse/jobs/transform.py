@@ -4,13 +4,19 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import ISO_ONLY, DateForm, is_unreadable
 from tillhouse.functions.lines import goes_to
-from tillhouse.jobs.keys import highest, next_key
-from tillhouse.plans.cleaning import key_lines, route_lines, type_lines
+from tillhouse.jobs.keys import next_key
+from tillhouse.plans.cleaning import (
+    index_lines,
+    key_lines,
+    route_lines,
+    type_lines,
+    with_source_file,
+)
 from tillhouse.runtime import in_parallel
 from tillhouse.tables import CLEAN, REJECTED, RETURNS, STAGED
 from tillhouse.warehouse import Warehouse
@@ -42,6 +48,7 @@ def transform(
     replace_rejected: bool = False,
     strict: bool = True,
     date_forms: Sequence[DateForm] = ISO_ONLY,
+    limit_numbers: bool = True,
 ) -> TransformSummary:
     """Clean the staging table, or the lines ``staged``, as one batch.
 
@@ -49,38 +56,45 @@ def transform(
     ``first_key`` or else after the keys in use, and replace the clean and returns tables. An
     unreadable date on one of them fails a ``strict`` run and otherwise becomes null. Without
     success nothing is written. Every call issues new keys; ``jobs.batches`` is safe to repeat.
+
+    The lines are read three times: to take stock, for the audit, and for sales and returns.
     """
     spark = warehouse.spark
-    routed = route_lines(warehouse.read(STAGED) if staged is None else staged)
-    found, first_key = in_parallel(
+    staged = warehouse.read(STAGED) if staged is None else staged
+    routed = route_lines(staged, limit_numbers=limit_numbers)
+    fails = F.lit(strict) & ~goes_to("rejected") & is_unreadable("invoicedate", date_forms)
+    index, first_key = in_parallel(
         spark,
-        lambda: _inspect(routed, date_forms if strict else None),
+        lambda: index_lines(routed, unreadable_dates=fails),
         lambda: next_key(warehouse) if first_key is None else first_key,
     )
-    if not found.staged:
+    found = index.totals
+    if not found["staged"]:
         log.warning("Nothing is staged")
         return TransformSummary("no_data")
-    if found.unreadable_dates:
-        log.error("%d lines with a customer have an unreadable date", found.unreadable_dates)
+    if found["unreadable_dates"]:
+        log.error("%d lines with a customer have an unreadable date", found["unreadable_dates"])
         return TransformSummary("failed")
-    keyed = type_lines(key_lines(routed, F.lit(first_key)), date_forms)
+    keyed = type_lines(key_lines(routed, index, F.lit(first_key)), date_forms)
 
-    def audit() -> tuple[int, int]:
-        rejected = audit_rejected(warehouse, routed, replace=replace_rejected)
-        return rejected, warehouse.read(REJECTED).count()
+    def audit() -> int:
+        if found["rejected"] or replace_rejected:
+            audit_rejected(warehouse, routed, replace=replace_rejected)
+        return warehouse.read(REJECTED).count()
 
-    (rejected, audit_rows), (sales, returns) = in_parallel(
+    audit_rows, max_key = in_parallel(
         spark, audit, lambda: save_sales_and_returns(warehouse, keyed)
     )
+    kept = found["clean"] + found["returns"]
     summary = TransformSummary(
         status="success",
-        valid_transactions=sales,
-        returns=returns,
-        dropped=found.staged - rejected - sales - returns,
-        total_processed=sales + returns,
-        rejected=rejected,
+        valid_transactions=found["clean"],
+        returns=found["returns"],
+        dropped=found["staged"] - found["rejected"] - kept,
+        total_processed=kept,
+        rejected=found["rejected"],
         audit_rows=audit_rows,
-        max_clean_key=highest(warehouse.read(CLEAN), "transaction_id"),
+        max_clean_key=max_key,
     )
     log.info("%s", summary)
     return summary
@@ -88,28 +102,17 @@ def transform(
 
 def audit_rejected(warehouse: Warehouse, routed: DataFrame, *, replace: bool = False) -> int:
     """Add the rejected lines to the audit table, or ``replace`` it with them, and count them."""
-    rejected = routed.where(goes_to("rejected")).withColumn("batch_id", F.lit(UNLOGGED_BATCH))
-    if replace:
-        return warehouse.replace(REJECTED, rejected)
-    # Unlike ``isEmpty``, ``take`` stops at the first file that has a row.
-    return warehouse.append(REJECTED, rejected) if rejected.select("batch_id").take(1) else 0
-
-
-def save_sales_and_returns(warehouse: Warehouse, keyed: DataFrame) -> tuple[int, int]:
-    """Replace the clean and returns tables once both are written, and return their sizes."""
-    sales, returns = in_parallel(
-        warehouse.spark,
-        lambda: warehouse.draft(CLEAN, keyed.where(goes_to("clean"))),
-        lambda: warehouse.draft(RETURNS, keyed.where(goes_to("returns"))),
-    )
-    warehouse.publish(sales, returns)
-    return sales.row_count, returns.row_count
+    rejected = with_source_file(routed.where(goes_to("rejected")))
+    write = warehouse.replace if replace else warehouse.append
+    return write(REJECTED, rejected.withColumn("batch_id", F.lit(UNLOGGED_BATCH)))
 
 
-def _inspect(routed: DataFrame, date_forms: Sequence[DateForm] | None) -> Row:
-    """Count the ``staged`` lines and, given forms to hold them to, the ``unreadable_dates``."""
-    unreadable = is_unreadable("invoicedate", date_forms) if date_forms else F.lit(False)
-    return routed.agg(
-        F.count("*").alias("staged"),
-        F.count(F.when(~goes_to("rejected") & unreadable, True)).alias("unreadable_dates"),
-    ).first()
+def save_sales_and_returns(warehouse: Warehouse, keyed: DataFrame) -> int | None:
+    """Replace the clean and returns tables in one pass, and return the highest key of a sale."""
+    drafts, found = warehouse.draft_together(
+        keyed,
+        {CLEAN: goes_to("clean"), RETURNS: goes_to("returns")},
+        max_key=F.max(F.when(goes_to("clean"), F.col("transaction_id"))),
+    )
+    warehouse.publish(*drafts)
+    return found["max_key"]

@@ -1,14 +1,13 @@
 """Keys and rules as queries, since Parquet tables enforce none."""
 
-from collections.abc import Iterable, Mapping, Sequence
-from functools import partial
+from collections.abc import Collection, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.numbering import has_nulls_or_repeats
-from tillhouse.runtime import in_parallel
-from tillhouse.tables import ForeignKey, Rule, Table
+from tillhouse.operators.numbering import flawed_words
+from tillhouse.runtime import union_all
+from tillhouse.tables import Rule, Table
 
 
 class IntegrityError(ValueError):
@@ -75,36 +74,67 @@ def rule_violations(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 
 def count_violations(
-    table: Table, rows: DataFrame, parents: Mapping[Table, DataFrame] | None = None
+    contents: Mapping[Table, DataFrame],
+    stored: Mapping[Table, DataFrame] | None = None,
+    waived: Collection[str] = (),
 ) -> dict[str, int]:
-    """Check ``rows`` against all that ``table`` declares, and count the rows per problem found.
+    """Check each table's rows against all that it declares, and count the rows per problem found.
 
-    ``parents`` gives the rows of every table that a foreign key points to.
+    A foreign key may point to rows in ``contents`` or in ``stored``. Rules and foreign keys that
+    are named in ``waived`` aren't checked. All checks form one query, with one shuffle per key.
     """
-    checks = [partial(_count_bad_keys, table, rows), partial(_count_broken, table.rules, rows)]
-    for link in table.foreign_keys:
-        checks.append(partial(_count_orphans, link, rows, parents[link.parent]))
-    return {
-        f"{table.name}.{problem}": row_count
-        for found in in_parallel(rows.sparkSession, *checks)
-        for problem, row_count in found.items()
-        if row_count
+    stored = stored or {}
+    references: dict[Table, dict[str, DataFrame]] = {table: {} for table in contents}
+    findings = []
+    for table, rows in contents.items():
+        for link in table.foreign_keys:
+            if link.name not in waived:
+                references.setdefault(link.parent, {})[f"{table.name}.{link.name}"] = rows
+        if rules := [rule for rule in table.rules if rule.name not in waived]:
+            problem = F.concat(F.lit(f"{table.name}."), "rule")
+            findings.append(rule_violations(rows, rules).select(problem, F.lit(1)))
+
+    # Nothing refers to the largest tables. Their bitmap clears a key far cheaper than counting.
+    by_bitmap = {}
+    for table, children in references.items():
+        if not children and [table.columns[name] for name in table.key] == ["bigint"]:
+            by_bitmap[table.name] = table
+            flawed = flawed_words(contents[table], *table.key)
+            findings.append(flawed.select(F.lit(table.name), F.lit(1)))
+        else:
+            findings.append(_key_findings(table, contents.get(table), stored.get(table), children))
+    found = _totals(findings)
+    suspects = [table for name, table in by_bitmap.items() if found.pop(name, 0)]
+    return found | _totals([_key_findings(table, contents[table], None, {}) for table in suspects])
+
+
+def _key_findings(
+    table: Table, own: DataFrame | None, stored: DataFrame | None, children: Mapping[str, DataFrame]
+) -> DataFrame:
+    """Problems and their rows: null and repeated keys in ``own``, and keys that children miss."""
+    key = list(table.key)
+    roles = {"_own": own, "_stored": stored}
+    roles |= {f"_child{nth}": rows.dropna(subset=key) for nth, rows in enumerate(children.values())}
+    uses = union_all(
+        rows.select(*key, F.lit(role).alias("_role"))
+        for role, rows in roles.items()
+        if rows is not None
+    )
+    counted = uses.groupBy(*key).agg(
+        *(F.count_if(F.col("_role") == role).alias(role) for role in roles)
+    )
+    has_null = " OR ".join(f"`{name}` IS NULL" for name in key)
+    problems = {
+        f"{table.name}.null_key": f"if({has_null}, _own, 0)",
+        f"{table.name}.repeated": f"if(NOT ({has_null}) AND _own > 1, _own, 0)",
+        **{name: f"if(_own + _stored = 0, _child{nth}, 0)" for nth, name in enumerate(children)},
     }
+    pairs = ", ".join(f"'{name}', {rows}" for name, rows in problems.items())
+    return counted.selectExpr(f"stack({len(problems)}, {pairs})")
 
 
-def _count_bad_keys(table: Table, rows: DataFrame) -> dict[str, int]:
-    # The largest tables have a bigint key, whose bitmap clears it far cheaper than counting would.
-    has_bigint_key = [table.columns[name] for name in table.key] == ["bigint"]
-    if has_bigint_key and not has_nulls_or_repeats(rows, *table.key):
+def _totals(findings: Sequence[DataFrame]) -> dict[str, int]:
+    if not findings:
         return {}
-    return dict(key_violations(rows, table.key).groupBy("problem").sum("row_count").collect())
-
-
-def _count_broken(rules: Sequence[Rule], rows: DataFrame) -> dict[str, int]:
-    counts = [f"count_if(NOT ({rule.condition})) AS {rule.name}" for rule in rules]
-    return rows.selectExpr(*counts).first().asDict() if rules else {}
-
-
-def _count_orphans(link: ForeignKey, rows: DataFrame, parent: DataFrame) -> dict[str, int]:
-    orphans = missing_parents(rows, parent, link.parent.key)
-    return orphans.selectExpr(f"coalesce(sum(row_count), 0) AS {link.name}").first().asDict()
+    found = union_all(rows.toDF("problem", "row_count") for rows in findings).where("row_count > 0")
+    return dict(found.groupBy("problem").sum("row_count").collect())

@@ -5,9 +5,9 @@ all earlier words plus those below its own, so only the words need a running tot
 and line keys come in runs, which makes the bitmap up to 64 times shorter than the table.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.running import accumulate, sum_before
@@ -17,47 +17,76 @@ from tillhouse.runtime import materialise, materialise_measured
 MAX_BROADCAST_WORDS = 500_000
 
 
-def number_rows(
-    rows: DataFrame,
-    name: str,
-    order: str,
-    keys: Sequence[str] = (),
-    max_broadcast_words: int = MAX_BROADCAST_WORDS,
-) -> DataFrame:
-    """Add a column ``name`` that counts each non-null key's rows from 0, ascending by ``order``.
+class RowIndex:
+    """The bitmap of ``order`` for each non-null value of ``keys``, built at once in one pass.
+
+    It covers the rows for which ``only`` holds, or all. With ``sections``, such as a file name,
+    rows are ordered by those first, and ``order`` need only be unique within a section.
 
-    The bitmap is built at once; ``ValueError`` is raised if ``order`` has nulls or repeats. The
-    result is a lazy join with it, so later filters run before the join and change no number. A
-    small bitmap is broadcast and the rows stay where they are; otherwise they are shuffled once.
+    The same pass counts the rows that meet each of the named ``conditions``, covered or not. Those
+    counts are columns of ``words``, and their sums are in ``totals``.
     """
-    words, found = materialise_measured(
-        _bitmap(rows, order, keys), size=F.count("*"), flawed=F.count_if("_flawed")
-    )
-    if found["flawed"]:
-        raise ValueError(f"Rows can't be numbered by {order}, which has nulls or repeats")
-
-    earlier_bits = {"_earlier": sum_before(F.bit_count("_bits"))}
-    if found["size"] <= max_broadcast_words:
-        index = F.broadcast(accumulate(words, earlier_bits, keys=keys, order=["_word"], blocks=[]))
-    else:
-        # Word numbers have 58 bits and don't repeat, so no window holds more than 2**20 rows.
-        blocks = [F.shiftright("_word", 38), F.shiftright("_word", 18)]
-        index = materialise(
-            accumulate(words, earlier_bits, keys=keys, order=["_word"], blocks=blocks)
+
+    def __init__(
+        self,
+        rows: DataFrame,
+        order: str,
+        keys: Sequence[str] = (),
+        *,
+        sections: Sequence[str] = (),
+        only: Column | None = None,
+        conditions: Mapping[str, Column] | None = None,
+    ):
+        self._order, self._keys, self._sections = order, list(keys), list(sections)
+        self._only = F.lit(True) if only is None else only
+        conditions = conditions or {}
+        counts = [F.count_if(condition).alias(name) for name, condition in conditions.items()]
+        self.words, self.totals = materialise_measured(
+            _bitmap(rows, order, [*keys, *sections], self._only, counts),
+            _size=F.count("*"),
+            _flawed=F.count_if("_flawed"),
+            **{name: F.zeroifnull(F.sum(name)) for name in conditions},
         )
-    number = F.expr(f"_earlier + bit_count(_bits & ~shiftleft(-1L, int(`{order}` & 63)))")
-    indexed = rows.withColumn("_word", F.shiftright(order, 6)).join(index, [*keys, "_word"])
-    return indexed.select(*rows.columns, number.alias(name))
 
+    def number(
+        self, rows: DataFrame, name: str, max_broadcast_words: int = MAX_BROADCAST_WORDS
+    ) -> DataFrame:
+        """The covered ones of ``rows``, with a column ``name`` that counts each key's from 0.
 
-def has_nulls_or_repeats(rows: DataFrame, column: str) -> bool:
-    """Whether a bigint column is unfit to be a key. Only its bitmap is shuffled."""
-    return not _bitmap(rows, column).where("_flawed").isEmpty()
+        Raises ``ValueError`` if the order has nulls or repeats. The result is a lazy join with the
+        bitmap, so later filters run before the join and change no number. A small bitmap is
+        broadcast and the rows stay where they are; otherwise they are shuffled once.
+        """
+        order, place = self._order, [*self._sections, "_word"]
+        if self.totals["_flawed"]:
+            raise ValueError(f"Rows can't be numbered by {order}, which has nulls or repeats")
 
+        words = self.words.select(*self._keys, *place, "_bits")
+        earlier = {"_earlier": sum_before(F.bit_count("_bits"))}
+        if self.totals["_size"] <= max_broadcast_words:
+            index = F.broadcast(accumulate(words, earlier, keys=self._keys, order=place, blocks=[]))
+        else:
+            # Word numbers have 58 bits and don't repeat, so no window holds more than 2**20 rows.
+            coarse, fine = F.shiftright("_word", 38), F.shiftright("_word", 18)
+            blocks = [*map(F.col, self._sections), coarse, fine]
+            index = materialise(
+                accumulate(words, earlier, keys=self._keys, order=place, blocks=blocks)
+            )
+        number = F.expr(f"_earlier + bit_count(_bits & ~shiftleft(-1L, int(`{order}` & 63)))")
+        covered = rows.where(self._only).withColumn("_word", F.shiftright(order, 6))
+        return covered.join(index, [*self._keys, *place]).select(*rows.columns, number.alias(name))
 
-def _bitmap(rows: DataFrame, column: str, keys: Sequence[str] = ()) -> DataFrame:
+
+def flawed_words(rows: DataFrame, column: str) -> DataFrame:
+    """Empty unless a bigint column has nulls or repeats. Only its bitmap is shuffled."""
+    return _bitmap(rows, column, [], F.lit(True), []).where("_flawed")
+
+
+def _bitmap(
+    rows: DataFrame, column: str, keys: Sequence[str], only: Column, others: Sequence[Column]
+) -> DataFrame:
     """The ``_bits`` of every ``_word`` in use; it is ``_flawed`` with more rows than bits."""
-    bits = F.zeroifnull(F.expr(f"bit_or(shiftleft(1L, int(`{column}` & 63)))"))
+    bits = F.zeroifnull(F.bit_or(F.when(only, F.expr(f"shiftleft(1L, int(`{column}` & 63))"))))
     return rows.groupBy(*keys, F.shiftright(column, 6).alias("_word")).agg(
-        bits.alias("_bits"), (F.count("*") > F.bit_count(bits)).alias("_flawed")
+        bits.alias("_bits"), (F.count_if(only) > F.bit_count(bits)).alias("_flawed"), *others
     )

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.amounts import to_customer_id, to_price, usable_number
+from tillhouse.functions.amounts import nan_to_null, to_customer_id, to_price, usable_number
 from tillhouse.functions.dates import (
     ISO_ONLY,
     DateForm,
@@ -15,7 +15,7 @@ from tillhouse.functions.dates import (
 )
 from tillhouse.functions.lines import destination, goes_to
 from tillhouse.operators.constraints import require_columns
-from tillhouse.operators.numbering import number_rows
+from tillhouse.operators.numbering import RowIndex
 from tillhouse.tables import REQUIRED_COLUMNS
 
 _DOUBLES = ("unitprice", "customerid")
@@ -36,38 +36,67 @@ def comparable_lines(lines: DataFrame) -> DataFrame:
     return lines.withColumns({name: usable_number(name) + 0.0 for name in _DOUBLES})
 
 
-def route_lines(staged: DataFrame) -> DataFrame:
-    """Add each line's ``destination``. Column names may be spelt as in files or in lower case."""
+def route_lines(staged: DataFrame, *, limit_numbers: bool = True) -> DataFrame:
+    """Add each line's ``destination``. Column names may be spelt as in files or in lower case.
+
+    Prices and customer ids become null from 1e14 on. Without ``limit_numbers``, only NaN does, and
+    an id beyond 64 bits.
+    """
     lines = lowercase_columns(staged)
     require_columns(lines, (name.lower() for name in REQUIRED_COLUMNS))
-    return with_usable_numbers(lines).withColumn("destination", destination())
+    unlimited = {
+        "unitprice": nan_to_null("unitprice"),
+        "customerid": F.when(F.abs("customerid") < 2.0**63, F.col("customerid")),
+    }
+    lines = with_usable_numbers(lines) if limit_numbers else lines.withColumns(unlimited)
+    return lines.withColumn("destination", destination())
+
+
+def with_source_file(lines: DataFrame) -> DataFrame:
+    """Lines that don't name a ``source_file`` count as one file without a name."""
+    return lines if "source_file" in lines.columns else lines.withColumn("source_file", F.lit(""))
 
 
 def type_lines(lines: DataFrame, date_forms: Sequence[DateForm] = ISO_ONLY) -> DataFrame:
-    """Give dates and customer ids their warehouse types, and flag each ``unreadable_date``."""
+    """Type the dates and customer ids of routed lines, and flag each ``unreadable_date``."""
     parsed = lines.withColumn("_parsed", parse_timestamp("invoicedate", date_forms))
     typed = {
         "unreadable_date": F.isnotnull("invoicedate") & F.isnull("_parsed"),
         "invoicedate": F.col("_parsed"),
-        "customerid": to_customer_id("customerid"),
+        "customerid": F.col("customerid").cast("bigint"),
     }
     return parsed.withColumns(typed).drop("_parsed")
 
 
-def key_lines(routed: DataFrame, first_key: Column, per: Sequence[str] = ()) -> DataFrame:
+def index_lines(routed: DataFrame, per: Sequence[str] = (), **conditions: Column) -> RowIndex:
+    """The source order of the unrejected lines, from a pass that also takes stock of all lines.
+
+    It counts them as ``staged``, by destination, and by any further ``conditions``.
+    """
+    counted = {name: goes_to(name) for name in ("rejected", "returns", "clean")}
+    return RowIndex(
+        routed,
+        "src_ord",
+        per,
+        sections=[name for name in routed.columns if name == "source_file"],
+        only=F.isnotnull("customerid"),
+        conditions={"staged": F.lit(True), **counted, **conditions},
+    )
+
+
+def key_lines(routed: DataFrame, index: RowIndex, first_key: Column) -> DataFrame:
     """The unrejected lines, with consecutive ``transaction_id`` values in source order.
 
     Lines that will be dropped use up a key too, so a line's key doesn't depend on the rules for
-    prices and quantities. With ``per``, each batch counts from its own ``first_key``.
+    prices and quantities. If the ``index`` is per batch, each counts from its own ``first_key``.
     """
-    unrejected = routed.where(F.isnotnull("customerid"))
-    numbered = number_rows(unrejected, "transaction_id", "src_ord", per)
+    numbered = index.number(routed, "transaction_id")
     return numbered.withColumn("transaction_id", F.col("transaction_id") + first_key)
 
 
-def sales_of(staged: DataFrame) -> DataFrame:
+def sales_of(staged: DataFrame, date_forms: Sequence[DateForm] = ISO_ONLY) -> DataFrame:
     """The typed sales among staged lines, without keys."""
-    return type_lines(route_lines(staged).where(goes_to("clean")))
+    return type_lines(route_lines(staged).where(goes_to("clean")), date_forms)
 
 
 def converted_values(lines: DataFrame, key: str) -> DataFrame:

@@ -4,12 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.amounts import money_sum, to_price
+from tillhouse.functions.dates import month_start, parse_timestamp
 from tillhouse.functions.lines import goes_to
 from tillhouse.operators.merge import with_absent_rows, within_span_of
-from tillhouse.plans.cleaning import route_lines
+from tillhouse.operators.skew import join_side
+from tillhouse.plans.cleaning import comparable_lines, route_lines
 from tillhouse.plans.normalised import customers_of
 from tillhouse.runtime import union_all
-from tillhouse.sources.records import Scan, invoice_lines
+from tillhouse.sources.csv_files import scan_csv_files
+from tillhouse.sources.files import Listing
+from tillhouse.sources.records import invoice_lines
+from tillhouse.sources.workbooks import scan_workbooks
 from tillhouse.tables import CUSTOMERS, ORDER_ITEMS, RAW_COLUMNS
 
 
@@ -24,6 +29,30 @@ def lines_dropped(staged: DataFrame) -> DataFrame:
     return dropped.select("src_ord", reason.alias("reason"), "load_date", *RAW_COLUMNS)
 
 
+def missed_for_want_of_a_customer(rejected: DataFrame) -> DataFrame:
+    """The audited lines and their amount per month, country and ``kind``: sale, return or other.
+
+    Reruns append the same lines again, so each figure comes a second time for distinct lines.
+    """
+    kind = """CASE WHEN quantity > 0 AND unitprice > 0 THEN 'sale'
+                   WHEN quantity < 0 THEN 'return' ELSE 'other' END"""
+    price = F.zeroifnull(to_price("unitprice"))
+    return (
+        comparable_lines(rejected)
+        .groupBy(*RAW_COLUMNS)
+        .agg(F.count("*").alias("copies"), F.sum(F.zeroifnull("quantity") * price).alias("total"))
+        .withColumn("invoiced", parse_timestamp("invoicedate"))
+        .withColumns({"month_start": month_start("invoiced"), "kind": F.expr(kind)})
+        .groupBy("month_start", "country", "kind")
+        .agg(
+            F.sum("copies").alias("line_count"),
+            F.count("*").alias("distinct_lines"),
+            money_sum("total").alias("amount"),
+            money_sum(F.zeroifnull("quantity") * price).alias("distinct_amount"),
+        )
+    )
+
+
 def colliding_keys(clean: DataFrame, items: DataFrame) -> DataFrame:
     """The clean lines that a load skips although another item is stored under their key."""
     key, *values = ORDER_ITEMS.columns
@@ -39,13 +68,15 @@ def invoices_sent_again(staged: DataFrame, items: DataFrame) -> DataFrame:
 
     ``repeated_lines`` counts the sales that can be paired off with a stored item of the same
     product and quantity. Where that is all of them, the invoice was most likely sent twice.
+    The shared invoice numbers are found first, so that only their lines are compared.
     """
     sales = route_lines(staged).where(goes_to("clean"))
     stored = within_span_of(items, sales, "invoiceno")
-    compared = _compare_bags(sales, stored, "invoiceno", ["stockcode", "quantity"])
-    return compared.toDF("invoiceno", "staged_lines", "stored_lines", "repeated_lines").where(
-        "staged_lines > 0 AND stored_lines > 0"
-    )
+    sent, known = (rows.select("invoiceno").distinct() for rows in (sales, stored))
+    shared = join_side(sent.join(known, "invoiceno"))
+    sides = (rows.join(shared, "invoiceno", "left_semi") for rows in (sales, stored))
+    compared = _compare_bags(*sides, "invoiceno", ["stockcode", "quantity"])
+    return compared.toDF("invoiceno", "staged_lines", "stored_lines", "repeated_lines")
 
 
 def items_left_out_of_facts(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
@@ -87,11 +118,14 @@ def sales_under_another_country(clean: DataFrame, customers: DataFrame) -> DataF
     )
 
 
-def outdated_csv_files(csv_files: Scan, workbooks: Scan) -> DataFrame:
+def outdated_csv_files(landed: Listing) -> DataFrame:
     """The sources whose CSV, which extraction prefers, has other lines than their workbook.
 
-    Only sources with two readable files count. The order of lines and of columns doesn't matter.
+    Only sources with both files are opened, and only those with two readable ones count. The order
+    of lines and of columns doesn't matter.
     """
+    paired = landed.where("paired")
+    csv_files, workbooks = scan_csv_files(paired), scan_workbooks(paired)
     readable_csv, readable_workbooks = (
         scan.files.where("problem IS NULL").select("source") for scan in (csv_files, workbooks)
     )

@@ -13,7 +13,15 @@ from pyspark.sql import functions as F
 from tillhouse.functions.amounts import to_price
 from tillhouse.functions.lines import recency
 from tillhouse.operators.pick import first_per_key, last_per_key
-from tillhouse.tables import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, TIMED_ORDERS, Table
+from tillhouse.tables import (
+    CUSTOMERS,
+    ORDER_ITEMS,
+    ORDERS,
+    PRODUCTS,
+    TIMED_ORDER_ITEMS,
+    TIMED_ORDERS,
+    Table,
+)
 
 
 def customers_of(lines: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
@@ -47,10 +55,10 @@ def orders_of(lines: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     return first_per_key(lines, ORDERS.key, ["invoicedate", "customerid", *carry], "transaction_id")
 
 
-def timed_orders_of(lines: DataFrame) -> DataFrame:
+def timed_orders_of(lines: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """One order per invoice number and timestamp, with its ``item_count``."""
     return lines.groupBy(*TIMED_ORDERS.key).agg(
-        F.min_by("customerid", "transaction_id").alias("customerid"),
+        *(F.min_by(name, "transaction_id").alias(name) for name in ("customerid", *carry)),
         F.count_if(F.col("quantity") != 0).alias("item_count"),
     )
 
@@ -60,15 +68,20 @@ def items_of(lines: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     return lines.select(*ORDER_ITEMS.columns, *carry)
 
 
-def timed_items_of(lines: DataFrame) -> DataFrame:
+def timed_items_of(lines: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """One item per line with a quantity, carrying the timestamp that is part of its order's key."""
-    return items_of(lines, carry=["invoicedate"]).where("quantity <> 0")
+    return items_of(lines, ["invoicedate", *carry]).where("quantity <> 0")
 
 
 def offered_rows(
     table: Table, lines: DataFrame, carry: Sequence[str] = (), batch_order: str | None = None
 ) -> DataFrame:
-    """What ``lines`` offer to a normalised table, with prices still unconverted for checking."""
+    """What ``lines`` offer to a normalised table, with prices still unconverted for checking.
+
+    The timed tables take only the lines that have a ``range_name``.
+    """
+    if timed := {TIMED_ORDERS: timed_orders_of, TIMED_ORDER_ITEMS: timed_items_of}.get(table):
+        return timed(lines.dropna(subset="range_name"), ["range_name", *carry])
     if table is PRODUCTS:
         return newest_sales(lines, carry, batch_order)
     return {CUSTOMERS: customers_of, ORDERS: orders_of, ORDER_ITEMS: items_of}[table](lines, carry)

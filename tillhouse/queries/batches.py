@@ -1,17 +1,20 @@
-"""Logged loads: backfills, recovery from a stop, and uploads."""
+"""Logged loads: backfills, recovery from a stop, uploads and withdrawals."""
 
 from contextlib import suppress
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.jobs.batches import load_batch, load_deliveries
+from tillhouse.jobs.batches import LoadOptions, load_batch, load_deliveries
 from tillhouse.jobs.uploads import load_uploads
+from tillhouse.jobs.withdrawal import withdraw_batch
 from tillhouse.queries import sql_fragments as sql
-from tillhouse.queries.common import summary_frame
+from tillhouse.queries.common import cut_by_delivery, summary_frame
 from tillhouse.runtime import in_parallel, scratch_folder
 from tillhouse.sources.snapshot import Sandbox, Snapshot
-from tillhouse.tables import NORMALISED, ORDER_ITEMS, REJECTED, STAGED, UPLOADS, Table
+from tillhouse.tables import ITEM_ORIGINS, NORMALISED, ORDER_ITEMS, REJECTED, STAGED, UPLOADS, Table
 
+SECOND_BATCH_FROM = date(2011, 2, 1)
 _LAST_STORED_KEY = "(SELECT coalesce(max(transaction_id), 4999) FROM oltp_order_items)"
 
 
@@ -144,3 +147,49 @@ VALIDATED_UPLOAD_LOAD_SQL = f"""
                 ELSE 'success' END AS status,
            reason, line_count, if(reason IS NULL, sales, 0) AS items_loaded
     FROM judged"""
+
+
+def withdraw_batch_job(
+    spark: SparkSession, data_dir: str, cut: date = SECOND_BATCH_FROM
+) -> DataFrame:
+    """Load the deliveries before ``cut`` and then the others, and withdraw the first batch.
+
+    Returns what became of each row that it had added. Items go by their ``src_ord``.
+    """
+    warehouse = Snapshot(spark, data_dir).sandbox(STAGED, *NORMALISED)
+    wrong, later = cut_by_delivery(warehouse.read(STAGED), [cut])
+    first = load_batch(warehouse, wrong, "wrong", LoadOptions(reversible=True, keep_origins=True))
+    origins = warehouse.read(ITEM_ORIGINS).selectExpr(
+        f"'{ORDER_ITEMS.name}' AS table_name", "string(transaction_id) AS row_key", "src_ord"
+    )
+    load_batch(warehouse, later, "later", LoadOptions(reversible=True))
+    if first.status == "no_data":
+        return summary_frame(spark, "table_name string, row_key string, action string", [])
+    return (
+        withdraw_batch(warehouse, first.batch_id)
+        .join(origins, ["table_name", "row_key"], "left")
+        .selectExpr("table_name", "coalesce(string(src_ord), row_key) AS row_key", "action")
+    )
+
+
+def _withdrawn(table: str, key: str, values: str, order: str) -> str:
+    offers = f"""(SELECT {key}, later, row({values}) AS own FROM sales WHERE {key} IS NOT NULL
+                  QUALIFY {sql.is_first(f"later, {key}", order)})"""
+    return f"""
+        SELECT '{table}', {key}::VARCHAR,
+               CASE WHEN count(*) = 1 THEN 'deleted'
+                    WHEN count(DISTINCT own) = 1 THEN 'kept' ELSE 'changed' END
+        FROM {offers} ANTI JOIN oltp_{table} USING ({key})
+        GROUP BY {key} HAVING NOT bool_and(later)"""
+
+
+_PRODUCT_VALUES = f"description, {sql.price('unitprice')}"
+_NEWEST_FIRST = "invoicedate DESC NULLS FIRST, src_ord DESC"
+WITHDRAW_BATCH_JOB_SQL = f"""
+    WITH {sql.STAGED_LINES},
+    sales AS (SELECT *, load_date >= '2011-02-01' AS later FROM typed WHERE {sql.IS_LOADABLE})
+    SELECT 'order_items' AS table_name, src_ord::VARCHAR AS row_key, 'deleted' AS action
+    FROM sales WHERE NOT later
+    UNION ALL {_withdrawn("customers", "customerid", "country", "src_ord")}
+    UNION ALL {_withdrawn("products", "stockcode", _PRODUCT_VALUES, _NEWEST_FIRST)}
+    UNION ALL {_withdrawn("orders", "invoiceno", "invoicedate, customerid", "src_ord")}"""

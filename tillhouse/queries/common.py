@@ -1,9 +1,13 @@
 """Helpers that the query modules share."""
 
 from collections.abc import Sequence
+from datetime import date
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillhouse.plans.star import facts_per_order, facts_per_product
@@ -23,6 +27,12 @@ def product_facts(store: TableStore) -> DataFrame:
     return facts_per_product(*store.read_all(*FACT_SOURCES))
 
 
+def cut_by_delivery(staged: DataFrame, cuts: Sequence[date]) -> list[DataFrame]:
+    """The staged lines in batches, of which a new one begins on each ``load_date`` in ``cuts``."""
+    has_begun = [F.lit(True), *(F.col("load_date") >= cut for cut in cuts), F.lit(False)]
+    return [staged.where(this & ~following) for this, following in pairwise(has_begun)]
+
+
 def with_source_id(rows: DataFrame) -> DataFrame:
     """Turn the ``source`` of a snapshot's file back into the id that it was named after."""
     return rows.selectExpr("bigint(source) AS source_id", "*").drop("source")
@@ -32,4 +42,4 @@ def summary_frame(spark: SparkSession, schema: str, rows: Sequence[tuple]) -> Da
     """A job's few summary rows as a DataFrame."""
     columns = StructType.fromDDL(schema)
     records = [dict(zip(columns.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records), columns)
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)

@@ -5,10 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.plans import load_risks
 from tillhouse.queries import sql_fragments as sql
 from tillhouse.queries.common import FACT_SOURCES, with_source_id
-from tillhouse.sources.csv_files import scan_csv_folder
+from tillhouse.sources.files import list_files
 from tillhouse.sources.snapshot import LANDED_CSV, LANDED_WORKBOOKS, Snapshot
-from tillhouse.sources.workbooks import scan_workbook_folder
-from tillhouse.tables import CLEAN, CUSTOMERS, ORDER_ITEMS, STAGED
+from tillhouse.tables import CLEAN, CUSTOMERS, ORDER_ITEMS, REJECTED, STAGED
 
 
 def dropped_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,6 +25,25 @@ DROPPED_LINES_SQL = f"""
     WHERE customerid IS NOT NULL AND ({sql.IS_SALE} OR quantity < 0) IS NOT TRUE"""
 
 
+def rejected_audit_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales and returns that reports miss for want of a customer, with and without repeats."""
+    return load_risks.missed_for_want_of_a_customer(Snapshot(spark, data_dir).read(REJECTED))
+
+
+REJECTED_AUDIT_REVIEW_SQL = f"""
+    WITH lines AS (
+        SELECT *, coalesce({sql.amount("quantity", sql.price("unitprice"))}, 0) AS exact,
+               {sql.is_first(sql.INVOICE_COLUMNS, "quantity")} AS is_first
+        FROM {sql.with_usable_numbers("rejected_lines")})
+    SELECT date_trunc('month', {sql.iso_time("invoicedate")})::DATE AS month_start, country,
+           CASE WHEN quantity > 0 AND unitprice > 0 THEN 'sale'
+                WHEN quantity < 0 THEN 'return' ELSE 'other' END AS kind,
+           count(*) AS line_count, count(*) FILTER (is_first) AS distinct_lines,
+           {sql.cents("sum(exact)")} AS amount,
+           {sql.cents("sum(exact) FILTER (is_first)")} AS distinct_amount
+    FROM lines GROUP BY ALL"""
+
+
 def key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean lines whose key is stored with other values, beside those values."""
     return load_risks.colliding_keys(*Snapshot(spark, data_dir).read_all(CLEAN, ORDER_ITEMS))
@@ -91,5 +109,4 @@ COUNTRY_DRIFT_SQL = f"""
 def stale_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed sources whose CSV no longer holds the lines of their workbook."""
     landing = Snapshot(spark, data_dir).unpack(LANDED_CSV, LANDED_WORKBOOKS)
-    scans = scan_csv_folder(spark, landing), scan_workbook_folder(spark, landing)
-    return with_source_id(load_risks.outdated_csv_files(*scans))
+    return with_source_id(load_risks.outdated_csv_files(list_files(spark, landing)))

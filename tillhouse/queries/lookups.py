@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.ranges import DateRange
 from tillhouse.jobs import layouts
+from tillhouse.jobs.normalise import load_table
 from tillhouse.queries import sql_fragments as sql
 from tillhouse.queries.common import FACT_SOURCES
+from tillhouse.runtime import in_parallel, map_in_parallel, materialise
 from tillhouse.sources.snapshot import Snapshot
-from tillhouse.tables import ORDER_ITEMS, ORDERS, PRODUCTS
+from tillhouse.tables import CLEAN, ORDER_ITEMS, ORDERS, PRODUCTS
 
 EARLY_SUMMER = DateRange("early_summer", datetime(2011, 6, 1), datetime(2011, 8, 1))
 LATE_AUTUMN = DateRange("late_autumn", datetime(2011, 10, 15), datetime(2011, 12, 1))
@@ -79,7 +81,11 @@ ORDERS_IN_PERIOD_SQL = """
 def invoice_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bucket orders and items by invoice number, and total every order from those copies."""
     warehouse = Snapshot(spark, data_dir).sandbox(*FACT_SOURCES)
-    return layouts.totals_per_invoice(warehouse, layouts.lay_out_for_invoice_joins(warehouse))
+    try:
+        layout = layouts.lay_out_for_invoice_joins(warehouse)
+        return materialise(layouts.totals_per_invoice(warehouse, layout))
+    finally:
+        warehouse.unregister()
 
 
 INVOICE_TOTALS_SQL = f"""
@@ -90,3 +96,27 @@ INVOICE_TOTALS_SQL = f"""
     LEFT JOIN oltp_order_items USING (invoiceno)
     LEFT JOIN oltp_products USING (stockcode)
     GROUP BY invoiceno, invoicedate, customerid"""
+
+
+def live_lookup_job(spark: SparkSession, data_dir: str, customerid: int = 17850) -> DataFrame:
+    """Lay out orders and items, add the clean batch to them, and fetch one customer's lines."""
+    warehouse = Snapshot(spark, data_dir).sandbox(CLEAN, ORDERS, ORDER_ITEMS)
+    in_parallel(
+        spark,
+        lambda: layouts.lay_out_orders_by_customer(warehouse),
+        lambda: layouts.lay_out_items_by_invoice(warehouse),
+    )
+    lines = warehouse.read(CLEAN)
+    map_in_parallel(spark, lambda table: load_table(warehouse, table, lines), (ORDERS, ORDER_ITEMS))
+    layouts.extend_lookups(warehouse, lines)
+    return layouts.lines_of_customer(warehouse, customerid)
+
+
+LIVE_LOOKUP_JOB_SQL = f"""
+    WITH {sql.BATCH_ORDERS},
+    loaded_items AS (
+        SELECT * FROM oltp_order_items UNION ALL
+        SELECT transaction_id, invoiceno, stockcode, quantity
+        FROM clean_lines ANTI JOIN oltp_order_items USING (transaction_id))
+    SELECT invoiceno, invoicedate, transaction_id, stockcode, quantity
+    FROM loaded_orders LEFT JOIN loaded_items USING (invoiceno) WHERE customerid = 17850"""

@@ -1,17 +1,24 @@
 """Whole runs, from files or staged lines to the star and its reports."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillhouse.functions.amounts import money_sum
 from tillhouse.functions.dates import month_label
+from tillhouse.jobs.archive import reload_archive
 from tillhouse.jobs.runs import extract_afresh, migrate, run_from_files, run_from_staging
 from tillhouse.jobs.star import rebuild_and_report
 from tillhouse.plans.reports import monthly_totals
 from tillhouse.queries import sql_fragments as sql
 from tillhouse.queries.cleaning import sales_and_returns
-from tillhouse.queries.common import summary_frame
+from tillhouse.queries.common import cut_by_delivery, summary_frame, with_source_id
 from tillhouse.runtime import union_all
-from tillhouse.sources.snapshot import LANDED_CSV, LANDED_WORKBOOKS, Snapshot
-from tillhouse.tables import FACT_SALES, NORMALISED, STAGED
+from tillhouse.sources.snapshot import ARCHIVED_CSV, LANDED_CSV, LANDED_WORKBOOKS, Sandbox, Snapshot
+from tillhouse.tables import CUSTOMERS, FACT_SALES, NORMALISED, PRODUCTS, STAGED
+
+MIGRATION_DAY = date(2011, 11, 15)
 
 
 def workbook_etl_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,3 +117,53 @@ FIRST_LOAD_JOB_SQL = f"""
     FROM sales JOIN sold_products USING (stockcode)
     WHERE invoicedate >= '2010-12-01' AND invoicedate < '2012-01-01'
     GROUP BY ALL"""
+
+
+def migrate_then_load_job(
+    spark: SparkSession, data_dir: str, cut: date = MIGRATION_DAY
+) -> DataFrame:
+    """Migrate the deliveries before ``cut``, and load the others by a scheduled run.
+
+    That run opens the warehouse anew. Returns each month's facts from either load, and its revenue.
+    """
+    snapshot = Snapshot(spark, data_dir)
+    history, later = cut_by_delivery(snapshot.read(STAGED), [cut])
+    migrated = snapshot.sandbox()
+    migrated.replace(STAGED, history)
+    migrate(migrated)
+
+    warehouse = Sandbox(snapshot, (), migrated.root)
+    warehouse.replace(STAGED, later)
+    load = run_from_staging(warehouse, batch_id="later").load
+    is_later = (F.col("transaction_id") >= load.first_key).eqNullSafe(True)
+    months = F.year("date_id").alias("year"), F.month("date_id").alias("month")
+    return (
+        warehouse.read(FACT_SALES)
+        .groupBy(*months)
+        .agg(
+            F.count_if(~is_later).alias("migrated_facts"),
+            F.count_if(is_later).alias("later_facts"),
+            money_sum("revenue").alias("monthly_revenue"),
+        )
+    )
+
+
+MIGRATE_THEN_LOAD_JOB_SQL = f"""
+    WITH {sql.STAGED_LINES},
+    sales AS (SELECT *, load_date >= '2011-11-15' AS later FROM typed WHERE {sql.IS_LOADABLE}),
+    prices AS (
+        SELECT stockcode, {sql.price("unitprice")} AS price FROM sales
+        QUALIFY {sql.is_first("stockcode", "later, invoicedate DESC NULLS FIRST, src_ord DESC")})
+    SELECT year(invoicedate)::INT AS year, month(invoicedate)::INT AS month,
+           count(*) FILTER (NOT later) AS migrated_facts, count(*) FILTER (later) AS later_facts,
+           {sql.cents(f"sum({sql.amount('quantity', 'price')})")} AS monthly_revenue
+    FROM sales JOIN prices USING (stockcode)
+    WHERE invoicedate >= '2010-12-01' AND invoicedate < '2012-01-01'
+    GROUP BY ALL"""
+
+
+def archive_reload_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reload range-stored orders from the archived ledgers; each sale's problem or its range."""
+    snapshot = Snapshot(spark, data_dir)
+    warehouse = snapshot.sandbox(CUSTOMERS, PRODUCTS)
+    return with_source_id(reload_archive(warehouse, snapshot.unpack(ARCHIVED_CSV)))

@@ -1,15 +1,21 @@
 """The star schema and the wide table."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillhouse.jobs.batches import LoadOptions, load_batch
+from tillhouse.jobs.normalise import load_table, stored_near
 from tillhouse.jobs.rebuild import rebuild_tables
-from tillhouse.jobs.star import extend_facts, rebuild_and_report, rebuild_wide_sales
-from tillhouse.operators.merge import with_absent_rows
+from tillhouse.jobs.star import extend_facts, rebuild_and_report, rebuild_star, rebuild_wide_sales
+from tillhouse.operators.merge import absent_rows, with_absent_rows
 from tillhouse.plans.normalised import products_of, timed_items_of, timed_orders_of
 from tillhouse.plans.star import date_dimension, sales_facts
 from tillhouse.queries import sql_fragments as sql
-from tillhouse.queries.common import FACT_SOURCES, summary_frame
-from tillhouse.runtime import materialise
+from tillhouse.queries.common import FACT_SOURCES, cut_by_delivery, summary_frame
+from tillhouse.runtime import in_parallel, map_in_parallel, materialise
 from tillhouse.sources.snapshot import Snapshot
 from tillhouse.tables import (
     CLEAN,
@@ -17,15 +23,19 @@ from tillhouse.tables import (
     DIM_CUSTOMER,
     DIM_DATE,
     DIM_PRODUCT,
+    DIMENSIONS,
     FACT_SALES,
     NORMALISED,
+    ORDER_ITEMS,
     ORDERS,
     PRODUCTS,
+    STAGED,
     TIMED_ORDERS,
     WIDE_SALES,
     Table,
 )
 
+LATER_BATCHES_FROM = (date(2011, 7, 1), date(2011, 12, 1))
 _FACT_COLUMNS = "transaction_id, invoiceno, date_id, customerid, stockcode, quantity, revenue"
 
 
@@ -117,9 +127,13 @@ FACT_SALES_TIMESTAMP_GRAIN_SQL = f"""
 
 
 def append_new_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The facts that the clean batch's new lines add to the fact table."""
+    """Load the clean batch without checks; the facts that its new lines add to the fact table."""
     warehouse = Snapshot(spark, data_dir).sandbox(CLEAN, *FACT_SOURCES)
-    extend_facts(warehouse, warehouse.read(CLEAN))
+    lines = warehouse.read(CLEAN)
+    stored = stored_near(warehouse, lines, [ORDER_ITEMS])[ORDER_ITEMS]
+    new_keys = materialise(absent_rows(lines.select(*ORDER_ITEMS.key), stored, ORDER_ITEMS.key))
+    map_in_parallel(spark, lambda table: load_table(warehouse, table, lines), FACT_SOURCES)
+    extend_facts(warehouse, new_keys)
     return warehouse.read(FACT_SALES)
 
 
@@ -135,6 +149,63 @@ APPEND_NEW_FACTS_SQL = f"""
           JOIN loaded_products USING (stockcode))"""
 
 
+def incremental_star_job(
+    spark: SparkSession, data_dir: str, cuts: Sequence[date] = LATER_BATCHES_FROM
+) -> DataFrame:
+    """Build the star once, then extend it by each batch of staged lines; its totals every time.
+
+    Batch 0 is the stored tables. A new batch begins with the deliveries of each day in ``cuts``.
+    """
+    warehouse = Snapshot(spark, data_dir).sandbox(STAGED, *NORMALISED)
+
+    def totals() -> tuple:
+        facts = warehouse.read(FACT_SALES).agg(F.count("*"), F.zeroifnull(F.sum("revenue")))
+        counts = (dimension.count for dimension in warehouse.read_all(*DIMENSIONS))
+        *members, of_facts = in_parallel(spark, *counts, facts.first)
+        return *members, *of_facts
+
+    rebuild_star(warehouse)
+    states = [(0, *totals())]
+    for batch, lines in enumerate(cut_by_delivery(warehouse.read(STAGED), cuts), start=1):
+        load_batch(warehouse, lines, str(batch), LoadOptions(extend_star=True))
+        states.append((batch, *totals()))
+    columns = "batch int, customers bigint, products bigint, dates bigint, facts bigint"
+    return summary_frame(spark, f"{columns}, revenue decimal(38,4)", states)
+
+
+INCREMENTAL_STAR_JOB_SQL = f"""
+    WITH {sql.STAGED_LINES},
+    sales AS (
+        SELECT *, 1 + (load_date >= '2011-07-01')::INT + (load_date >= '2011-12-01')::INT AS since
+        FROM typed WHERE {sql.IS_LOADABLE}),
+    all_customers AS (
+        SELECT customerid, 0 AS since FROM oltp_customers UNION ALL
+        SELECT customerid, since FROM sales),
+    all_products AS (
+        SELECT stockcode, unitprice, 0 AS since FROM oltp_products UNION ALL
+        SELECT stockcode, {sql.price("unitprice")}, since
+        FROM sales ANTI JOIN oltp_products USING (stockcode) WHERE stockcode IS NOT NULL
+        QUALIFY {sql.is_first("stockcode", "since, invoicedate DESC NULLS FIRST, src_ord DESC")}),
+    all_orders AS (
+        SELECT invoiceno, invoicedate, 0 AS since FROM oltp_orders UNION ALL
+        SELECT invoiceno, invoicedate, since FROM sales ANTI JOIN oltp_orders USING (invoiceno)
+        QUALIFY {sql.is_first("invoiceno", "since, src_ord")}),
+    all_items AS (
+        SELECT invoiceno, stockcode, quantity, 0 AS since FROM oltp_order_items UNION ALL
+        SELECT invoiceno, stockcode, quantity, since FROM sales),
+    all_facts AS (
+        SELECT greatest(i.since, o.since, p.since) AS since,
+               {sql.amount("quantity", "unitprice")} AS exact
+        FROM all_items i JOIN all_orders o USING (invoiceno) JOIN all_products p USING (stockcode))
+    SELECT batch,
+           (SELECT count(DISTINCT customerid) FROM all_customers WHERE since <= batch) AS customers,
+           (SELECT count(*) FROM all_products WHERE since <= batch) AS products,
+           (SELECT count(DISTINCT invoicedate::DATE) FROM all_orders WHERE since <= batch) AS dates,
+           (SELECT count(*) FROM all_facts WHERE since <= batch) AS facts,
+           (SELECT coalesce(sum(exact), 0) FROM all_facts WHERE since <= batch) AS revenue
+    FROM (VALUES (0), (1), (2), (3)) batches(batch)"""
+
+
 def star_wide_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rewritten wide table: each dated fact of a stored customer, with all its attributes."""
     warehouse = Snapshot(spark, data_dir).sandbox(*NORMALISED)

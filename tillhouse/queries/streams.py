@@ -1,11 +1,13 @@
-"""The staging table's files, processed as a stream of deliveries until it has caught up."""
+"""Deliveries of staged lines and landed files, processed as a stream until it has caught up."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.queries import sql_fragments as sql
+from tillhouse.queries.common import with_source_id
 from tillhouse.runtime import scratch_folder, union_all
-from tillhouse.sources.snapshot import Snapshot
+from tillhouse.sources.snapshot import LANDED_CSV, Snapshot
 from tillhouse.streaming.deliveries import read_deliveries
+from tillhouse.streaming.landed import items_by_landed_line, keep_landed_files_loaded
 from tillhouse.streaming.lines import pass_on_distinct, route_to_folders
 from tillhouse.streaming.tables import keep_daily_revenue, keep_latest_products, keep_loaded
 from tillhouse.tables import (
@@ -37,6 +39,14 @@ def stream_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all([*parents, items])
 
 
+def stream_landed_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the landed CSV files into the stored tables; each added item by its file and row."""
+    snapshot = Snapshot(spark, data_dir)
+    warehouse = snapshot.sandbox(*NORMALISED)
+    keep_landed_files_loaded(warehouse, snapshot.unpack(LANDED_CSV))
+    return with_source_id(items_by_landed_line(warehouse))
+
+
 def stream_route_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream each line to its destination's folder; the lines found in those folders."""
     folder, deliveries = scratch_folder(spark), _deliveries(Snapshot(spark, data_dir))

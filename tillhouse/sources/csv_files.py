@@ -11,13 +11,12 @@ from tillhouse import folders
 from tillhouse.functions import csv_text
 from tillhouse.functions.amounts import nan_to_null
 from tillhouse.runtime import union_all
-from tillhouse.sources.files import list_files
+from tillhouse.sources.files import CSV, Listing, list_files, read_file, read_texts
 from tillhouse.sources.large_csv import UNCLOSED_QUOTE, scan_in_pieces
 from tillhouse.sources.records import NO_HEADER, Scan
 
 # Files above this size are read in pieces of about this size, by several tasks.
 PIECE_BYTES = 16 * 1024 * 1024
-_BYTES_PER_TASK = 64 * 1024 * 1024
 # Most readers can't split a file whose fields hold line breaks, so exports come in modest files.
 _ROWS_PER_EXPORTED_FILE = 1_000_000
 
@@ -25,6 +24,8 @@ _ROWS_PER_EXPORTED_FILE = 1_000_000
 _EXPORT_DIALECT = {
     "header": True,
     "escape": '"',
+    # The default is NUL, which would then vanish in front of a quote.
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -32,54 +33,50 @@ _EXPORT_DIALECT = {
 }
 
 
+def parse_csv_texts(texts: DataFrame) -> DataFrame:
+    """Replace each file's ``text`` by a row per record, with ``row_no``, ``fields`` and ``header``.
+
+    Every file has a row 0. If the file can't be read, that is its only one and names the
+    ``problem``, unless that column of ``texts`` does already.
+    """
+    records = F.when(F.isnull("problem"), csv_text.records(F.col("text")))
+    return (
+        _headed(texts)
+        .select("*", F.posexplode_outer(records).alias("row_no", "record"))
+        .withColumn("row_no", F.zeroifnull("row_no").cast("bigint"))
+        .withColumn("fields", csv_text.fields(F.col("record")))
+        .drop("text", "record")
+    )
+
+
 def scan_csv_texts(texts: DataFrame) -> Scan:
     """Scan files that are given as rows of ``source`` and ``text``."""
-    text = F.col("text")
-    texts = texts.select("source", csv_text.without_byte_order_mark(text).alias("text"))
-    closed = csv_text.has_closed_quotes(text)
-    headed = texts.withColumn("header", csv_text.header(text))
-    problem = F.when(~closed, UNCLOSED_QUOTE).when(F.isnull("header"), NO_HEADER)
-    files = headed.withColumn("problem", problem).select(
-        "source", F.when(F.isnull("problem"), F.col("header")).alias("header"), "problem"
-    )
-    records = (
-        headed.where(closed)
-        .select("source", "header", F.posexplode(csv_text.records(text)).alias("row_no", "record"))
-        .where("row_no > 0")
-        .select(
-            "source",
-            "header",
-            F.col("row_no").cast("bigint"),
-            csv_text.fields(F.col("record")).alias("fields"),
-        )
+    texts = texts.selectExpr("source", "text", "string(NULL) AS problem")
+    records = parse_csv_texts(texts).where("row_no > 0")
+    return Scan(
+        files=_headed(texts).select("source", "header", "problem"),
+        records=records.select("source", "header", "row_no", "fields"),
     )
-    return Scan(files, records)
 
 
-def scan_csv_folder(spark: SparkSession, folder: str, piece_bytes: int = PIECE_BYTES) -> Scan:
-    """Scan the UTF-8 files named ``<source>.csv`` in ``folder``, whatever their size."""
-    listing = list_files(spark, folder, ".csv")
-    # Left alone, Spark gives a task a few dozen files however small, and each task writes a file.
-    texts = (
-        spark.read.load(folder, "binaryFile", pathGlobFilter="*.csv")
-        .where(F.col("length").between(1, piece_bytes))
-        .coalesce(listing.tasks(_BYTES_PER_TASK))
-        .select(
-            F.regexp_extract("path", r"([^/]*)\.csv\z", 1).alias("source"),
-            F.col("content").cast("string").alias("text"),
-        )
-    )
-    scans = [scan_csv_texts(texts)]
+def scan_csv_files(listing: Listing, piece_bytes: int = PIECE_BYTES) -> Scan:
+    """Scan the listed UTF-8 files that are named ``<source>.csv``, whatever their size."""
+    listing = listing.where(f"origin = '{CSV}'")
+    small = listing.where(f"size <= {piece_bytes}")
+    scans = [scan_csv_texts(read_texts(small, lambda file: (read_file(file["path"]), None)))]
     if listing.largest_bytes > piece_bytes:
         scans.append(scan_in_pieces(listing, piece_bytes))
-    # Spark's file sources pass over empty files, so only the listing knows of them.
-    empty = listing.files.where("size = 0").select("source", F.lit(NO_HEADER).alias("problem"))
     return Scan(
-        files=union_all([*(scan.files for scan in scans), empty]),
+        files=union_all(scan.files for scan in scans),
         records=union_all(scan.records for scan in scans),
     )
 
 
+def scan_csv_folder(spark: SparkSession, folder: str, piece_bytes: int = PIECE_BYTES) -> Scan:
+    """Scan all CSV files directly in ``folder``."""
+    return scan_csv_files(list_files(spark, folder), piece_bytes)
+
+
 def export_csv(rows: DataFrame, folder: str) -> str:
     """Write ``rows`` as CSV files with headers, and return the folder that holds them.
 
@@ -103,3 +100,15 @@ def read_export(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     exports = folders.Versions(spark, folder)
     reader = spark.read.options(**_EXPORT_DIALECT, multiLine=True, mode="FAILFAST")
     return reader.schema(schema).csv(exports.location(exports.current()))
+
+
+def _headed(texts: DataFrame) -> DataFrame:
+    """Give each file its ``header``, or else a ``problem``."""
+    text = F.col("text")
+    flaw = F.when(~csv_text.has_closed_quotes(text), UNCLOSED_QUOTE)
+    return (
+        texts.withColumn("text", csv_text.without_byte_order_mark(text))
+        .withColumn("header", csv_text.header(text))
+        .withColumn("problem", F.coalesce("problem", flaw.when(F.isnull("header"), NO_HEADER)))
+        .withColumn("header", F.when(F.isnull("problem"), F.col("header")))
+    )

@@ -5,17 +5,24 @@ file that they write. Landing folders need all three, so these helpers use Arrow
 which also work inside tasks.
 """
 
+import os
+import re
 import sys
 import uuid
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
+from itertools import islice
 from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillhouse import folders
+from tillhouse.runtime import materialise_measured
 
 # Tasks receive these functions with their code, so executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -24,38 +31,105 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _ARROW_SCHEMES = {"s3a": "s3"}
 # Opening a file is taken to cost as much as parsing this many bytes.
 _OPENING_BYTES = 64 * 1024
-_LISTING = pa.schema([("source", pa.string()), ("path", pa.string()), ("size", pa.int64())])
+_BYTES_PER_TASK = 64 * 1024 * 1024
+_BYTES_PER_BATCH = 4 * 1024 * 1024
+_FILES_PER_BATCH = 10_000
+
+CSV, WORKBOOK, OTHER = "csv", "workbook", "other"
+_ORIGINS = {".csv": CSV, ".xlsx": WORKBOOK}
+_NAMED = {"source": pa.string(), "source_no": pa.int64(), "origin": pa.string()}
+_LISTED = pa.schema(
+    _NAMED | {"path": pa.string(), "size": pa.int64(), "modified": pa.int64(), "paired": pa.bool_()}
+)
+_READ = pa.schema(_NAMED | {"problem": pa.string(), "text": pa.binary()})
 
 
 @dataclass(frozen=True)
 class Listing:
-    """``files`` has each file's ``source`` (its name without suffix), ``path`` and ``size``."""
+    """Files to read, and upper bounds on their number and sizes.
+
+    ``files`` has each one's ``source`` (its name without suffix), ``source_no``, ``origin`` (its
+    kind), ``path`` and ``size``.
+    """
 
     files: DataFrame
     file_count: int
     total_bytes: int
     largest_bytes: int
 
-    def tasks(self, bytes_per_task: int) -> int:
-        """How many tasks should share these files; at least one for each core."""
+    @classmethod
+    def of(cls, files: DataFrame) -> "Listing":
+        """Keep ``files`` in the shared folder, so that all who read them see the same ones."""
+        manifest, found = materialise_measured(
+            files,
+            file_count=F.count("*"),
+            total_bytes=F.zeroifnull(F.sum("size")),
+            largest_bytes=F.zeroifnull(F.max("size")),
+        )
+        return cls(manifest, **found)
+
+    def where(self, condition: str) -> "Listing":
+        return replace(self, files=self.files.where(condition))
+
+    def spread(self, bytes_per_task: int = _BYTES_PER_TASK) -> DataFrame:
+        """``files``, partitioned by the work behind them, which Spark can't tell from a name."""
         cores = self.files.sparkSession.sparkContext.defaultParallelism
-        return max(cores, (self.total_bytes + self.file_count * _OPENING_BYTES) // bytes_per_task)
+        work = self.total_bytes + self.file_count * _OPENING_BYTES
+        return self.files.repartition(max(cores, work // bytes_per_task))
 
 
-def list_files(spark: SparkSession, folder: str, suffix: str) -> Listing:
-    """The files directly in ``folder`` that end in ``suffix``, except those hidden from Spark."""
+def list_files(spark: SparkSession, folder: str) -> Listing:
+    """All entries directly in ``folder``, except those hidden from Spark. A task lists them once.
+
+    ``source_no`` follows the names, numerically where they are numbers. The listing also tells when
+    a file was ``modified``, and whether its source is ``paired``, with both a CSV and a workbook.
+    """
     folder = folders.qualified(spark, folder)
-    file_system, path = _locate(folder)
-    entries = [
-        entry
-        for entry in file_system.get_file_info(pyarrow.fs.FileSelector(path))
-        if entry.is_file and entry.base_name.endswith(suffix) and entry.base_name[0] not in "._"
-    ]
-    sources = [entry.base_name.removesuffix(suffix) for entry in entries]
-    paths = [f"{folder}/{entry.base_name}" for entry in entries]
-    sizes = [entry.size for entry in entries]
-    files = spark.createDataFrame(pa.table([sources, paths, sizes], schema=_LISTING))
-    return Listing(files, len(sizes), sum(sizes), max(sizes, default=0))
+
+    def list_entries(_):
+        file_system, path = _locate(folder)
+        entries = file_system.get_file_info(pyarrow.fs.FileSelector(path))
+        found = {_source_of(entry): entry for entry in entries if entry.base_name[0] not in "._"}
+        rows = (
+            {
+                "source": source,
+                "source_no": number,
+                "origin": origin,
+                "path": f"{folder}/{found[source, origin].base_name}",
+                "size": found[source, origin].size or 0,
+                "modified": found[source, origin].mtime_ns,
+                "paired": origin != OTHER and {(source, CSV), (source, WORKBOOK)} <= found.keys(),
+            }
+            for number, (source, origin) in enumerate(sorted(found, key=_in_order_of_names))
+        )
+        while batch := list(islice(rows, _FILES_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(batch, _LISTED)
+
+    one_task = spark.range(1, numPartitions=1)
+    return Listing.of(one_task.mapInArrow(list_entries, from_arrow_schema(_LISTED)))
+
+
+def read_texts(listing: Listing, read: Callable[[dict], tuple[bytes, str | None]]) -> DataFrame:
+    """Each listed file with the UTF-8 ``text`` and any ``problem`` that ``read`` gives for it."""
+
+    def read_batches(batches):
+        rows, size = [], 0
+        for file in (file for batch in batches for file in batch.to_pylist()):
+            content, problem = read(file)
+            rows.append(file | {"text": content, "problem": problem})
+            if (size := size + len(content)) >= _BYTES_PER_BATCH:
+                yield pa.RecordBatch.from_pylist(rows, _READ)
+                rows, size = [], 0
+        yield pa.RecordBatch.from_pylist(rows, _READ)
+
+    texts = listing.spread().mapInArrow(read_batches, from_arrow_schema(_READ))
+    return texts.withColumn("text", F.col("text").cast("string"))
+
+
+def read_file(location: str) -> bytes:
+    """The contents of a qualified location."""
+    with open_file(location) as file:
+        return file.read()
 
 
 def open_file(location: str) -> pa.NativeFile:
@@ -93,6 +167,17 @@ def write_files(files: DataFrame, folder: str) -> None:
     written.write.format("noop").mode("append").save()
 
 
+def _source_of(entry: pyarrow.fs.FileInfo) -> tuple[str, str]:
+    stem, suffix = os.path.splitext(entry.base_name)
+    is_source = entry.is_file and suffix in _ORIGINS
+    return (stem, _ORIGINS[suffix]) if is_source else (entry.base_name, OTHER)
+
+
+def _in_order_of_names(named: tuple[str, str]) -> tuple:
+    is_number = re.fullmatch(r"[+-]?[0-9]+", named[0]) is not None
+    return is_number, int(named[0]) if is_number else 0, named
+
+
 def _locate(location: str) -> tuple[pyarrow.fs.FileSystem, str]:
     scheme, _, rest = location.partition(":")
     uri = f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}"

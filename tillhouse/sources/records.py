@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.amounts import DECIMAL_TEXT, parse_number
-from tillhouse.runtime import materialise_counted
+from tillhouse.runtime import observe, scratch_folder
 from tillhouse.tables import FILE_COLUMNS, REQUIRED_COLUMNS
 
 log = logging.getLogger(__name__)
@@ -84,12 +84,18 @@ def infer_column_types(scan: Scan, null_markers: Sequence[str] = NULL_MARKERS) -
     )
 
 
-def report_skipped(files: DataFrame) -> int:
-    """Log how many ``files`` have a problem, naming the first few, and return that number."""
-    skipped, count = materialise_counted(files.select("source", "problem").dropna())
-    if count:
-        examples = dict(skipped.orderBy("source").take(_EXAMPLES_LOGGED))
-        log.warning("Skipped %d files, among them %s", count, examples)
+def report_skipped(files: DataFrame, folder: str | None = None) -> int:
+    """Write ``source`` and ``problem`` of all ``files`` that have one, and return their number.
+
+    They go to a new Parquet ``folder``, by default inside the shared one. The log names it.
+    """
+    spark = files.sparkSession
+    folder = folder or scratch_folder(spark)
+    skipped, written = observe(files.select("source", "problem").dropna(), count=F.count("*"))
+    skipped.write.parquet(folder)
+    if count := written.get["count"]:
+        examples = dict(spark.read.parquet(folder).orderBy("source").take(_EXAMPLES_LOGGED))
+        log.warning("Skipped %d files, all listed in %s, among them %s", count, folder, examples)
     return count
 
 

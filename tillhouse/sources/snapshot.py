@@ -6,9 +6,10 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import folders
-from tillhouse.runtime import scratch_folder, spread, union_all
+from tillhouse.grain import read_per_invoice
+from tillhouse.runtime import append_options, scratch_folder, spread, union_all
 from tillhouse.sources.files import write_files
-from tillhouse.tables import Table
+from tillhouse.tables import ORDER_ITEMS, ORDERS, STORED_RANGES, Table
 from tillhouse.warehouse import TableStore, Warehouse, table_folder
 
 # A snapshot keeps the landing folder as two tables with one row per file.
@@ -20,8 +21,11 @@ LANDED_WORKBOOKS = Table(
     "landing_workbooks",
     {"source_id": "bigint", "file_name": "string", "xlsx_bytes": "binary"},
 )
+ARCHIVED_CSV = Table("archive", "archive_csv", LANDED_CSV.columns)
+_AS_CSV_FILE = ("source_id || '.csv' AS name", "binary(csv_text) AS content")
 _AS_FILE = {
-    LANDED_CSV: ("source_id || '.csv' AS name", "binary(csv_text) AS content"),
+    LANDED_CSV: _AS_CSV_FILE,
+    ARCHIVED_CSV: _AS_CSV_FILE,
     LANDED_WORKBOOKS: ("source_id || '.xlsx' AS name", "xlsx_bytes AS content"),
 }
 
@@ -48,6 +52,8 @@ class Snapshot(TableStore):
         return folders.exists(self.spark, self.path(table))
 
     def read(self, table: Table) -> DataFrame:
+        if table in (ORDERS, ORDER_ITEMS) and self.holds(STORED_RANGES):
+            return read_per_invoice(self, table)[0]
         return self.spark.read.schema(table.schema).parquet(self.path(table))
 
     def unpack(self, *landed: Table) -> str:
@@ -66,7 +72,8 @@ class Sandbox(Warehouse):
     """A warehouse that inherits tables from a snapshot without copying them.
 
     An inherited table reads as the snapshot's rows plus those appended here, until it is replaced.
-    The snapshot is never written to.
+    The snapshot is never written to. A sandbox is private to its job, so it keeps its tables out of
+    the catalog, except bucketed ones, which Spark can't handle otherwise; see ``unregister``.
     """
 
     def __init__(self, snapshot: Snapshot, inherited: Iterable[Table], root: str):
@@ -89,5 +96,27 @@ class Sandbox(Warehouse):
         """Only the rows that were written in this sandbox."""
         return super().read(table)
 
-    def _point_view(self, table: Table, target: str) -> None:
-        """A sandbox is private to its job, so it offers no views to other users of the catalog."""
+    def unregister(self) -> None:
+        """Take this sandbox's namespaces out of the catalog. The tables' files stay."""
+        for namespace in self.spark.catalog.listDatabases(f"{self.prefix}*"):
+            self.spark.sql(f"DROP DATABASE {namespace.name} CASCADE")
+        self._registered.clear()
+
+    def _point_view(self, table: Table, version: int, outgoing: int | None = None) -> None:
+        """There are no views."""
+
+    def _namespace_folder(self, namespace: str) -> str:
+        # The catalog removes this folder along with the namespace, so no table may lie in it.
+        return f"{self.root}/catalog/{self.prefix}{namespace}"
+
+    def _scan(self, table: Table, version: int) -> DataFrame:
+        if table.bucket_by:
+            return super()._scan(table, version)
+        return self.spark.read.schema(table.schema).parquet(self.versions(table).location(version))
+
+    def _write(self, table: Table, version: int, rows: DataFrame) -> None:
+        if table.bucket_by:
+            super()._write(table, version, rows)
+        else:
+            writer = rows.write.options(**append_options()).mode("append")
+            writer.parquet(self.versions(table).location(version), partitionBy=table.partition_by)

@@ -4,15 +4,18 @@ The unit of work is one workbook. The format holds a sheet to 1,048,576 rows, wh
 """
 
 import csv
+import hashlib
 import io
+from collections.abc import Callable
+from contextlib import suppress
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import folders
 from tillhouse.runtime import materialise
-from tillhouse.sources.files import Listing, list_files, open_file, write_file
+from tillhouse.sources.files import WORKBOOK, Listing, list_files, read_file, write_file
 from tillhouse.sources.records import NO_HEADER, Scan
 from tillhouse.sources.xlsx import BrokenWorkbook, read_first_sheet
 
@@ -21,8 +24,8 @@ _BYTES_PER_TASK = 16 * 1024 * 1024
 _RECORDS_PER_ROW = 10_000
 
 
-def scan_workbook_folder(spark: SparkSession, folder: str) -> Scan:
-    """Scan the first sheet of each ``<source>.xlsx`` in ``folder``, decoding it once."""
+def scan_workbooks(listing: Listing) -> Scan:
+    """Scan the first sheet of each listed ``<source>.xlsx``, decoding it once."""
     fields = pa.list_(pa.string())
     decoded_schema = pa.schema(
         {
@@ -36,8 +39,7 @@ def scan_workbook_folder(spark: SparkSession, folder: str) -> Scan:
 
     def runs_of_records(path):
         try:
-            with open_file(path) as file:
-                sheet = read_first_sheet(file.read(), DATE_COLUMN)
+            sheet = read_first_sheet(read_file(path), DATE_COLUMN)
         except BrokenWorkbook as broken:
             return [{"first_row": 1, "problem": str(broken)}]
         if not sheet:
@@ -53,9 +55,9 @@ def scan_workbook_folder(spark: SparkSession, folder: str) -> Scan:
                 for run in runs_of_records(file["path"]):
                     yield pa.RecordBatch.from_pylist([file | run], decoded_schema)
 
-    listing = list_files(spark, folder, ".xlsx")
+    workbooks = listing.where(f"origin = '{WORKBOOK}'")
     decoded = materialise(
-        _spread(listing.files, listing).mapInArrow(
+        workbooks.spread(_BYTES_PER_TASK).mapInArrow(
             decode_batches,
             "source string, problem string, header array<string>, first_row bigint, "
             "records array<array<string>>",
@@ -68,35 +70,34 @@ def scan_workbook_folder(spark: SparkSession, folder: str) -> Scan:
     )
 
 
-def convert_workbooks(workbooks: Listing, folder: str) -> DataFrame:
-    """Give each workbook a ``<source>.csv`` in ``folder``, unless it has one from an earlier run.
+def scan_workbook_folder(spark: SparkSession, folder: str) -> Scan:
+    """Scan all workbooks directly in ``folder``."""
+    return scan_workbooks(list_files(spark, folder))
+
 
-    A CSV appears only when it is complete, so a conversion that was stopped is simply done again.
-    Returns ``source`` and ``problem`` of the workbooks that turned out to be broken.
+def converter(spark: SparkSession, folder: str) -> Callable[[dict], tuple[bytes, str | None]]:
+    """A function for tasks that gives a listed workbook's first sheet as CSV, or else a problem.
+
+    It keeps each CSV in ``folder`` under a digest of the workbook's full path, size and time, so it
+    decodes no workbook twice and takes none for another. It opens only that one file there. A CSV
+    appears only when it is complete, so a conversion that was stopped is simply done again.
     """
-    spark = workbooks.files.sparkSession
     folder = folders.qualified(spark, folder)
     folders.make(spark, folder)
 
-    def convert_batches(batches):
-        for batch in batches:
-            for source, path in zip(batch["source"].to_pylist(), batch["path"].to_pylist()):
-                try:
-                    with open_file(path) as file:
-                        sheet = read_first_sheet(file.read(), DATE_COLUMN)
-                except BrokenWorkbook as broken:
-                    yield pa.record_batch({"source": [source], "problem": [str(broken)]})
-                    continue
-                text = io.StringIO()
-                csv.writer(text).writerows(sheet)
-                write_file(f"{folder}/{source}.csv", text.getvalue().encode())
-
-    waiting = workbooks.files.join(list_files(spark, folder, ".csv").files, "source", "left_anti")
-    return materialise(
-        _spread(waiting, workbooks).mapInArrow(convert_batches, "source string, problem string")
-    )
-
-
-def _spread(files: DataFrame, listing: Listing) -> DataFrame:
-    """Partition file names by the work behind them, which Spark can't tell from their own size."""
-    return files.repartition(listing.tasks(_BYTES_PER_TASK))
+    def as_csv(file: dict) -> tuple[bytes, str | None]:
+        identity = "{path} {size} {modified}".format(**file)
+        location = f"{folder}/{hashlib.sha256(identity.encode()).hexdigest()}.csv"
+        with suppress(FileNotFoundError):
+            return read_file(location), None
+        try:
+            sheet = read_first_sheet(read_file(file["path"]), DATE_COLUMN)
+        except BrokenWorkbook as broken:
+            return b"", str(broken)
+        text = io.StringIO()
+        csv.writer(text).writerows(sheet)
+        content = text.getvalue().encode()
+        write_file(location, content)
+        return content, None
+
+    return as_csv

@@ -1,21 +1,43 @@
 """Reading deliveries as a stream, and running a stream until it has caught up."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from tillhouse.tables import STAGED
+from tillhouse.warehouse import Warehouse
 
 FILES_PER_BATCH = 10_000
+Step = Callable[[Warehouse, DataFrame, str], object]
+
+
+def file_stream(spark: SparkSession, max_files: int) -> DataStreamReader:
+    """A reader whose micro-batches hold at most ``max_files``, which bounds what a stop wastes."""
+    # By default Spark ignores files that are a week older than the newest it has seen.
+    return spark.readStream.options(maxFileAge="36500d", maxFilesPerTrigger=max_files)
 
 
 def read_deliveries(spark: SparkSession, path: str, max_files: int = FILES_PER_BATCH) -> DataFrame:
     """A stream of the Parquet files of staged lines that arrive under a folder or glob pattern.
 
-    ``max_files`` bounds the size of a micro-batch, and so the work that a stop can waste.
+    Each line names its ``source_file``, so ``src_ord`` may start afresh in every delivery.
     """
-    # By default Spark ignores files that are a week older than the newest it has seen.
-    reader = spark.readStream.options(maxFileAge="36500d", maxFilesPerTrigger=max_files)
-    return reader.schema(STAGED.schema).parquet(path)
+    lines = file_stream(spark, max_files).schema(STAGED.schema).parquet(path)
+    return lines.withColumn("source_file", F.col("_metadata.file_path"))
+
+
+def apply_batches(warehouse: Warehouse, stream: DataFrame, step: Step, name: str) -> None:
+    """Catch up by calling ``step`` with each micro-batch and its id.
+
+    The checkpoint is kept in the warehouse under ``name``.
+    """
+
+    def on_batch(batch: DataFrame, number: int) -> None:
+        step(warehouse, batch, batch_name(batch, number))
+
+    catch_up(stream.writeStream.foreachBatch(on_batch), f"{warehouse.root}/checkpoints/{name}")
 
 
 def catch_up(writer: DataStreamWriter, checkpoint: str) -> None:

@@ -5,13 +5,15 @@ from pyspark.sql import functions as F
 
 from tillhouse import folders
 from tillhouse.functions.dates import parse_timestamp
+from tillhouse.operators.skew import join_side
 from tillhouse.plans.cleaning import comparable_lines, route_lines
 from tillhouse.runtime import append_options, materialise
 from tillhouse.streaming.deliveries import catch_up
 from tillhouse.tables import RAW_COLUMNS
 
-# The invoice's month as yyyyMM, or 0 for a line without a readable date.
-_MONTH = "invoice_month"
+# The invoice's month as yyyyMM and its day as yyyyMMdd, or 0 for a line without a readable date.
+_MONTH, _DAY = "invoice_month", "invoice_day"
+_HASH = "line_hash"
 _DISTINCT_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in RAW_COLUMNS.items())
 
 
@@ -37,32 +39,45 @@ def pass_on_distinct(deliveries: DataFrame, output: str, checkpoint: str) -> Dat
     folders.make(spark, output)
     writer = deliveries.writeStream.foreachBatch(lambda batch, _: append_unseen(batch, output))
     catch_up(writer, checkpoint)
-    return _passed_on(spark, output).drop(_MONTH)
+    return _passed_on(spark, output).drop(_HASH, _DAY, _MONTH)
 
 
 def append_unseen(staged: DataFrame, output: str) -> None:
     """Append one copy of each of the ``staged`` lines that ``output`` doesn't hold yet.
 
-    Copies share their invoice date, so the output is kept by month and only the batch's months
-    are searched. There are too few calendar months for their list to be large.
+    Copies share their invoice date, so the output is kept by month and sorted by day.
     """
     spark = staged.sparkSession
     invoiced = parse_timestamp("invoicedate")
-    lines = (
-        comparable_lines(staged)
-        .select(*RAW_COLUMNS)
-        .distinct()
-        .withColumn(_MONTH, F.zeroifnull(F.year(invoiced) * 100 + F.month(invoiced)))
-    )
+    month = F.year(invoiced) * 100 + F.month(invoiced)
+    marks = {
+        _HASH: F.xxhash64(*RAW_COLUMNS),
+        _DAY: F.zeroifnull(month * 100 + F.dayofmonth(invoiced)),
+        _MONTH: F.zeroifnull(month),
+    }
+    lines = comparable_lines(staged).select(*RAW_COLUMNS).distinct().withColumns(marks)
     if any(name.startswith(_MONTH) for name in folders.names_in(spark, output)):
         lines = materialise(lines)
-        months = [month for (month,) in lines.select(_MONTH).distinct().collect()]
-        seen = _passed_on(spark, output).where(F.col(_MONTH).isin(months))
         # Within a struct, two nulls are equal.
         line = F.struct(*RAW_COLUMNS)
-        lines = lines.join(seen.select(line.alias("seen")), line == F.col("seen"), "left_anti")
-    lines.write.options(**append_options()).parquet(output, mode="append", partitionBy=_MONTH)
+        seen = likely_copies(_passed_on(spark, output), lines).select(line.alias("seen"))
+        lines = lines.join(seen, line == F.col("seen"), "left_anti")
+    by_day = lines.hint("rebalance", _MONTH, _DAY).sortWithinPartitions(_MONTH, _DAY)
+    by_day.write.options(**append_options()).parquet(output, mode="append", partitionBy=_MONTH)
+
+
+def likely_copies(passed_on: DataFrame, lines: DataFrame) -> DataFrame:
+    """The rows of ``passed_on`` that share their day and hash with one of ``lines``.
+
+    Only those days are read, and only hashes are shuffled to find the rows. There are too few
+    calendar days for their list to be large.
+    """
+    months, days = lines.agg(F.collect_set(_MONTH), F.collect_set(_DAY)).first()
+    nearby = passed_on.where(F.col(_MONTH).isin(months) & F.col(_DAY).isin(days))
+    shared = lines.select(_HASH).join(nearby.select(_HASH), _HASH, "left_semi")
+    return nearby.join(join_side(shared), _HASH, "left_semi")
 
 
 def _passed_on(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.schema(f"{_DISTINCT_SCHEMA}, {_MONTH} int").parquet(output)
+    marks = f"{_HASH} bigint, {_DAY} int, {_MONTH} int"
+    return spark.read.schema(f"{_DISTINCT_SCHEMA}, {marks}").parquet(output)

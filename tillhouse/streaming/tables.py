@@ -5,45 +5,52 @@ the table itself is the stream's state. Spark may deliver a micro-batch again af
 step leaves the table unchanged when it is repeated. Checkpoints are kept in the warehouse.
 """
 
-from collections.abc import Callable
+from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.amounts import line_revenue, to_cents, to_price
-from tillhouse.functions.dates import date_of
+from tillhouse.functions.dates import ISO_ONLY, DateForm, date_of
 from tillhouse.functions.lines import recency
-from tillhouse.jobs.batches import LoadOptions, load_batch
+from tillhouse.jobs.batches import LENIENT, LoadOptions, load_batch
 from tillhouse.operators.pick import last_per_key
 from tillhouse.plans.cleaning import sales_of
-from tillhouse.streaming.deliveries import batch_name, catch_up
+from tillhouse.streaming.deliveries import apply_batches
 from tillhouse.tables import CUSTOMERS, DAILY_REVENUE, LATEST_PRODUCTS, PRODUCTS
 from tillhouse.warehouse import Warehouse
 
-Step = Callable[[Warehouse, DataFrame, str], object]
 
-
-def keep_loaded(warehouse: Warehouse, deliveries: DataFrame) -> None:
+def keep_loaded(
+    warehouse: Warehouse, deliveries: DataFrame, options: LoadOptions = LENIENT
+) -> None:
     """Load arriving lines into the normalised tables, each micro-batch as a logged batch.
 
-    Line keys depend on the order of arrival, so each item's ``src_ord`` is recorded with its key.
+    Line keys depend on the order of arrival, so each item's file and ``src_ord`` are recorded.
     """
-    load = partial(load_batch, options=LoadOptions(keep_origins=True))
-    _apply(warehouse, deliveries, load, "load")
+    load = partial(load_batch, options=replace(options, keep_origins=True))
+    apply_batches(warehouse, deliveries, load, "load")
 
 
-def keep_daily_revenue(warehouse: Warehouse, deliveries: DataFrame) -> None:
+def keep_daily_revenue(
+    warehouse: Warehouse, deliveries: DataFrame, date_forms: Sequence[DateForm] = ISO_ONLY
+) -> None:
     """Keep revenue per invoice day and customer country current, however late a line comes."""
-    _apply(warehouse, deliveries, add_daily_revenue, DAILY_REVENUE.name)
+    sales = sales_of(deliveries, date_forms)
+    apply_batches(warehouse, sales, add_daily_revenue, DAILY_REVENUE.name)
 
 
-def keep_latest_products(warehouse: Warehouse, deliveries: DataFrame) -> None:
+def keep_latest_products(
+    warehouse: Warehouse, deliveries: DataFrame, date_forms: Sequence[DateForm] = ISO_ONLY
+) -> None:
     """Keep each product's newest description and price current, in whatever order sales come."""
-    _apply(warehouse, deliveries, merge_latest_products, LATEST_PRODUCTS.name)
+    sales = sales_of(deliveries, date_forms)
+    apply_batches(warehouse, sales, merge_latest_products, LATEST_PRODUCTS.name)
 
 
-def add_daily_revenue(warehouse: Warehouse, staged: DataFrame, batch_id: str) -> None:
+def add_daily_revenue(warehouse: Warehouse, sales: DataFrame, batch_id: str) -> None:
     """Add a batch's sales to the daily totals, valued at the stored product prices.
 
     The table keeps the unrounded sums, and in every row the id of the last batch added. Both are
@@ -53,8 +60,7 @@ def add_daily_revenue(warehouse: Warehouse, staged: DataFrame, batch_id: str) ->
     if not stored.where(F.col("last_batch") == batch_id).isEmpty():
         return
     arrived = (
-        sales_of(staged)
-        .select(date_of("invoicedate").alias("date_id"), "customerid", "stockcode", "quantity")
+        sales.select(date_of("invoicedate").alias("date_id"), "customerid", "stockcode", "quantity")
         .dropna(subset="date_id")
         .join(warehouse.read(CUSTOMERS), "customerid", "left")
         .join(warehouse.read(PRODUCTS), "stockcode", "left")
@@ -77,16 +83,9 @@ def add_daily_revenue(warehouse: Warehouse, staged: DataFrame, batch_id: str) ->
     warehouse.replace(DAILY_REVENUE, totals)
 
 
-def merge_latest_products(warehouse: Warehouse, staged: DataFrame, batch_id: str) -> None:
+def merge_latest_products(warehouse: Warehouse, sales: DataFrame, batch_id: str) -> None:
     """Keep the newer of each product's stored and arriving sales. That needs no ``batch_id``."""
     key, *values = LATEST_PRODUCTS.columns
-    arrived = sales_of(staged).dropna(subset=key).withColumn("unitprice", to_price("unitprice"))
-    sales = warehouse.read(LATEST_PRODUCTS).unionByName(LATEST_PRODUCTS.conform(arrived))
-    warehouse.replace(LATEST_PRODUCTS, last_per_key(sales, [key], values, recency("src_ord")))
-
-
-def _apply(warehouse: Warehouse, deliveries: DataFrame, step: Step, name: str) -> None:
-    def on_batch(batch: DataFrame, number: int) -> None:
-        step(warehouse, batch, batch_name(batch, number))
-
-    catch_up(deliveries.writeStream.foreachBatch(on_batch), f"{warehouse.root}/checkpoints/{name}")
+    arrived = sales.dropna(subset=key).withColumn("unitprice", to_price("unitprice"))
+    known = warehouse.read(LATEST_PRODUCTS).unionByName(LATEST_PRODUCTS.conform(arrived))
+    warehouse.replace(LATEST_PRODUCTS, last_per_key(known, [key], values, recency("src_ord")))

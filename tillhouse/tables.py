@@ -49,9 +49,17 @@ class Table:
         return f"oltp_{self.name}" if self.namespace == "oltp" else self.name
 
     @property
-    def line_key(self) -> str | None:
-        """The column that tells one batch's lines apart, in a table of invoice lines."""
-        return next((name for name in ("transaction_id", "src_ord") if name in self.columns), None)
+    def line_key(self) -> list[str]:
+        """The columns that tell one batch's lines apart, in a table of invoice lines."""
+        if "transaction_id" in self.columns:
+            return ["transaction_id"]
+        return [name for name in ("source_file", "src_ord") if name in self.columns]
+
+    def admit(self, rows: DataFrame) -> DataFrame:
+        """``rows`` from outside, unless they have columns that this table would silently drop."""
+        if unknown := [name for name in rows.columns if name.lower() not in self.columns]:
+            raise ValueError(f"{self} has no place for these columns: {', '.join(unknown)}")
+        return rows
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """This table's columns of ``rows``, in its order and with its types."""
@@ -126,10 +134,13 @@ RETURNS = Table("staging", "return_lines", KEYED_COLUMNS)
 
 # Audit: what each batch set aside, and the log of batches.
 
+# Where a line stood. The file is named only if several may use the same positions, as in a stream.
+_ORIGIN = {"source_file": "string", "src_ord": "bigint"}
+
 REJECTED = Table(
     "audit",
     "rejected_lines",
-    {**RAW_COLUMNS, "src_ord": "bigint", "batch_id": "string"},
+    {**RAW_COLUMNS, **_ORIGIN, "batch_id": "string"},
     partition_by="batch_id",
 )
 RETURN_ARCHIVE = Table(
@@ -144,9 +155,21 @@ QUARANTINE = Table(
 ITEM_ORIGINS = Table(
     "audit",
     "item_origins",
-    {"transaction_id": "bigint", "src_ord": "bigint", "batch_id": "string"},
+    {"transaction_id": "bigint", **_ORIGIN, "batch_id": "string"},
+    partition_by="batch_id",
+)
+LOADED_FILES = Table("audit", "loaded_files", {**SOURCE_FILES.columns, "batch_id": "string"})
+# What it takes to withdraw a batch: all its sales, and the parent rows that it was first to offer.
+SALE_ARCHIVE = Table("audit", "sale_archive", RETURN_ARCHIVE.columns, partition_by="batch_id")
+ADDED_KEYS = Table(
+    "audit",
+    "added_keys",
+    {"table_name": "string", "row_key": "string", "batch_id": "string"},
     partition_by="batch_id",
 )
+REFUSED_ARCHIVE_LINES = Table(
+    "audit", "refused_archive_lines", {**KEYED_COLUMNS, "src_ord": "bigint", "problem": "string"}
+)
 REFUSED_UPLOADS = Table(
     "audit",
     "refused_uploads",
@@ -210,11 +233,16 @@ NORMALISED = (CUSTOMERS, PRODUCTS, ORDERS, ORDER_ITEMS)
 
 # Orders kept per invoice and timestamp, stored by date range, and their items.
 
+STORED_RANGES = Table(
+    "oltp", "order_ranges", {"name": "string", "start": "timestamp_ntz", "end": "timestamp_ntz"}
+)
 TIMED_ORDERS = Table(
     "oltp",
     "timed_orders",
     {**ORDERS.columns, "range_name": "string"},
     key=("invoiceno", "invoicedate"),
+    foreign_keys=ORDERS.foreign_keys,
+    rules=ORDERS.rules,
     partition_by="range_name",
 )
 TIMED_ORDER_ITEMS = Table(
@@ -228,8 +256,11 @@ TIMED_ORDER_ITEMS = Table(
         "quantity": "int",
     },
     key=("transaction_id",),
-    foreign_keys=(ForeignKey("item_order_time", TIMED_ORDERS),),
-    rules=(QUANTITY_NOT_ZERO,),
+    foreign_keys=(
+        ForeignKey("item_order_time", TIMED_ORDERS),
+        ForeignKey("item_product", PRODUCTS),
+    ),
+    rules=(_fits("invoiceno"), _fits("stockcode"), QUANTITY_NOT_ZERO),
 )
 
 # The star schema.
@@ -257,6 +288,12 @@ FACT_SALES = Table(
     key=("transaction_id",),
 )
 DIMENSIONS = (DIM_CUSTOMER, DIM_PRODUCT, DIM_DATE)
+# The items that lack an order or a product, and so have no fact in that version of the fact table.
+WAITING_ITEMS = Table(
+    "olap",
+    "waiting_items",
+    {**ORDER_ITEMS.columns, "invoicedate": "timestamp_ntz", "fact_version": "int"},
+)
 
 # Tables derived for reporting tools.
 
@@ -350,5 +387,7 @@ ORDERS_BY_RANGE = Table(
 )
 ITEMS_BY_INVOICE = Table("lookup", "items_by_invoice", ORDER_ITEMS.columns)
 PRODUCTS_BY_CODE = Table("lookup", "products_by_code", PRODUCTS.columns)
+LAYOUT_RANGES = Table("lookup", "layout_ranges", STORED_RANGES.columns)
+LAYOUT_SETTINGS = Table("lookup", "layout_settings", {"buckets": "int"})
 
 ALL_TABLES = tuple(value for value in list(globals().values()) if isinstance(value, Table))

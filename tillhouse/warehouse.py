@@ -6,11 +6,15 @@ view ``<name>`` is switched to it. A stop leaves either the old rows or the new
 can be rebuilt from itself. One job at a time may write to a table.
 """
 
+import operator
 import threading
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import folders
@@ -71,17 +75,14 @@ class Warehouse(TableStore):
     def read(self, table: Table) -> DataFrame:
         """The table's current rows; none if it was never created."""
         if folders.exists(self.spark, table_folder(self.root, table)):
-            return self._scan(self._live(table))
+            return self._scan(table, self._live(table))
         nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in table.columns.items())
         return self.spark.range(0).selectExpr(*nulls).where("false")
 
     def append(self, table: Table, rows: DataFrame) -> int:
         """Add ``rows`` as new files and return their number."""
         observed, written = observe(table.conform(rows), row_count=F.count("*"))
-        # Unlike ``insertInto``, the statement passes its options on to the committer.
-        options = ", ".join(f"'{name}' = '{value}'" for name, value in append_options().items())
-        statement = f"INSERT INTO {self._live(table)} WITH ({options}) TABLE {{rows}}"
-        rows.sparkSession.sql(statement, rows=observed)
+        self._write(table, self._live(table), observed)
         return written.get["row_count"]
 
     def replace(self, table: Table, rows: DataFrame) -> int:
@@ -94,21 +95,43 @@ class Warehouse(TableStore):
         """Write the table's next contents without showing them to readers."""
         version = self.versions(table).begin()
         observed, written = observe(table.conform(rows), row_count=F.count("*"))
-        observed.write.insertInto(self._register(table, version))
+        self._write(table, version, observed)
         return Draft(table, version, written.get["row_count"])
 
+    def draft_together(
+        self, rows: DataFrame, shares: Mapping[Table, Column], **measures: Column
+    ) -> tuple[list[Draft], dict[str, Any]]:
+        """Draft several plain tables in one pass, each with the ``rows`` that meet its condition.
+
+        The conditions must exclude each other. Also evaluates named aggregates over those rows.
+        """
+        values: dict[str, list[Column]] = {"_table": []}
+        for table, share in shares.items():
+            values["_table"].append(F.when(share, table.name))
+            for name, kind in table.columns.items():
+                values.setdefault(name, []).append(F.when(share, F.col(name).cast(kind)))
+        counts = {table.name: F.count_if(share) for table, share in shares.items()}
+        wanted = rows.where(reduce(operator.or_, shares.values()))
+        observed, written = observe(wanted, **counts, **measures)
+        dealt = observed.select(*(F.coalesce(*own).alias(name) for name, own in values.items()))
+        with folders.temporary(self.spark, self.root) as folder:
+            dealt.write.parquet(folder, mode="append", partitionBy="_table")
+            found, drafts = dict(written.get), []
+            for table in shares:
+                version = self.versions(table).adopt(f"{folder}/_table={table.name}")
+                drafts.append(Draft(table, version, found.pop(table.name)))
+        return drafts, found
+
     def read_draft(self, draft: Draft) -> DataFrame:
-        return self._scan(self._register(draft.table, draft.version))
+        return self._scan(draft.table, draft.version)
 
     def publish(self, *drafts: Draft) -> None:
         """Make each draft its table's contents, and drop the table before it from the catalog."""
         for draft in drafts:
             versions = self.versions(draft.table)
-            outgoing = self._name(draft.table, versions.current())
+            outgoing = versions.current()
             versions.publish(draft.version)
-            self._point_view(draft.table, self._register(draft.table, draft.version))
-            self.spark.sql(f"DROP TABLE IF EXISTS {outgoing}")
-            self._registered.discard(outgoing)
+            self._point_view(draft.table, draft.version, outgoing)
 
     def versions(self, table: Table) -> folders.Versions:
         """The table's folders. Those that earlier runs left are never removed from here."""
@@ -118,16 +141,22 @@ class Warehouse(TableStore):
     def _name(self, table: Table, version: int | None = None) -> str:
         return f"{self.prefix}{table}" + ("" if version is None else f"_v{version}")
 
-    def _live(self, table: Table) -> str:
-        name = self._register(table, self.versions(table).current())
+    def _live(self, table: Table) -> int:
+        """The table's current version, which is created and given its view if need be."""
+        version = self.versions(table).current()
         with self._registering:
             if self._name(table) not in self._registered:
-                self._point_view(table, name)
-        return name
+                folders.make(self.spark, self.versions(table).location(version))
+                self._point_view(table, version)
+                self._registered.add(self._name(table))
+        return version
 
-    def _point_view(self, table: Table, target: str) -> None:
+    def _point_view(self, table: Table, version: int, outgoing: int | None = None) -> None:
+        target = self._register(table, version)
         self.spark.sql(f"CREATE OR REPLACE VIEW {self._name(table)} AS SELECT * FROM {target}")
-        self._registered.add(self._name(table))
+        if outgoing is not None:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self._name(table, outgoing)}")
+            self._registered.discard(self._name(table, outgoing))
 
     def _register(self, table: Table, version: int) -> str:
         """Give this version an external table in the catalog, and return that table's name."""
@@ -143,7 +172,7 @@ class Warehouse(TableStore):
         return name
 
     def _create_namespace(self, namespace: str) -> None:
-        name, location = f"{self.prefix}{namespace}", f"{self.root}/{namespace}"
+        name, location = f"{self.prefix}{namespace}", self._namespace_folder(namespace)
         if name in self._registered:
             return
         self.spark.sql(
@@ -154,11 +183,21 @@ class Warehouse(TableStore):
             raise ValueError(f"Namespace {name} doesn't belong to {self.root}; choose a prefix")
         self._registered.add(name)
 
-    def _scan(self, name: str) -> DataFrame:
+    def _namespace_folder(self, namespace: str) -> str:
+        return f"{self.root}/{namespace}"
+
+    def _scan(self, table: Table, version: int) -> DataFrame:
+        name = self._register(table, version)
         # Streams write through sessions of their own, which leaves this one's file list stale.
         self.spark.catalog.refreshTable(name)
         return self.spark.table(name)
 
+    def _write(self, table: Table, version: int, rows: DataFrame) -> None:
+        # Unlike ``insertInto``, the statement passes its options on to the committer.
+        options = ", ".join(f"'{name}' = '{value}'" for name, value in append_options().items())
+        statement = f"INSERT INTO {self._register(table, version)} WITH ({options}) TABLE {{rows}}"
+        rows.sparkSession.sql(statement, rows=rows)
+
 
 def table_folder(root: str, table: Table) -> str:
     """The folder that holds a table's versions in the warehouse at ``root``."""
