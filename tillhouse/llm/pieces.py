@@ -17,6 +17,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyarrow import feather
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,15 +89,16 @@ def encode_documents(
             .agg(F.sum("uses").alias("uses"))
             .withColumn("ids", per_slice(partial(_segment, model), "array<int>")("chunk"))
         )
-        frequent = docs.sparkSession.sparkContext.broadcast(_most_used(table, broadcast_chunks))
+        is_frequent = _among_most_used(table, broadcast_chunks)
+        frequent = _broadcast(table.where(is_frequent))
         positions = texts.mapInArrow(
             partial(_rare_positions, frequent), "id long, digest long, position long, chunk binary"
         )
-        rare = work.keep(
-            positions.join(table, "chunk")
-            .groupBy(*KEY)
-            .agg(F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"].alias("rare"))
-        )
+        # Storing the join frees its shuffle files before those of the grouping are written.
+        joined = positions.join(table.where(~is_frequent), "chunk")
+        placed = work.store(joined.select(*KEY, "position", "ids"))
+        in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
+        rare = work.keep(placed.groupBy(*KEY).agg(in_order.alias("rare")))
 
     pack = per_slice(partial(_pack_references, frequent), "binary", _TEXT_BYTES_AT_ONCE)
     frame = [[model.processor.bos_id()] * add_bos, [model.processor.eos_id()] * add_eos]
@@ -124,16 +126,33 @@ def decode(ids: Column | str, model: PieceModel) -> Column:
     return decoded(ids)
 
 
-def _most_used(table: DataFrame, limit: int) -> pa.Table:
-    """At most ``limit`` short chunks with their ids, most used first."""
-    short = table.where(F.octet_length("chunk") <= _MAX_BROADCAST_CHUNK_BYTES)
+def _among_most_used(table: DataFrame, limit: int) -> Column:
+    """A condition that at most ``limit`` of the table's chunks meet: the most used short ones."""
+    is_short = F.octet_length("chunk") <= _MAX_BROADCAST_CHUNK_BYTES
     # Eight levels for each doubling, so 64-bit counts have at most 512.
-    levelled = short.withColumn("level", F.floor(F.log2("uses") * 8))
-    levels = sorted(levelled.groupBy("level").count().collect(), reverse=True)
-    fitting = np.searchsorted(np.cumsum([chunks for _, chunks in levels]), limit, side="right")
-    chosen = levelled.where(F.col("level").isin([level for level, _ in levels[:fitting]]))
-    by_use = chosen.drop("level").toArrow().sort_by([("uses", "descending")])
-    return pa.table({"chunk": by_use["chunk"], "ids": by_use["ids"].cast(_IDS)}).combine_chunks()
+    level = F.floor(F.log2("uses") * 8)
+    sizes = sorted(table.where(is_short).groupBy(level).count().collect(), reverse=True)
+    fitting = np.searchsorted(np.cumsum([chunks for _, chunks in sizes]), limit, side="right")
+    return is_short & level.isin([chosen for chosen, _ in sizes[:fitting]])
+
+
+class _Compressed:
+    """Stands for an Arrow table. It is pickled in compressed form, and unpickled as that table."""
+
+    def __init__(self, table: pa.Table):
+        sink = pa.BufferOutputStream()
+        feather.write_feather(table, sink, compression="zstd", chunksize=max(len(table), 1))
+        self._content = sink.getvalue()
+
+    def __reduce__(self):
+        return feather.read_table, (self._content,)
+
+
+def _broadcast(frequent: DataFrame) -> Broadcast:
+    """The chunks and their ids as an Arrow table, most used first."""
+    by_use = frequent.toArrow().sort_by([("uses", "descending")])
+    table = pa.table({"chunk": by_use["chunk"], "ids": by_use["ids"].cast(_IDS)}).combine_chunks()
+    return frequent.sparkSession.sparkContext.broadcast(_Compressed(table))
 
 
 def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
