@@ -1,7 +1,7 @@
 """Running Python on Arrow batches, in slices whose size doesn't depend on the session."""
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import pairwise
+from itertools import pairwise, starmap
 from typing import Any
 
 import numpy as np
@@ -19,7 +19,9 @@ def slices(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut strings into consecutive runs that exceed ``limit`` bytes by less than their last one."""
     sizes = pc.binary_length(values).to_numpy()
     firsts = np.flatnonzero(run_starts((np.cumsum(sizes) - sizes) // limit))
-    return (slice(start, stop) for start, stop in pairwise([*firsts.tolist(), len(values)]))
+    yield from starmap(slice, pairwise([*firsts.tolist(), len(values)]))
+    # Workers outlive their tasks, and Arrow would hold on to the most memory that it ever needed.
+    pa.default_memory_pool().release_unused()
 
 
 def sliced(

@@ -107,9 +107,10 @@ def encode_documents(
         "struct<ids: array<int>, decoded: string>",
         _PACKED_BYTES_AT_ONCE,
     )
+    # A broadcast join would put packing and assembly in one stage, with two Python workers a task.
     encoded = (
         carrying(docs, **row_key(), packed=pack(marked))
-        .join(rare, KEY, "left")
+        .join(rare.hint("merge"), KEY, "left")
         .withColumn("result", assemble("packed", "rare"))
         .select("*", "result.*")
     )
