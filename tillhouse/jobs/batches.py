@@ -57,6 +57,8 @@ from tillhouse.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+_LINES_PER_AUDIT_TASK = 2_000_000
+
 
 @dataclass(frozen=True)
 class LoadOptions:
@@ -197,7 +199,9 @@ def _pending_lines(routed: DataFrame, reservation: Reservation) -> DataFrame:
     """The lines of the batches that aren't done, each with its batch's ``first_key``."""
     if reservation.submitted_count == 1:
         return routed.withColumn("first_key", F.lit(reservation.lowest_key).cast("bigint"))
-    return routed.join(join_side(reservation.pending.select("batch_id", "first_key")), "batch_id")
+    audit_tasks = F.ceil(F.col("staged") / _LINES_PER_AUDIT_TASK).alias("audit_tasks")
+    batches = reservation.pending.select("batch_id", "first_key", audit_tasks)
+    return routed.join(join_side(batches), "batch_id")
 
 
 def _set_aside(
@@ -209,7 +213,7 @@ def _set_aside(
         written = within_span_of(warehouse.read(table), reservation.pending, "batch_id")
         lines = absent_rows(lines, written, ["batch_id", *table.line_key])
     if reservation.pending_count > 1:
-        # Even ranges give a small batch a single file, and spread a large one over many tasks.
-        tasks = shuffle_partitions(warehouse.spark)
-        lines = lines.repartitionByRange(tasks, "batch_id", *table.line_key)
+        # This gives a small batch a single file, and spreads a large one over many tasks.
+        part = F.pmod(F.xxhash64(*table.line_key), "audit_tasks")
+        lines = lines.repartition(shuffle_partitions(warehouse.spark), "batch_id", part)
     warehouse.append(table, lines)
