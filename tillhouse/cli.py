@@ -19,6 +19,7 @@ from tillhouse.jobs.archive import reload_archive
 from tillhouse.jobs.batches import LoadOptions, load_deliveries
 from tillhouse.jobs.normalise import normalise
 from tillhouse.jobs.reporting import STANDARD_REPORTS, run_sql
+from tillhouse.jobs.rolling import roll_ranges, store_by_range
 from tillhouse.jobs.runs import FROM_FILES, migrate, run_from_files
 from tillhouse.jobs.staging import stage_files
 from tillhouse.jobs.star import rebuild_and_report
@@ -58,6 +59,11 @@ def _date_forms(names: str) -> list[DateForm]:
     return [form for name, form in DATE_FORMS.items() if {name, "all"} & set(names.split(","))]
 
 
+def _date_range(text: str) -> DateRange:
+    name, start, end = text.split(",")
+    return DateRange(name, datetime.fromisoformat(start), datetime.fromisoformat(end))
+
+
 _ARGUMENTS = {
     "landing": {"help": "folder of .csv and .xlsx files"},
     "lines": {"help": "folder of Parquet files of raw lines"},
@@ -85,6 +91,14 @@ _ARGUMENTS = {
     },
     "--extend-star": {"action": "store_true", "help": "add to the star as part of the load"},
     "--reversible": {"action": "store_true", "help": "keep what it takes to withdraw batches"},
+    "--open": {
+        "dest": "ranges",
+        "type": _date_range,
+        "action": "append",
+        "default": [],
+        "metavar": "NAME,START,END",
+    },
+    "--retire": {"action": "append", "default": [], "metavar": "NAME"},
     "batch_id": {"help": "as in audit.batch_log"},
     "customerid": {"type": int},
     "invoiceno": {},
@@ -130,6 +144,16 @@ def _reload_archive(warehouse, landing, **options):
     return reload_archive(warehouse, landing, **options)
 
 
+def _store_by_range(warehouse, ranges):
+    """have a warehouse that keeps one order per invoice store its orders by date range"""
+    return store_by_range(warehouse, ranges)
+
+
+def _roll(warehouse, ranges, retire):
+    """open date ranges for the orders that wait for them, and retire old ones"""
+    return roll_ranges(warehouse, ranges, retire)
+
+
 def _backfill(warehouse, lines, **options):
     """load many daily deliveries as if day by day"""
     deliveries = STAGED.admit(warehouse.spark.read.parquet(lines))
@@ -244,6 +268,8 @@ _COMMANDS: dict[str, tuple[Callable, list[str]]] = {
     "star": (_star, []),
     "migrate": (_migrate, ["--strict", "--date-forms"]),
     "reload-archive": (_reload_archive, ["landing", "--strict", "--date-forms", "--output"]),
+    "store-by-range": (_store_by_range, ["--open"]),
+    "roll": (_roll, ["--open", "--retire"]),
     "backfill": (_backfill, ["lines", *_LOAD_OPTIONS, "--output"]),
     "uploads": (_uploads, ["lines", "--batch-id", "--output"]),
     "withdraw": (_withdraw, ["batch_id", "--output"]),

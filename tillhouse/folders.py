@@ -36,6 +36,20 @@ def make(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(hadoop_path)
 
 
+def move(spark: SparkSession, folder: str, target: str) -> None:
+    """Give ``folder`` the new path ``target``, where nothing may be yet."""
+    make(spark, target.rpartition("/")[0])
+    file_system, source = _resolve(spark, folder)
+    if exists(spark, target) or not file_system.rename(source, _resolve(spark, target)[1]):
+        raise OSError(f"{folder} couldn't be moved to {target}")
+
+
+def partition_name(spark: SparkSession, column: str, value: str) -> str:
+    """The name of the folder in which Spark keeps that value of a partition column."""
+    names = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+    return names.getPartitionPathString(column, value)
+
+
 @contextmanager
 def temporary(spark: SparkSession, parent: str) -> Iterator[str]:
     """Make a new folder inside ``parent``, and remove it again when the block ends."""
@@ -81,10 +95,7 @@ class Versions:
         if not exists(self._spark, written):
             return self.begin()
         version = max(self._newest_first(), default=0) + 1
-        make(self._spark, self._folder)
-        file_system, source = _resolve(self._spark, written)
-        if not file_system.rename(source, _resolve(self._spark, self.location(version))[1]):
-            raise OSError(f"{written} couldn't become {self.location(version)}")
+        move(self._spark, written, self.location(version))
         self._made_here.append(version)
         return version
 

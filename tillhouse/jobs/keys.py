@@ -4,12 +4,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.runtime import union_all
-from tillhouse.tables import BATCH_LOG, CLEAN, ORDER_ITEMS, TIMED_ORDER_ITEMS
+from tillhouse.tables import (
+    BATCH_LOG,
+    CLEAN,
+    ORDER_ITEMS,
+    RETIRED_ITEMS,
+    TIMED_ORDER_ITEMS,
+    UNPLACED_ITEMS,
+)
 from tillhouse.warehouse import Warehouse
 
 # The first key of recurring loads into an empty warehouse, and that of a one-off migration.
 FIRST_KEY = 5000
 MIGRATION_FIRST_KEY = 1000
+_KEY_HOLDERS = (CLEAN, ORDER_ITEMS, TIMED_ORDER_ITEMS, UNPLACED_ITEMS, RETIRED_ITEMS)
 
 
 def next_key(warehouse: Warehouse) -> int:
@@ -21,7 +29,7 @@ def next_key(warehouse: Warehouse) -> int:
     reserved = stored = None
     if warehouse.holds(BATCH_LOG):
         reserved = highest(warehouse.read(BATCH_LOG), "last_key")
-    if tables := list(filter(warehouse.holds, (CLEAN, ORDER_ITEMS, TIMED_ORDER_ITEMS))):
+    if tables := list(filter(warehouse.holds, _KEY_HOLDERS)):
         lines = union_all(warehouse.read_all(*tables))
         above = lines if reserved is None else lines.where(F.col("transaction_id") > reserved)
         stored = highest(above, "transaction_id")

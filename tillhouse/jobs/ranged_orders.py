@@ -43,14 +43,10 @@ def reload_ranged_orders(
         refuse_if_any(found)
     if found["unplaceable_orders"]:
         log.warning("%d orders have no invoice number or fit no range", found["unplaceable_orders"])
-    rebuild_tables(
-        warehouse,
-        {
-            TIMED_ORDERS: orders.dropna(subset="range_name"),
-            TIMED_ORDER_ITEMS: timed_items_of(lines).where(F.isnotnull(_home_range(ranges))),
-        },
-        waived,
-    )
+    items = timed_items_of(lines).withColumn("range_name", _home_range(ranges))
+    contents = {TIMED_ORDERS: orders, TIMED_ORDER_ITEMS: items}
+    placed = {table: rows.dropna(subset="range_name") for table, rows in contents.items()}
+    rebuild_tables(warehouse, placed, waived)
     return orders.select(*TIMED_ORDERS.columns, "item_count")
 
 

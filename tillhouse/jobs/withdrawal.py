@@ -27,9 +27,11 @@ from tillhouse.tables import (
     ITEM_ORIGINS,
     QUARANTINE,
     REJECTED,
+    RETIRED_ITEMS,
     RETURN_ARCHIVE,
     RETURNS,
     SALE_ARCHIVE,
+    UNPLACED_ITEMS,
     Table,
 )
 from tillhouse.warehouse import Warehouse
@@ -70,7 +72,7 @@ def withdraw_batch(warehouse: Warehouse, batch_id: str) -> DataFrame:
     rebuild_tables(warehouse, contents, waived=old_flaws)
 
     staying = dict.fromkeys((REJECTED, RETURN_ARCHIVE, QUARANTINE, ITEM_ORIGINS), ~is_own)
-    staying |= dict.fromkeys((CLEAN, RETURNS), ~has_own_key)
+    staying |= dict.fromkeys((CLEAN, RETURNS, UNPLACED_ITEMS, RETIRED_ITEMS), ~has_own_key)
 
     def clear(table: Table) -> None:
         # Audited lines of unknown origin have no batch, and stay.

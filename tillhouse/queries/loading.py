@@ -163,7 +163,7 @@ def timed_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items that are stored with range-stored orders, each carrying its order's timestamp."""
     warehouse = Snapshot(spark, data_dir).sandbox(CLEAN)
     reload_ranged_orders(warehouse, warehouse.read(CLEAN))
-    return warehouse.read(TIMED_ORDER_ITEMS)
+    return warehouse.read(TIMED_ORDER_ITEMS).drop("range_name")
 
 
 TIMED_ORDER_ITEMS_SQL = """

@@ -254,6 +254,7 @@ TIMED_ORDER_ITEMS = Table(
         "invoicedate": "timestamp_ntz",
         "stockcode": "string",
         "quantity": "int",
+        "range_name": "string",
     },
     key=("transaction_id",),
     foreign_keys=(
@@ -261,7 +262,16 @@ TIMED_ORDER_ITEMS = Table(
         ForeignKey("item_product", PRODUCTS),
     ),
     rules=(_fits("invoiceno"), _fits("stockcode"), QUANTITY_NOT_ZERO),
+    partition_by="range_name",
+)
+# What waits for a range to be opened, and what has left the live tables with its range.
+UNPLACED_ORDERS = Table("oltp", "unplaced_orders", ORDERS.columns)
+UNPLACED_ITEMS = Table(
+    "oltp", "unplaced_items", {**ORDER_ITEMS.columns, "invoicedate": "timestamp_ntz"}
 )
+RETIRED_RANGES = Table("oltp", "retired_ranges", STORED_RANGES.columns)
+RETIRED_ORDERS = Table("oltp", "retired_orders", TIMED_ORDERS.columns, partition_by="range_name")
+RETIRED_ITEMS = Table("oltp", "retired_items", TIMED_ORDER_ITEMS.columns, partition_by="range_name")
 
 # The star schema.
 
@@ -289,11 +299,7 @@ FACT_SALES = Table(
 )
 DIMENSIONS = (DIM_CUSTOMER, DIM_PRODUCT, DIM_DATE)
 # The items that lack an order or a product, and so have no fact in that version of the fact table.
-WAITING_ITEMS = Table(
-    "olap",
-    "waiting_items",
-    {**ORDER_ITEMS.columns, "invoicedate": "timestamp_ntz", "fact_version": "int"},
-)
+WAITING_ITEMS = Table("olap", "waiting_items", {**UNPLACED_ITEMS.columns, "fact_version": "int"})
 
 # Tables derived for reporting tools.
 

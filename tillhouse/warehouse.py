@@ -12,6 +12,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
+from itertools import starmap
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -133,6 +134,16 @@ class Warehouse(TableStore):
             versions.publish(draft.version)
             self._point_view(draft.table, draft.version, outgoing)
 
+    def move_partition(self, table: Table, value: str, target: Table) -> None:
+        """Hand one partition's files, if there are any, to a table that is partitioned alike."""
+        name = folders.partition_name(self.spark, table.partition_by, value)
+        live = {each: self._live(each) for each in (table, target)}
+        old, new = (f"{self.versions(each).location(live[each])}/{name}" for each in live)
+        if folders.exists(self.spark, old):
+            folders.move(self.spark, old, new)
+        for registered in self._registered.intersection(starmap(self._name, live.items())):
+            self.spark.sql(f"REPAIR TABLE {registered} SYNC PARTITIONS")
+
     def versions(self, table: Table) -> folders.Versions:
         """The table's folders. Those that earlier runs left are never removed from here."""
         folder = table_folder(self.root, table)
