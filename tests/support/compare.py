@@ -15,6 +15,8 @@ SKEW_AT_SMALL_SCALE = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
 }
+# Spark would merge partitions as small as a test's into one task, whatever their keys.
+UNMERGED = {**SKEW_AT_SMALL_SCALE, "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 def rows(frame):

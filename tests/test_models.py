@@ -6,7 +6,7 @@ from datetime import timedelta
 import numpy as np
 import pytest
 
-from tests.support.compare import SKEW_AT_SMALL_SCALE, assert_same_rows, rows, run_duckdb, settings
+from tests.support.compare import UNMERGED, assert_same_rows, rows, run_duckdb, settings
 from tillhouse.models.recommendations import neighbouring_purchases, purchases_before, recommend
 from tillhouse.models.repeat_purchase import predict_reorders
 from tillhouse.models.segments import segment_customers
@@ -134,7 +134,7 @@ def test_a_customer_with_a_third_of_the_purchases_loses_no_pair_and_is_spread(sp
         "if(id < 10000, 'hot', 'other') AS stockcode",
         "id AS transaction_id",
     )
-    with settings(spark, SKEW_AT_SMALL_SCALE):
+    with settings(spark, UNMERGED):
         pairs = neighbouring_purchases(purchases, 2).where("stockcode = 'hot'")
         tasks = pairs.selectExpr("spark_partition_id() AS task").groupBy("task").count()
         sizes = [size for _, size in rows(tasks)]
