@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import by_id, documents
-from tests.support.compare import assert_same_rows, rows, run_duckdb
+from tests.support.compare import SKEW_AT_SMALL_SCALE, assert_same_rows, rows, run_duckdb, settings
 from tillhouse.llm import queries
 from tillhouse.llm.exact_dedup import find_exact_duplicates, lower_ascii, md5_bytes
 
@@ -30,6 +30,13 @@ def test_null_ids_lose_and_repeated_rows_share_their_verdict(spark, keep, keeper
     ]
 
 
+def test_a_group_with_a_third_of_the_rows_stays_whole_when_joins_split_it(spark):
+    docs = spark.range(30_000).selectExpr("id AS doc_id", "string(if(id % 3 = 0, 0, id)) AS text")
+    with settings(spark, SKEW_AT_SMALL_SCALE):
+        sizes = rows(find_exact_duplicates(docs).groupBy("group_size", "kept").count())
+    assert sizes == [(1, True, 20_000), (10_000, False, 9_999), (10_000, True, 1)]
+
+
 def test_the_query_matches_its_sql(spark, snapshots, tmp_path):
     documents(spark, TEXTS).write.parquet(str(tmp_path / "documents.parquet"))
     for folder in (snapshots["medium"], str(tmp_path)):

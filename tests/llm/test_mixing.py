@@ -6,7 +6,7 @@ from fractions import Fraction
 import pytest
 
 from tests.llm.support import documents
-from tests.support.compare import executed_plan, rows
+from tests.support.compare import UNMERGED, executed_plan, rows, settings
 from tillhouse.llm import queries
 from tillhouse.llm.apportionment import sainte_lague
 from tillhouse.llm.mixing import Mix, mix_documents, plan_mix
@@ -99,6 +99,16 @@ def test_the_mixed_texts_are_the_planned_words(corpus):
     assert words == planned
 
 
+def test_a_source_with_a_third_of_the_rows_is_spread_over_tasks(spark):
+    docs = spark.range(30_000).selectExpr(
+        "id AS doc_id", "'one two three' AS text", "if(id % 3 = 0, 'hot', 'small') AS source"
+    )
+    with settings(spark, UNMERGED):
+        plan = plan_mix(docs, replace(MIX, shards=64))
+        placed = plan.selectExpr("spark_partition_id() AS task", "source", "taken").collect()
+    assert max(Counter(row.task for row in placed if row.source == "hot").values()) < 2000
+
+
 def test_a_corpus_without_words_gives_an_empty_mix(spark):
     docs = documents(spark, [None, "", " \n"])
     plan = plan_mix(docs, queries.training_mix())
