@@ -82,7 +82,7 @@ def remove_duplicate_lines(docs: DataFrame, *, max_edits: int = 1, min_words: in
     )
     staying = F.array_except(F.sequence(F.lit(0), F.array_size("lines") - 1), "removed_lines")
     return restoring(
-        texts.join(removed, KEY, "left").select("*", fields_of(split)),
+        texts.join(removed.hint("merge"), KEY, "left").select("*", fields_of(split)),
         docs,
         text=F.array_join(F.transform(staying, lambda line_no: F.col("lines")[line_no]), "\n"),
         n_lines=F.when(F.col("whole") != "", F.array_size("lines")).otherwise(0),
@@ -118,7 +118,7 @@ def _suspects(work: Workspace, docs: DataFrame, firsts: DataFrame) -> DataFrame:
     extracted = work.store(
         project(docs, **row_key(), text=whole_text())
         .dropDuplicates(KEY)
-        .join(work.store(wanted), KEY)
+        .join(work.store(wanted).hint("merge"), KEY)
         .select(*KEY, "wanted", fields_of(F.struct(F.split("text", "\n").alias("lines"))))
         .select(*KEY, F.inline(F.transform("wanted", with_data)))
     )
