@@ -49,9 +49,9 @@ def find_exact_duplicates(
         hashed = work.store(texts.select(*KEY, content_hash(content).alias("hash")))
         shared = work.store(hashed.groupBy("hash").count().where("count > 1"))
         suspects = work.store(hashed.join(shared, "hash", "left_semi").distinct())
-        members = work.store(
-            texts.join(suspects, KEY).select(*KEY, "hash", content, preference.alias("preference"))
-        )
+        # Suspects grow with the corpus, so they are never broadcast. Nor are texts sorted.
+        fetched = texts.join(suspects.hint("shuffle_hash"), KEY)
+        members = work.store(fetched.select(*KEY, "hash", content, preference.alias("preference")))
         groups = work.store(
             members.groupBy("hash", "content").agg(
                 F.min("preference").alias("keeper"), F.count("*").alias("members")
