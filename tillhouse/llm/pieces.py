@@ -29,6 +29,8 @@ from tillhouse.llm.workspace import Workspace
 
 _MARKER = "▁"
 _MAX_BROADCAST_CHUNK_BYTES = 32
+# Joining fewer positions than this costs less than sending their chunk to every executor.
+_MIN_BROADCAST_USES = 4
 _TEXT_BYTES_AT_ONCE = 8 << 20
 _PACKED_BYTES_AT_ONCE = 1 << 20
 _IDS = pa.list_(pa.int32())
@@ -130,11 +132,12 @@ def decode(ids: Column | str, model: PieceModel) -> Column:
 def _among_most_used(table: DataFrame, limit: int) -> Column:
     """A condition that at most ``limit`` of the table's chunks meet: the most used short ones."""
     is_short = F.octet_length("chunk") <= _MAX_BROADCAST_CHUNK_BYTES
+    pays_off = is_short & (F.col("uses") >= _MIN_BROADCAST_USES)
     # Eight levels for each doubling, so 64-bit counts have at most 512.
     level = F.floor(F.log2("uses") * 8)
-    sizes = sorted(table.where(is_short).groupBy(level).count().collect(), reverse=True)
+    sizes = sorted(table.where(pays_off).groupBy(level).count().collect(), reverse=True)
     fitting = np.searchsorted(np.cumsum([chunks for _, chunks in sizes]), limit, side="right")
-    return is_short & level.isin([chosen for chosen, _ in sizes[:fitting]])
+    return pays_off & level.isin([chosen for chosen, _ in sizes[:fitting]])
 
 
 class _Compressed:
