@@ -50,6 +50,15 @@ def test_identical_customers_share_one_segment(spark):
     assert rows(segment_customers(alike).select("segment").distinct()) == [(0,)]
 
 
+@pytest.mark.parametrize(("max_iterations", "warns"), [(1, True), (100, False)])
+def test_segments_that_run_out_of_iterations_are_reported(spark, caplog, max_iterations, warns):
+    values = spark.range(200).selectExpr(
+        "id % 37 AS recency_days", "id % 11 AS frequency", "id * id AS monetary"
+    )
+    assert segment_customers(values, max_iterations=max_iterations).count() == 200
+    assert ("may not have settled" in caplog.text) == warns
+
+
 def histories(snapshot, cutoff):
     return run_duckdb(
         snapshot,

@@ -1,21 +1,26 @@
 """Customer segments, learnt by k-means from recency, frequency and revenue."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 MEASURES = ("recency_days", "frequency", "monetary")
 # Iterating ends once no centre moves by more than this many standard deviations.
 _TOLERANCE = 0.01
-_MAX_ITERATIONS = 100
 
 
-def segment_customers(customers: DataFrame, segments: int = 5, seed: int = 1) -> DataFrame:
+def segment_customers(
+    customers: DataFrame, segments: int = 5, seed: int = 1, max_iterations: int = 100
+) -> DataFrame:
     """Add a ``segment`` from 0 to the rows of ``plans.customers.customer_values``.
 
     The measures are heavy-tailed and have different units, so customers are clustered by their
-    standardised logarithms.
+    standardised logarithms. A warning is logged if that takes all of ``max_iterations``.
     """
     logarithms = [F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))) for name in MEASURES]
     size, *moments = customers.agg(
@@ -27,6 +32,9 @@ def segment_customers(customers: DataFrame, segments: int = 5, seed: int = 1) ->
     point = [(value - mean) / (spread or 1.0) for value, (mean, spread) in zip(logarithms, moments)]
     points = customers.withColumn("features", array_to_vector(F.array(*point)))
     clustering = KMeans(
-        k=segments, seed=seed, tol=_TOLERANCE, maxIter=_MAX_ITERATIONS, predictionCol="segment"
+        k=segments, seed=seed, tol=_TOLERANCE, maxIter=max_iterations, predictionCol="segment"
     )
-    return clustering.fit(points).transform(points).drop("features")
+    model = clustering.fit(points)
+    if model.summary.numIter >= max_iterations:
+        log.warning("The segments may not have settled after %d iterations", max_iterations)
+    return model.transform(points).drop("features")
