@@ -52,6 +52,14 @@ def executed_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_rows(frame):
+    """How many rows the frame's own plan sends through shuffles when it runs."""
+    frame.collect()
+    nodes = _plan_nodes(frame._jdf.queryExecution().executedPlan())
+    written = (node.metrics().get("shuffleRecordsWritten") for node in nodes)
+    return sum(metric.get().value() for metric in written if metric.isDefined())
+
+
 @contextmanager
 def settings(spark, values):
     before = {name: spark.conf.get(name, None) for name in values}
@@ -67,6 +75,16 @@ def settings(spark, values):
                 spark.conf.set(name, value)
 
 
+def _plan_nodes(node):
+    yield node
+    if node.nodeName() == "AdaptiveSparkPlan":
+        yield from _plan_nodes(node.executedPlan())
+    elif node.nodeName().endswith("QueryStage"):
+        yield from _plan_nodes(node.plan())
+    for nth in range(node.children().size()):
+        yield from _plan_nodes(node.children().apply(nth))
+
+
 def _sort_key(value):
     if value is None:
         return (0, 0)
