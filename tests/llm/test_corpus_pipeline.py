@@ -12,7 +12,7 @@ STAGES = dict(corpus_pipeline.STAGES)
 SURVIVORS = {
     "quality_rules": [None, -(2**63), 3, 2**63 - 1],
     "line_dedup": [None, -(2**63), 1, 2, 3, 2**63 - 1],
-    "simhash_near_dedup": [None, -(2**63), 1, 3],
+    "simhash_near_dedup": [-(2**63), 1, 3, 2**63 - 1],
     "source_mixing": [None, -(2**63), 3, 2**63 - 1],
     "sentencepiece": [None, -(2**63), 1, 2, 3, 2**63 - 1],
 }
@@ -31,6 +31,14 @@ def test_each_stage_takes_odd_rows_and_empty_tables(spark, name):
     assert name == "sentencepiece" or found.dtypes == docs.dtypes
 
 
+@pytest.mark.parametrize("name", ["line_dedup", "simhash_near_dedup"])
+def test_a_copy_without_an_id_yields_even_to_the_largest_id(spark, name):
+    texts, largest = [prose(60, seed) for seed in range(20)], 2**63 - 1
+    docs = documents(spark, [(doc_id, text) for text in texts for doc_id in (None, largest)])
+    staying = STAGES[name](spark, docs, "").select("doc_id", "text")
+    assert rows(staying) == [(largest, text) for text in sorted(texts)]
+
+
 def test_every_decision_takes_effect(spark, tmp_path):
     first, second, footer = prose(300, 1), prose(100, 2), prose(12, 3)
     texts = [

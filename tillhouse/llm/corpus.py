@@ -27,12 +27,17 @@ def row_key(*others: Column) -> dict[str, Column]:
     """The columns ``KEY``, which are never null and sort documents by id.
 
     Results are joined back to documents on this key. Its hash of the text, and of any ``others``,
-    keeps rows with a null or repeated id from receiving each other's results.
+    keeps rows with a null or repeated id from receiving each other's results. A null id
+    shares the largest ``id``, so there the sign of the hash puts it last.
     """
-    return {
-        "id": F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)),
-        "digest": F.xxhash64(F.isnull("doc_id"), whole_text(), *others),
-    }
+    doc_id = F.col("doc_id").cast("long")
+    hashed = F.xxhash64(F.isnull(doc_id), whole_text(), *others)
+    digest = (
+        F.when(F.isnull(doc_id), hashed.bitwiseAND(_LAST_ID))
+        .when(doc_id == _LAST_ID, hashed.bitwiseOR(~_LAST_ID))
+        .otherwise(hashed)
+    )
+    return {"id": F.coalesce(doc_id, F.lit(_LAST_ID)), "digest": digest}
 
 
 def project(docs: DataFrame, **columns: Column) -> DataFrame:
