@@ -6,7 +6,14 @@ from datetime import timedelta
 import numpy as np
 import pytest
 
-from tests.support.compare import UNMERGED, assert_same_rows, rows, run_duckdb, settings
+from tests.support.compare import (
+    UNMERGED,
+    assert_same_rows,
+    executed_plan,
+    rows,
+    run_duckdb,
+    settings,
+)
 from tillhouse.models.recommendations import neighbouring_purchases, purchases_before, recommend
 from tillhouse.models.repeat_purchase import predict_reorders
 from tillhouse.models.segments import segment_customers
@@ -150,6 +157,17 @@ def test_a_customer_with_a_third_of_the_purchases_loses_no_pair_and_is_spread(sp
     assert sum(sizes) == 9_999 + 9_998 and max(sizes) < sum(sizes) / 5
 
 
+def test_candidates_are_not_broadcast_in_place_of_a_large_catalogue(spark, monkeypatch):
+    purchases = spark.range(2000).selectExpr(
+        "id % 20 AS customerid", "string(id % 301) AS stockcode", "id AS transaction_id"
+    )
+    expected = rows(recommend(purchases))
+    monkeypatch.setattr("tillhouse.operators.skew.MAX_BROADCAST_BYTES", 0)
+    offers = recommend(purchases)
+    assert "BroadcastExchange" not in executed_plan(offers)
+    assert rows(offers) == expected and len(expected) == 100
+
+
 def test_customers_who_own_nearly_everything_get_what_is_left(spark):
     purchases = spark.range(25_002).selectExpr(
         "if(id < 25000, 1, 2) AS customerid", "string(id) AS stockcode", "id AS transaction_id"
