@@ -7,8 +7,12 @@ from pyspark.sql import functions as F
 
 
 def absent_rows(offered: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The offered rows whose key isn't stored."""
-    return offered.join(stored.select(*keys), list(keys), "left_anti")
+    """The offered rows whose key isn't stored.
+
+    The stored keys are never broadcast. They look small in Parquet, but grow with every batch, and
+    each batch would collect all of them again.
+    """
+    return offered.join(stored.select(*keys).hint("merge"), list(keys), "left_anti")
 
 
 def with_absent_rows(stored: DataFrame, offered: DataFrame, keys: Sequence[str]) -> DataFrame:

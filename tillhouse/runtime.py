@@ -2,6 +2,7 @@
 
 import secrets
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -18,6 +19,10 @@ from tillhouse import folders
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# For each session and setting: the number of blocks that hold it, and its value before them.
+_held: dict[tuple[SparkSession, str], tuple[int, str | None]] = {}
+_holding = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -46,6 +51,30 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def held_setting(spark: SparkSession, name: str, value: int | str) -> Iterator[None]:
+    """Hold a session setting for a block, where Spark has no option for a single read or write.
+
+    Blocks may overlap in several threads: the first sets the value and the last restores the old.
+    """
+    with _holding:
+        holders, before = _held.get((spark, name), (0, spark.conf.get(name, None)))
+        if not holders:
+            spark.conf.set(name, str(value))
+        _held[spark, name] = holders + 1, before
+    try:
+        yield
+    finally:
+        with _holding:
+            holders, before = _held.pop((spark, name))
+            if holders > 1:
+                _held[spark, name] = holders - 1, before
+            elif before is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, before)
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal out a scan that has fewer splits than there are cores, ahead of costly work per row."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

@@ -1,11 +1,13 @@
 """Reading deliveries as a stream, and running a stream until it has caught up."""
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
+from tillhouse.runtime import held_setting
 from tillhouse.tables import STAGED
 from tillhouse.warehouse import Warehouse
 
@@ -37,7 +39,17 @@ def apply_batches(warehouse: Warehouse, stream: DataFrame, step: Step, name: str
     def on_batch(batch: DataFrame, number: int) -> None:
         step(warehouse, batch, batch_name(batch, number))
 
-    catch_up(stream.writeStream.foreachBatch(on_batch), f"{warehouse.root}/checkpoints/{name}")
+    with listing_in_bulk(stream.sparkSession):
+        catch_up(stream.writeStream.foreachBatch(on_batch), f"{warehouse.root}/checkpoints/{name}")
+
+
+def listing_in_bulk(spark: SparkSession) -> AbstractContextManager:
+    """Within the block, a micro-batch's files are looked up by one task per core.
+
+    Spark would start a task per file, whose report far outweighs the file's status.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    return held_setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores)
 
 
 def catch_up(writer: DataStreamWriter, checkpoint: str) -> None:

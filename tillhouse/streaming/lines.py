@@ -8,7 +8,7 @@ from tillhouse.functions.dates import parse_timestamp
 from tillhouse.operators.skew import join_side
 from tillhouse.plans.cleaning import comparable_lines, route_lines
 from tillhouse.runtime import append_options, materialise
-from tillhouse.streaming.deliveries import catch_up
+from tillhouse.streaming.deliveries import catch_up, listing_in_bulk
 from tillhouse.tables import RAW_COLUMNS
 
 # The invoice's month as yyyyMM and its day as yyyyMMdd, or 0 for a line without a readable date.
@@ -22,10 +22,11 @@ def route_to_folders(deliveries: DataFrame, output: str, checkpoint: str) -> Dat
 
     Spark's file sink logs the files of each finished micro-batch, and readers see only those.
     """
-    routed = route_lines(deliveries)
+    spark, routed = deliveries.sparkSession, route_lines(deliveries)
     writer = routed.writeStream.format("parquet").partitionBy("destination").option("path", output)
-    catch_up(writer, checkpoint)
-    return routed.sparkSession.read.schema(routed.schema).parquet(output)
+    with listing_in_bulk(spark):
+        catch_up(writer, checkpoint)
+    return spark.read.schema(routed.schema).parquet(output)
 
 
 def pass_on_distinct(deliveries: DataFrame, output: str, checkpoint: str) -> DataFrame:
@@ -38,7 +39,8 @@ def pass_on_distinct(deliveries: DataFrame, output: str, checkpoint: str) -> Dat
     spark = deliveries.sparkSession
     folders.make(spark, output)
     writer = deliveries.writeStream.foreachBatch(lambda batch, _: append_unseen(batch, output))
-    catch_up(writer, checkpoint)
+    with listing_in_bulk(spark):
+        catch_up(writer, checkpoint)
     return _passed_on(spark, output).drop(_HASH, _DAY, _MONTH)
 
 
