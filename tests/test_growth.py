@@ -6,10 +6,14 @@ from pyspark.sql import functions as F
 from tests.support import compare, tasks
 from tests.support.compare import rows
 from tests.support.files import HEADER
+from tests.support.samples import SALE
+from tests.support.stops import stopped_after
+from tillhouse import tables
+from tillhouse.jobs.batches import load_batch
 from tillhouse.operators.merge import absent_rows
+from tillhouse.operators.numbering import RowIndex
 from tillhouse.runtime import held_setting
 from tillhouse.streaming.landed import keep_landed_files_loaded
-from tillhouse.tables import LOADED_FILES
 
 
 @pytest.fixture
@@ -17,12 +21,26 @@ def watch(spark, tmp_path):
     return lambda: tasks.logged_tasks(spark, tmp_path)
 
 
+@pytest.fixture
+def staged(spark):
+    """4,000 made-up lines on 10 invoices: 1,000 without a customer, 1,000 returns, 2,000 sales."""
+    varied = {
+        "src_ord": F.col("id"),
+        "invoiceno": F.expr("id DIV 400"),
+        "description": F.expr("sha2(string(id), 512)"),
+        "customerid": F.expr("if(id % 4 = 0, NULL, 7)"),
+        "quantity": F.expr("if(id % 4 = 1, -1, 1)"),
+    }
+    constant = {name: F.lit(value) for name, value in SALE.items()}
+    return tables.STAGED.conform(spark.range(4000).withColumns(constant | varied))
+
+
 def test_a_stream_starts_no_task_per_landed_file(warehouse, landing, watch):
     for number in range(300):
         (landing / f"{number}.csv").write_text(HEADER)
     with watch() as ran:
         keep_landed_files_loaded(warehouse, str(landing))
-    assert warehouse.read(LOADED_FILES).count() == 300
+    assert warehouse.read(tables.LOADED_FILES).count() == 300
     assert 0 < len(ran) < 150
 
 
@@ -42,3 +60,20 @@ def test_a_setting_is_restored_when_the_last_overlapping_block_ends(spark, befor
             assert spark.conf.get("tillhouse.test") == "held"
             raise KeyError
         assert spark.conf.get("tillhouse.test", None) == before.get("tillhouse.test")
+
+
+def test_rows_whose_positions_span_forty_million_are_numbered_where_they_are(spark):
+    lines = spark.range(0, 40_000_000, 64, 5)
+    numbered = RowIndex(lines, "id").number(lines, "number")
+    in_place = "number * 64 = id AND spark_partition_id() = id DIV 8000000"
+    assert numbered.where(in_place).count() == 625_000
+
+
+def test_a_restart_moves_no_whole_line_that_was_audited_already(spark, warehouse, staged, watch):
+    with stopped_after(warehouse, "append", tables.ORDERS):
+        load_batch(warehouse, staged, "day")
+    with compare.settings(spark, compare.NO_BROADCAST), watch() as ran:
+        load_batch(warehouse, staged, "day")
+    stored = warehouse.read_all(tables.REJECTED, tables.RETURN_ARCHIVE, tables.ORDER_ITEMS)
+    assert [table.count() for table in stored] == [1000, 1000, 2000]
+    assert sum(tasks.amounts(ran, "shuffle.write.bytesWritten")) < 2000 * 64

@@ -211,7 +211,12 @@ def _set_aside(
     lines = with_source_file(lines)
     if reservation.resumed_count:
         written = within_span_of(warehouse.read(table), reservation.pending, "batch_id")
-        lines = absent_rows(lines, written, ["batch_id", *table.line_key])
+        key = ["batch_id", *table.line_key]
+        # A stop nearly always leaves none of the lines or all, and then no whole line need move.
+        if not written.isEmpty():
+            if not absent_rows(lines.select(*key), written, key).count():
+                return
+            lines = absent_rows(lines, written, key)
     if reservation.pending_count > 1:
         # This gives a small batch a single file, and spreads a large one over many tasks.
         part = F.pmod(F.xxhash64(*table.line_key), "audit_tasks")

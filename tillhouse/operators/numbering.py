@@ -3,6 +3,9 @@
 The column's values are packed into a bitmap, 64 to a word. A row's number is the count of bits in
 all earlier words plus those below its own, so only the words need a running total. Source positions
 and line keys come in runs, which makes the bitmap up to 64 times shorter than the table.
+
+For looking rows up, the words in use are packed in turn, up to 64 to a page. A word then takes ten
+bytes instead of the hundred of an entry in a hash table.
 """
 
 from collections.abc import Mapping, Sequence
@@ -13,8 +16,9 @@ from pyspark.sql import functions as F
 from tillhouse.operators.running import accumulate, sum_before
 from tillhouse.runtime import materialise, materialise_measured
 
-# A bitmap of up to this many words, some 50 MB as a hash table, covers up to 32 million rows.
-MAX_BROADCAST_WORDS = 500_000
+# Pages that fill this many 64-bit words, 50 MB as a hash table, cover up to 250 million rows.
+MAX_BROADCAST_WORDS = 6_250_000
+_BYTES_PER_WORD, _BYTES_PER_PAGE = 10, 128
 
 
 class RowIndex:
@@ -41,9 +45,12 @@ class RowIndex:
         self._only = F.lit(True) if only is None else only
         conditions = conditions or {}
         counts = [F.count_if(condition).alias(name) for name, condition in conditions.items()]
+        labels = (F.col(name).cast("string") for name in (*keys, *sections))
         self.words, self.totals = materialise_measured(
             _bitmap(rows, order, [*keys, *sections], self._only, counts),
-            _size=F.count("*"),
+            _words=F.count("*"),
+            _pages=F.approx_count_distinct(F.xxhash64(*keys, *sections, F.shiftright("_word", 6))),
+            _label_bytes=F.zeroifnull(F.max(F.octet_length(F.concat_ws("", *labels)))),
             _flawed=F.count_if("_flawed"),
             **{name: F.zeroifnull(F.sum(name)) for name in conditions},
         )
@@ -57,23 +64,27 @@ class RowIndex:
         bitmap, so later filters run before the join and change no number. A small bitmap is
         broadcast and the rows stay where they are; otherwise they are shuffled once.
         """
-        order, place = self._order, [*self._sections, "_word"]
-        if self.totals["_flawed"]:
+        order, place, found = self._order, [*self._sections, "_page"], self.totals
+        if found["_flawed"]:
             raise ValueError(f"Rows can't be numbered by {order}, which has nulls or repeats")
 
-        words = self.words.select(*self._keys, *place, "_bits")
-        earlier = {"_earlier": sum_before(F.bit_count("_bits"))}
-        if self.totals["_size"] <= max_broadcast_words:
-            index = F.broadcast(accumulate(words, earlier, keys=self._keys, order=place, blocks=[]))
+        pages = _pages(self.words, [*self._keys, *self._sections])
+        earlier = {"_earlier": sum_before(F.col("_rows"))}
+        page_bytes = _BYTES_PER_PAGE + 2 * found["_label_bytes"]
+        size = found["_words"] * _BYTES_PER_WORD + found["_pages"] * page_bytes
+        if size <= 8 * max_broadcast_words:
+            index = F.broadcast(accumulate(pages, earlier, keys=self._keys, order=place, blocks=[]))
         else:
-            # Word numbers have 58 bits and don't repeat, so no window holds more than 2**20 rows.
-            coarse, fine = F.shiftright("_word", 38), F.shiftright("_word", 18)
+            # Page numbers have 52 bits and don't repeat, so no window holds more than 2**20 rows.
+            coarse, fine = F.shiftright("_page", 32), F.shiftright("_page", 12)
             blocks = [*map(F.col, self._sections), coarse, fine]
             index = materialise(
-                accumulate(words, earlier, keys=self._keys, order=place, blocks=blocks)
-            )
-        number = F.expr(f"_earlier + bit_count(_bits & ~shiftleft(-1L, int(`{order}` & 63)))")
-        covered = rows.where(self._only).withColumn("_word", F.shiftright(order, 6))
+                accumulate(pages, earlier, keys=self._keys, order=place, blocks=blocks)
+            ).hint("shuffle_hash")
+        slot = _bits_below("_used", f"shiftright(`{order}`, 6)")
+        in_word = _bits_below(f"get(_bits, {slot})", f"`{order}`")
+        number = F.expr(f"_earlier + get(_in_page, {slot}) + {in_word}")
+        covered = rows.where(self._only).withColumn("_page", F.shiftright(order, 12))
         return covered.join(index, [*self._keys, *place]).select(*rows.columns, number.alias(name))
 
 
@@ -90,3 +101,25 @@ def _bitmap(
     return rows.groupBy(*keys, F.shiftright(column, 6).alias("_word")).agg(
         bits.alias("_bits"), (F.count_if(only) > F.bit_count(bits)).alias("_flawed"), *others
     )
+
+
+def _pages(words: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each ``_page`` with its number of ``_rows`` and a mask of its ``_used`` words.
+
+    Two arrays hold, for each used word, its ``_bits`` and the rows before it ``_in_page``.
+    """
+    pages = (
+        words.where("_bits <> 0")
+        .groupBy(*keys, F.shiftright("_word", 6).alias("_page"))
+        .agg(
+            F.sum(F.bit_count("_bits")).alias("_rows"),
+            F.expr("bit_or(shiftleft(1L, int(_word & 63)))").alias("_used"),
+            F.sort_array(F.collect_list(F.struct("_word", "_bits")))["_bits"].alias("_bits"),
+        )
+    )
+    before = "aggregate(slice(_bits, 1, slot), 0, (total, bits) -> total + bit_count(bits))"
+    return pages.selectExpr("*", f"transform(_bits, (own, slot) -> smallint({before})) AS _in_page")
+
+
+def _bits_below(bits: str, position: str) -> str:
+    return f"bit_count({bits} & ~shiftleft(-1L, int({position} & 63)))"
