@@ -34,3 +34,8 @@ def logged_tasks(spark, parent):
 def amounts(tasks, metric):
     """Each task's value of one of Spark's own metrics, such as ``input.recordsRead``."""
     return [int(task.get(f"internal.metrics.{metric}", 0)) for task in tasks]
+
+
+def written_after_a_sort(tasks):
+    """The number of rows that were written to files by tasks that also sorted."""
+    return sum(amounts([task for task in tasks if "sort time" in task], "output.recordsWritten"))

@@ -13,7 +13,9 @@ from tillhouse.jobs.batches import load_batch
 from tillhouse.operators.merge import absent_rows
 from tillhouse.operators.numbering import RowIndex
 from tillhouse.runtime import held_setting
+from tillhouse.streaming.deliveries import read_deliveries
 from tillhouse.streaming.landed import keep_landed_files_loaded
+from tillhouse.streaming.lines import route_to_folders
 
 
 @pytest.fixture
@@ -77,3 +79,13 @@ def test_a_restart_moves_no_whole_line_that_was_audited_already(spark, warehouse
     stored = warehouse.read_all(tables.REJECTED, tables.RETURN_ARCHIVE, tables.ORDER_ITEMS)
     assert [table.count() for table in stored] == [1000, 1000, 2000]
     assert sum(tasks.amounts(ran, "shuffle.write.bytesWritten")) < 2000 * 64
+
+
+def test_routing_holds_no_lines_in_memory(spark, staged, landing, tmp_path, watch):
+    staged.write.parquet(str(landing), mode="append")
+    deliveries = read_deliveries(spark, str(landing))
+    with watch() as ran:
+        routed = route_to_folders(deliveries, f"{tmp_path}/lines", f"{tmp_path}/checkpoint")
+    expected = [("clean", 2000), ("rejected", 1000), ("returns", 1000)]
+    assert rows(routed.groupBy("destination").count()) == expected
+    assert max(tasks.amounts(ran, "peakExecutionMemory")) == 0

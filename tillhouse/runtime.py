@@ -6,7 +6,7 @@ import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from functools import partial, reduce
 from typing import Any, TypeVar
 
@@ -19,6 +19,7 @@ from tillhouse import folders
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_OPEN_FILES_PER_TASK = 8
 # For each session and setting: the number of blocks that hold it, and its value before them.
 _held: dict[tuple[SparkSession, str], tuple[int, str | None]] = {}
 _holding = threading.Lock()
@@ -75,6 +76,15 @@ def held_setting(spark: SparkSession, name: str, value: int | str) -> Iterator[N
                 spark.conf.set(name, before)
 
 
+def unsorted_writes(spark: SparkSession) -> AbstractContextManager:
+    """Within the block, a partitioned write keeps a file open for each of a task's few folders.
+
+    Spark would hold all rows of the task to sort them by folder. It still sorts what is left once
+    a task has opened ``_OPEN_FILES_PER_TASK``.
+    """
+    return held_setting(spark, "spark.sql.maxConcurrentOutputFileWriters", _OPEN_FILES_PER_TASK)
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal out a scan that has fewer splits than there are cores, ahead of costly work per row."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

@@ -7,7 +7,7 @@ from tillhouse import folders
 from tillhouse.functions.dates import parse_timestamp
 from tillhouse.operators.skew import join_side
 from tillhouse.plans.cleaning import comparable_lines, route_lines
-from tillhouse.runtime import append_options, materialise
+from tillhouse.runtime import append_options, materialise, unsorted_writes
 from tillhouse.streaming.deliveries import catch_up, listing_in_bulk
 from tillhouse.tables import RAW_COLUMNS
 
@@ -24,7 +24,7 @@ def route_to_folders(deliveries: DataFrame, output: str, checkpoint: str) -> Dat
     """
     spark, routed = deliveries.sparkSession, route_lines(deliveries)
     writer = routed.writeStream.format("parquet").partitionBy("destination").option("path", output)
-    with listing_in_bulk(spark):
+    with listing_in_bulk(spark), unsorted_writes(spark):
         catch_up(writer, checkpoint)
     return spark.read.schema(routed.schema).parquet(output)
 
