@@ -10,6 +10,7 @@ from tests.support.samples import SALE
 from tests.support.stops import stopped_after
 from tillhouse import tables
 from tillhouse.jobs.batches import load_batch
+from tillhouse.jobs.transform import transform
 from tillhouse.operators.merge import absent_rows
 from tillhouse.operators.numbering import RowIndex
 from tillhouse.runtime import held_setting
@@ -89,3 +90,11 @@ def test_routing_holds_no_lines_in_memory(spark, staged, landing, tmp_path, watc
     expected = [("clean", 2000), ("rejected", 1000), ("returns", 1000)]
     assert rows(routed.groupBy("destination").count()) == expected
     assert max(tasks.amounts(ran, "peakExecutionMemory")) == 0
+
+
+def test_sales_and_returns_are_split_without_a_sort(warehouse, staged, watch):
+    with watch() as ran:
+        transform(warehouse, staged.dropna(subset="customerid"))
+    stored = warehouse.read_all(tables.CLEAN, tables.RETURNS)
+    assert [table.count() for table in stored] == [2000, 1000]
+    assert tasks.written_after_a_sort(ran) == 0

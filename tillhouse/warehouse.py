@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import folders
-from tillhouse.runtime import append_options, observe
+from tillhouse.runtime import append_options, observe, unsorted_writes
 from tillhouse.tables import Table
 
 
@@ -115,7 +115,7 @@ class Warehouse(TableStore):
         wanted = rows.where(reduce(operator.or_, shares.values()))
         observed, written = observe(wanted, **counts, **measures)
         dealt = observed.select(*(F.coalesce(*own).alias(name) for name, own in values.items()))
-        with folders.temporary(self.spark, self.root) as folder:
+        with folders.temporary(self.spark, self.root) as folder, unsorted_writes(rows.sparkSession):
             dealt.write.parquet(folder, mode="append", partitionBy="_table")
             found, drafts = dict(written.get), []
             for table in shares:
