@@ -98,3 +98,10 @@ def test_sales_and_returns_are_split_without_a_sort(warehouse, staged, watch):
     stored = warehouse.read_all(tables.CLEAN, tables.RETURNS)
     assert [table.count() for table in stored] == [2000, 1000]
     assert tasks.written_after_a_sort(ran) == 0
+
+
+def test_rejected_lines_are_audited_without_a_sort(warehouse, staged, watch):
+    with watch() as ran:
+        summary = transform(warehouse, staged)
+    assert (summary.audit_rows, summary.total_processed) == (1000, 3000)
+    assert tasks.written_after_a_sort(ran) == 0

@@ -10,6 +10,7 @@ import operator
 import threading
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
+from contextlib import nullcontext
 from dataclasses import dataclass
 from functools import reduce
 from itertools import starmap
@@ -82,9 +83,7 @@ class Warehouse(TableStore):
 
     def append(self, table: Table, rows: DataFrame) -> int:
         """Add ``rows`` as new files and return their number."""
-        observed, written = observe(table.conform(rows), row_count=F.count("*"))
-        self._write(table, self._live(table), observed)
-        return written.get["row_count"]
+        return self._write_counted(table, self._live(table), rows)
 
     def replace(self, table: Table, rows: DataFrame) -> int:
         """Make ``rows`` the table's only rows, keeping its schema, and return their number."""
@@ -95,9 +94,7 @@ class Warehouse(TableStore):
     def draft(self, table: Table, rows: DataFrame) -> Draft:
         """Write the table's next contents without showing them to readers."""
         version = self.versions(table).begin()
-        observed, written = observe(table.conform(rows), row_count=F.count("*"))
-        self._write(table, version, observed)
-        return Draft(table, version, written.get["row_count"])
+        return Draft(table, version, self._write_counted(table, version, rows))
 
     def draft_together(
         self, rows: DataFrame, shares: Mapping[Table, Column], **measures: Column
@@ -203,6 +200,14 @@ class Warehouse(TableStore):
         self.spark.catalog.refreshTable(name)
         return self.spark.table(name)
 
+    def _write_counted(self, table: Table, version: int, rows: DataFrame) -> int:
+        observed, written = observe(table.conform(rows), row_count=F.count("*"))
+        # The lookup copies arrive sorted by folder and key, and must stay so.
+        in_any_order = table.partition_by and table.namespace != "lookup"
+        with unsorted_writes(rows.sparkSession) if in_any_order else nullcontext():
+            self._write(table, version, observed)
+        return written.get["row_count"]
+
     def _write(self, table: Table, version: int, rows: DataFrame) -> None:
         # Unlike ``insertInto``, the statement passes its options on to the committer.
         options = ", ".join(f"'{name}' = '{value}'" for name, value in append_options().items())
