@@ -16,7 +16,7 @@ from tillhouse.operators.numbering import RowIndex
 from tillhouse.runtime import held_setting
 from tillhouse.streaming.deliveries import read_deliveries
 from tillhouse.streaming.landed import keep_landed_files_loaded
-from tillhouse.streaming.lines import route_to_folders
+from tillhouse.streaming.lines import pass_on_distinct, route_to_folders
 
 
 @pytest.fixture
@@ -105,3 +105,16 @@ def test_rejected_lines_are_audited_without_a_sort(warehouse, staged, watch):
         summary = transform(warehouse, staged)
     assert (summary.audit_rows, summary.total_processed) == (1000, 3000)
     assert tasks.written_after_a_sort(ran) == 0
+
+
+def test_more_deliveries_give_no_task_more_lines_to_tell_apart(spark, staged, tmp_path, watch):
+    def largest_task(files):
+        folder, lines = tmp_path / str(files), staged.where(F.col("src_ord") < 50 * files)
+        lines.write.option("maxRecordsPerFile", 50).parquet(f"{folder}/in")
+        deliveries = read_deliveries(spark, f"{folder}/in")
+        with watch() as ran:
+            distinct = pass_on_distinct(deliveries, f"{folder}/lines", f"{folder}/checkpoint")
+        assert distinct.count() == 50 * files
+        return max(tasks.amounts(ran, "input.recordsRead"))
+
+    assert largest_task(80) == largest_task(20) > 0

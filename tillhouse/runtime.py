@@ -85,6 +85,13 @@ def unsorted_writes(spark: SparkSession) -> AbstractContextManager:
     return held_setting(spark, "spark.sql.maxConcurrentOutputFileWriters", _OPEN_FILES_PER_TASK)
 
 
+def splits_of_at_most(spark: SparkSession, size: int) -> AbstractContextManager:
+    """Within the block, a task scans at most ``size`` bytes of files that can be split."""
+    name, utilities = "spark.sql.files.maxPartitionBytes", spark._jvm.org.apache.spark.network.util
+    usual = utilities.JavaUtils.byteStringAsBytes(spark.conf.get(name))
+    return held_setting(spark, name, min(size, usual))
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal out a scan that has fewer splits than there are cores, ahead of costly work per row."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

@@ -7,7 +7,7 @@ from tillhouse import folders
 from tillhouse.functions.dates import parse_timestamp
 from tillhouse.operators.skew import join_side
 from tillhouse.plans.cleaning import comparable_lines, route_lines
-from tillhouse.runtime import append_options, materialise, unsorted_writes
+from tillhouse.runtime import append_options, materialise, splits_of_at_most, unsorted_writes
 from tillhouse.streaming.deliveries import catch_up, listing_in_bulk
 from tillhouse.tables import RAW_COLUMNS
 
@@ -15,6 +15,8 @@ from tillhouse.tables import RAW_COLUMNS
 _MONTH, _DAY = "invoice_month", "invoice_day"
 _HASH = "line_hash"
 _DISTINCT_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in RAW_COLUMNS.items())
+# A task holds its distinct lines in a hash table, at over ten times their size in Parquet.
+_DISTINCT_SPLIT_BYTES = 16 * 1024 * 1024
 
 
 def route_to_folders(deliveries: DataFrame, output: str, checkpoint: str) -> DataFrame:
@@ -39,7 +41,7 @@ def pass_on_distinct(deliveries: DataFrame, output: str, checkpoint: str) -> Dat
     spark = deliveries.sparkSession
     folders.make(spark, output)
     writer = deliveries.writeStream.foreachBatch(lambda batch, _: append_unseen(batch, output))
-    with listing_in_bulk(spark):
+    with listing_in_bulk(spark), splits_of_at_most(spark, _DISTINCT_SPLIT_BYTES):
         catch_up(writer, checkpoint)
     return _passed_on(spark, output).drop(_HASH, _DAY, _MONTH)
 
