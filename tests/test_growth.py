@@ -11,8 +11,10 @@ from tests.support.stops import stopped_after
 from tillhouse import tables
 from tillhouse.jobs.batches import load_batch
 from tillhouse.jobs.transform import transform
+from tillhouse.operators.bloom import likely_among
 from tillhouse.operators.merge import absent_rows
 from tillhouse.operators.numbering import RowIndex
+from tillhouse.plans.profiling import repeated_lines
 from tillhouse.runtime import held_setting
 from tillhouse.streaming.deliveries import read_deliveries
 from tillhouse.streaming.landed import keep_landed_files_loaded
@@ -118,3 +120,19 @@ def test_more_deliveries_give_no_task_more_lines_to_tell_apart(spark, staged, tm
         return max(tasks.amounts(ran, "input.recordsRead"))
 
     assert largest_task(80) == largest_task(20) > 0
+
+
+def test_unique_lines_stay_put_when_repeats_are_too_many_to_list(spark, staged, watch, monkeypatch):
+    monkeypatch.setattr("tillhouse.operators.skew.MAX_BROADCAST_BYTES", 0)
+    again = staged.where("src_ord < 100").withColumn("src_ord", F.col("src_ord") + 4000)
+    with compare.settings(spark, compare.NO_BROADCAST), watch() as ran:
+        found = rows(repeated_lines(staged.union(again)).drop("invoiceno", "stockcode"))
+    assert found == [(first, first + 4000, 2, 1) for first in range(100)]
+    assert sum(tasks.amounts(ran, "shuffle.write.bytesWritten")) < 4000 * 64
+
+
+@pytest.mark.parametrize(("words", "most"), [(1, 10_000), (1000, 1100)])
+def test_a_bloom_filter_loses_no_row_however_full(spark, words, most):
+    hashed = spark.range(10_000).withColumn("hash", F.xxhash64("id"))
+    passed = likely_among(hashed, hashed.where("id < 1000"), "hash", words)
+    assert passed.where("id < 1000").count() == 1000 and passed.count() <= most

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.amounts import nan_to_null
 from tillhouse.functions.dates import parse_timestamp
 from tillhouse.functions.lines import goes_to
+from tillhouse.operators.bloom import likely_among
 from tillhouse.operators.skew import join_side
 from tillhouse.plans.cleaning import comparable_lines, route_lines
 from tillhouse.runtime import materialise, union_all
@@ -70,12 +71,13 @@ def repeated_lines(staged: DataFrame) -> DataFrame:
     """One row per group of lines that are equal in all eight invoice columns.
 
     Several ``load_days`` mean that the line was sent again; one means a double entry. Most lines
-    are unique, so hashes are counted first and only lines with a repeated one are compared in full.
+    are unique, so hashes are counted first, and only lines that may have a repeated one are
+    shuffled and compared in full.
     """
     lines = comparable_lines(staged).withColumn("hash", F.xxhash64(*RAW_COLUMNS))
-    repeated_hashes = join_side(lines.groupBy("hash").count().where("count > 1").drop("count"))
+    repeated_hashes = materialise(lines.groupBy("hash").count().where("count > 1").drop("count"))
     return (
-        lines.join(repeated_hashes, "hash", "left_semi")
+        likely_among(lines, repeated_hashes, "hash")
         .groupBy(*RAW_COLUMNS)
         .agg(
             F.min("src_ord").alias("first_src_ord"),
