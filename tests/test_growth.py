@@ -10,6 +10,7 @@ from tests.support.samples import SALE
 from tests.support.stops import stopped_after
 from tillhouse import tables
 from tillhouse.jobs.batches import load_batch
+from tillhouse.jobs.runs import migrate
 from tillhouse.jobs.transform import transform
 from tillhouse.operators.bloom import likely_among
 from tillhouse.operators.merge import absent_rows
@@ -136,3 +137,10 @@ def test_a_bloom_filter_loses_no_row_however_full(spark, words, most):
     hashed = spark.range(10_000).withColumn("hash", F.xxhash64("id"))
     passed = likely_among(hashed, hashed.where("id < 1000"), "hash", words)
     assert passed.where("id < 1000").count() == 1000 and passed.count() <= most
+
+
+def test_a_migration_sorts_no_items_or_facts_to_write_them(spark, warehouse, staged, watch):
+    warehouse.replace(tables.STAGED, staged)
+    with compare.settings(spark, compare.NO_BROADCAST), watch() as ran:
+        assert migrate(warehouse).star.fact_table_rows == 2000
+    assert tasks.written_after_a_sort(ran) == 0

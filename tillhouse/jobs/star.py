@@ -14,7 +14,13 @@ from tillhouse.plans.products import product_versions
 from tillhouse.plans.reports import rollup_by_period
 from tillhouse.plans.sketches import merge_sketches, reach_sketches
 from tillhouse.plans.star import date_dimension, facts_per_order, sales_facts, wide_sales
-from tillhouse.runtime import map_in_parallel, materialise, materialise_counted, union_all
+from tillhouse.runtime import (
+    map_in_parallel,
+    materialise,
+    materialise_counted,
+    union_all,
+    unsorted_joins,
+)
 from tillhouse.tables import (
     CUSTOMERS,
     DIM_CUSTOMER,
@@ -49,15 +55,14 @@ def rebuild_star(warehouse: Warehouse) -> dict[Table, int]:
     """Rebuild the three dimensions and the fact table, and return their row counts."""
     grain = Grain.of(warehouse)
     items, orders, products = warehouse.read_all(grain.items, grain.orders, PRODUCTS)
-    return rebuild_tables(
-        warehouse,
-        {
-            DIM_CUSTOMER: warehouse.read(CUSTOMERS),
-            DIM_PRODUCT: products,
-            DIM_DATE: date_dimension(orders),
-            FACT_SALES: sales_facts(items, orders, products, grain.orders.key),
-        },
-    )
+    contents = {
+        DIM_CUSTOMER: warehouse.read(CUSTOMERS),
+        DIM_PRODUCT: products,
+        DIM_DATE: date_dimension(orders),
+        FACT_SALES: sales_facts(items, orders, products, grain.orders.key),
+    }
+    with unsorted_joins(warehouse.spark):
+        return rebuild_tables(warehouse, contents)
 
 
 def rebuild_and_report(warehouse: Warehouse) -> StarSummary:

@@ -92,6 +92,15 @@ def splits_of_at_most(spark: SparkSession, size: int) -> AbstractContextManager:
     return held_setting(spark, name, min(size, usual))
 
 
+def unsorted_joins(spark: SparkSession) -> AbstractContextManager:
+    """Within the block, a shuffled join hashes its smaller side instead of sorting both.
+
+    Spark does so only where it measures all partitions of that side as within the advised size.
+    """
+    advised = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    return held_setting(spark, "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold", advised)
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal out a scan that has fewer splits than there are cores, ahead of costly work per row."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
