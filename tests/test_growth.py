@@ -9,9 +9,10 @@ from tests.support.files import HEADER
 from tests.support.samples import SALE
 from tests.support.stops import stopped_after
 from tillhouse import tables
-from tillhouse.jobs.batches import load_batch
+from tillhouse.jobs.batches import LoadOptions, load_batch
 from tillhouse.jobs.runs import migrate
 from tillhouse.jobs.transform import transform
+from tillhouse.jobs.withdrawal import withdraw_batch
 from tillhouse.operators.bloom import likely_among
 from tillhouse.operators.merge import absent_rows
 from tillhouse.operators.numbering import RowIndex
@@ -144,3 +145,14 @@ def test_a_migration_sorts_no_items_or_facts_to_write_them(spark, warehouse, sta
     with compare.settings(spark, compare.NO_BROADCAST), watch() as ran:
         assert migrate(warehouse).star.fact_table_rows == 2000
     assert tasks.written_after_a_sort(ran) == 0
+
+
+def test_a_withdrawal_sorts_no_lines_or_facts_to_write_them(spark, warehouse, staged, watch):
+    for name, part in (("wrong", "src_ord < 2000"), ("later", "src_ord >= 2000")):
+        load_batch(warehouse, staged.where(part), name, LoadOptions(reversible=True))
+    with compare.settings(spark, compare.NO_BROADCAST), watch() as ran:
+        withdraw_batch(warehouse, "wrong")
+    left = warehouse.read_all(tables.REJECTED, tables.RETURN_ARCHIVE, tables.FACT_SALES)
+    assert [table.count() for table in left] == [500, 500, 1000]
+    parents = warehouse.read_all(tables.CUSTOMERS, tables.PRODUCTS, tables.ORDERS)
+    assert tasks.written_after_a_sort(ran) <= sum(table.count() for table in parents) == 7
