@@ -1,5 +1,8 @@
 """What jobs sort, shuffle and collect, which decides how they bear large inputs."""
 
+from urllib.parse import urlparse
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,7 +17,7 @@ from tillhouse.jobs.runs import migrate
 from tillhouse.jobs.transform import transform
 from tillhouse.jobs.withdrawal import withdraw_batch
 from tillhouse.operators.bloom import likely_among
-from tillhouse.operators.merge import absent_rows
+from tillhouse.operators.merge import absent_keys, absent_rows
 from tillhouse.operators.numbering import RowIndex
 from tillhouse.plans.profiling import repeated_lines
 from tillhouse.runtime import held_setting
@@ -156,3 +159,54 @@ def test_a_withdrawal_sorts_no_lines_or_facts_to_write_them(spark, warehouse, st
     assert [table.count() for table in left] == [500, 500, 1000]
     parents = warehouse.read_all(tables.CUSTOMERS, tables.PRODUCTS, tables.ORDERS)
     assert tasks.written_after_a_sort(ran) <= sum(table.count() for table in parents) == 7
+
+
+def test_absent_keys_are_found_without_shuffling_a_key_per_line(spark):
+    lines = spark.range(0, 10_000, 1, 2).selectExpr("id % 5 AS id")
+    absent = absent_keys(lines, spark.range(1, 9), ["id"])
+    assert rows(absent) == [(0,)]
+    assert compare.shuffled_rows(absent) == 2 * 5 + 8
+
+
+@pytest.fixture
+def catalogue(staged):
+    """2,000 made-up sales, each of another product, with a description of 64 random bytes."""
+    sales = staged.where("customerid IS NOT NULL AND quantity > 0")
+    return sales.withColumn("stockcode", F.col("src_ord").cast("string"))
+
+
+def test_a_load_shuffles_no_descriptions_of_stored_products(warehouse, catalogue, watch):
+    load_batch(warehouse, catalogue.where("src_ord > 2"), "earlier")
+    with watch() as ran:
+        summary = load_batch(warehouse, catalogue, "later")
+    assert (summary.new_products, summary.new_order_items) == (1, 2000)
+    assert sum(tasks.amounts(ran, "shuffle.write.bytesWritten")) < 2000 * 64
+
+
+def test_a_withdrawal_shuffles_no_sales_of_others_products(warehouse, catalogue, watch):
+    for name, lines in (("wrong", catalogue.where("src_ord = 2")), ("later", catalogue)):
+        load_batch(warehouse, lines, name, LoadOptions(reversible=True))
+    with watch() as ran:
+        outcome = rows(withdraw_batch(warehouse, "wrong").where("table_name = 'products'"))
+    assert outcome == [("products", "2", "kept")]
+    assert warehouse.read(tables.FACT_SALES).count() == 2000
+    assert sum(tasks.amounts(ran, "shuffle.write.bytesWritten")) < 2000 * 64
+
+
+def test_keeping_the_sales_of_a_load_writes_none_of_them_again(open_warehouse, staged, watch):
+    def written(warehouse, options):
+        with watch() as ran:
+            load_batch(warehouse, staged, "day", options)
+        return sum(tasks.amounts(ran, "output.recordsWritten"))
+
+    plain, reversible = open_warehouse("plain"), open_warehouse("reversible")
+    extra = written(reversible, LoadOptions(reversible=True)) - written(plain, LoadOptions())
+    assert reversible.read(tables.SALE_ARCHIVE).count() == 2000
+    assert extra == reversible.read(tables.ADDED_KEYS).count() == 12
+
+
+def test_the_largest_tables_are_compressed_with_zstandard(warehouse, staged):
+    load_batch(warehouse, staged, "day", LoadOptions(reversible=True, extend_star=True))
+    for table in (tables.REJECTED, tables.SALE_ARCHIVE, tables.ORDER_ITEMS, tables.FACT_SALES):
+        file = warehouse.read(table).select(F.input_file_name()).first()[0]
+        assert pq.read_metadata(urlparse(file).path).row_group(0).column(0).compression == "ZSTD"

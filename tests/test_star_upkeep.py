@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import datetime
+from unittest.mock import patch
 
 import pytest
 
@@ -22,6 +23,7 @@ from tillhouse.tables import (
     ORDER_ITEMS,
     REJECTED,
     RETURN_ARCHIVE,
+    SALE_ARCHIVE,
     STAGED,
     WAITING_ITEMS,
 )
@@ -105,3 +107,21 @@ def test_a_batch_that_kept_no_sales_cannot_be_withdrawn(spark, warehouse):
         with pytest.raises(ValueError, match=complaint):
             withdraw_batch(warehouse, batch_id)
     assert warehouse.read(ORDER_ITEMS).count() == 1
+
+
+@pytest.mark.parametrize("step", ["extend_lookups", "log_done"])
+def test_sales_are_kept_once_through_a_refusal_and_a_stop(spark, open_warehouse, step):
+    others = {"quantity": -1}, {"customerid": None}, {"invoiceno": None}, {"unitprice": 0.0}
+    lines, batch_id, warehouse = staged_lines(spark, {}, *others), "007", open_warehouse()
+    with pytest.raises(IntegrityError):
+        load_batch(warehouse, lines, batch_id, replace(REVERSIBLE, strict=True))
+    assert not warehouse.holds(SALE_ARCHIVE)
+    with patch(f"tillhouse.jobs.batches.{step}", side_effect=KeyError), pytest.raises(KeyError):
+        load_batch(warehouse, lines, batch_id, REVERSIBLE)
+
+    warehouse = open_warehouse()
+    load_batch(warehouse, lines, batch_id, REVERSIBLE)
+    load_batch(warehouse, lines, "a/b=c 100%", REVERSIBLE)
+    sale = ("100", "A", "MUG", 1, datetime(2011, 3, 1, 10), 2.0, 7, "Aland")
+    kept = [(5000, *sale, batch_id), (5004, *sale, "a/b=c 100%")]
+    assert rows(warehouse.read(SALE_ARCHIVE)) == kept

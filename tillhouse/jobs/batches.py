@@ -147,7 +147,12 @@ def _load_pending(warehouse: Warehouse, staged: DataFrame, options: LoadOptions)
     grain, lines = Grain.of(warehouse), _pending_lines(routed, reservation)
     typed = type_lines(key_lines(lines, index, F.col("first_key")), options.date_forms)
     judged = grain.placed(typed).withColumn("fault", F.when(goes_to("clean"), grain.fault()))
-    with scratch_table(
+    # A sale that only lacks a date for its order still supplies its customer and product.
+    is_sale = goes_to("clean") & F.isnull(load_fault())
+    hand_over = options.reversible and _fit_archive(judged, reservation, options)
+    keep = partial(warehouse.append_afterwards, SALE_ARCHIVE, is_sale)
+    working_copy = keep if hand_over else scratch_table
+    with working_copy(
         judged.drop("load_date"),
         unreadable_dates=F.count_if("unreadable_date"),
         faulty_sales=F.count("fault"),
@@ -155,9 +160,7 @@ def _load_pending(warehouse: Warehouse, staged: DataFrame, options: LoadOptions)
         if options.strict:
             refuse_if_any(flaws)
         quarantined = NewRows(keyed.where("fault IS NOT NULL"), flaws["faulty_sales"])
-        # A sale that only lacks a date for its order still supplies its customer and product.
-        sales = keyed.where(goes_to("clean") & F.isnull(load_fault()))
-        sales = sales.withColumn("unitprice", usable_number("unitprice"))
+        sales = keyed.where(is_sale).withColumn("unitprice", usable_number("unitprice"))
         new = checked_new_rows(warehouse, sales, grain.tables, ["batch_id"], options.batch_order)
         log_started(warehouse, reservation, dict(zip(OUTCOMES, [quarantined, *new.values()])))
 
@@ -167,6 +170,8 @@ def _load_pending(warehouse: Warehouse, staged: DataFrame, options: LoadOptions)
         }
         if quarantined.row_count:
             audited[QUARANTINE] = quarantined.rows
+        if options.reversible and not hand_over:
+            audited[SALE_ARCHIVE] = sales
         _store(warehouse, reservation, options, sales, new, audited)
         if options.keep_clean:
             save_sales_and_returns(warehouse, keyed)
@@ -174,6 +179,17 @@ def _load_pending(warehouse: Warehouse, staged: DataFrame, options: LoadOptions)
     return reservation.batches
 
 
+def _fit_archive(lines: DataFrame, reservation: Reservation, options: LoadOptions) -> bool:
+    """Whether the sales in the load's working copy of ``lines`` can be archived as they are.
+
+    A resumed batch may have archived some, many batches need regrouping into few files, and
+    unlimited prices or other types need converting.
+    """
+    is_one_new_batch = reservation.pending_count == 1 and not reservation.resumed_count
+    has_types = SALE_ARCHIVE.columns.items() <= set(lines.dtypes)
+    return is_one_new_batch and options.limit_numbers and has_types
+
+
 def _store(
     warehouse: Warehouse,
     reservation: Reservation,
@@ -186,7 +202,6 @@ def _store(
     if options.keep_origins:
         audited[ITEM_ORIGINS] = sales.where("fault IS NULL")
     if options.reversible:
-        audited[SALE_ARCHIVE] = sales
         record_added_keys(warehouse, {table: own.rows for table, own in new.items()})
     writes = [partial(_set_aside, warehouse, reservation, *entry) for entry in audited.items()]
     in_parallel(warehouse.spark, partial(append_new_rows, warehouse, new), *writes)

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 
 from tillhouse.grain import Grain
 from tillhouse.jobs.layouts import extend_lookups
+from tillhouse.operators.bloom import likely_matches
 from tillhouse.operators.constraints import count_violations, refuse_if_any
-from tillhouse.operators.merge import absent_rows, key_spans, upsert
+from tillhouse.operators.merge import absent_keys, absent_rows, key_spans, upsert
 from tillhouse.plans.normalised import offered_rows, products_of
 from tillhouse.runtime import map_in_parallel, materialise, materialise_counted
 from tillhouse.tables import (
@@ -87,7 +88,12 @@ def checked_new_rows(
     stored = stored_near(warehouse, lines, tables)
 
     def find(table: Table) -> NewRows:
-        offered = offered_rows(table, lines, carry, batch_order)
+        offering = lines
+        if table in (CUSTOMERS, PRODUCTS) and not stored[table].isEmpty():
+            # These recur in every batch, and the lines of known ones needn't be sorted or shuffled.
+            unknown = absent_keys(lines, stored[table], table.key)
+            offering = likely_matches(lines, unknown, table.key)
+        offered = offered_rows(table, offering, carry, batch_order)
         if table in _APPEND_ORDER[-1] and stored[table].isEmpty():
             # The usual case for the largest table: every line is new, so there is nothing to copy.
             return NewRows(offered, offered.count())

@@ -17,6 +17,7 @@ from tillhouse.grain import Grain
 from tillhouse.jobs.layouts import refresh_lookups
 from tillhouse.jobs.rebuild import rebuild_tables
 from tillhouse.jobs.star import rebuild_star
+from tillhouse.operators.bloom import likely_matches
 from tillhouse.operators.merge import absent_rows
 from tillhouse.plans.normalised import offered_rows
 from tillhouse.runtime import map_in_parallel, materialise, union_all
@@ -53,12 +54,19 @@ def withdraw_batch(warehouse: Warehouse, batch_id: str) -> DataFrame:
     own, later = sales.where(is_own), sales.join(later_batches, "batch_id")
     added = warehouse.read(ADDED_KEYS).where(is_own)
 
+    def keys_in(table: Table) -> DataFrame:
+        return added.where(F.col("table_name") == table.name)
+
     def added_to(table: Table, rows: DataFrame, how: str = "left_semi") -> DataFrame:
-        keys = added.where(F.col("table_name") == table.name)
-        return rows.withColumn("row_key", _row_key(table)).join(keys, "row_key", how)
+        return rows.withColumn("row_key", _row_key(table)).join(keys_in(table), "row_key", how)
+
+    def concerning(table: Table, lines: DataFrame) -> DataFrame:
+        keyed = lines.withColumn("row_key", _row_key(table))
+        return likely_matches(keyed, keys_in(table), ["row_key"])
 
     def heirs_in(table: Table) -> DataFrame:
-        return materialise(added_to(table, offered_rows(table, later, ["batch_id"], "first_key")))
+        offered = offered_rows(table, concerning(table, later), ["batch_id"], "first_key")
+        return materialise(added_to(table, offered))
 
     heirs = map_in_parallel(spark, heirs_in, grain.tables[:-1])
     record_added_keys(warehouse, heirs)
@@ -87,7 +95,7 @@ def withdraw_batch(warehouse: Warehouse, batch_id: str) -> DataFrame:
 
     items = offered_rows(grain.items, own)
     outcomes = [
-        _outcome(table, added_to(table, offered_rows(table, own)), inherited)
+        _outcome(table, added_to(table, offered_rows(table, concerning(table, own))), inherited)
         for table, inherited in heirs.items()
     ]
     return union_all([*outcomes, _outcome(grain.items, items, items.limit(0))])

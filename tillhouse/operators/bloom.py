@@ -1,5 +1,7 @@
 """Thinning out a large table before a shuffle, by a Bloom filter of bounded size."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,3 +25,10 @@ def likely_among(
     marked = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
     is_marked = F.expr(f"_word = {word} AND (({bits}) & ~_bits) = 0")
     return rows.join(F.broadcast(marked), is_marked, "left_semi")
+
+
+def likely_matches(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """As ``likely_among``, by the columns ``keys``. A key keeps all of its rows or none."""
+    key_hash = F.xxhash64(*(F.col(name).cast(wanted.schema[name].dataType) for name in keys))
+    hashed = (side.withColumn("_key_hash", key_hash) for side in (rows, wanted))
+    return likely_among(*hashed, "_key_hash").drop("_key_hash")

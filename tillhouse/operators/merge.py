@@ -15,6 +15,16 @@ def absent_rows(offered: DataFrame, stored: DataFrame, keys: Sequence[str]) -> D
     return offered.join(stored.select(*keys).hint("merge"), list(keys), "left_anti")
 
 
+def absent_keys(lines: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The distinct keys of ``lines`` that aren't stored. A task shuffles each key at most once.
+
+    Spark would move an anti-join ahead of ``distinct``, and then shuffle a key for every line.
+    """
+    uses = lines.select(*keys, F.lit(False).alias("_stored"))
+    marked = uses.union(stored.select(*keys, F.lit(True))).groupBy(*keys)
+    return marked.agg(F.bool_or("_stored").alias("_stored")).where("NOT _stored").select(*keys)
+
+
 def with_absent_rows(stored: DataFrame, offered: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The stored table as it would be after adding the offered rows that it lacks."""
     return stored.unionByName(absent_rows(offered, stored, keys).select(*stored.columns))

@@ -107,13 +107,14 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
-def append_options() -> dict[str, str]:
+def append_options(compression: str | None = None) -> dict[str, str]:
     """Writer options for one append to a folder in which an earlier append may have been killed.
 
     Hadoop's committer publishes all finished task output that it finds under its attempt number,
     which is always 0 unless it is set. A restart would then publish the dead job's rows again.
     """
-    return {"mapreduce.job.application.attempt.id": str(1 + secrets.randbits(30))}
+    options = {"mapreduce.job.application.attempt.id": str(1 + secrets.randbits(30))}
+    return options | ({"compression": compression} if compression else {})
 
 
 def observe(rows: DataFrame, **measures: Column) -> tuple[DataFrame, Observation]:

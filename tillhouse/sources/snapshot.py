@@ -118,5 +118,5 @@ class Sandbox(Warehouse):
         if table.bucket_by:
             super()._write(table, version, rows)
         else:
-            writer = rows.write.options(**append_options()).mode("append")
+            writer = rows.write.options(**append_options(table.compression)).mode("append")
             writer.parquet(self.versions(table).location(version), partitionBy=table.partition_by)

@@ -37,6 +37,7 @@ class Table:
     rules: tuple[Rule, ...] = ()
     partition_by: str | None = None
     bucket_by: tuple[str, int] | None = None
+    compression: str | None = None
 
     @property
     def schema(self) -> str:
@@ -74,6 +75,8 @@ class Table:
 PRICE = "decimal(18,4)"
 REVENUE = "decimal(29,4)"
 MONEY = "decimal(37,2)"
+# For the tables that gain a row for most invoice lines, and so hold nearly all of the bytes.
+LINE_COMPRESSION = "zstd"
 
 # The eight invoice columns as files spell them, with their raw types.
 FILE_COLUMNS = {
@@ -142,6 +145,7 @@ REJECTED = Table(
     "rejected_lines",
     {**RAW_COLUMNS, **_ORIGIN, "batch_id": "string"},
     partition_by="batch_id",
+    compression=LINE_COMPRESSION,
 )
 RETURN_ARCHIVE = Table(
     "audit", "return_archive", {**KEYED_COLUMNS, "batch_id": "string"}, partition_by="batch_id"
@@ -160,7 +164,13 @@ ITEM_ORIGINS = Table(
 )
 LOADED_FILES = Table("audit", "loaded_files", {**SOURCE_FILES.columns, "batch_id": "string"})
 # What it takes to withdraw a batch: all its sales, and the parent rows that it was first to offer.
-SALE_ARCHIVE = Table("audit", "sale_archive", RETURN_ARCHIVE.columns, partition_by="batch_id")
+SALE_ARCHIVE = Table(
+    "audit",
+    "sale_archive",
+    RETURN_ARCHIVE.columns,
+    partition_by="batch_id",
+    compression=LINE_COMPRESSION,
+)
 ADDED_KEYS = Table(
     "audit",
     "added_keys",
@@ -228,6 +238,7 @@ ORDER_ITEMS = Table(
     key=("transaction_id",),
     foreign_keys=(ForeignKey("item_order", ORDERS), ForeignKey("item_product", PRODUCTS)),
     rules=(_fits("invoiceno"), _fits("stockcode"), QUANTITY_NOT_NEGATIVE),
+    compression=LINE_COMPRESSION,
 )
 NORMALISED = (CUSTOMERS, PRODUCTS, ORDERS, ORDER_ITEMS)
 
@@ -263,6 +274,7 @@ TIMED_ORDER_ITEMS = Table(
     ),
     rules=(_fits("invoiceno"), _fits("stockcode"), QUANTITY_NOT_ZERO),
     partition_by="range_name",
+    compression=LINE_COMPRESSION,
 )
 # What waits for a range to be opened, and what has left the live tables with its range.
 UNPLACED_ORDERS = Table("oltp", "unplaced_orders", ORDERS.columns)
@@ -296,6 +308,7 @@ FACT_SALES = Table(
         "revenue": REVENUE,
     },
     key=("transaction_id",),
+    compression=LINE_COMPRESSION,
 )
 DIMENSIONS = (DIM_CUSTOMER, DIM_PRODUCT, DIM_DATE)
 # The items that lack an order or a product, and so have no fact in that version of the fact table.

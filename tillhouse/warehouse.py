@@ -9,11 +9,10 @@ can be rebuilt from itself. One job at a time may write to a table.
 import operator
 import threading
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
-from contextlib import nullcontext
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 from functools import reduce
-from itertools import starmap
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -85,6 +84,29 @@ class Warehouse(TableStore):
         """Add ``rows`` as new files and return their number."""
         return self._write_counted(table, self._live(table), rows)
 
+    @contextmanager
+    def append_afterwards(
+        self, table: Table, share: Column, rows: DataFrame, **measures: Column
+    ) -> Iterator[tuple[DataFrame, dict[str, Any]]]:
+        """As ``scratch_table``, but if the block succeeds, the rows in ``share`` join ``table``.
+
+        Their files are handed over as they are, so those rows are written only once. They must
+        have the table's types, and belong to partitions that it doesn't have yet.
+        """
+        observed, written = observe(rows, **measures)
+        dealt = observed.withColumn("_kept", share.eqNullSafe(True))
+        with folders.temporary(self.spark, self.root) as folder:
+            with unsorted_writes(rows.sparkSession):
+                writer = dealt.write.partitionBy("_kept", table.partition_by)
+                writer.parquet(folder, mode="append", compression=table.compression)
+            stored = rows.sparkSession.read.schema(dealt.schema).parquet(folder)
+            yield stored.drop("_kept"), written.get
+            kept, version = f"{folder}/_kept=true", self._live(table)
+            location = self.versions(table).location(version)
+            for name in folders.names_in(self.spark, kept):
+                folders.move(self.spark, f"{kept}/{name}", f"{location}/{name}")
+            self._sync_partitions(table, version)
+
     def replace(self, table: Table, rows: DataFrame) -> int:
         """Make ``rows`` the table's only rows, keeping its schema, and return their number."""
         draft = self.draft(table, rows)
@@ -138,8 +160,8 @@ class Warehouse(TableStore):
         old, new = (f"{self.versions(each).location(live[each])}/{name}" for each in live)
         if folders.exists(self.spark, old):
             folders.move(self.spark, old, new)
-        for registered in self._registered.intersection(starmap(self._name, live.items())):
-            self.spark.sql(f"REPAIR TABLE {registered} SYNC PARTITIONS")
+        for each, version in live.items():
+            self._sync_partitions(each, version)
 
     def versions(self, table: Table) -> folders.Versions:
         """The table's folders. Those that earlier runs left are never removed from here."""
@@ -179,6 +201,10 @@ class Warehouse(TableStore):
             self._registered.add(name)
         return name
 
+    def _sync_partitions(self, table: Table, version: int) -> None:
+        if (name := self._name(table, version)) in self._registered:
+            self.spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
+
     def _create_namespace(self, namespace: str) -> None:
         name, location = f"{self.prefix}{namespace}", self._namespace_folder(namespace)
         if name in self._registered:
@@ -210,7 +236,8 @@ class Warehouse(TableStore):
 
     def _write(self, table: Table, version: int, rows: DataFrame) -> None:
         # Unlike ``insertInto``, the statement passes its options on to the committer.
-        options = ", ".join(f"'{name}' = '{value}'" for name, value in append_options().items())
+        settings = append_options(table.compression)
+        options = ", ".join(f"'{name}' = '{value}'" for name, value in settings.items())
         statement = f"INSERT INTO {self._register(table, version)} WITH ({options}) TABLE {{rows}}"
         rows.sparkSession.sql(statement, rows=rows)
 
