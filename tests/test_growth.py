@@ -14,6 +14,7 @@ from tests.support.stops import stopped_after
 from tillhouse import tables
 from tillhouse.jobs.batches import LoadOptions, load_batch
 from tillhouse.jobs.runs import migrate
+from tillhouse.jobs.star import extend_star, rebuild_star
 from tillhouse.jobs.transform import transform
 from tillhouse.jobs.withdrawal import withdraw_batch
 from tillhouse.operators.bloom import likely_among
@@ -210,3 +211,13 @@ def test_the_largest_tables_are_compressed_with_zstandard(warehouse, staged):
     for table in (tables.REJECTED, tables.SALE_ARCHIVE, tables.ORDER_ITEMS, tables.FACT_SALES):
         file = warehouse.read(table).select(F.input_file_name()).first()[0]
         assert pq.read_metadata(urlparse(file).path).row_group(0).column(0).compression == "ZSTD"
+
+
+def test_extending_the_star_shuffles_no_row_per_item_or_order(spark, warehouse, staged, watch):
+    rebuild_star(warehouse)
+    load_batch(warehouse, staged.withColumn("invoiceno", F.expr("string(src_ord)")), "day")
+    with watch() as ran:
+        extend_star(warehouse, warehouse.read(tables.ORDER_ITEMS))
+    stored = warehouse.read_all(tables.ORDERS, tables.FACT_SALES, tables.DIM_DATE)
+    assert [table.count() for table in stored] == [2000, 2000, 1]
+    assert sum(tasks.amounts(ran, "shuffle.write.recordsWritten")) < 200

@@ -1,5 +1,6 @@
 """Extending the star with each load, and withdrawing a load again."""
 
+from collections import Counter
 from dataclasses import replace
 from datetime import datetime
 from unittest.mock import patch
@@ -62,6 +63,24 @@ def test_extending_equals_rebuilding_through_stops_refusals_and_other_loads(spar
     assert contents(warehouse) == extended
 
 
+def test_items_with_null_or_repeated_keys_wait_until_their_key_has_a_fact(spark, warehouse):
+    def keys_after(batch_id, *changes):
+        load_batch(warehouse, staged_lines(spark, *changes), batch_id, EXTENDING)
+        held = warehouse.read_all(FACT_SALES, WAITING_ITEMS)
+        return [Counter(row.transaction_id for row in table.collect()) for table in held]
+
+    # Made-up flaws: a key that comes twice, a null key, a null invoice and a null stock code.
+    twice = [(1, "100", "A", 5), (1, "101", "A", 5)]
+    nulls = [(None, "9", "A", 5), (2, None, "A", 5), (3, "100", None, 5)]
+    warehouse.append(ORDER_ITEMS, frame(spark, ORDER_ITEMS, twice + nulls))
+    rebuild_star(warehouse)
+    assert keys_after("no sale", {"quantity": -1}) == [Counter(), Counter([1, 1, None, 2, 3])]
+    waiting = Counter([None, 2, 3, 6])
+    blank = {"invoicedate": None, "description": None}
+    assert keys_after("first", blank, {"stockcode": None}) == [Counter([1, 5]), waiting]
+    assert keys_after("second", {"invoiceno": "101"}) == [Counter([1, 5, 7]), waiting]
+
+
 def test_a_migrated_warehouse_is_extended_and_taken_back_to_where_it_was(spark, warehouse):
     warehouse.replace(STAGED, staged_lines(spark, {}))
     migrate(warehouse)

Join a batch's items once to extend the star

Symptom: incremental_star_job shuffled each batch's items twice more than its fact join needs, and a date for every order.
Evidence: On 4 million staged lines, anti-joins against facts that did not exist yet, or had just been computed, made about 150 of the 517 MB shuffled. The largest task was among those that extend the dimensions.
Fix: One outer join yields both the facts and the items that must wait. New items are compared with stored facts only after a restart, and dates are reduced before they are shuffled.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2134 -> 1601 s, shuffle 4.42 -> 2.54 GB, spill 0.00 -> 0.00 GB, read 9.10 -> 5.53 GB, longest task 13 -> 18 s, peak JVM execution memory of a task 503 -> 336 MB; at 6 GB of input CPU 8340 -> 7421 s, shuffle 38.23 -> 26.79 GB, spill 0.12 -> 0.00 GB, read 54.82 -> 33.54 GB, longest task 20 -> 24 s, peak JVM execution memory of a task 1343 -> 671 MB; with hot keys, at 1 GB of input CPU 1987 -> 1899 s, shuffle 4.01 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 9.40 -> 5.17 GB, longest task 14 -> 20 s, peak JVM execution memory of a task 570 -> 336 MB.

@@ -2,14 +2,14 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.grain import Grain, read_per_invoice
 from tillhouse.jobs.normalise import stored_near
 from tillhouse.jobs.rebuild import rebuild_tables
 from tillhouse.jobs.reporting import ReportOutcome, run_reports
-from tillhouse.operators.merge import absent_rows, key_spans, within_span_of
+from tillhouse.operators.merge import absent_keys, absent_rows, key_spans, within_span_of
 from tillhouse.plans.products import product_versions
 from tillhouse.plans.reports import rollup_by_period
 from tillhouse.plans.sketches import merge_sketches, reach_sketches
@@ -92,19 +92,31 @@ def extend_star(warehouse: Warehouse, lines: DataFrame) -> None:
         rebuild_star(warehouse)
         return
     grain = Grain.of(warehouse)
-    items = _items_without_facts(warehouse, grain, lines, version)
+    is_recent = key_spans(lines, "transaction_id")["transaction_id"]
+    items = _items_without_facts(warehouse, grain, is_recent, version)
     orders = within_span_of(warehouse.read(grain.orders), items, "invoiceno")
     customers, products = warehouse.read_all(CUSTOMERS, PRODUCTS)
-    facts = materialise(sales_facts(items, orders, products, grain.orders.key))
+    with unsorted_joins(warehouse.spark):
+        joined = sales_facts(items, orders, products, grain.orders.key, keep_waiting=True)
+        joined = materialise(joined)
+    facts = joined.where("NOT waiting")
+    # The load has checked its own keys, so only an older item can share its key with a fact.
+    waiting = absent_rows(joined.where("waiting"), _older(facts, is_recent), FACT_SALES.key)
+    if grain.ranges is None:
+        waiting = waiting.withColumn("invoicedate", F.lit(None))
     members = {DIM_CUSTOMER: customers, DIM_PRODUCT: products, DIM_DATE: date_dimension(orders)}
 
     def add_members(table: Table) -> None:
-        warehouse.append(table, absent_rows(members[table], warehouse.read(table), table.key))
+        offered, stored = members[table], warehouse.read(table)
+        if table is DIM_DATE:
+            # A date fixes its whole row, and an anti-join would shuffle a date for every order.
+            warehouse.append(table, absent_keys(offered, stored, list(table.columns)))
+        else:
+            warehouse.append(table, absent_rows(offered, stored, table.key))
 
     # Facts go last: until they are written, a restart finds the same items and does all again.
     map_in_parallel(warehouse.spark, add_members, members)
-    waiting = absent_rows(items, facts, FACT_SALES.key).withColumn("fact_version", F.lit(version))
-    warehouse.replace(WAITING_ITEMS, waiting)
+    warehouse.replace(WAITING_ITEMS, waiting.withColumn("fact_version", F.lit(version)))
     warehouse.append(FACT_SALES, facts)
 
 
@@ -147,18 +159,26 @@ def add_to_reach(warehouse: Warehouse, lines: DataFrame) -> int:
 
 
 def _items_without_facts(
-    warehouse: Warehouse, grain: Grain, lines: DataFrame, version: int
+    warehouse: Warehouse, grain: Grain, is_recent: Column, version: int
 ) -> DataFrame:
-    """All such items. Usually they are those of ``lines`` and those on the waiting list.
+    """All such items. Usually they are the recent ones and those on the waiting list.
 
     Row counts, which Parquet keeps in its footers, tell whether that is all. Otherwise, as after a
-    load that left the star alone, the whole tables are compared.
+    load that left the star alone, all older items are compared with the facts.
     """
     items, facts, waiting = warehouse.read_all(grain.items, FACT_SALES, WAITING_ITEMS)
-    is_recent = key_spans(lines, "transaction_id")["transaction_id"]
-    recent = absent_rows(items.where(is_recent), facts.where(is_recent), FACT_SALES.key)
-    waiting = waiting.where((F.col("fact_version") == version) & ~is_recent.eqNullSafe(True))
+    recent, written = items.where(is_recent), facts.where(is_recent)
+    # Only a restart finds facts for recent items, so these needn't be shuffled otherwise.
+    if written.count():
+        recent = absent_rows(recent, written, FACT_SALES.key)
+    waiting = _older(waiting, is_recent).where(F.col("fact_version") == version)
     likely, found = materialise_counted(union_all([recent, waiting]))
     if found == items.count() - facts.count():
         return likely
-    return materialise(union_all([absent_rows(items, facts, FACT_SALES.key), waiting.limit(0)]))
+    older = materialise(absent_rows(_older(items, is_recent), facts, FACT_SALES.key))
+    return union_all([likely.where(is_recent), older])
+
+
+def _older(rows: DataFrame, is_recent: Column) -> DataFrame:
+    """The other rows. ``is_recent`` is null for a null key, and after a load without sales."""
+    return rows.where(~is_recent.eqNullSafe(True))

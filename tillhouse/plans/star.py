@@ -25,11 +25,26 @@ def date_dimension(orders: DataFrame) -> DataFrame:
 
 
 def sales_facts(
-    items: DataFrame, orders: DataFrame, products: DataFrame, order_key: Sequence[str] = ORDERS.key
+    items: DataFrame,
+    orders: DataFrame,
+    products: DataFrame,
+    order_key: Sequence[str] = ORDERS.key,
+    *,
+    keep_waiting: bool = False,
 ) -> DataFrame:
-    """One fact per item. ``order_key`` is the invoice number, or that and the timestamp."""
-    dated = items.join(_dated(orders, order_key), list(order_key))
-    return _priced(dated, products).select(*FACT_SALES.columns)
+    """One fact per item. ``order_key`` is the invoice number, or that and the timestamp.
+
+    ``keep_waiting`` also returns the items that lack their order or product. A column ``waiting``
+    tells them from the facts, and every row keeps its whole ``order_key``.
+    """
+    orders, order_key = _dated(orders, order_key), list(order_key)
+    if not keep_waiting:
+        return _priced(items.join(orders, order_key), products).select(*FACT_SALES.columns)
+    dated = items.join(orders.withColumn("_has_order", F.lit(True)), order_key, "left")
+    priced = _priced(dated, products.withColumn("_has_product", F.lit(True)), "left")
+    waiting = F.isnull("_has_order") | F.isnull("_has_product")
+    rest_of_key = (name for name in order_key if name not in FACT_SALES.columns)
+    return priced.select(*FACT_SALES.columns, *rest_of_key, waiting.alias("waiting"))
 
 
 def facts_per_order(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
@@ -82,5 +97,5 @@ def _dated(orders: DataFrame, key: Sequence[str] = ORDERS.key) -> DataFrame:
     return orders.select(*key, date_of("invoicedate").alias("date_id"), "customerid")
 
 
-def _priced(rows: DataFrame, products: DataFrame) -> DataFrame:
-    return rows.join(products, "stockcode").withColumn("revenue", line_revenue())
+def _priced(rows: DataFrame, products: DataFrame, how: str = "inner") -> DataFrame:
+    return rows.join(products, "stockcode", how).withColumn("revenue", line_revenue())
