@@ -17,6 +17,7 @@ from tillhouse.sources.snapshot import Snapshot
 from tillhouse.tables import (
     ALL_TABLES,
     BATCH_LOG,
+    CLEAN,
     NORMALISED,
     ORDER_ITEMS,
     PRODUCTS,
@@ -24,6 +25,7 @@ from tillhouse.tables import (
     REFUSED_UPLOADS,
     REJECTED,
     RETURN_ARCHIVE,
+    RETURNS,
     STAGED,
 )
 
@@ -99,6 +101,24 @@ def test_strict_load_writes_nothing_for_a_faulty_sale(warehouse, one_of_each):
     assert not any(map(warehouse.holds, ALL_TABLES))
 
 
+def test_the_clean_table_gets_every_sale_however_odd_the_batch(spark, warehouse):
+    def keys_after(batch_id, lines, **options):
+        load = load_batch(warehouse, lines, batch_id, LoadOptions(keep_clean=True, **options))
+        kept = ([key for key, *_ in rows(table)] for table in warehouse.read_all(CLEAN, RETURNS))
+        return *kept, load.quarantined, load.new_orders, load.new_order_items
+
+    blank = dict.fromkeys(("stockcode", "description", "invoicedate", "country"))
+    odd = staged_lines(spark, {}, {}, blank, {"invoiceno": None}, {"quantity": -1}, {"quantity": 0})
+    assert keys_after("odd", odd) == ([5000, 5001, 5002, 5003], [5004], 1, 1, 3)
+    assert keys_after("no sale", odd.where("quantity <= 0")) == ([], [5006], 0, 0, 0)
+    assert keys_after("empty", odd.limit(0)) == ([], [5006], 0, 0, 0)
+    one = odd.where("src_ord = 0")
+    other_types = one.withColumn("quantity", one.quantity.cast("bigint"))
+    assert keys_after("other types", other_types) == ([5008], [], 0, 0, 1)
+    assert keys_after("archived", one, reversible=True) == ([5009], [], 0, 0, 1)
+    assert keys_after("rejected", staged_lines(spark, {"customerid": None})) == ([], [], 0, 0, 0)
+
+
 def test_batch_without_customers_has_no_keys(spark, warehouse):
     load = load_batch(warehouse, staged_lines(spark, {"customerid": None}), "a")
     assert (load.status, load.rejected, load.first_key, load.last_key) == ("no_op", 1, None, None)

@@ -221,3 +221,15 @@ def test_extending_the_star_shuffles_no_row_per_item_or_order(spark, warehouse,
     stored = warehouse.read_all(tables.ORDERS, tables.FACT_SALES, tables.DIM_DATE)
     assert [table.count() for table in stored] == [2000, 2000, 1]
     assert sum(tasks.amounts(ran, "shuffle.write.recordsWritten")) < 200
+
+
+def test_a_load_writes_its_clean_sales_once_and_rereads_only_sales(warehouse, staged, watch):
+    warehouse.replace(tables.STAGED, staged)
+    with watch() as ran:
+        load_batch(warehouse, warehouse.read(tables.STAGED), "day", LoadOptions(keep_clean=True))
+    stored = warehouse.read_all(tables.CLEAN, tables.RETURNS, tables.ORDER_ITEMS)
+    assert [table.count() for table in stored] == [2000, 1000, 2000]
+    # The working copy, the rejected lines, the returns in two tables, and the items.
+    assert sum(tasks.amounts(ran, "output.recordsWritten")) < 3000 + 1000 + 2 * 1000 + 2000 + 100
+    # Passes over the staged lines, the sales and the returns.
+    assert sum(tasks.amounts(ran, "input.recordsRead")) < 3 * 4000 + 8 * 2000 + 2 * 1000 + 100

Write a load's working copy so that it is read less

Symptom: staging_to_reports_job read the load's whole working copy 14 times, and wrote its sales a second time as the clean table.
Evidence: On 4 million staged lines those passes were 44 of 91 million rows read. Two only found key bounds and a count, two picked out the few returns and faulty sales, and one copied rows unchanged.
Fix: The copy keeps sales, returns and quarantined lines in separate folders, and its sales are marked, counted and bounded as it is written. The clean table takes over the sales' files by renaming them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1355 -> 1246 s, shuffle 2.01 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 9.03 -> 4.97 GB, longest task 16 -> 23 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 6830 -> 5734 s, shuffle 29.43 -> 29.43 GB, spill 0.00 -> 0.00 GB, read 56.53 -> 32.01 GB, longest task 18 -> 24 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 1418 -> 1218 s, shuffle 1.90 -> 1.90 GB, spill 0.00 -> 0.00 GB, read 9.33 -> 4.73 GB, longest task 17 -> 20 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -9,13 +9,16 @@ the outcome of loading them one after another in the order of their ids.
 """
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, replace
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse import folders
 from tillhouse.functions.amounts import usable_number
 from tillhouse.functions.dates import ISO_ONLY, DateForm
 from tillhouse.functions.lines import goes_to, load_fault
@@ -29,7 +32,13 @@ from tillhouse.jobs.batch_log import (
     reserve_keys,
 )
 from tillhouse.jobs.layouts import extend_lookups
-from tillhouse.jobs.normalise import NewRows, append_new_rows, checked_new_rows
+from tillhouse.jobs.normalise import (
+    KEYS_GROW_WITH_TIME,
+    Extent,
+    NewRows,
+    append_new_rows,
+    checked_new_rows,
+)
 from tillhouse.jobs.star import extend_star
 from tillhouse.jobs.transform import save_sales_and_returns
 from tillhouse.jobs.withdrawal import record_added_keys
@@ -46,6 +55,7 @@ from tillhouse.plans.cleaning import (
 from tillhouse.runtime import in_parallel, scratch_table, shuffle_partitions
 from tillhouse.tables import (
     BATCH_LOG,
+    CLEAN,
     ITEM_ORIGINS,
     QUARANTINE,
     REJECTED,
@@ -147,38 +157,86 @@ def _load_pending(warehouse: Warehouse, staged: DataFrame, options: LoadOptions)
     grain, lines = Grain.of(warehouse), _pending_lines(routed, reservation)
     typed = type_lines(key_lines(lines, index, F.col("first_key")), options.date_forms)
     judged = grain.placed(typed).withColumn("fault", F.when(goes_to("clean"), grain.fault()))
-    # A sale that only lacks a date for its order still supplies its customer and product.
-    is_sale = goes_to("clean") & F.isnull(load_fault())
     hand_over = options.reversible and _fit_archive(judged, reservation, options)
-    keep = partial(warehouse.append_afterwards, SALE_ARCHIVE, is_sale)
-    working_copy = keep if hand_over else scratch_table
-    with working_copy(
-        judged.drop("load_date"),
-        unreadable_dates=F.count_if("unreadable_date"),
-        faulty_sales=F.count("fault"),
-    ) as (keyed, flaws):
+    with _working_copy(warehouse, judged, hand_over, options.keep_clean) as (keyed, found):
         if options.strict:
-            refuse_if_any(flaws)
-        quarantined = NewRows(keyed.where("fault IS NOT NULL"), flaws["faulty_sales"])
-        sales = keyed.where(is_sale).withColumn("unitprice", usable_number("unitprice"))
-        new = checked_new_rows(warehouse, sales, grain.tables, ["batch_id"], options.batch_order)
+            refuse_if_any({flaw: found[flaw] for flaw in ("unreadable_dates", "faulty_sales")})
+        quarantined = NewRows(keyed.where("pile = 'quarantined'"), found["faulty_sales"])
+        sales = keyed.where("pile IN ('clean', 'quarantined') AND is_sale")
+        sales = sales.withColumn("unitprice", usable_number("unitprice"))
+        extent = _extent(sales, found)
+        new = checked_new_rows(
+            warehouse, sales, grain.tables, ["batch_id"], options.batch_order, extent
+        )
         log_started(warehouse, reservation, dict(zip(OUTCOMES, [quarantined, *new.values()])))
 
         audited = {
             REJECTED: lines.where(goes_to("rejected")),
-            RETURN_ARCHIVE: keyed.where(goes_to("returns")),
+            RETURN_ARCHIVE: keyed.where("pile = 'returns'"),
         }
         if quarantined.row_count:
             audited[QUARANTINE] = quarantined.rows
         if options.reversible and not hand_over:
             audited[SALE_ARCHIVE] = sales
         _store(warehouse, reservation, options, sales, new, audited)
-        if options.keep_clean:
-            save_sales_and_returns(warehouse, keyed)
+        if options.extend_star:
+            extend_star(warehouse, extent.bounds)
     log_done(warehouse, reservation)
     return reservation.batches
 
 
+@contextmanager
+def _working_copy(
+    warehouse: Warehouse, judged: DataFrame, hand_over: bool, keep_clean: bool
+) -> Iterator[tuple[DataFrame, dict[str, Any]]]:
+    """The ``judged`` lines, written once for the block, and what was measured on the way.
+
+    Each ``pile`` has a folder, so the few returns and quarantined sales are read without the rest.
+    With ``hand_over``, the copy is laid out for the archive instead, which gets its sales if the
+    block succeeds. With ``keep_clean``, the copy then replaces the clean and returns tables.
+    """
+    marks = {
+        # A sale that only lacks a date for its order still supplies its customer and product.
+        "is_sale": goes_to("clean") & F.isnull(load_fault()),
+        "pile": F.expr("if(fault IS NULL, destination, 'quarantined')"),
+    }
+    lines = judged.drop("load_date").withColumns(marks)
+    measures = {
+        "unreadable_dates": F.count_if("unreadable_date"),
+        "faulty_sales": F.count("fault"),
+        "item_count": F.count_if(F.col("pile") == "clean"),
+    }
+    for name in KEYS_GROW_WITH_TIME:
+        key = F.when(F.col("is_sale"), F.col(name))
+        measures |= {f"least_{name}": F.min(key), f"greatest_{name}": F.max(key)}
+
+    with ExitStack() as stack:
+        folder = None
+        if hand_over:
+            copy = warehouse.append_afterwards(SALE_ARCHIVE, F.col("is_sale"), lines, **measures)
+        else:
+            if keep_clean and CLEAN.columns.items() <= set(lines.dtypes):
+                # Within the warehouse, the clean pile can join the clean table by being renamed.
+                folder = stack.enter_context(folders.temporary(warehouse.spark, warehouse.root))
+            copy = scratch_table(lines, by="pile", folder=folder, **measures)
+        keyed, found = stack.enter_context(copy)
+        yield keyed, found
+        if folder:
+            others = keyed.where("pile <> 'clean'")
+            save_sales_and_returns(warehouse, others, written_sales=f"{folder}/pile=clean")
+        elif keep_clean:
+            save_sales_and_returns(warehouse, keyed)
+
+
+def _extent(sales: DataFrame, found: Mapping[str, Any]) -> Extent:
+    """The extent of the working copy's ``sales``, from what was ``found`` while writing it."""
+    bounds = sales.sparkSession.range(2, numPartitions=1)
+    for name in KEYS_GROW_WITH_TIME:
+        span = F.lit([found[f"least_{name}"], found[f"greatest_{name}"]])
+        bounds = bounds.withColumn(name, span[F.col("id")].cast(sales.schema[name].dataType))
+    return Extent(found["item_count"], bounds)
+
+
 def _fit_archive(lines: DataFrame, reservation: Reservation, options: LoadOptions) -> bool:
     """Whether the sales in the load's working copy of ``lines`` can be archived as they are.
 
@@ -198,7 +256,7 @@ def _store(
     new: Mapping[Table, NewRows],
     audited: dict[Table, DataFrame],
 ) -> None:
-    """Write the checked ``new`` rows and the ``audited`` lines, and then what derives from them."""
+    """Write the checked ``new`` rows and the ``audited`` lines, and then extend the lookups."""
     if options.keep_origins:
         audited[ITEM_ORIGINS] = sales.where("fault IS NULL")
     if options.reversible:
@@ -206,8 +264,6 @@ def _store(
     writes = [partial(_set_aside, warehouse, reservation, *entry) for entry in audited.items()]
     in_parallel(warehouse.spark, partial(append_new_rows, warehouse, new), *writes)
     extend_lookups(warehouse, sales)
-    if options.extend_star:
-        extend_star(warehouse, sales)
 
 
 def _pending_lines(routed: DataFrame, reservation: Reservation) -> DataFrame:

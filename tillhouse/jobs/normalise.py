@@ -30,7 +30,7 @@ log = logging.getLogger(__name__)
 
 # Parents go first, so foreign keys hold even if the job stops between two appends.
 _APPEND_ORDER = ((CUSTOMERS, PRODUCTS), (ORDERS, TIMED_ORDERS), (ORDER_ITEMS, TIMED_ORDER_ITEMS))
-_KEYS_GROW_WITH_TIME = frozenset({"invoiceno", "transaction_id"})
+KEYS_GROW_WITH_TIME = frozenset({"invoiceno", "transaction_id"})
 
 
 class NewRows(NamedTuple):
@@ -40,6 +40,13 @@ class NewRows(NamedTuple):
     row_count: int
 
 
+class Extent(NamedTuple):
+    """How many items some lines offer, and two rows with their least and greatest growing keys."""
+
+    item_count: int
+    bounds: DataFrame
+
+
 @dataclass(frozen=True)
 class LoadSummary:
     """``status`` is ``success``, or ``no_op`` if every key was stored already."""
@@ -79,13 +86,15 @@ def checked_new_rows(
     tables: Sequence[Table],
     carry: Sequence[str] = (),
     batch_order: str | None = None,
+    extent: Extent | None = None,
 ) -> dict[Table, NewRows]:
     """The rows that the stored table ``lines`` would add to each table, checked.
 
     Foreign keys may point to stored rows or to new ones. Raises ``IntegrityError`` otherwise.
+    Knowing the lines' ``extent`` saves two passes over them.
     """
     spark = warehouse.spark
-    stored = stored_near(warehouse, lines, tables)
+    stored = stored_near(warehouse, extent.bounds if extent else lines, tables)
 
     def find(table: Table) -> NewRows:
         offering = lines
@@ -96,7 +105,7 @@ def checked_new_rows(
         offered = offered_rows(table, offering, carry, batch_order)
         if table in _APPEND_ORDER[-1] and stored[table].isEmpty():
             # The usual case for the largest table: every line is new, so there is nothing to copy.
-            return NewRows(offered, offered.count())
+            return NewRows(offered, extent.item_count if extent else offered.count())
         return NewRows(*materialise_counted(absent_rows(offered, stored[table], table.key)))
 
     new = map_in_parallel(spark, find, tables)
@@ -119,7 +128,7 @@ def stored_near(
     warehouse: Warehouse, lines: DataFrame, tables: Sequence[Table]
 ) -> dict[Table, DataFrame]:
     """For each table, a part of its stored rows that holds all those with a key of ``lines``."""
-    growing = sorted(_KEYS_GROW_WITH_TIME.intersection(table.key[0] for table in tables))
+    growing = sorted(KEYS_GROW_WITH_TIME.intersection(table.key[0] for table in tables))
     spans = key_spans(lines, *growing) if growing else {}
     return {table: warehouse.read(table).where(spans.get(table.key[0], "true")) for table in tables}
 

@@ -86,6 +86,7 @@ def extend_star(warehouse: Warehouse, lines: DataFrame) -> None:
     Only stored rows are read, so a refused load adds nothing and a repeat adds nothing twice. Older
     items get their fact once their order and product have come. A star that was never built is
     built in full. Rows in the star never change, so rebuild it after ``refresh_products``.
+    Of ``lines``, only the least and the greatest key matter.
     """
     version = warehouse.versions(FACT_SALES).current()
     if not version:

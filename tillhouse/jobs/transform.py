@@ -107,12 +107,19 @@ def audit_rejected(warehouse: Warehouse, routed: DataFrame, *, replace: bool = F
     return write(REJECTED, rejected.withColumn("batch_id", F.lit(UNLOGGED_BATCH)))
 
 
-def save_sales_and_returns(warehouse: Warehouse, keyed: DataFrame) -> int | None:
-    """Replace the clean and returns tables in one pass, and return the highest key of a sale."""
-    drafts, found = warehouse.draft_together(
+def save_sales_and_returns(
+    warehouse: Warehouse, keyed: DataFrame, written_sales: str | None = None
+) -> int | None:
+    """Replace the clean and returns tables in one pass; return the highest sale key in ``keyed``.
+
+    ``written_sales`` names a folder of further sales, whose files the clean table takes over.
+    """
+    (clean, returns), found = warehouse.draft_together(
         keyed,
         {CLEAN: goes_to("clean"), RETURNS: goes_to("returns")},
         max_key=F.max(F.when(goes_to("clean"), F.col("transaction_id"))),
     )
-    warehouse.publish(*drafts)
+    if written_sales:
+        warehouse.add_files(clean, written_sales)
+    warehouse.publish(clean, returns)
     return found["max_key"]

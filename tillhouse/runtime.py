@@ -6,7 +6,7 @@ import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from functools import partial, reduce
 from typing import Any, TypeVar
 
@@ -144,17 +144,19 @@ def materialise_counted(rows: DataFrame) -> tuple[DataFrame, int]:
 
 @contextmanager
 def scratch_table(
-    rows: DataFrame, **measures: Column
+    rows: DataFrame, *, by: str | None = None, folder: str | None = None, **measures: Column
 ) -> Iterator[tuple[DataFrame, dict[str, Any]]]:
     """As ``materialise_measured``, but in Parquet and only for the length of the block.
 
-    That pays off for wide rows that are read many times, a few columns at a time.
+    That pays off for wide rows that are read many times, a few columns at a time. The few values of
+    the column ``by`` are stored apart. An empty ``folder`` may be given, which is then not removed.
     """
     spark = rows.sparkSession
     observed, observation = observe(rows, **measures)
-    with folders.temporary(spark, shared_folder(spark)) as folder:
-        observed.write.parquet(folder, mode="append")
-        yield spark.read.schema(rows.schema).parquet(folder), observation.get
+    with nullcontext(folder) if folder else folders.temporary(spark, shared_folder(spark)) as place:
+        with unsorted_writes(spark):
+            observed.write.parquet(place, mode="append", partitionBy=by)
+        yield spark.read.schema(rows.schema).parquet(place), observation.get
 
 
 def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

@@ -142,6 +142,12 @@ class Warehouse(TableStore):
                 drafts.append(Draft(table, version, found.pop(table.name)))
         return drafts, found
 
+    def add_files(self, draft: Draft, folder: str) -> None:
+        """Move Parquet files with a plain table's types into its draft, without counting rows."""
+        location = self.versions(draft.table).location(draft.version)
+        for name in folders.names_in(self.spark, folder):
+            folders.move(self.spark, f"{folder}/{name}", f"{location}/{name}")
+
     def read_draft(self, draft: Draft) -> DataFrame:
         return self._scan(draft.table, draft.version)
 
