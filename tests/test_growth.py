@@ -9,15 +9,17 @@ from pyspark.sql import functions as F
 from tests.support import compare, tasks
 from tests.support.compare import rows
 from tests.support.files import HEADER
-from tests.support.samples import SALE
+from tests.support.samples import SALE, frame
 from tests.support.stops import stopped_after
 from tillhouse import tables
 from tillhouse.jobs.batches import LoadOptions, load_batch
+from tillhouse.jobs.keys import next_key
 from tillhouse.jobs.runs import migrate
 from tillhouse.jobs.star import extend_star, rebuild_star
 from tillhouse.jobs.transform import transform
 from tillhouse.jobs.withdrawal import withdraw_batch
 from tillhouse.operators.bloom import likely_among
+from tillhouse.operators.constraints import count_violations
 from tillhouse.operators.merge import absent_keys, absent_rows
 from tillhouse.operators.numbering import RowIndex
 from tillhouse.plans.profiling import repeated_lines
@@ -233,3 +235,47 @@ def test_a_load_writes_its_clean_sales_once_and_rereads_only_sales(warehouse, st
     assert sum(tasks.amounts(ran, "output.recordsWritten")) < 3000 + 1000 + 2 * 1000 + 2000 + 100
     # Passes over the staged lines, the sales and the returns.
     assert sum(tasks.amounts(ran, "input.recordsRead")) < 3 * 4000 + 8 * 2000 + 2 * 1000 + 100
+
+
+def test_one_pass_clears_the_key_and_the_rules_of_items(spark, warehouse, watch):
+    def violations(*waived):
+        items = {tables.ORDER_ITEMS: warehouse.read(tables.ORDER_ITEMS)}
+        return count_violations(items, waived=("item_order", "item_product", *waived))
+
+    def add(*items):
+        warehouse.append(tables.ORDER_ITEMS, frame(spark, tables.ORDER_ITEMS, items))
+
+    assert violations() == {}
+    add((1, "100", "A", 1), (2, None, None, None))
+    with watch() as ran:
+        assert violations() == {}
+    # Made-up flaws: broken rules under sound keys, and then a repeated key and a null one.
+    add((3, "9" * 51, "A", -1), (4, "100", "A", -1))
+    too_long = {"order_items.invoiceno_fits": 1}
+    assert violations() == too_long | {"order_items.quantity_not_negative": 2}
+    add((4, "100", "A", 1), (None, "100", "A", 1))
+    bad_keys = {"order_items.repeated": 2, "order_items.null_key": 1}
+    assert violations("quantity_not_negative") == too_long | bad_keys
+    assert sum(tasks.amounts(ran, "input.recordsRead")) == 2
+
+
+def test_without_a_log_only_items_above_the_clean_keys_are_read(spark, warehouse, staged, watch):
+    transform(warehouse, staged, first_key=0)
+    warehouse.append(tables.ORDER_ITEMS, warehouse.read(tables.CLEAN))
+    with watch() as ran:
+        assert next_key(warehouse) == 3000
+    odd = [(None, None, None, None), (7000, "1", "A", 1), (7000, "1", "A", 1)]
+    warehouse.append(tables.ORDER_ITEMS, frame(spark, tables.ORDER_ITEMS, odd))
+    assert next_key(warehouse) == 7001
+    warehouse.replace(tables.CLEAN, warehouse.read(tables.CLEAN).limit(0))
+    assert next_key(warehouse) == 7001
+    assert sum(tasks.amounts(ran, "input.recordsRead")) == 2000
+
+
+def test_a_replaced_audit_table_is_not_read_back_to_be_counted(warehouse, staged, watch):
+    warehouse.replace(tables.STAGED, staged)
+    with watch() as ran:
+        assert transform(warehouse, replace_rejected=True).audit_rows == 1000
+    known = staged.dropna(subset="customerid")
+    assert transform(warehouse, known, replace_rejected=True).audit_rows == 0
+    assert sum(tasks.amounts(ran, "input.recordsRead")) == 3 * 4000

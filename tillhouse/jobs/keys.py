@@ -23,17 +23,21 @@ _KEY_HOLDERS = (CLEAN, ORDER_ITEMS, TIMED_ORDER_ITEMS, UNPLACED_ITEMS, RETIRED_I
 def next_key(warehouse: Warehouse) -> int:
     """The key above all that are reserved by a batch, stored, or waiting in the clean table.
 
-    The log usually knows the answer. The large tables are then only searched for keys above it,
-    which Parquet statistics rule out without reading a row.
+    The log usually knows the answer, or after a migration the clean table. The other tables are
+    then only searched for keys above it, which Parquet statistics rule out without reading a row.
     """
-    reserved = stored = None
+    likely = higher = None
+    tables = list(filter(warehouse.holds, _KEY_HOLDERS))
     if warehouse.holds(BATCH_LOG):
-        reserved = highest(warehouse.read(BATCH_LOG), "last_key")
-    if tables := list(filter(warehouse.holds, _KEY_HOLDERS)):
+        likely = highest(warehouse.read(BATCH_LOG), "last_key")
+    if likely is None and CLEAN in tables:
+        tables.remove(CLEAN)
+        likely = highest(warehouse.read(CLEAN), "transaction_id")
+    if tables:
         lines = union_all(warehouse.read_all(*tables))
-        above = lines if reserved is None else lines.where(F.col("transaction_id") > reserved)
-        stored = highest(above, "transaction_id")
-    return max((key + 1 for key in (reserved, stored) if key is not None), default=FIRST_KEY)
+        above = lines if likely is None else lines.where(F.col("transaction_id") > likely)
+        higher = highest(above, "transaction_id")
+    return max((key + 1 for key in (likely, higher) if key is not None), default=FIRST_KEY)
 
 
 def highest(rows: DataFrame, column: str) -> int | None:

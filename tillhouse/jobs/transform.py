@@ -78,8 +78,10 @@ def transform(
     keyed = type_lines(key_lines(routed, index, F.lit(first_key)), date_forms)
 
     def audit() -> int:
-        if found["rejected"] or replace_rejected:
-            audit_rejected(warehouse, routed, replace=replace_rejected)
+        if replace_rejected:
+            return audit_rejected(warehouse, routed, replace=True)
+        if found["rejected"]:
+            audit_rejected(warehouse, routed)
         return warehouse.read(REJECTED).count()
 
     audit_rows, max_key = in_parallel(

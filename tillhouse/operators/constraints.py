@@ -85,27 +85,39 @@ def count_violations(
     """
     stored = stored or {}
     references: dict[Table, dict[str, DataFrame]] = {table: {} for table in contents}
-    findings = []
+    broken_rules = {}
     for table, rows in contents.items():
         for link in table.foreign_keys:
             if link.name not in waived:
                 references.setdefault(link.parent, {})[f"{table.name}.{link.name}"] = rows
         if rules := [rule for rule in table.rules if rule.name not in waived]:
             problem = F.concat(F.lit(f"{table.name}."), "rule")
-            findings.append(rule_violations(rows, rules).select(problem, F.lit(1)))
+            broken_rules[table] = rule_violations(rows, rules).select(problem, F.lit(1))
 
-    # Nothing refers to the largest tables. Their bitmap clears a key far cheaper than counting.
-    by_bitmap = {}
+    # Nothing refers to the largest tables. One bitmap clears their key and their rules, which is
+    # far cheaper than counting, so their problems are counted only if it shows a flaw.
+    findings, by_bitmap = [], []
     for table, children in references.items():
         if not children and [table.columns[name] for name in table.key] == ["bigint"]:
-            by_bitmap[table.name] = table
-            flawed = flawed_words(contents[table], *table.key)
+            by_bitmap.append(table)
+            flawed = flawed_words(_key_if_sound(table, contents[table], waived), *table.key)
             findings.append(flawed.select(F.lit(table.name), F.lit(1)))
         else:
             findings.append(_key_findings(table, contents.get(table), stored.get(table), children))
+    findings += (rows for table, rows in broken_rules.items() if table not in by_bitmap)
     found = _totals(findings)
-    suspects = [table for name, table in by_bitmap.items() if found.pop(name, 0)]
-    return found | _totals([_key_findings(table, contents[table], None, {}) for table in suspects])
+
+    suspects = [table for table in by_bitmap if found.pop(table.name, 0)]
+    details = [_key_findings(table, contents[table], None, {}) for table in suspects]
+    details += (rows for table, rows in broken_rules.items() if table in suspects)
+    return found | _totals(details)
+
+
+def _key_if_sound(table: Table, rows: DataFrame, waived: Collection[str]) -> DataFrame:
+    """Each row's one key column, or null in its place if the row breaks a rule."""
+    (key,) = table.key
+    tests = (f"({rule.condition}) IS NOT FALSE" for rule in table.rules if rule.name not in waived)
+    return rows.select(F.when(F.expr(" AND ".join(tests) or "true"), F.col(key)).alias(key))
 
 
 def _key_findings(
